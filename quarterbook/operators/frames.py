@@ -1,0 +1,54 @@
+"""Short forms for the DataFrame steps that nearly every job takes, with columns given as SQL text."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def derive(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add or replace columns."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def aggregate(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
+    """One row per group, or one for the whole table if ``by`` is empty."""
+    return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+
+
+def compute_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns that a filter is about to test.
+
+    Catalyst copies a projected expression into every predicate that it pushes down, so a parsed value is
+    parsed up to three times. The output of a one-row generator is not copied.
+    """
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few computed rows as a local relation, which needs no Python worker and has a known size."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's size estimate, which errs on the large side. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share before heavy work per row. A scan with a split per core is left unshuffled."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.repartition(cores) if scanned_bytes(rows) < cores * split_bytes else rows
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the largest source under the frame. Unlike the estimate, it ignores the columns chosen."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

@@ -1,0 +1,40 @@
+"""An equi-join that stays balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from quarterbook.operators.frames import derive, estimated_bytes
+
+# Each hot key beyond these holds under 0.5% of the rows; adaptive execution splits what is left.
+HOT_KEYS = 200
+
+
+def _hot_values(rows: DataFrame, value: str, partitions: int) -> list[int]:
+    """The values that alone would fill half an average shuffle partition, from one pass with a fixed-size sketch."""
+    n_rows, frequent = rows.selectExpr("count(*)", f"approx_top_k({value}, {HOT_KEYS})").first()
+    return [entry["item"] for entry in frequent or () if entry["count"] * 2 * partitions > n_rows]
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join possibly skewed ``rows`` to ``table`` as an ``inner``, ``left``, ``semi`` or ``anti`` join.
+
+    A table under the session's broadcast threshold is joined in place and the rows never move. Beyond it,
+    the rows of each hot key are salted over all shuffle partitions and the table's rows for that key are
+    copied to match. Finding the hot keys reads ``rows`` a second time, so materialize it if that is costly.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
+        return rows.join(table, list(keys), how)
+
+    partitions = settings.numShufflePartitions()
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = ", ".join(f"{value}L" for value in _hot_values(rows, key_hash, partitions))
+    if not hot:
+        return rows.join(table, list(keys), how)
+    salts = f"IF({key_hash} IN ({hot}), {partitions}, 1)"
+    # The salt comes from the row's content, so a retried task sends every row to the same place. Exact copies
+    # share a salt; as both sides arrive straight from a shuffle, adaptive execution can split those.
+    salted = derive(rows, _salt=f"int(pmod(xxhash64(*), {salts}))")
+    copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,0 +1,90 @@
+"""Positions, running totals and medians that never bring a whole table or group into one task.
+
+An ``order`` is a list of terms such as ``"total DESC"`` or ``"uf NULLS LAST"``. It should end in a unique
+key, which makes the result repeatable and lets a range of equal values be split.
+"""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarterbook.operators.frames import aggregate, derive
+from quarterbook.sources.workspace import checkpoint
+
+_DIRECTIONS = {"": F.asc, "DESC": F.desc, "NULLS LAST": F.asc_nulls_last}
+
+
+def _sort_columns(order: Sequence[str]) -> list[Column]:
+    terms = (term.partition(" ") for term in order)
+    return [_DIRECTIONS[direction](name) for name, _, direction in terms]
+
+
+def top_rows(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
+    """The first ``k`` rows, numbered by ``pos``. Each task hands on only its own best ``k``."""
+    return derive(rows.orderBy(_sort_columns(order)).limit(k), pos=f"row_number() OVER (ORDER BY {', '.join(order)})")
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, numbered by ``pos``.
+
+    Spark applies such a limit before the shuffle too, so a hot group sends at most ``k`` rows per task.
+    """
+    window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
+    return derive(rows, pos=f"row_number() OVER ({window})").filter(f"pos <= {k}")
+
+
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole first row of each group."""
+    return top_per_group(rows, group, order, 1).drop("pos")
+
+
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort the table and put ``pos``, counting from 1, in front. The result's partitions stay in that order.
+
+    Each sorted slice numbers its own rows, and only the slices' sizes are gathered to shift those numbers.
+    """
+    ordered = rows.orderBy(_sort_columns(order))
+    # A generated id holds the partition number above bit 33 and the row's place in the partition below.
+    numbered = checkpoint(ordered.selectExpr("monotonically_increasing_id() AS pos", "*"))
+    sizes = dict(numbered.selectExpr("shiftright(pos, 33) AS slice").groupBy("slice").count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    start = f"array({', '.join(f'{start}L' for start in starts)})[int(shiftright(pos, 33))]"
+    return derive(numbered, pos=f"{start} + pos % {1 << 33}")
+
+
+def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Add ``pos`` and ``group_size``; with a ``weight``, also ``running_weight`` and ``group_weight``.
+
+    The table is cut into even slices by group and order, so a hot group spans many tasks. Windows run inside
+    a slice, and each group carries one subtotal per slice into its later slices. The slices are checkpointed
+    because their bounds come from a sample, and both uses must see the same ones.
+    """
+    sliced = rows.repartitionByRange(*_sort_columns([*group, *order]))
+    # As one struct, the group's columns match in the join below even where they are null.
+    sliced = checkpoint(derive(sliced, _slice="spark_partition_id()", _group=f"struct({', '.join(group) or 0})"))
+    measures = [("pos", "group_size", "1")] + ([("running_weight", "group_weight", weight)] if weight else [])
+
+    earlier = "PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    subtotals = aggregate(sliced, ["_group", "_slice"], **{f"_{name}": f"sum({value})" for name, _, value in measures})
+    carried = subtotals.selectExpr(
+        "_group",
+        "_slice",
+        *(f"coalesce(sum(_{name}) OVER ({earlier}), 0) AS _before_{name}" for name, _, _ in measures),
+        *(f"sum(_{name}) OVER (PARTITION BY _group) AS {whole}" for name, whole, _ in measures),
+    )
+
+    so_far = f"PARTITION BY _group, _slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    ranked = derive(
+        sliced.join(carried, ["_group", "_slice"]),
+        **{name: f"_before_{name} + sum({value}) OVER ({so_far})" for name, _, value in measures},
+    )
+    return ranked.drop("_group", "_slice", *(f"_before_{name}" for name, _, _ in measures))
+
+
+def exact_median(rows: DataFrame, group: Sequence[str], value: str, tiebreak: str) -> DataFrame:
+    """One row per group with its ``median`` and ``group_size``; an even count averages the middle two."""
+    ranked = rank_within(rows.select(*group, value, tiebreak), group, [value, tiebreak])
+    middle = ranked.filter("2 * pos BETWEEN group_size AND group_size + 2")
+    return aggregate(middle, group, median=f"avg({value})", group_size="max(group_size)")

@@ -35,13 +35,15 @@ answered AS (
     FROM read_requests LEFT JOIN histories USING (cnpj) WHERE endpoint = 'history')
 {_pages("entries")}"""
 
-# DuckDB's regular expressions agree with Java's on everyday search terms, but lack look-around.
+# DuckDB's regular expressions agree with Java's on everyday terms, but lack look-around and accept a stray brace.
+_STRAY_BRACE = r"regexp_matches(regexp_replace(term, '\\[px]\{|\\.', '', 'g'), '\{([^0-9]|$)')"
 ENTITY_SEARCH_PAGES = f"""WITH {ENTITIES},
 asked AS (
     SELECT request_id, lower(coalesce(search_term, '')) AS term, coalesce(page_no, 1)::BIGINT AS page,
            coalesce(page_size, 10) AS size
     FROM read_requests WHERE endpoint = 'list'),
-terms AS MATERIALIZED (SELECT DISTINCT term FROM asked WHERE try(regexp_matches('', term)) IS NOT NULL),
+terms AS MATERIALIZED (
+    SELECT DISTINCT term FROM asked WHERE try(regexp_matches('', term)) IS NOT NULL AND NOT {_STRAY_BRACE}),
 matches AS (
     SELECT term, list(cnpj ORDER BY pos) AS items
     FROM terms JOIN entities ON term = '' OR regexp_matches(lower(razao_social), term) OR regexp_matches(cnpj, term)

@@ -5,6 +5,8 @@ import pytest
 
 from quarterbook.session import build_session
 from quarterbook.sources.store import Store
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +52,14 @@ def configure(spark):
 def large_scale_paths(configure):
     """Make small tables take the paths of large ones: no broadcasts, and no merging of shuffle partitions."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def input_dir(request) -> str:
+    """Run a test on the sample tables and on tables full of awkward rows."""
+    return request.getfixturevalue({"sample": "tables", "odd": "odd_dir"}[request.param])

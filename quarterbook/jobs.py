@@ -9,6 +9,7 @@ from quarterbook.plans import (
     accounts,
     analyses,
     crawl,
+    dashboard,
     files,
     ledger,
     models,
@@ -19,7 +20,7 @@ from quarterbook.plans import (
     warehouse,
 )
 
-_MODULES = (reports, crawl, files, ledger, accounts, registry, warehouse, analyses, serving, models, streams)
+_MODULES = (reports, dashboard, crawl, files, ledger, accounts, registry, warehouse, analyses, serving, models, streams)
 
 # A job is a public function of one of these modules whose first arguments are a session and an input folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {

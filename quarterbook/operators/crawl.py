@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from quarterbook.functions import links
 from quarterbook.functions.text import base_name
-from quarterbook.operators.frames import aggregate, compute_once, derive
-from quarterbook.operators.graph import breadth_first
+from quarterbook.operators.frames import aggregate, compute_once, derive, spread
+from quarterbook.operators.graph import shortest_paths
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import rank_within, top_per_group
 from quarterbook.sources.workspace import materialize
@@ -19,6 +19,7 @@ REGISTRY_DIRECTORIES = {
 LEDGER_DIRECTORY = "demonstracoes_contabeis/"
 RECENT_ARCHIVES = 3
 
+_NEWEST_FIRST = ("listed_year DESC", "link_pos")
 _YEAR_LINK = r"r'^/*([0-9]{4})/*\z'"
 _IS_ARCHIVE_LINK = r"href RLIKE r'(?i)\.zip\z' AND href RLIKE '^[^1-4]*+[1-4][^tT]*+[tT]'"
 _KNOWN_DIRECTORY = "|".join(
@@ -29,7 +30,7 @@ _KNOWN_DIRECTORY = "|".join(
 def page_links(pages: DataFrame) -> DataFrame:
     """One row per link: the page's columns but ``html``, then ``pos`` on the page, ``href`` and ``abs_url``."""
     kept = [name for name in pages.columns if name != "html"]
-    located = compute_once(pages, **links.url_parts("url", "base"))
+    located = compute_once(spread(pages), **links.url_parts("url", "base"))
     anchors = located.selectExpr("*", f"posexplode({links.anchors('html')}) AS (place, anchor)")
     decoded = compute_once(derive(anchors, written=links.href_of("anchor")), href=links.unescape("written"))
     merged = derive(derive(decoded, **links.url_parts("href", "link")), path=links.merged_path("base", "link"))
@@ -44,12 +45,8 @@ def _known_pages(pages: DataFrame) -> DataFrame:
     return owned.select("portal", "directory", "url", "html")
 
 
-def offered_files(pages: DataFrame) -> DataFrame:
-    """Every link that the crawler could take, with its ``kind``: ``active``, ``cancelled`` or ``ledger``.
-
-    An archive also has its ``listed_year`` and the number of ``visits``, which is how often the ledger
-    directory links that year. Archives of years that aren't linked are left out.
-    """
+def _followed_links(pages: DataFrame) -> DataFrame:
+    """The links that the crawler cares for, by ``kind``: ``active``, ``cancelled``, ``year`` or ``ledger``."""
     registry_kinds = " ".join(
         f"WHEN directory = '{directory}' THEN IF(href RLIKE '(?i){wanted}', '{kind}', NULL)"
         for kind, (directory, wanted) in REGISTRY_DIRECTORIES.items()
@@ -57,15 +54,28 @@ def offered_files(pages: DataFrame) -> DataFrame:
     kind = f"""CASE {registry_kinds}
                     WHEN directory = '{LEDGER_DIRECTORY}' THEN IF(href RLIKE {_YEAR_LINK}, 'year', NULL)
                     WHEN {_IS_ARCHIVE_LINK} THEN 'ledger' END"""
-    year = "int(regexp_substr(IF(kind = 'year', href, directory), '[0-9]{4}'))"
+    year = "int(regexp_substr(IF(kind = 'year', href, directory), '[0-9]{4}')) AS listed_year"
     found = derive(page_links(_known_pages(pages)), kind=kind).filter("kind IS NOT NULL")
-    found = materialize(
-        found.selectExpr("portal", "kind", f"{year} AS listed_year", "pos AS link_pos", "href", "abs_url AS file_url")
-    )
-    portals = pages.select("portal").distinct()
+    found = materialize(found.selectExpr("portal", "kind", year, "pos AS link_pos", "href", "abs_url AS file_url"))
+    return lookup_join(found, pages.select("portal").distinct(), ["portal"], "semi")
+
+
+def year_links(pages: DataFrame) -> DataFrame:
+    """The links to year directories on each portal's ledger page, numbered newest first."""
+    years = rank_within(_followed_links(pages).filter("kind = 'year'"), ["portal"], _NEWEST_FIRST)
+    return years.selectExpr("portal", "int(pos) AS pos", "listed_year", "file_url AS abs_url")
+
+
+def offered_files(pages: DataFrame) -> DataFrame:
+    """Every file that the crawler could take, with its ``kind``: ``active``, ``cancelled`` or ``ledger``.
+
+    An archive also has its ``listed_year`` and the number of ``visits``, which is how often the ledger
+    directory links that year. Archives of years that aren't linked are left out.
+    """
+    found = _followed_links(pages)
     years = aggregate(found.filter("kind = 'year'"), ["portal", "listed_year"], visits="count(*)")
-    files = lookup_join(found.filter("kind != 'year'"), portals, ["portal"], "semi")
-    return lookup_join(files, years, ["portal", "listed_year"]).filter("kind != 'ledger' OR visits > 0")
+    files = lookup_join(found.filter("kind != 'year'"), years, ["portal", "listed_year"])
+    return files.filter("kind != 'ledger' OR visits > 0")
 
 
 def with_landed_file(offered: DataFrame, files: DataFrame) -> DataFrame:
@@ -116,7 +126,7 @@ def registry_picks(pages: DataFrame) -> DataFrame:
 def archive_catalog(pages: DataFrame, files: DataFrame) -> DataFrame:
     """Every listed quarterly archive, newest year first, and whether it is still ``pending``."""
     archives = with_landed_file(offered_files(pages).filter("kind = 'ledger'"), files)
-    return rank_within(archives, ["portal"], ["listed_year DESC", "link_pos"]).selectExpr(
+    return rank_within(archives, ["portal"], _NEWEST_FIRST).selectExpr(
         "portal", "int(pos) AS pos", "listed_year", "href", "file_url", "file_id IS NULL AS pending"
     )
 
@@ -131,5 +141,5 @@ def page_depths(pages: DataFrame) -> DataFrame:
     spellings = "IF(endswith(node, '/'), array(node, left(node, length(node) - 1)), array(node))"
     names = urls.selectExpr("node AS dst", f"explode({spellings}) AS target")
     followed = lookup_join(materialize(targets), names, ["target"], "inner").select("src", "dst")
-    reached = breadth_first(pages.filter("url = portal").selectExpr("url AS node"), followed)
+    reached = shortest_paths(pages.filter("url = portal").selectExpr("url AS node"), followed)
     return urls.join(reached, "node", "left").toDF("url", "depth", "parent_url")

@@ -36,19 +36,20 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's size estimate, which errs on the large side. Runs no job."""
+    """The optimiser's size estimate. It ignores filters and grouping, so it errs large unless rows are exploded."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share before heavy work per row. A scan with a split per core is left unshuffled."""
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks the largest source under the frame deserves: one per full split, and one per core at least."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(cores) if scanned_bytes(rows) < cores * split_bytes else rows
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    splits = largest // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(splits, spark.sparkContext.defaultParallelism)
 
 
-def scanned_bytes(rows: DataFrame) -> int:
-    """The size of the largest source under the frame. Unlike the estimate, it ignores the columns chosen."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share before heavy work per row. A source with more splits than cores is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if tasks_for(rows) == cores else rows

@@ -1,64 +1,129 @@
-"""Graph walks as repeated joins. A graph is a table of links with the columns ``src`` and ``dst``."""
+"""Graph walks on a table of links with the columns ``src`` and ``dst``.
 
+Both walks repeat a shuffle until nothing changes. Between shuffles, each block of links is followed as far
+as it goes, so the number of steps depends on how often a path changes blocks and not on its length.
+"""
+
+import heapq
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quarterbook.operators.frames import aggregate
+from quarterbook.operators.frames import aggregate, derive
 from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.ordering import first_per_group
 from quarterbook.sources.workspace import materialize
 
-# Levels of a breadth-first walk that are kept apart before they are merged into one table.
-_OPEN_LEVELS = 8
+BLOCK_LINKS = 20_000
+
+
+def _columns(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    return zip(*(table[name].to_pylist() for name in names))
+
+
+def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch of links, the lowest-ranked node that the batch connects it to."""
+    for batch in batches:
+        parents = {}
+
+        def root(node: tuple) -> tuple:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parents[node]
+            return node
+
+        for one, other in zip(_columns(batch, "src_rank", "src"), _columns(batch, "dst_rank", "dst")):
+            low, high = sorted([root(one), root(other)])
+            parents[high] = low
+        ranks, leaders = zip(*map(root, list(parents)))
+        kind = batch["src"].type
+        nodes = pa.array([node for _, node in parents], kind)
+        yield pa.record_batch({"node": nodes, "leader": pa.array(leaders, kind), "rank": pa.array(ranks, pa.int64())})
+
+
+def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
+    ranked = derive(links, src_rank=f"xxhash64({step}, src)", dst_rank=f"xxhash64({step}, dst)")
+    kind = links.schema["src"].dataType.simpleString()
+    proposals = ranked.mapInArrow(_merge_within_batches, f"node {kind}, leader {kind}, rank bigint")
+    return aggregate(proposals, ["node"], leader="min_by(leader, struct(rank, leader))")
 
 
 def _rename_nodes(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    renamed = lookup_join(rows, leaders.toDF(column, "_leader"), [column])
-    return renamed.selectExpr(*(f"coalesce(_leader, {c}) AS {c}" if c == column else c for c in rows.columns))
+    renamed = lookup_join(rows, leaders.toDF(column, "leader"), [column])
+    return renamed.drop(column).withColumnRenamed("leader", column)
+
+
+def _follow_leaders(steps: list[DataFrame]) -> DataFrame:
+    """Give each node the last ``leader`` it merged into and the ``step`` of that merge, which name its component."""
+    labels = steps[-1].selectExpr("node", "leader", f"{len(steps) - 1} AS step")
+    for step in reversed(range(len(steps) - 1)):
+        followed = lookup_join(steps[step], labels.toDF("leader", "later", "step"), ["leader"])
+        labels = materialize(
+            followed.selectExpr("node", "coalesce(later, leader) AS leader", f"coalesce(step, {step}) AS step")
+        )
+    return labels
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with the smallest node of its ``component``; direction is ignored.
+    """Each linked ``node`` with the smallest node of its ``component`` and that one's ``size``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the nearby node with the
     lowest hash. The graph never grows, and even a long chain vanishes in a logarithmic number of steps.
     """
     links = materialize(links.filter("src != dst"))
     steps = []
     while not steps or not links.isEmpty():
-        ends = links.selectExpr("explode(array(src, dst)) AS node", "src", "dst")
-        ends = ends.selectExpr("node", "explode(array(src, dst)) AS near")
-        leader = f"min_by(near, struct(xxhash64({len(steps)}, near), near))"
-        steps.append(materialize(aggregate(ends, ["node"], leader=leader)))
+        steps.append(materialize(_choose_leaders(links, len(steps))))
         merged = _rename_nodes(_rename_nodes(links, "src", steps[-1]), "dst", steps[-1]).filter("src != dst")
         links = materialize(merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
 
     labels = _follow_leaders(steps)
-    smallest = aggregate(labels, ["step", "leader"], component="min(node)")
-    return lookup_join(labels, smallest, ["step", "leader"]).select("node", "component")
+    components = aggregate(labels, ["step", "leader"], component="min(node)", size="count(*)")
+    return lookup_join(labels, components, ["step", "leader"]).select("node", "component", "size")
 
 
-def _follow_leaders(steps: list[DataFrame]) -> DataFrame:
-    """Give each node the last ``leader`` it merged into and the ``step`` of that merge, which name its component."""
-    labels = steps[-1].selectExpr("node", "leader", f"{len(steps) - 1} AS step")
-    for step in reversed(range(len(steps) - 1)):
-        followed = lookup_join(steps[step], labels.toDF("leader", "later", "step"), ["leader"])
-        labels = materialize(
-            followed.selectExpr("node", "coalesce(later, leader) AS leader", f"coalesce(step, {step}) AS step")
-        )
-    return labels
+def _walk_block(seeds: pa.Table, links: pa.Table) -> pa.Table:
+    """The least depth and parent of every node that one block's links lead to from its seeds."""
+    targets = defaultdict(list)
+    for src, dst in _columns(links, "src", "dst"):
+        targets[src].append(dst)
+    block, queue, best = links["block"][0].as_py(), sorted(_columns(seeds, "depth", "node")), {}
+    while queue:
+        depth, node = heapq.heappop(queue)
+        for target in targets.pop(node, ()):
+            if target not in best:
+                best[target] = {"node": target, "depth": depth + 1, "parent": node, "block": block}
+                heapq.heappush(queue, (depth + 1, target))
+    kind = seeds["node"].type
+    schema = pa.schema({"node": kind, "depth": pa.int32(), "parent": kind, "block": pa.int64()})
+    return pa.Table.from_pylist(list(best.values()), schema)
+
 
+def shortest_paths(starts: DataFrame, links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
+    """Each ``node`` that can be reached from the ``starts``, with its ``depth`` and its smallest ``parent``.
 
-def breadth_first(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` that can be reached from the ``starts``, with its ``depth`` and its smallest ``parent``."""
-    links = materialize(links.filter("src != dst").distinct())
-    frontier = materialize(starts.selectExpr("node", "0 AS depth", "nullif(node, node) AS parent"))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        if len(levels) > _OPEN_LEVELS:
-            levels = [materialize(reduce(DataFrame.union, levels))]
-        followed = lookup_join(links, frontier.selectExpr("node AS src", "depth"), ["src"], "inner")
-        reached = aggregate(followed, ["dst"], depth="min(depth) + 1", parent="min(src)").toDF(*frontier.columns)
-        frontier = materialize(reached.join(reduce(DataFrame.union, levels), "node", "anti"))
-        levels.append(frontier)
-    return reduce(DataFrame.union, levels)
+    Links are sorted by source and cut into blocks of at most ``block_links``, which keeps the pages of one
+    site together. A node whose depth has just fallen seeds the other blocks that hold links of its own.
+    """
+    ordered = links.filter("src != dst").distinct().orderBy("src", "dst")
+    links = materialize(derive(ordered, block=f"monotonically_increasing_id() div {block_links}"))
+    homes = links.selectExpr("src AS node", "block AS home").distinct()
+    improved = starts.selectExpr("node", "0 AS depth", "nullif(node, node) AS parent", "-1L AS block")
+    found = [improved]
+    while True:
+        seeds = improved.join(homes, "node").filter("home != block")
+        seeds = materialize(seeds.selectExpr("node", "depth", "home AS block"))
+        known = reduce(DataFrame.union, found)
+        if seeds.isEmpty():
+            return first_per_group(known, ["node"], ["depth", "parent"]).drop("block")
+        if len(found) > 2:
+            found = [known := materialize(first_per_group(known, ["node"], ["depth", "parent"]))]
+        seeded = lookup_join(links, seeds.select("block").distinct(), ["block"], "semi")
+        walked = seeds.groupBy("block").cogroup(seeded.groupBy("block")).applyInArrow(_walk_block, improved.schema)
+        found.append(materialize(walked))
+        depths = aggregate(known, ["node"], known_depth="min(depth)")
+        compared = first_per_group(found[-1], ["node"], ["depth", "block"]).join(depths, "node", "left")
+        improved = compared.filter("known_depth IS NULL OR depth < known_depth").drop("known_depth")

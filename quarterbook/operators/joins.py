@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterbook.operators.frames import derive, estimated_bytes
 
@@ -25,7 +26,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
-        return rows.join(table, list(keys), how)
+        return rows.join(F.broadcast(table), list(keys), how)
 
     partitions = settings.numShufflePartitions()
     key_hash = f"xxhash64({', '.join(keys)})"

@@ -47,6 +47,12 @@ def archive_periods(lines: DataFrame) -> DataFrame:
     return archives.selectExpr("archive_name", *PERIOD, f"{HAS_PERIOD} AS has_period", "n_lines")
 
 
+def key_spellings(lines: DataFrame) -> DataFrame:
+    """Each way in which an entity id is written, with the key that it becomes and its number of lines."""
+    spellings = aggregate(lines, ["reg_ans"], n_lines="count(*)")
+    return spellings.selectExpr("reg_ans", f"{strip_space('reg_ans')} AS registro_ans", "n_lines")
+
+
 def claims_accounts(lines: DataFrame) -> DataFrame:
     """The dated lines whose description speaks of claims, with keys, period and closing ``amount``."""
     described = lines.filter(mentions_claims("descricao"))
@@ -71,17 +77,35 @@ def claims_per_filing(claims: DataFrame) -> DataFrame:
     return aggregate(claims, FILING, n_lines="count(*)", amount=total("amount"))
 
 
+def filing_claims(lines: DataFrame) -> DataFrame:
+    """``claims_per_filing`` straight from ledger lines.
+
+    Lines are first summed under their raw archive name and id, so that each name is parsed once per entity
+    and not once per line.
+    """
+    described = lines.filter(mentions_claims("descricao"))
+    counted = drop_empty_amounts(compute_once(described, amount=ledger_amount("vl_saldo_final")))
+    spellings = aggregate(counted, ["archive_name", "reg_ans"], lines="count(*)", money="sum(amount)")
+    filings = derive(dated(spellings), registro_ans=strip_space("reg_ans"))
+    return aggregate(filings, FILING, n_lines="sum(lines)", amount=total("money"))
+
+
+def _superseded_editions(lines: DataFrame) -> DataFrame:
+    """The pairs of raw id and archive name whose filing has a line that landed later in another archive."""
+    editions = aggregate(lines, ["reg_ans", "archive_name"], landed_at="max(landed_at)")
+    filings = derive(dated(editions), registro_ans=strip_space("reg_ans"))
+    newest_first = f"PARTITION BY {', '.join(FILING)} ORDER BY landed_at DESC, archive_name DESC"
+    compared = derive(filings, latest=f"first(archive_name) OVER ({newest_first})")
+    return compared.filter("archive_name != latest").select("reg_ans", "archive_name")
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
     """The dated, keyed lines of each filing's latest archive.
 
     Few filings are republished, so it is the short list of superseded editions that is joined to the lines.
     """
-    filed = dated(keyed(lines))
-    edition = [*FILING, "archive_name"]
-    editions = aggregate(filed, edition, landed_at="max(landed_at)")
-    age = f"row_number() OVER (PARTITION BY {', '.join(FILING)} ORDER BY landed_at DESC, archive_name DESC)"
-    superseded = materialize(derive(editions, age=age).filter("age > 1").selectExpr(*edition))
-    return lookup_join(filed, superseded, edition, "anti")
+    filed = keyed(lines)
+    return dated(lookup_join(filed, materialize(_superseded_editions(filed)), ["reg_ans", "archive_name"], "anti"))
 
 
 def last_balances(current: DataFrame) -> DataFrame:

@@ -37,6 +37,23 @@ def in_period(facts: DataFrame, period_key: int | None) -> DataFrame:
     return facts.filter("ano = {} AND trimestre = {}".format(*divmod(period_key, 10)))
 
 
+def boundary_facts(facts: DataFrame) -> DataFrame:
+    """The facts of the table's ``first`` and ``last`` quarter, told apart by ``boundary``; a lone quarter is both."""
+    first, last = (in_period(facts, key) for key in period_bounds(facts).first())
+    return derive(first, boundary="'first'").union(derive(last, boundary="'last'"))
+
+
+def entity_endpoints(facts: DataFrame) -> DataFrame:
+    """One row per entity with facts in both the first and the last quarter: its sum at either end, and the growth."""
+    ends = aggregate(
+        boundary_facts(facts),
+        ["registro_ans"],
+        valor_inicial=f"cast(sum(valor_despesas) FILTER (WHERE boundary = 'first') AS {TOTAL})",
+        valor_final=f"cast(sum(valor_despesas) FILTER (WHERE boundary = 'last') AS {TOTAL})",
+    )
+    return derive(ends.dropna(), crescimento_pct=percent_change("valor_inicial", "valor_final"))
+
+
 def top_growth(facts: DataFrame, dim: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` pairs of an entity's facts in the first and last quarter with the largest growth.
 
@@ -180,15 +197,23 @@ def state_leaders(facts: DataFrame, dim: DataFrame, k: int = 10) -> DataFrame:
 
 
 def monetary_unit_sample(facts: DataFrame, points: int = 100) -> DataFrame:
-    """Lay ``points`` evenly over each quarter's money and return the facts they fall on, with their ``hits``."""
-    weighted = facts.filter("valor_despesas != 0")
-    ranked = rank_within(weighted, PERIOD, ["fact_id"], weight="abs(valor_despesas)")
-    ranked = derive(ranked, reached=f"cast(running_weight AS {TOTAL})", whole=f"cast(group_weight AS {TOTAL})")
+    """Lay ``points`` evenly over each quarter's money and return the facts they fall on, with their ``hits``.
 
-    def points_up_to(weight: str) -> str:
-        return f"(({weight}) * {2 * points} + whole) div (2 * whole)"
+    The points are first placed among runs of neighbouring fact ids, so only the runs that are hit are sorted.
+    """
 
-    hits = f"int({points_up_to('reached')} - {points_up_to('reached - abs(valor_despesas)')}) AS hits"
-    return ranked.selectExpr(
-        "fact_id", "registro_ans", "int(ano) AS ano", "int(trimestre) AS trimestre", "valor_despesas", hits
-    ).filter("hits > 0")
+    def hits(reached: str, weight: str) -> str:
+        passed = "(cast({} AS {}) * {} + whole) div (2 * whole)".format
+        return f"int({passed(reached, TOTAL, 2 * points)} - {passed(f'{reached} - {weight}', TOTAL, 2 * points)})"
+
+    run = [*PERIOD, "run"]
+    weighted = derive(facts.filter("valor_despesas != 0"), run="shiftright(fact_id, 10)", weight="abs(valor_despesas)")
+    runs = rank_within(aggregate(weighted, run, run_weight="sum(weight)"), PERIOD, ["run"], weight="run_weight")
+    runs = derive(runs, whole=f"cast(group_weight AS {TOTAL})", start="running_weight - run_weight")
+    # At most ``points`` runs per quarter are hit, and unique fact ids keep a run to 1,024 facts.
+    struck = runs.filter(f"{hits('running_weight', 'run_weight')} > 0").selectExpr(*run, "start", "whole")
+    in_run = f"start + sum(weight) OVER (PARTITION BY {', '.join(run)} ORDER BY fact_id)"
+    placed = derive(derive(weighted.join(F.broadcast(struck), run), reached=in_run), hits=hits("reached", "weight"))
+    return placed.filter("hits > 0").selectExpr(
+        "fact_id", "registro_ans", "int(ano) AS ano", "int(trimestre) AS trimestre", "valor_despesas", "hits"
+    )

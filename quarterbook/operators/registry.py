@@ -109,11 +109,8 @@ def company_groups(entities: DataFrame) -> DataFrame:
     traits = described.selectExpr("registro_ans", "posexplode(array(root, name)) AS (kind, trait)").dropna()
     hubs = aggregate(traits, ["kind", "trait"], hub="min(registro_ans)", size="count(*)").filter("size > 1")
     links = lookup_join(traits, hubs, ["kind", "trait"], "inner").selectExpr("registro_ans AS src", "hub AS dst")
-
-    linked = materialize(connected_components(links).toDF("registro_ans", "group_id"))
-    sized = lookup_join(linked, aggregate(linked, ["group_id"], group_size="count(*)"), ["group_id"])
-    return described.join(sized, "registro_ans", "left").selectExpr(
-        "registro_ans", "coalesce(group_id, registro_ans) AS group_id", "coalesce(group_size, 1) AS group_size"
+    return described.selectExpr("registro_ans AS node").join(connected_components(links), "node", "left").selectExpr(
+        "node AS registro_ans", "coalesce(component, node) AS group_id", "coalesce(size, 1) AS group_size"
     )
 
 

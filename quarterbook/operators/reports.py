@@ -1,5 +1,7 @@
 """The two published reports: claims expenses per entity and quarter, and their summary per name and state."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from quarterbook.functions.money import total
@@ -14,6 +16,7 @@ CONSOLIDATED_ORDER = ("ano", "trimestre", "razao_social", "cnpj", "registro_ans
 
 SUMMARY_KEY = ("razao_social", "uf")
 SUMMARY_ORDER = ("valor_total DESC", *SUMMARY_KEY)
+TOP_ENTITIES = 10
 
 
 def describe_filings(sums: DataFrame, entities: DataFrame) -> DataFrame:
@@ -21,19 +24,18 @@ def describe_filings(sums: DataFrame, entities: DataFrame) -> DataFrame:
     return quality.with_flags(registry.enrich(sums.withColumnRenamed("amount", "valor_despesas"), entities))
 
 
-def consolidate(claims: DataFrame, entities: DataFrame) -> DataFrame:
-    """One validated row per entity and quarter.
+def consolidate(sums: DataFrame, entities: DataFrame) -> DataFrame:
+    """One validated row per entity and quarter of ``ledger.claims_per_filing``.
 
     An empty registry master means that its download failed, so it gives no rows instead of a report of
     placeholders.
     """
-    rows = describe_filings(ledger.claims_per_filing(claims), entities)
-    return rows.filter(entities.exists()).selectExpr(*CONSOLIDATED_COLUMNS)
+    return describe_filings(sums, entities).filter(entities.exists()).selectExpr(*CONSOLIDATED_COLUMNS)
 
 
 def consolidate_ledger(lines: DataFrame, registry_rows: DataFrame) -> DataFrame:
     """``consolidate`` straight from the unpacked ledger and the stacked registry."""
-    return consolidate(ledger.claims_lines(lines), registry.master(registry_rows))
+    return consolidate(ledger.filing_claims(lines), registry.master(registry_rows))
 
 
 def summarize(rows: DataFrame) -> DataFrame:
@@ -50,14 +52,14 @@ def summarize(rows: DataFrame) -> DataFrame:
     )
 
 
-def summary_totals(summary: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def summary_totals(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``amount`` and number of summary rows, overall or per group."""
     return aggregate(summary, by, amount=total("valor_total"), n_rows="count(*)")
 
 
-def dashboard(summary: DataFrame, top: int = 10) -> DataFrame:
+def dashboard(summary: DataFrame, top: int = TOP_ENTITIES) -> DataFrame:
     """Three sections in one table: the grand ``total``, the ``top`` summary rows and each ``state``."""
     overall = summary_totals(summary).selectExpr("'total' AS section", "1 AS pos", "string(NULL) AS label", "*")
     largest = top_rows(summary, SUMMARY_ORDER, top).selectExpr("'top'", "pos", "razao_social", "valor_total", "1L")
-    states = with_position(summary_totals(summary, ("uf",)), ["amount DESC", "uf"])
+    states = with_position(summary_totals(summary, ["uf"]), ["amount DESC", "uf"])
     return overall.union(largest).union(states.selectExpr("'state'", "int(pos)", "uf", "amount", "n_rows"))

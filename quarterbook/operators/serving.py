@@ -24,6 +24,7 @@ HISTORY_PAGE_SIZE = 100
 # Search patterns that one pass over the entity list tests.
 PATTERNS_PER_PASS = 200
 
+_PATTERN = "lower(coalesce(search_term, ''))"
 _HISTORY_ENTRY = "struct(ano, trimestre, valor_despesas) AS item"
 _PAGE_ITEMS = "sort_array(collect_list(struct(pos, item))).item"
 
@@ -110,6 +111,13 @@ def _answer_pages(requests: DataFrame, ranked: DataFrame, key: str, name: str) -
     )
 
 
+def _documents(ranked: DataFrame, group: list[str], page_size: int) -> DataFrame:
+    paged = derive(ranked, page=f"int({_page_count('pos', page_size)})")
+    meta = f"""named_struct('total_items', group_size, 'page', page, 'limit', {page_size},
+                            'total_pages', {_page_count("group_size", page_size)}) AS meta"""
+    return aggregate(paged, [*group, "page", "group_size"], data=_PAGE_ITEMS).selectExpr(*group, "page", "data", meta)
+
+
 def _ranked_history(expenses: DataFrame) -> DataFrame:
     entries = expenses.filter("cnpj IS NOT NULL").selectExpr("cnpj", "row_id", _HISTORY_ENTRY)
     return rank_within(entries, ["cnpj"], ["row_id"])
@@ -119,19 +127,19 @@ def answer_histories(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     """One page of a tax id's report rows, in stored order, for each ``history`` request."""
     asked = _with_paging(requests, "history", HISTORY_PAGE_SIZE)
     judged = derive(asked, status="IF(page_no < 1 OR page_size < 1, 'invalid', 'ok')")
-    return _answer_pages(judged, _ranked_history(expenses), "cnpj", "entries")
+    wanted = lookup_join(expenses, asked.select("cnpj").distinct(), ["cnpj"], "semi")
+    return _answer_pages(judged, _ranked_history(wanted), "cnpj", "entries")
 
 
 def history_documents(expenses: DataFrame, page_size: int = HISTORY_PAGE_SIZE) -> DataFrame:
     """Every page of every tax id's history as a document with ``data`` and ``meta``."""
-    paged = derive(_ranked_history(expenses), page=f"int({_page_count('pos', page_size)})")
-    meta = f"""named_struct('total_items', group_size, 'page', page, 'limit', {page_size},
-                            'total_pages', {_page_count("group_size", page_size)}) AS meta"""
-    return aggregate(paged, ["cnpj", "page", "group_size"], data=_PAGE_ITEMS).selectExpr("cnpj", "page", "data", meta)
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
+    return _documents(_ranked_history(expenses), ["cnpj"], page_size)
 
 
 def search(entities: DataFrame, patterns: DataFrame) -> DataFrame:
-    """One row per valid, distinct ``pattern`` and list entry whose lower-cased name or tax id contains it.
+    """One row per valid one of the ``search_patterns`` and list entry whose lower-cased name or tax id contains it.
 
     A regular expression offers no key to join on. The patterns are instead written into the plan, a fixed
     number per pass, where each is compiled once and the list is scanned without a shuffle.
@@ -140,8 +148,8 @@ def search(entities: DataFrame, patterns: DataFrame) -> DataFrame:
     entries = materialize(entities.selectExpr("razao_social", "cnpj", "lower(razao_social) AS name"))
     matches = entries.selectExpr("'' AS pattern", "razao_social", "cnpj")
     folder, passes = scratch_path(spark, "matches"), []
-    for batch in batched((row.pattern for row in patterns.toLocalIterator()), PATTERNS_PER_PASS):
-        named = {f"p{index}": pattern for index, pattern in enumerate(batch)}
+    for batch in batched(patterns.filter("is_valid").toLocalIterator(), PATTERNS_PER_PASS):
+        named = {f"p{index}": row.pattern for index, row in enumerate(batch)}
         tests = ", ".join(f"IF(:{p} = '' OR name RLIKE :{p} OR cnpj RLIKE :{p}, :{p}, NULL)" for p in named)
         query = f"SELECT explode(array_compact(array({tests}))) AS pattern, razao_social, cnpj FROM {{entries}}"
         passes.append(f"{folder}/{len(passes)}")
@@ -149,13 +157,27 @@ def search(entities: DataFrame, patterns: DataFrame) -> DataFrame:
     return spark.read.schema(matches.schema).parquet(*passes) if passes else matches.limit(0)
 
 
+def search_patterns(requests: DataFrame) -> DataFrame:
+    """Each distinct ``pattern`` of the ``list`` requests, and whether it ``is_valid`` as a Java regular expression."""
+    patterns = requests.filter("endpoint = 'list'").selectExpr(f"{_PATTERN} AS pattern").distinct()
+    compiles = "try_reflect('java.util.regex.Pattern', 'matches', pattern, '') IS NOT NULL"
+    return materialize(derive(patterns, is_valid=compiles))
+
+
 def answer_searches(requests: DataFrame, entities: DataFrame) -> DataFrame:
     """One page of matching tax ids, by name, for each ``list`` request. An empty term matches every entry."""
-    asked = derive(_with_paging(requests, "list", LIST_PAGE_SIZE), pattern="lower(coalesce(search_term, ''))")
-    compiles = "try_reflect('java.util.regex.Pattern', 'matches', pattern, '') IS NOT NULL"
-    terms = materialize(derive(asked.select("pattern").distinct(), is_valid=compiles))
+    asked = derive(_with_paging(requests, "list", LIST_PAGE_SIZE), pattern=_PATTERN)
+    patterns = search_patterns(requests)
     status = f"""CASE WHEN page_no < 1 OR page_size NOT BETWEEN 1 AND {MAX_LIST_PAGE_SIZE} THEN 'invalid'
                       WHEN is_valid THEN 'ok' ELSE 'error' END"""
-    judged = derive(lookup_join(asked, terms, ["pattern"]), status=status)
-    matches = rank_within(search(entities, terms.filter("is_valid")), ["pattern"], LIST_ORDER)
+    judged = derive(lookup_join(asked, patterns, ["pattern"]), status=status)
+    matches = rank_within(search(entities, patterns), ["pattern"], LIST_ORDER)
     return _answer_pages(judged, derive(matches, item="cnpj"), "pattern", "cnpjs")
+
+
+def list_documents(entities: DataFrame, page_size: int = LIST_PAGE_SIZE) -> DataFrame:
+    """Every page of the whole entity list, by name, as a document with ``data`` and ``meta``."""
+    if not 1 <= page_size <= MAX_LIST_PAGE_SIZE:
+        raise ValueError(f"page_size must be from 1 to {MAX_LIST_PAGE_SIZE}")
+    profiles = entities.selectExpr("razao_social", "cnpj", f"struct(cnpj, {', '.join(PROFILE)}) AS item")
+    return _documents(rank_within(profiles, [], LIST_ORDER), [], page_size)

@@ -55,8 +55,9 @@ def _candidates(sets: DataFrame, threshold: Decimal) -> DataFrame:
     )
     # Every differing bit proves a trigram that only one side has (Sandes, Teodoro and Melo, 2020).
     differing = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in _BITMAPS)
+    # Spark doesn't count exploded rows in its estimates; the hint keeps it from broadcasting them.
     return (
-        lookup_join(larger, materialize(smaller), ["key"], "inner")
+        lookup_join(larger.hint("merge"), materialize(smaller), ["key"], "inner")
         .filter(f"(size_a < size_b OR (size_a = size_b AND id_a < id_b)) AND size_a >= size_b * {float(threshold)}D - 1e-9")
         .filter(f"{differing} <= (size_a + size_b) * {float((1 - threshold) / (1 + threshold))}D + 1e-9")
         .select("id_a", "id_b")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.operators import benchmarks, market, trends
+from quarterbook.operators import benchmarks, market, trends, warehouse
 from quarterbook.sources.tables import read_table, read_tables
 
 
@@ -34,6 +34,31 @@ def period_mean(spark: SparkSession, input_dir: str) -> DataFrame:
     return market.period_benchmarks(_facts(spark, input_dir))
 
 
+def fact_dim_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The star as one wide table: every fact with its entity's attributes."""
+    return warehouse.with_entity(*_star(spark, input_dir))
+
+
+def period_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The first and last quarter that the warehouse holds."""
+    return market.period_bounds(_facts(spark, input_dir))
+
+
+def boundary_period_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The facts of the first and last quarter, between which growth is measured."""
+    return market.boundary_facts(_facts(spark, input_dir))
+
+
+def endpoint_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The expenses and growth of every entity that filed in both the first and the last quarter."""
+    return market.entity_endpoints(_facts(spark, input_dir))
+
+
+def above_period_mean(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every fact that is above its quarter's mean."""
+    return market.above_period_mean(_facts(spark, input_dir))
+
+
 def abc_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """All entities by total expenses, in class A up to 80% of the market, B up to 95% and C beyond."""
     return market.abc_classes(*_star(spark, input_dir))

@@ -119,3 +119,21 @@ passes AS (
 SELECT ano, trimestre, max(n) AS n_facts, min(n) AS n_kept, count(DISTINCT n)::INT - 1 AS rounds,
        arg_max(mean, pass) AS trimmed_mean, arg_max(deviation, pass) AS trimmed_deviation
 FROM passes GROUP BY ALL"""
+
+FACT_DIM_JOIN = "SELECT * FROM expense_facts JOIN entity_dim USING (registro_ans)"
+
+PERIOD_BOUNDS = """
+SELECT min(ano::INT * 10 + trimestre) AS first_period, max(ano::INT * 10 + trimestre) AS last_period FROM expense_facts"""
+
+BOUNDARY_PERIOD_ROWS = """
+SELECT *, 'first' AS boundary FROM expense_facts QUALIFY rank() OVER (ORDER BY ano, trimestre) = 1
+UNION ALL SELECT *, 'last' FROM expense_facts QUALIFY rank() OVER (ORDER BY ano DESC, trimestre DESC) = 1"""
+
+ENDPOINT_PAIRS = f"""WITH ends AS (
+    SELECT registro_ans, boundary, {money("sum(valor_despesas)")} AS amount FROM ({BOUNDARY_PERIOD_ROWS}) GROUP BY ALL)
+SELECT registro_ans, a.amount AS valor_inicial, z.amount AS valor_final,
+       CASE WHEN a.amount > 0 THEN {quotient("(z.amount - a.amount) * 100", "a.amount")} END AS crescimento_pct
+FROM ends a JOIN ends z USING (registro_ans) WHERE a.boundary = 'first' AND z.boundary = 'last'
+"""
+
+ABOVE_PERIOD_MEAN = f"WITH {COMPARED} SELECT * EXCLUDE (is_above) FROM compared WHERE is_above"

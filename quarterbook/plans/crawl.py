@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import crawl
-from quarterbook.operators.frames import spread
 from quarterbook.plans.findings import set_aside
 from quarterbook.sources.landing import read_landed_files
 from quarterbook.sources.store import Store
@@ -11,6 +10,10 @@ from quarterbook.sources.tables import read_table
 from quarterbook.sources.workspace import materialize
 
 
+def _pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "listing_pages")
+
+
 def publish_manifest(chosen: DataFrame, pages: DataFrame, store: Store) -> DataFrame:
     """Store the chosen files in manifest order, and set aside each registry directory that gave none."""
     manifest = store.table("manifest").replace(materialize(chosen).orderBy("portal", "pos"))
@@ -21,17 +24,35 @@ def publish_manifest(chosen: DataFrame, pages: DataFrame, store: Store) -> DataF
 
 def listing_links(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every link of every listing, in page order and resolved to an absolute address."""
-    return crawl.page_links(spread(read_table(spark, input_dir, "listing_pages").select("url", "html")))
+    return crawl.page_links(_pages(spark, input_dir).select("url", "html"))
 
 
 def registry_file_pick(spark: SparkSession, input_dir: str) -> DataFrame:
     """The registry files that each portal offers, or why one can't be found."""
-    return crawl.registry_picks(read_table(spark, input_dir, "listing_pages"))
+    return crawl.registry_picks(_pages(spark, input_dir))
+
+
+def year_directories(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The year directories that each portal links, newest first."""
+    return crawl.year_links(_pages(spark, input_dir))
+
+
+def latest_quarter_archives(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The three archives that the crawler meets first in each portal's newest years."""
+    archives = crawl.offered_files(_pages(spark, input_dir)).filter("kind = 'ledger'")
+    return crawl.choose_files(archives).select("portal", "pos", "listed_year", "href", "file_url")
+
+
+def manifest_pending(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The work list for a downloader: each chosen file that has not landed yet, once."""
+    chosen = crawl.choose_files(crawl.offered_files(_pages(spark, input_dir)))
+    pending = crawl.with_landed_file(chosen, read_landed_files(spark, input_dir)).filter("file_id IS NULL")
+    return pending.select("portal", "kind", "href", "file_url").distinct()
 
 
 def download_plan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose each portal's two registry files and three recent archives, and mark those that have landed."""
-    pages = read_table(spark, input_dir, "listing_pages")
+    pages = _pages(spark, input_dir)
     chosen = crawl.with_landed_file(crawl.choose_files(crawl.offered_files(pages)), read_landed_files(spark, input_dir))
     plan = chosen.selectExpr("portal", "pos", "kind", "href", "file_url", "file_id IS NOT NULL AS cached")
     return publish_manifest(plan, pages, Store(spark, output_dir))
@@ -39,9 +60,9 @@ def download_plan(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def quarter_archive_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """All quarterly archives that the portals list, with those a backfill must still fetch marked as pending."""
-    return crawl.archive_catalog(read_table(spark, input_dir, "listing_pages"), read_landed_files(spark, input_dir))
+    return crawl.archive_catalog(_pages(spark, input_dir), read_landed_files(spark, input_dir))
 
 
 def portal_crawl_depth(spark: SparkSession, input_dir: str) -> DataFrame:
     """How deep each page lies below the portals' front pages, and which pages no link leads to."""
-    return crawl.page_depths(read_table(spark, input_dir, "listing_pages"))
+    return crawl.page_depths(_pages(spark, input_dir))

@@ -49,6 +49,22 @@ def header_drift_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return ingest.header_layouts(read_landed_files(spark, input_dir))
 
 
+def required_columns_gate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each readable archive member, the required columns that it lacks and so whether it is accepted."""
+    members = ingest.with_ledger_layout(ingest.member_headers(read_landed_files(spark, input_dir)))
+    return members.selectExpr("file_id", "member_name", "n_records", "missing", "size(missing) = 0 AS accepted")
+
+
+def ledger_schema_align(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The records of all accepted archive members under one set of column names, still as text."""
+    return ingest.ledger_records(read_landed_files(spark, input_dir)).rows
+
+
+def registry_schema_align(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The records of all registry files stacked under one set of column names, repeats included."""
+    return ingest.registry_records(read_landed_files(spark, input_dir)).rows.drop("member_name")
+
+
 def bad_file_isolation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the records of all sound members, and return what became of every archive and member."""
     store = Store(spark, output_dir)

@@ -15,8 +15,8 @@ def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "ledger_lines")
 
 
-def _claims_and_master(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    return ledger.claims_lines(_lines(spark, input_dir)), registry.master(read_table(spark, input_dir, "registry_rows"))
+def _master(spark: SparkSession, input_dir: str) -> DataFrame:
+    return registry.master(read_table(spark, input_dir, "registry_rows"))
 
 
 def period_tagging(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -24,6 +24,16 @@ def period_tagging(spark: SparkSession, input_dir: str) -> DataFrame:
     return ledger.archive_periods(_lines(spark, input_dir))
 
 
+def key_normalise(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every spelling of an entity id in the ledger, and the key under which it is joined."""
+    return ledger.key_spellings(_lines(spark, input_dir))
+
+
+def claims_filter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The dated lines on claims accounts, before null and zero amounts are dropped."""
+    return ledger.claims_accounts(_lines(spark, input_dir)).selectExpr(*LINE, *FILING, "amount")
+
+
 def amount_normalise(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every line's balances as exact money. Lines with an unreadable one are also stored with their text."""
     typed = ledger.with_balances(_lines(spark, input_dir))
@@ -33,7 +43,7 @@ def amount_normalise(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def enriched_claims_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """The audit trail of the report: each counted claims line with its entity's attributes."""
-    enriched = registry.enrich_lines(*_claims_and_master(spark, input_dir))
+    enriched = registry.enrich_lines(ledger.claims_lines(_lines(spark, input_dir)), _master(spark, input_dir))
     return enriched.selectExpr(*LINE, *FILING, "amount", "matched", *registry.ATTRIBUTES)
 
 
@@ -59,20 +69,17 @@ def reference_date_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def orphan_key_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     """The claims of unregistered ids, each with the entity that it would be but for leading zeros."""
-    claims, entities = _claims_and_master(spark, input_dir)
-    return audits.orphan_matches(ledger.claims_per_filing(claims), entities)
+    return audits.orphan_matches(ledger.filing_claims(_lines(spark, input_dir)), _master(spark, input_dir))
 
 
 def filings_outside_registration(spark: SparkSession, input_dir: str) -> DataFrame:
     """Claims filed for quarters in which the entity was not yet or no longer registered."""
-    claims, entities = _claims_and_master(spark, input_dir)
-    return audits.outside_registration(ledger.claims_per_filing(claims), entities)
+    return audits.outside_registration(ledger.filing_claims(_lines(spark, input_dir)), _master(spark, input_dir))
 
 
 def sales_region_expenses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Claims per quarter by how widely the entities sell their plans."""
-    claims, entities = _claims_and_master(spark, input_dir)
-    return audits.claims_by_reach(ledger.claims_per_filing(claims), entities)
+    return audits.claims_by_reach(ledger.filing_claims(_lines(spark, input_dir)), _master(spark, input_dir))
 
 
 def approx_distinct_filers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -82,3 +82,9 @@ SELECT ano, trimestre,
        count(DISTINCT registro_ans) AS n_entities, {money("sum(closing)")} AS total,
        {money("sum(closing) FILTER (file_rank = 1)")} AS cancelled_total
 FROM claims LEFT JOIN master USING (registro_ans) GROUP BY ALL"""
+
+KEY_NORMALISE = f"WITH {LINES} SELECT reg_ans, registro_ans, count(*) AS n_lines FROM lines GROUP BY ALL"
+
+CLAIMS_FILTER = f"""WITH {LINES}
+SELECT archive_name, member_name, row_pos, registro_ans, ano, trimestre, closing AS amount
+FROM lines WHERE has_period AND is_claims"""

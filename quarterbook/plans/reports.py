@@ -19,10 +19,6 @@ from quarterbook.sources.zipped_csv import write_zipped_csv
 log = logging.getLogger(__name__)
 
 
-def _consolidated(spark: SparkSession, input_dir: str) -> DataFrame:
-    return reports.consolidate_ledger(*read_tables(spark, input_dir, "ledger_lines", "registry_rows"))
-
-
 def _count_nonconforming(flagged: DataFrame) -> tuple[int, int]:
     n_rows, n_invalid = flagged.selectExpr("count(*)", "count_if(NOT registro_conforme)").first()
     log.log(logging.WARNING if n_invalid else logging.INFO, "%d of %d rows are flagged as nonconforming", n_invalid, n_rows)
@@ -53,7 +49,8 @@ def publish_from_files(files: DataFrame, store: Store) -> tuple[DataFrame, DataF
     """Take raw registry files and archives through to both published reports, and return their rows."""
     entities = readable_rows(ingest.extract_master(files), store.table("skipped_registry_files"))
     claims = readable_rows(ingest.extract_claims(files), store.table("skipped_archives"))
-    consolidated = publish_consolidated(reports.consolidate(ledger.drop_empty_amounts(claims), entities), store)
+    sums = ledger.claims_per_filing(ledger.drop_empty_amounts(claims))
+    consolidated = publish_consolidated(reports.consolidate(sums, entities), store)
     return consolidated, publish_summary(consolidated, store)
 
 
@@ -76,19 +73,29 @@ def landed_files_to_reports(spark: SparkSession, input_dir: str, output_dir: str
     return consolidated
 
 
+def consolidate_quarterly(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Validated claims expenses per entity and quarter from the unpacked ledger, neither sorted nor published."""
+    return reports.consolidate_ledger(*read_tables(spark, input_dir, "ledger_lines", "registry_rows"))
+
+
+def entity_state_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Total, mean and volatility of claims expenses per name and state, neither sorted nor published."""
+    return reports.summarize(consolidate_quarterly(spark, input_dir))
+
+
 def consolidated_report_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish validated claims expenses per entity and quarter from the unpacked ledger."""
-    return publish_consolidated(_consolidated(spark, input_dir), Store(spark, output_dir))
+    return publish_consolidated(consolidate_quarterly(spark, input_dir), Store(spark, output_dir))
 
 
 def summary_report_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish total, mean and volatility of claims expenses per name and state from the unpacked ledger."""
-    return publish_summary(_consolidated(spark, input_dir), Store(spark, output_dir))
+    return publish_summary(consolidate_quarterly(spark, input_dir), Store(spark, output_dir))
 
 
 def nonconforming_count(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per quarter, how many consolidated rows fail each rule and how much money they carry."""
-    return quality.scorecard(_consolidated(spark, input_dir), PERIOD)
+    return quality.scorecard(consolidate_quarterly(spark, input_dir), PERIOD)
 
 
 def conformity_flags(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

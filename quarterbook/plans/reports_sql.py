@@ -2,17 +2,22 @@
 
 from quarterbook.plans.common_sql import CONSOLIDATED, money, number, tax_id_verdict, trimmed
 
-CONSOLIDATED_REPORT_EXPORT = f"""WITH {CONSOLIDATED}
-SELECT row_number() OVER (ORDER BY ano, trimestre, razao_social, cnpj, registro_ans NULLS LAST) AS pos,
-       cnpj, razao_social, registro_ans, modalidade, uf, trimestre, ano, valor_despesas,
+CONSOLIDATE_QUARTERLY = f"""WITH {CONSOLIDATED}
+SELECT cnpj, razao_social, registro_ans, modalidade, uf, trimestre, ano, valor_despesas,
        cnpj_valido, razao_social_valida, valor_valido, registro_conforme
 FROM published"""
 
-SUMMARY_REPORT_EXPORT = f"""WITH {CONSOLIDATED}
-SELECT row_number() OVER (ORDER BY sum(valor_despesas) DESC, razao_social, uf) AS pos, razao_social, uf,
-       {money("sum(valor_despesas)")} AS valor_total, avg(valor_despesas)::DOUBLE AS media_trimestral,
+ENTITY_STATE_STATS = f"""
+SELECT razao_social, uf, {money("sum(valor_despesas)")} AS valor_total, avg(valor_despesas)::DOUBLE AS media_trimestral,
        coalesce(stddev_samp(valor_despesas), 0) AS desvio_padrao
-FROM published GROUP BY razao_social, uf"""
+FROM ({CONSOLIDATE_QUARTERLY}) GROUP BY razao_social, uf"""
+
+CONSOLIDATED_REPORT_EXPORT = f"""
+SELECT row_number() OVER (ORDER BY ano, trimestre, razao_social, cnpj, registro_ans NULLS LAST) AS pos, *
+FROM ({CONSOLIDATE_QUARTERLY})"""
+
+SUMMARY_REPORT_EXPORT = f"""
+SELECT row_number() OVER (ORDER BY valor_total DESC, razao_social, uf) AS pos, * FROM ({ENTITY_STATE_STATS})"""
 
 NONCONFORMING_COUNT = f"""WITH {CONSOLIDATED}
 SELECT ano, trimestre, count(*) AS n_rows, count(*) FILTER (NOT cnpj_valido) AS n_bad_cnpj,

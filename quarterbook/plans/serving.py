@@ -13,6 +13,10 @@ def _expenses(spark: SparkSession, input_dir: str) -> DataFrame:
     return serving.typed_expenses(read_table(spark, input_dir, "report_rows"))
 
 
+def _entities(spark: SparkSession, input_dir: str) -> DataFrame:
+    return serving.entity_list(_expenses(spark, input_dir))
+
+
 def _requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "read_requests")
 
@@ -31,14 +35,24 @@ def serving_tables_load(spark: SparkSession, input_dir: str, output_dir: str | N
     return store.table("served_entities").replace(with_position(serving.entity_list(expenses), serving.LIST_ORDER))
 
 
+def entity_page(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The unfiltered entity list, cut into ready pages of ten profiles with their counts."""
+    return serving.list_documents(_entities(spark, input_dir))
+
+
+def entity_search(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every entity that each distinct, valid search term of the requests finds."""
+    return serving.search(_entities(spark, input_dir), serving.search_patterns(_requests(spark, input_dir)))
+
+
 def entity_search_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each list request, its page of the entities that match by name or tax id."""
-    return serving.answer_searches(_requests(spark, input_dir), serving.entity_list(_expenses(spark, input_dir)))
+    return serving.answer_searches(_requests(spark, input_dir), _entities(spark, input_dir))
 
 
 def entity_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each detail request, the profile behind its tax id."""
-    return serving.answer_lookups(_requests(spark, input_dir), serving.entity_list(_expenses(spark, input_dir)))
+    return serving.answer_lookups(_requests(spark, input_dir), _entities(spark, input_dir))
 
 
 def entity_history(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ answered AS (
 
 # DuckDB's regular expressions agree with Java's on everyday terms, but lack look-around and accept a stray brace.
 _STRAY_BRACE = r"regexp_matches(regexp_replace(term, '\\[px]\{|\\.', '', 'g'), '\{([^0-9]|$)')"
-ENTITY_SEARCH_PAGES = f"""WITH {ENTITIES},
+_MATCHES = f"""{ENTITIES},
 asked AS (
     SELECT request_id, lower(coalesce(search_term, '')) AS term, coalesce(page_no, 1)::BIGINT AS page,
            coalesce(page_size, 10) AS size
@@ -45,15 +45,24 @@ asked AS (
 terms AS MATERIALIZED (
     SELECT DISTINCT term FROM asked WHERE try(regexp_matches('', term)) IS NOT NULL AND NOT {_STRAY_BRACE}),
 matches AS (
-    SELECT term, list(cnpj ORDER BY pos) AS items
-    FROM terms JOIN entities ON term = '' OR regexp_matches(lower(razao_social), term) OR regexp_matches(cnpj, term)
-    GROUP BY term),
+    FROM terms JOIN entities ON term = '' OR regexp_matches(lower(razao_social), term) OR regexp_matches(cnpj, term))"""
+
+ENTITY_SEARCH = f"WITH {_MATCHES} SELECT term AS pattern, razao_social, cnpj FROM matches"
+
+ENTITY_SEARCH_PAGES = f"""WITH {_MATCHES},
+lists AS (SELECT term, list(cnpj ORDER BY pos) AS items FROM matches GROUP BY term),
 answered AS (
     SELECT *, CASE WHEN page < 1 OR size < 1 OR size > 100 THEN 'invalid'
                    WHEN term IN (FROM terms) THEN 'ok' ELSE 'error' END AS status
-    FROM asked LEFT JOIN matches USING (term))
+    FROM asked LEFT JOIN lists USING (term))
 {_pages("cnpjs")}"""
 
+ENTITY_PAGE = f"""WITH {ENTITIES},
+paged AS (SELECT *, ceil(pos / 10)::INT AS page, count(*) OVER () AS n FROM entities)
+SELECT page, list(struct_pack(cnpj, registro_ans, razao_social, uf, modalidade) ORDER BY pos) AS data,
+       {{'total_items': n, 'page': page, 'limit': 10, 'total_pages': ceil(n / 10)::BIGINT}} AS meta
+FROM paged GROUP BY page, n"""
+
 MARKET_STATISTICS = f"""WITH {EXPENSES},
 states AS (SELECT uf, {money("sum(valor_despesas)")} AS total FROM expenses WHERE uf IS NOT NULL GROUP BY uf)
 SELECT {money("sum(valor_despesas)")} AS total_despesas, coalesce(avg(valor_despesas), 0)::DOUBLE AS media_trimestral,

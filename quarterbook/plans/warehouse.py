@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.functions.money import TOTAL
+from quarterbook.functions.money import TOTAL, total
 from quarterbook.functions.periods import PERIOD, PERIOD_KEY
 from quarterbook.operators import ledger, market, reports, warehouse
-from quarterbook.operators.frames import derive
+from quarterbook.operators.frames import aggregate, derive
 from quarterbook.plans.findings import set_aside
 from quarterbook.sources.store import Store
 from quarterbook.sources.tables import read_table, read_tables
@@ -64,6 +64,14 @@ def fact_load_rejects(spark: SparkSession, input_dir: str, output_dir: str | Non
     return stored.select("row_id", "registro_ans", "reason", "amount")
 
 
+def fk_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The entities that the dimension would need for the report to load in full, with their rows and money."""
+    registry_rows, report = read_tables(spark, input_dir, "registry_rows", "report_rows")
+    orphans = warehouse.stage_facts(report, warehouse.dimension(registry_rows)).filter("reason = 'orphan'")
+    numbered = derive(orphans, registro_ans="key_number")
+    return aggregate(numbered, ["registro_ans"], n_rows="count(*)", amount=total("amount"))
+
+
 def dimension_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the registry into the stored dimension, which starts as the input's ``entity_dim``."""
     store = Store(spark, output_dir)
@@ -84,7 +92,7 @@ def fact_quarter_merge(spark: SparkSession, input_dir: str, output_dir: str | No
     seed, dim, lines = read_tables(spark, input_dir, "expense_facts", "entity_dim", "ledger_lines")
     table = store.table("expense_facts")
     before = table.read() if table.exists() else table.replace(seed, PERIOD)
-    sums = materialize(warehouse.stage_quarter_sums(ledger.claims_per_filing(ledger.claims_lines(lines)), dim))
+    sums = materialize(warehouse.stage_quarter_sums(ledger.filing_claims(lines), dim))
     set_aside(sums.filter("reason IS NOT NULL"), store.table("rejected_sums"), "quarterly sums were rejected")
     last_id = before.selectExpr("coalesce(max(fact_id), 0)").first()[0]
     after = table.replace_partitions(warehouse.merge_quarters(before, sums.filter("reason IS NULL"), last_id), PERIOD)

@@ -26,6 +26,10 @@ FROM judged JOIN dimension USING (entity) WHERE reason IS NULL"""
 
 FACT_LOAD_REJECTS = f"WITH {STAGED} SELECT row_id, registro_ans, reason, amount FROM judged WHERE reason IS NOT NULL"
 
+FK_ORPHANS = f"""WITH {STAGED}
+SELECT entity AS registro_ans, count(*) AS n_rows, {money("sum(amount)")} AS amount
+FROM judged WHERE reason = 'orphan' GROUP BY entity"""
+
 CONSTRAINT_AUDIT = f"""WITH {STAGED},
 dim AS (
     SELECT count(*) - count(entity) AS key_missing, count(entity) - count(DISTINCT entity) AS key_repeated,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.operators.frames import derive
+from quarterbook.operators.frames import derive, tasks_for
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import with_position
 from quarterbook.sources.folders import Folder
@@ -31,6 +31,8 @@ def read_landing_folder(spark: SparkSession, path: str, manifest: DataFrame | No
     """
     root = Folder(spark, path).path
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    # Spark packs only a few dozen files into a task, however small they are.
+    listing = listing.coalesce(tasks_for(listing))
     listing = derive(listing, stored_as=f"substr(path, {len(root) + 2})", modified_at="to_timestamp_ntz(modificationTime)")
     manifest = _manifest_by_path(listing) if manifest is None else manifest
     present = lookup_join(listing.selectExpr("stored_as", "content AS file_bytes"), manifest, ["stored_as"], "inner")

@@ -61,7 +61,7 @@ def ledger_schema_align(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def registry_schema_align(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The records of all registry files stacked under one set of column names, repeats included."""
+    """The records of all registry files that have a key column, under one set of column names, repeats included."""
     return ingest.registry_records(read_landed_files(spark, input_dir)).rows.drop("member_name")
 
 

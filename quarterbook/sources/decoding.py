@@ -9,9 +9,10 @@ import csv
 import io
 import lzma
 import posixpath
+import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, islice
 from typing import IO
@@ -35,17 +36,35 @@ DAMAGE = (
     ValueError,
 )
 
+# A lone surrogate, which no decoded text can contain.
+_RETURN_MASK = chr(0xDC0D)
+
 Opener = Callable[[], IO[bytes]]
 Record = list[str | None]
 
 
+def _split_fields(lines: Iterable[str]) -> Iterator[list[str]]:
+    """Python's CSV reader, except that a carriage return without a line feed is an ordinary character."""
+    masked = False
+
+    def mask(line: str) -> str:
+        nonlocal masked
+        if "\r" not in line.removesuffix("\r\n"):
+            return line
+        masked = True
+        return re.sub("\r(?!\n)", _RETURN_MASK, line)
+
+    csv.field_size_limit(2**31 - 1)
+    for fields in csv.reader(map(mask, lines), delimiter=";"):
+        yield [field.replace(_RETURN_MASK, "\r") for field in fields] if masked else fields
+
+
 def _text_records(source: Opener, codec: str) -> Iterator[Record]:
     """The header, then each record padded to the header's length."""
-    csv.field_size_limit(2**31 - 1)
     width, record = 0, []
-    with io.TextIOWrapper(source(), encoding=codec, newline="") as lines:
+    with io.TextIOWrapper(source(), encoding=codec, newline="\n") as lines:
         # The extra empty line comes back as an empty record unless an open quote swallows it.
-        for record in csv.reader(chain(lines, ["\n"]), delimiter=";"):
+        for record in _split_fields(chain(lines, ["\n"])):
             if record:
                 width = width or len(record)
                 if len(record) > width:

@@ -142,27 +142,38 @@ def member_statuses(files: list[dict]) -> list[tuple]:
     return rows
 
 
-def claims(files: list[dict]) -> list[tuple]:
-    lines = []
+def ledger_records(files: list[dict]):
     for file, member, header, rows in member_tables(files):
         if period_of(file) and set(REQUIRED) <= set(names := aligned(header)):
             for place, row in enumerate(rows, 1):
-                key, _, text, amount = (row[names.index(name)] for name in REQUIRED)
-                if "evento" in (text or "").lower() or "sinistro" in (text or "").lower():
-                    lines.append((file["file_id"], member, place, key and key.strip(), *period_of(file), amount_of(amount)))
+                yield file, member, place, {name: row[names.index(name)] for name in names}
+
+
+def claims(files: list[dict]) -> list[tuple]:
+    lines = []
+    for file, member, place, cells in ledger_records(files):
+        key, _, text, amount = map(cells.get, REQUIRED)
+        if "evento" in (text or "").lower() or "sinistro" in (text or "").lower():
+            lines.append((file["file_id"], member, place, key and key.strip(), *period_of(file), amount_of(amount)))
     return lines
 
 
-def master(files: list[dict]) -> dict[str, tuple]:
+def registry_records(files: list[dict]):
     patterns = ["REGISTRO_ANS|REGISTRO_OPERADORA|CD_NOTA", "CNPJ", "(N[OM]_)?RAZAO_SOCIAL", "MODALIDADE", "UF"]
-    entities = {}
     for file in sorted(files, key=lambda file: file["file_id"]):
         if "cadop" in name_of(file).lower() and (table := table_of(name_of(file), file["file_bytes"])):
-            for row in table[1]:
-                cells = list(zip(table[0], row))
-                key, *values = (next((c for h, c in cells if re.fullmatch(p, h.strip().upper())), None) for p in patterns)
-                if key is not None:
-                    entities.setdefault(key.strip(), (*values, file["file_id"]))
+            for place, row in enumerate(table[1], 1):
+                cells = [(name.strip().upper(), cell) for name, cell in zip(table[0], row)]
+                values = (next((cell for name, cell in cells if re.fullmatch(p, name)), None) for p in patterns)
+                if any(re.fullmatch(patterns[0], name) for name, _ in cells):
+                    yield file["file_id"], place, *values
+
+
+def master(files: list[dict]) -> dict[str, tuple]:
+    entities = {}
+    for file_id, _, key, *values in registry_records(files):
+        if key is not None:
+            entities.setdefault(key.strip(), (*values, file_id))
     return entities
 
 

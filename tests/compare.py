@@ -1,6 +1,8 @@
 """Comparing results as bags of rows: exactly, except for a small tolerance on doubles."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,3 +48,9 @@ def assert_matches_sql(result: DataFrame, input_dir: str, sql: str) -> None:
     expected = run_sql(input_dir, sql)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_rows(result, rows_of(expected))
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()

@@ -1,10 +1,11 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from quarterbook.session import build_session
-from quarterbook.sources.store import Store
+from quarterbook.sources.store import Output, Store
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
@@ -63,3 +64,23 @@ def odd_dir(spark, tmp_path_factory) -> str:
 def input_dir(request) -> str:
     """Run a test on the sample tables and on tables full of awkward rows."""
     return request.getfixturevalue({"sample": "tables", "odd": "odd_dir"}[request.param])
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A context in which the job must die after writing the named output's files but before publishing them."""
+
+    @contextmanager
+    def stopping(name: str):
+        publish = Output.publish
+
+        def publish_or_stop(output, version, **details):
+            if output.path.endswith(f"/{name}"):
+                raise RuntimeError("stopped by the test")
+            publish(output, version, **details)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Output, "publish", publish_or_stop)
+            yield
+
+    return stopping

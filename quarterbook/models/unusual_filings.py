@@ -1,8 +1,8 @@
 """Ranking filings for an auditor by how unlikely their balances are.
 
-A balance is compared with the entity's own usual level for that account. What is learnt is how far balances
-ordinarily stray from that level, and how often they are negative, zero or unreadable, per business type,
-account family and quarter of the year.
+A balance is compared with what the same entity files for that account in other quarters. What is learnt, per
+business type and account family, is how far balances ordinarily stray from those, and how often an account
+that is usually positive, negative, zero or unreadable turns into one of the others.
 """
 
 from pyspark.sql import DataFrame
@@ -13,21 +13,43 @@ from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import FILING
 from quarterbook.operators.ordering import with_position
 
-PEERS = ("modalidade", "family", "trimestre")
+PEERS = ("modalidade", "family", "habit")
 KINDS = ("positive", "negative", "zero", "unreadable")
 # Spreads are logarithmic; this floor keeps a family of near-constant balances from inflating small changes.
 MIN_SPREAD = 0.05
 
 
 def balance_departures(balances: DataFrame, entities: DataFrame) -> DataFrame:
-    """Each balance's ``kind`` and its logarithmic ``departure`` from the entity's median for that account."""
+    """Each balance's ``kind``, its account's usual kind or ``habit``, and its logarithmic ``departure``.
+
+    The departure is measured from the nearest of the quarter before, the quarter after and the median, so
+    that steady growth is not mistaken for a jump.
+    """
     # Income and expenses accumulate within a year, so they are compared per elapsed quarter.
     level = "ln(abs(double(nullif(closing, 0))) / IF(left(account, 1) IN ('3', '4'), trimestre, 1))"
     kind = "CASE sign(closing) WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' WHEN 0 THEN 'zero' ELSE 'unreadable' END"
-    described = derive(registry.enrich_lines(balances, entities), level=level, kind=kind, family="left(account, 3)")
-    # An entity has one balance per account and quarter, so the calendar bounds this window.
-    departure = "level - median(level) OVER (PARTITION BY registro_ans, account) AS departure"
-    return described.selectExpr(*FILING, "account", "closing", "modalidade", "family", "kind", departure)
+    # An entity has one balance per account and quarter, so the calendar bounds these windows.
+    series = "PARTITION BY registro_ans, account ORDER BY ano, trimestre"
+    whole = f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    compared = derive(
+        derive(balances, level=level, kind=kind),
+        since=f"level - lag(level) OVER ({series})",
+        until=f"level - lead(level) OVER ({series})",
+        overall="level - median(level) OVER (PARTITION BY registro_ans, account)",
+        **{f"n_{kind}": f"count_if(kind = '{kind}') OVER ({whole})" for kind in KINDS},
+    )
+    nearest = "CASE least(abs(since), abs(until), abs(overall)) WHEN abs(since) THEN since WHEN abs(until) THEN until ELSE overall END"
+    counts, commonest = ", ".join(f"n_{kind}" for kind in KINDS), " ".join(f"WHEN n_{kind} THEN '{kind}'" for kind in KINDS)
+    described = compared.selectExpr(
+        *FILING,
+        "account",
+        "closing",
+        "left(account, 3) AS family",
+        "kind",
+        f"CASE greatest({counts}) {commonest} END AS habit",
+        f"{nearest} AS departure",
+    )
+    return registry.enrich_lines(described, entities, ["modalidade"]).drop("matched")
 
 
 def ordinary_balances(departures: DataFrame) -> DataFrame:

@@ -77,10 +77,10 @@ def enrich(sums: DataFrame, entities: DataFrame, attributes: Sequence[str] = ATT
     return with_placeholders(described, attributes)
 
 
-def enrich_lines(lines: DataFrame, entities: DataFrame) -> DataFrame:
+def enrich_lines(lines: DataFrame, entities: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Like ``enrich`` for single lines, of which one entity may hold most; adds whether each line ``matched``."""
-    known = entities.selectExpr("registro_ans", "true AS matched", *ATTRIBUTES)
-    return with_placeholders(derive(lookup_join(lines, known, ["registro_ans"]), matched="matched IS NOT NULL"))
+    described = lookup_join(lines, entities.selectExpr("registro_ans", "true AS matched", *attributes), ["registro_ans"])
+    return with_placeholders(derive(described, matched="matched IS NOT NULL"), attributes)
 
 
 def churn(entities: DataFrame) -> DataFrame:

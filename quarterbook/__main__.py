@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from quarterbook.jobs import JOBS, writes_output
 from quarterbook.session import build_session
 from quarterbook.sources.store import Store
+from quarterbook.sources.workspace import scratch_scope
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -27,14 +28,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)
     spark, job = build_session(args.master), JOBS[args.job]
-    if writes_output(job):
-        result = job(spark, args.input, args.output)
-    else:
-        result = job(spark, args.input)
-        if args.output:
-            result = Store(spark, args.output).table(args.job).replace(result)
-    if args.show:
-        result.show(args.show, truncate=40)
+    with scratch_scope():
+        if writes_output(job):
+            result = job(spark, args.input, args.output)
+        elif args.output:
+            result = Store(spark, args.output).table(args.job).replace(job(spark, args.input))
+        else:
+            result = job(spark, args.input)
+        if args.show:
+            result.show(args.show, truncate=40)
 
 
 if __name__ == "__main__":

@@ -47,7 +47,8 @@ def unescape(text: str) -> str:
 
 def url_parts(url: str, prefix: str) -> dict[str, str]:
     """The columns ``<prefix>_scheme``, ``_authority``, ``_path``, ``_query`` and ``_fragment`` of an address."""
-    return {f"{prefix}_{part}": f"regexp_extract({url}, r'{_URL}', {group})" for group, part in enumerate(_URL_PARTS, 1)}
+    groups = enumerate(_URL_PARTS, 1)
+    return {f"{prefix}_{part}": f"regexp_extract({url}, r'{_URL}', {group})" for group, part in groups}
 
 
 def merged_path(base: str, link: str) -> str:

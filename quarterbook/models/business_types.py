@@ -34,7 +34,8 @@ def _features(sizes: DataFrame, codes: Sequence[str]) -> DataFrame:
 
 
 def _most_likely(scored: DataFrame) -> DataFrame:
-    best = derive(scored, best="array_max(transform(map_entries(chances), e -> struct(e.value AS chance, e.key AS name)))")
+    candidates = "transform(map_entries(chances), entry -> struct(entry.value AS chance, entry.key AS name))"
+    best = derive(scored, best=f"array_max({candidates})")
     return derive(best, predicted_type="best.name", confidence="best.chance").drop("best", "chances", "features")
 
 

@@ -44,7 +44,8 @@ def _features(balances: DataFrame) -> DataFrame:
     wanted = balances.filter(f"account IN {tuple(ACCOUNTS.values())}")
     closings = {name: f"double(max(closing) FILTER (WHERE account = '{code}'))" for name, code in ACCOUNTS.items()}
     filings = aggregate(wanted, FILING, **closings).filter("premiums > 0")
-    medians = aggregate(filings, ["registro_ans"], **{name: f"median({top} / premiums)" for name, top in RATIOS.items()})
+    ratios = {name: f"median({amount} / premiums)" for name, amount in RATIOS.items()}
+    medians = aggregate(filings, ["registro_ans"], **ratios)
     entities = balances.select("registro_ans").distinct().join(medians, "registro_ans", "left")
     values = [f"greatest(least(coalesce({name}, 0), {RATIO_LIMIT}), -{RATIO_LIMIT})" for name in RATIOS]
     values += [f"double({name} IS NULL)" for name in RATIOS]
@@ -58,7 +59,8 @@ def learn_risk(balances: DataFrame, entities: DataFrame, year: int, output: Outp
     """
     survivors = registry.with_dates(entities).filter(f"cancelled_on IS NULL OR year(cancelled_on) > {year}")
     labels = survivors.selectExpr("registro_ans", f"string({registry.IS_CANCELLED}) AS label")
-    scored, model = cross_fit(materialize(_features(balances.filter(f"ano = {year}")).join(labels, "registro_ans")), PENALTY)
+    examples = _features(balances.filter(f"ano = {year}")).join(labels, "registro_ans")
+    scored, model = cross_fit(materialize(examples), PENALTY)
     risks = materialize(scored.selectExpr("registro_ans", "boolean(label) AS cancelled", _RISK))
     if model:
         auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(derive(risks, label="double(cancelled)"))

@@ -37,7 +37,8 @@ def _with_history(cases: DataFrame) -> DataFrame:
 
 def _train(series: DataFrame, target: int, output: Output) -> LinearRegressionModel | None:
     """Fit on the quarters before ``target``, store the model and load it back; ``None`` if there is no example."""
-    cases = series.selectExpr("amounts", "explode(amounts) AS (quarter, amount)").filter(f"quarter < {target} AND amount > 0")
+    quarters = series.selectExpr("amounts", "explode(amounts) AS (quarter, amount)")
+    cases = quarters.filter(f"quarter < {target} AND amount > 0")
     examples = derive(_with_history(cases), label="ln(double(amount) / (pmod(quarter, 4) + 1)) - anchor")
     examples = materialize(examples.filter(f"abs(label) < {PLAUSIBLE}").select("features", "label"))
     if not examples.selectExpr("var_pop(label)").first()[0]:

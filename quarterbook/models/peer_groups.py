@@ -1,17 +1,17 @@
 """Peer groups of entities with a similar mix of claims expenses, whatever their size."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from quarterbook.models.training import share_profiles, with_features
 from quarterbook.operators.accounts import CLAIMS_ACCOUNT
-from quarterbook.operators.frames import derive
+from quarterbook.operators.frames import aggregate, derive
+from quarterbook.session import side_by_side
 from quarterbook.sources.workspace import materialize
 
 # k-means can settle in a poor optimum, so the best of several seeded starts is kept.
@@ -19,12 +19,9 @@ STARTS = 3
 
 
 def _best_clustering(profiles: DataFrame, k: int) -> KMeansModel:
-    @inheritable_thread_target(profiles.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster").fit(profiles)
-
-    with ThreadPoolExecutor(STARTS) as pool:
-        return min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    starts = [KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster") for seed in range(STARTS)]
+    fits = (partial(start.fit, profiles) for start in starts)
+    return min(side_by_side(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
 
 
 def cluster_by_claims_mix(balances: DataFrame, k: int = 6) -> tuple[DataFrame, DataFrame]:
@@ -33,9 +30,8 @@ def cluster_by_claims_mix(balances: DataFrame, k: int = 6) -> tuple[DataFrame, D
     Returns each entity's ``cluster`` and ``distance`` to its mean, and each cluster's size and mean profile.
     """
     leaves = balances.filter(f"is_leaf AND startswith(account, '{CLAIMS_ACCOUNT}') AND closing > 0")
-    amounts = materialize(
-        derive(leaves, code="left(account, 4)").groupBy("registro_ans", "code").agg(F.sum("closing").alias("amount"))
-    )
+    coded = derive(leaves, code="left(account, 4)")
+    amounts = materialize(aggregate(coded, ["registro_ans", "code"], amount="sum(closing)"))
     # Two characters follow the claims account, so a numeric chart has at most 111 such codes.
     codes = sorted(row.code for row in amounts.select("code").distinct().collect())
     profiles = materialize(with_features(share_profiles(amounts, codes), "profile"))
@@ -44,6 +40,7 @@ def cluster_by_claims_mix(balances: DataFrame, k: int = 6) -> tuple[DataFrame, D
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     clusters = materialize(assigned.groupBy("cluster").agg(F.count("*").alias("n_entities"), mean))
     distance = "sqrt(aggregate(zip_with(profile, mean, (own, usual) -> pow(own - usual, 2)), 0D, (sum, x) -> sum + x))"
-    members = assigned.join(F.broadcast(clusters), "cluster").selectExpr("registro_ans", "cluster", f"{distance} AS distance")
+    placed = assigned.join(F.broadcast(clusters), "cluster")
+    members = placed.selectExpr("registro_ans", "cluster", f"{distance} AS distance")
     mean_profile = F.map_from_arrays(F.lit(codes).cast("array<string>"), "mean").alias("mean_profile")
     return members, clusters.select("cluster", "n_entities", mean_profile)

@@ -1,8 +1,7 @@
 """Steps that the models share: share vectors, out-of-fold prediction and storing a fitted model."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -11,19 +10,21 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from quarterbook.operators.frames import aggregate, derive
 from quarterbook.operators.ordering import with_position
+from quarterbook.session import side_by_side
 from quarterbook.sources.store import Output
 
 FOLDS = 4
+_NO_FOLD = -1
 
 
 def share_profiles(amounts: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Per entity, the ``profile`` array: each code's share of its positive ``amount`` values, in ``codes`` order."""
     sums = aggregate(amounts, ["registro_ans", "code"], cents="double(sum(amount) * 100)")
-    entities = aggregate(sums, ["registro_ans"], parts="map_from_entries(collect_list((code, cents)))", whole="sum(cents)")
+    parts = "map_from_entries(collect_list((code, cents)))"
+    entities = aggregate(sums, ["registro_ans"], parts=parts, whole="sum(cents)")
     shares = "transform(codes, code -> coalesce(parts[code], 0) / whole) AS profile"
     return entities.withColumn("codes", F.lit(list(codes)).cast("array<string>")).selectExpr("registro_ans", shares)
 
@@ -64,16 +65,17 @@ def cross_fit(examples: DataFrame, penalty: float) -> tuple[DataFrame, PipelineM
     if n_labelled == 0:
         return unscored, None
 
-    @inheritable_thread_target(examples.sparkSession)
     def fit(held_out: int) -> tuple[PipelineModel, DataFrame]:
         indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc")
-        regression = LogisticRegression(labelCol="label_index", family="multinomial", regParam=penalty, maxIter=30, tol=1e-3)
+        regression = LogisticRegression(
+            labelCol="label_index", family="multinomial", regParam=penalty, maxIter=30, tol=1e-3
+        )
         model = Pipeline(stages=[indexer, regression]).fit(dealt.filter(f"fold != {held_out}"))
-        targets = dealt.filter(f"fold = {held_out}") if held_out >= 0 else unlabelled
+        targets = dealt.filter(f"fold = {held_out}") if held_out != _NO_FOLD else unlabelled
         return model, class_probabilities(model, targets).selectExpr(*columns)
 
-    with ThreadPoolExecutor(FOLDS + 1) as pool:
-        models, parts = zip(*pool.map(fit, range(-1, FOLDS if n_labelled > 1 else 0)))
+    folds = [_NO_FOLD, *range(FOLDS if n_labelled > 1 else 0)]
+    models, parts = zip(*side_by_side(examples.sparkSession, *(partial(fit, fold) for fold in folds)))
     if n_labelled == 1:
         parts += (unscored.filter("label IS NOT NULL"),)
     return reduce(DataFrame.union, parts), models[0]

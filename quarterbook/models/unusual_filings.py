@@ -38,8 +38,10 @@ def balance_departures(balances: DataFrame, entities: DataFrame) -> DataFrame:
         overall="level - median(level) OVER (PARTITION BY registro_ans, account)",
         **{f"n_{kind}": f"count_if(kind = '{kind}') OVER ({whole})" for kind in KINDS},
     )
-    nearest = "CASE least(abs(since), abs(until), abs(overall)) WHEN abs(since) THEN since WHEN abs(until) THEN until ELSE overall END"
-    counts, commonest = ", ".join(f"n_{kind}" for kind in KINDS), " ".join(f"WHEN n_{kind} THEN '{kind}'" for kind in KINDS)
+    nearest = """CASE least(abs(since), abs(until), abs(overall))
+                 WHEN abs(since) THEN since WHEN abs(until) THEN until ELSE overall END"""
+    counts = ", ".join(f"n_{kind}" for kind in KINDS)
+    commonest = " ".join(f"WHEN n_{kind} THEN '{kind}'" for kind in KINDS)
     described = compared.selectExpr(
         *FILING,
         "account",
@@ -57,7 +59,10 @@ def ordinary_balances(departures: DataFrame) -> DataFrame:
     shares = ", ".join(f"'{kind}', (count_if(kind = '{kind}') + 1) / (count(*) + 1)" for kind in KINDS)
     quartiles = "percentile_approx(departure, array(0.25, 0.5, 0.75), 1000)"
     return aggregate(departures, PEERS, quartiles=quartiles, shares=f"map({shares})").selectExpr(
-        *PEERS, "quartiles[1] AS centre", f"greatest((quartiles[2] - quartiles[0]) / 2, {MIN_SPREAD}D) AS spread", "shares"
+        *PEERS,
+        "quartiles[1] AS centre",
+        f"greatest((quartiles[2] - quartiles[0]) / 2, {MIN_SPREAD}D) AS spread",
+        "shares",
     )
 
 

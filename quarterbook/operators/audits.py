@@ -71,7 +71,12 @@ def restatements(claims: DataFrame) -> DataFrame:
     editions = aggregate(keyed, [*FILING, "archive_name"], landed_at="max(landed_at)", amount=total("amount"))
     edition = "struct(landed_at, archive_name, amount)"
     filings = aggregate(
-        editions, FILING, n_editions="count(*)", oldest=f"min({edition})", newest=f"max({edition})", amount=total("amount")
+        editions,
+        FILING,
+        n_editions="count(*)",
+        oldest=f"min({edition})",
+        newest=f"max({edition})",
+        amount=total("amount"),
     )
     return filings.filter("n_editions > 1").selectExpr(
         *FILING,
@@ -142,8 +147,9 @@ def claims_by_reach(sums: DataFrame, entities: DataFrame) -> DataFrame:
     """Claims per quarter and geographic reach of the entities, with the part filed by cancelled ones."""
     labels = " ".join(f"WHEN '{code}' THEN '{label}'" for code, label in SALES_REACH.items())
     regions = entities.select("registro_ans", "regiao_de_comercializacao", "file_rank")
+    located = sums.join(regions, "registro_ans", "left")
     return aggregate(
-        derive(sums.join(regions, "registro_ans", "left"), reach=f"CASE regiao_de_comercializacao {labels} ELSE 'unknown' END"),
+        derive(located, reach=f"CASE regiao_de_comercializacao {labels} ELSE 'unknown' END"),
         [*PERIOD, "reach"],
         n_entities="count(registro_ans)",
         total=total("amount"),

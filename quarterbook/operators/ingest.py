@@ -64,7 +64,8 @@ def raw_records(files: DataFrame, file_format: str) -> Scan:
 def text_encodings(files: DataFrame) -> DataFrame:
     """The encoding of every loose text file and every text member of an archive."""
     sources = files.filter(f"{IS_TEXT} OR {IS_ARCHIVE}")
-    probes = probe_encodings(sources.selectExpr("file_id", f"IF({IS_ARCHIVE}, 'zip', 'csv') AS file_format", "file_bytes"))
+    file_format = f"IF({IS_ARCHIVE}, 'zip', 'csv') AS file_format"
+    probes = probe_encodings(sources.selectExpr("file_id", file_format, "file_bytes"))
     return probes.selectExpr("file_id", "member_name", "size_bytes", "has_bom", "encoding", "first_bad_offset")
 
 
@@ -125,7 +126,8 @@ def extract_claims(files: DataFrame, lineage: Sequence[str] = ("file_id",)) -> S
 def registry_records(files: DataFrame) -> Scan:
     """The records of all registry files, stacked by column name; absent attributes are null."""
     chosen = files.filter(IS_REGISTRY)
-    blocks = decode_blocks(chosen.selectExpr("file_id", f"IF({IS_WORKBOOK}, 'xlsx', 'csv') AS file_format", "file_bytes"))
+    file_format = f"IF({IS_WORKBOOK}, 'xlsx', 'csv') AS file_format"
+    blocks = decode_blocks(chosen.selectExpr("file_id", file_format, "file_bytes"))
     columns = {name: cell(name.upper(), "aligned") for name in ("registro_operadora", *registry.ATTRIBUTES)}
     return explode_blocks(_require_columns(with_registry_layout(blocks)), ["file_id"], columns)
 

@@ -61,7 +61,8 @@ def top_growth(facts: DataFrame, dim: DataFrame, k: int = 5) -> DataFrame:
     entity's highest closing fact leaves the only ``k`` openings that can be in a winning pair.
     """
     first, last = (in_period(facts, key) for key in period_bounds(facts).first())
-    openings = first.filter("valor_despesas > 0").selectExpr("fact_id", "registro_ans", "valor_despesas AS valor_inicial")
+    positive = first.filter("valor_despesas > 0")
+    openings = positive.selectExpr("fact_id", "registro_ans", "valor_despesas AS valor_inicial")
     closings = last.selectExpr("registro_ans", "valor_despesas AS valor_final")
     peaks = aggregate(closings, ["registro_ans"], valor_final="max(valor_final)").join(dim, "registro_ans", "semi")
 
@@ -128,7 +129,8 @@ def period_benchmarks(facts: DataFrame) -> DataFrame:
 
 def abc_classes(facts: DataFrame, dim: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Entities with a positive total, largest first, classed by the market share of those ahead of them."""
-    spenders = entity_totals(facts).filter("total > 0").join(dim.select("registro_ans", "razao_social"), "registro_ans", "left")
+    names = dim.select("registro_ans", "razao_social")
+    spenders = entity_totals(facts).filter("total > 0").join(names, "registro_ans", "left")
     ranked = rank_within(spenders, [], ["total DESC", "registro_ans"], weight="total")
     ranked = derive(ranked, running_total=f"cast(running_weight AS {TOTAL})", market=f"cast(group_weight AS {TOTAL})")
     ahead = "(running_total - total) * 100"
@@ -167,10 +169,12 @@ def expense_cube(facts: DataFrame, dim: DataFrame) -> DataFrame:
 def concentration(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """The Herfindahl-Hirschman index and the share of the four largest entities, per state and quarter."""
     market = ["uf", *PERIOD]
-    amounts = materialize(registry.enrich(quarterly_amounts(facts).filter("amount > 0"), dim, ["uf"]).select(*market, "amount"))
+    located = registry.enrich(quarterly_amounts(facts).filter("amount > 0"), dim, ["uf"])
+    amounts = materialize(located.select(*market, "amount"))
     sizes = aggregate(amounts, market, n_entities="count(*)", total=total("amount"), squares="sum(pow(amount, 2))")
     leaders = aggregate(top_per_group(amounts, market, ["amount DESC"], 4), market, top4=total("amount"))
-    shares = derive(sizes.join(leaders, market), hhi="10000 * (squares / pow(total, 2))", top4_share=ratio("top4", "total"))
+    hhi = "10000 * (squares / pow(total, 2))"
+    shares = derive(sizes.join(leaders, market), hhi=hhi, top4_share=ratio("top4", "total"))
     return shares.drop("squares", "top4")
 
 

@@ -79,7 +79,8 @@ def enrich(sums: DataFrame, entities: DataFrame, attributes: Sequence[str] = ATT
 
 def enrich_lines(lines: DataFrame, entities: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Like ``enrich`` for single lines, of which one entity may hold most; adds whether each line ``matched``."""
-    described = lookup_join(lines, entities.selectExpr("registro_ans", "true AS matched", *attributes), ["registro_ans"])
+    known = entities.selectExpr("registro_ans", "true AS matched", *attributes)
+    described = lookup_join(lines, known, ["registro_ans"])
     return with_placeholders(derive(described, matched="matched IS NOT NULL"), attributes)
 
 

@@ -7,13 +7,12 @@ joined to each of them.
 from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quarterbook.functions.money import served_amount, total
 from quarterbook.operators.frames import aggregate, derive
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import rank_within, top_rows
-from quarterbook.sources.workspace import materialize, scratch_path
+from quarterbook.sources.workspace import materialize
 
 PROFILE = ("registro_ans", "razao_social", "uf", "modalidade")
 LIST_ORDER = ("razao_social NULLS LAST", "cnpj NULLS LAST")
@@ -146,15 +145,13 @@ def search(entities: DataFrame, patterns: DataFrame) -> DataFrame:
     """
     spark = entities.sparkSession
     entries = materialize(entities.selectExpr("razao_social", "cnpj", "lower(razao_social) AS name"))
-    matches = entries.selectExpr("'' AS pattern", "razao_social", "cnpj")
-    folder, passes = scratch_path(spark, "matches"), []
+    matches = entries.selectExpr("'' AS pattern", "razao_social", "cnpj").limit(0)
     for batch in batched(patterns.filter("is_valid").toLocalIterator(), PATTERNS_PER_PASS):
         named = {f"p{index}": row.pattern for index, row in enumerate(batch)}
         tests = ", ".join(f"IF(:{p} = '' OR name RLIKE :{p} OR cnpj RLIKE :{p}, :{p}, NULL)" for p in named)
         query = f"SELECT explode(array_compact(array({tests}))) AS pattern, razao_social, cnpj FROM {{entries}}"
-        passes.append(f"{folder}/{len(passes)}")
-        spark.sql(query, args=named, entries=entries).write.parquet(passes[-1])
-    return spark.read.schema(matches.schema).parquet(*passes) if passes else matches.limit(0)
+        matches = matches.union(materialize(spark.sql(query, args=named, entries=entries)))
+    return matches
 
 
 def search_patterns(requests: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def _trigram_sets(texts: DataFrame) -> DataFrame:
         name: f"bit_xor(IF({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L))"
         for word, name in enumerate(_BITMAPS)
     }
-    return aggregate(counted, ["text"], grams="sort_array(collect_list(struct(uses, gram))).gram", size="count(*)", **bitmaps)
+    rarest_first = "sort_array(collect_list(struct(uses, gram))).gram"
+    return aggregate(counted, ["text"], grams=rarest_first, size="count(*)", **bitmaps)
 
 
 def _join_keys(sets: DataFrame, side: str, overlap: str, paired: str, single: str) -> DataFrame:
@@ -58,7 +59,8 @@ def _candidates(sets: DataFrame, threshold: Decimal) -> DataFrame:
     # Spark doesn't count exploded rows in its estimates; the hint keeps it from broadcasting them.
     return (
         lookup_join(larger.hint("merge"), materialize(smaller), ["key"], "inner")
-        .filter(f"(size_a < size_b OR (size_a = size_b AND id_a < id_b)) AND size_a >= size_b * {float(threshold)}D - 1e-9")
+        .filter("size_a < size_b OR (size_a = size_b AND id_a < id_b)")
+        .filter(f"size_a >= size_b * {float(threshold)}D - 1e-9")
         .filter(f"{differing} <= (size_a + size_b) * {float((1 - threshold) / (1 + threshold))}D + 1e-9")
         .select("id_a", "id_b")
         .distinct()

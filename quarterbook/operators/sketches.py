@@ -43,7 +43,8 @@ def amount_quantiles(claims: DataFrame, percentiles: Sequence[int] = (1, 25, 50,
     """Approximate percentiles of each quarter's amounts. Whole cents are sketched, so each is a filed amount."""
     ranks = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     sketch = f"kll_sketch_agg_bigint(bigint(amount * 100), {KLL_SIZE})"
-    quarters = aggregate(claims, PERIOD, n_lines="count(*)", cents=f"kll_sketch_get_quantile_bigint({sketch}, array({ranks}))")
+    quantiles = f"kll_sketch_get_quantile_bigint({sketch}, array({ranks}))"
+    quarters = aggregate(claims, PERIOD, n_lines="count(*)", cents=quantiles)
     pairs = f"explode(map_from_arrays(array({', '.join(map(str, percentiles))}), cents)) AS (percentile, value)"
     return quarters.selectExpr(*PERIOD, "n_lines", pairs).selectExpr(
         *PERIOD, "percentile", "n_lines", f"cast(value * 0.01 AS {AMOUNT}) AS amount"

@@ -123,7 +123,8 @@ def merge_dimension(stored: DataFrame, source: DataFrame) -> DataFrame:
     new = source.selectExpr("registro_ans", f"{attributes} AS new")
     differences = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in ATTRIBUTES)
     changed = f"filter(array({differences}), name -> name IS NOT NULL AND old IS NOT NULL AND new IS NOT NULL)"
-    return derive(old.join(new, "registro_ans", "full"), merged="coalesce(new, old)", changed_columns=changed).selectExpr(
+    both = old.join(new, "registro_ans", "full")
+    return derive(both, merged="coalesce(new, old)", changed_columns=changed).selectExpr(
         "registro_ans",
         "merged.*",
         """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
@@ -216,7 +217,10 @@ def reconcile(report: DataFrame, facts: DataFrame) -> DataFrame:
     """Compare a text report with the facts of the quarters that it covers, per entity and quarter."""
     usable = _with_numbers(report).filter(f"key_number IS NOT NULL AND {_VALID_YEAR} AND {_VALID_QUARTER}")
     typed = derive(
-        usable, registro_ans="key_number", ano="try_cast(year_number AS int)", trimestre="try_cast(quarter_number AS int)"
+        usable,
+        registro_ans="key_number",
+        ano="try_cast(year_number AS int)",
+        trimestre="try_cast(quarter_number AS int)",
     )
     reported = typed.selectExpr(*FILING, f"{served_amount('valor_despesas')} AS reported")
     # At most four quarters for each year up to LAST_YEAR.

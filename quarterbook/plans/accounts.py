@@ -39,7 +39,8 @@ def balance_continuity(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def loss_ratio(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each filing's claims as a share of its premiums, beside the same ratio for its business type."""
-    return accounts.loss_ratios(_balances(spark, input_dir), registry.master(read_table(spark, input_dir, "registry_rows")))
+    entities = registry.master(read_table(spark, input_dir, "registry_rows"))
+    return accounts.loss_ratios(_balances(spark, input_dir), entities)
 
 
 def account_catalog(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ SELECT ano, trimestre, left(account, depth) AS account, depth, {money("sum(closi
 FROM levels WHERE depth <= length(account) GROUP BY 1, 2, 3, 4"""
 
 ACCOUNT_HIERARCHY_CHECK = f"""WITH {TREE},
-children AS (SELECT registro_ans, ano, trimestre, account AS child, closing, max(ancestor) AS parent FROM descent GROUP BY ALL),
+children AS (
+    SELECT registro_ans, ano, trimestre, account AS child, closing, max(ancestor) AS parent FROM descent GROUP BY ALL),
 parents AS (
     SELECT registro_ans, ano, trimestre, parent AS account, count(*) AS n_children,
            {money("sum(closing)")} AS children_total

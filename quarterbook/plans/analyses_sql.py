@@ -43,14 +43,15 @@ FROM compared GROUP BY compared.ano, compared.trimestre"""
 ABC_CURVE = f"""WITH totals AS (
     SELECT registro_ans, {money("sum(valor_despesas)")} AS total FROM expense_facts GROUP BY 1 HAVING total > 0)
 SELECT registro_ans, row_number() OVER largest AS pos, razao_social, total,
-       {money("sum(total) OVER largest")} AS running_total, running_total::DOUBLE / sum(total) OVER () AS cumulative_share,
+       {money("sum(total) OVER largest")} AS running_total,
+       running_total::DOUBLE / sum(total) OVER () AS cumulative_share,
        CASE WHEN running_total - total < 0.80 * sum(total) OVER () THEN 'A'
             WHEN running_total - total < 0.95 * sum(total) OVER () THEN 'B' ELSE 'C' END AS abc_class
 FROM totals LEFT JOIN entity_dim USING (registro_ans) WINDOW largest AS (ORDER BY total DESC, registro_ans)"""
 
 EXPENSE_CUBE = f"""WITH facts AS (
-    SELECT ano::INT * 10 + trimestre AS period, coalesce(uf, 'XX') AS uf, coalesce(modalidade, 'DESCONHECIDA') AS modalidade,
-           registro_ans, valor_despesas
+    SELECT ano::INT * 10 + trimestre AS period, coalesce(uf, 'XX') AS uf,
+           coalesce(modalidade, 'DESCONHECIDA') AS modalidade, registro_ans, valor_despesas
     FROM expense_facts LEFT JOIN entity_dim USING (registro_ans))
 SELECT period, uf, modalidade, {money("sum(valor_despesas)")} AS total, count(*) AS n_facts,
        count(DISTINCT registro_ans) AS n_entities, {quotient("total", "n_entities")} AS per_entity
@@ -83,7 +84,8 @@ SELECT a.registro_ans, a.ano, a.trimestre, a.amount AS year_to_date, a.own_amoun
        (SELECT sum(y.own_amount)::DECIMAL(28,2) FROM own y
         WHERE y.registro_ans = a.registro_ans AND y.step BETWEEN a.step - 3 AND a.step
         HAVING count(y.own_amount) = 4) AS trailing_year,
-       CASE WHEN b.own_amount > 0 THEN {quotient("(a.own_amount - b.own_amount) * 100", "b.own_amount")} END AS growth_pct
+       CASE WHEN b.own_amount > 0
+            THEN {quotient("(a.own_amount - b.own_amount) * 100", "b.own_amount")} END AS growth_pct
 FROM own a LEFT JOIN own b ON a.registro_ans = b.registro_ans AND a.step = b.step + 4"""
 
 FILING_GAPS = """WITH filed AS (SELECT DISTINCT registro_ans, ano::INT * 4 + trimestre - 1 AS step FROM expense_facts),
@@ -110,7 +112,8 @@ TRIMMED_PERIOD_MEAN = """WITH RECURSIVE kept(pass, ano, trimestre, cents) AS (
     SELECT 0, ano::INT, trimestre::INT, (valor_despesas * 100)::HUGEINT FROM expense_facts
     UNION ALL
     SELECT pass + 1, ano, trimestre, cents FROM (
-        SELECT *, count(*) OVER quarter AS n, sum(cents) OVER quarter AS total, sum(cents * cents) OVER quarter AS squares
+        SELECT *, count(*) OVER quarter AS n, sum(cents) OVER quarter AS total,
+               sum(cents * cents) OVER quarter AS squares
         FROM kept WHERE pass < 10 WINDOW quarter AS (PARTITION BY ano, trimestre))
     WHERE (n * cents - total) * (n * cents - total) <= 9 * (n * squares - total * total)),
 passes AS (
@@ -123,7 +126,8 @@ FROM passes GROUP BY ALL"""
 FACT_DIM_JOIN = "SELECT * FROM expense_facts JOIN entity_dim USING (registro_ans)"
 
 PERIOD_BOUNDS = """
-SELECT min(ano::INT * 10 + trimestre) AS first_period, max(ano::INT * 10 + trimestre) AS last_period FROM expense_facts"""
+SELECT min(ano::INT * 10 + trimestre) AS first_period, max(ano::INT * 10 + trimestre) AS last_period
+FROM expense_facts"""
 
 BOUNDARY_PERIOD_ROWS = """
 SELECT *, 'first' AS boundary FROM expense_facts QUALIFY rank() OVER (ORDER BY ano, trimestre) = 1

@@ -23,7 +23,8 @@ def is_number(text: str) -> str:
 
 
 def number(text: str, digits: int = 18) -> str:
-    return f"CASE WHEN {is_number(text)} THEN try_cast(round(try_cast({text} AS DECIMAL(38,18)), 2) AS DECIMAL({digits},2)) END"
+    cents = f"round(try_cast({text} AS DECIMAL(38,18)), 2)"
+    return f"CASE WHEN {is_number(text)} THEN try_cast({cents} AS DECIMAL({digits},2)) END"
 
 
 def local_number(text: str) -> str:
@@ -31,7 +32,7 @@ def local_number(text: str) -> str:
 
 
 def day(text: str) -> str:
-    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d|\d\d/\d\d/\d{{4}}') AND NOT contains({text}, '0000')
+    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d|\d\d/\d\d/\d{{4}}') AND {text} NOT LIKE '%0000%'
                      THEN try_strptime({text}, ['%Y-%m-%d', '%d/%m/%Y'])::DATE END"""
 
 
@@ -63,8 +64,8 @@ def tax_id_verdict(tax_id: str) -> str:
 
 
 LINES = f"""lines AS (
-    SELECT *, {trimmed("reg_ans")} AS registro_ans, {trimmed("cd_conta_contabil")} AS account, {period_in("archive_name")},
-           ano IS NOT NULL AND trimestre IS NOT NULL AS has_period,
+    SELECT *, {trimmed("reg_ans")} AS registro_ans, {trimmed("cd_conta_contabil")} AS account,
+           {period_in("archive_name")}, ano IS NOT NULL AND trimestre IS NOT NULL AS has_period,
            {local_number("vl_saldo_inicial")} AS opening, {local_number("vl_saldo_final")} AS closing,
            coalesce(descricao ILIKE '%evento%' OR descricao ILIKE '%sinistro%', false) AS is_claims
     FROM ledger_lines)"""
@@ -83,7 +84,8 @@ FILLED_ATTRIBUTES = """coalesce(cnpj, 'NAO_ENCONTRADO') AS cnpj,
 
 CONSOLIDATED = f"""{CLAIMS}, {MASTER},
 sums AS (
-    SELECT registro_ans, ano, trimestre, {FILLED_ATTRIBUTES}, count(*) AS n_lines, {money("sum(closing)")} AS valor_despesas
+    SELECT registro_ans, ano, trimestre, {FILLED_ATTRIBUTES}, count(*) AS n_lines,
+           {money("sum(closing)")} AS valor_despesas
     FROM claims LEFT JOIN master USING (registro_ans) GROUP BY ALL),
 consolidated AS (
     SELECT *, {tax_id_verdict("cnpj")} = 'valid' AS cnpj_valido, {trimmed("razao_social")} <> '' AS razao_social_valida,

@@ -124,7 +124,7 @@ def load_history(store: Store) -> DataFrame:
         store.table("load_log")
         .read()
         .join(loaded, "file_path", "left")
-        .selectExpr("file_id", "int(batch) AS run_no", "coalesce(n_lines, 0) AS n_lines", "coalesce(amount, 0) AS amount")
+        .selectExpr("file_id", "int(batch) AS run_no", "nvl(n_lines, 0) AS n_lines", "nvl(amount, 0) AS amount")
     )
 
 

@@ -2,11 +2,12 @@
 
 from quarterbook.plans.common_sql import period_in
 
-_NAMED = f"named AS (SELECT *, string_split(file_path, '/')[-1] AS base_name, {period_in('base_name')} FROM landed_files)"
+_NAMED = f"""named AS (
+    SELECT *, string_split(file_path, '/')[-1] AS base_name, {period_in("base_name")} FROM landed_files)"""
 
 FILE_ROUTING = f"""WITH {_NAMED}
-SELECT file_id, base_name, base_name ILIKE '%cadop%' AS is_registry, file_path LIKE '%.zip' AS is_ledger, ano, trimestre,
-       octet_length(file_bytes) AS size_bytes
+SELECT file_id, base_name, base_name ILIKE '%cadop%' AS is_registry, file_path LIKE '%.zip' AS is_ledger,
+       ano, trimestre, octet_length(file_bytes) AS size_bytes
 FROM named"""
 
 REPUBLISHED_ARCHIVE_PICK = f"""WITH {_NAMED}

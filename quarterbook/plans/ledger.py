@@ -37,7 +37,8 @@ def claims_filter(spark: SparkSession, input_dir: str) -> DataFrame:
 def amount_normalise(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every line's balances as exact money. Lines with an unreadable one are also stored with their text."""
     typed = ledger.with_balances(_lines(spark, input_dir))
-    set_aside(typed.filter("unreadable"), Store(spark, output_dir).table("unreadable_lines"), "lines have an unreadable amount")
+    unreadable = Store(spark, output_dir).table("unreadable_lines")
+    set_aside(typed.filter("unreadable"), unreadable, "lines have an unreadable amount")
     return typed.selectExpr(*LINE, "opening", "closing", "unreadable")
 
 

@@ -2,7 +2,8 @@
 
 from quarterbook.plans.common_sql import CLAIMS, FILLED_ATTRIBUTES, LINES, MASTER, day, money
 
-PERIOD_TAGGING = f"WITH {LINES} SELECT archive_name, ano, trimestre, has_period, count(*) AS n_lines FROM lines GROUP BY ALL"
+PERIOD_TAGGING = f"""WITH {LINES}
+SELECT archive_name, ano, trimestre, has_period, count(*) AS n_lines FROM lines GROUP BY ALL"""
 
 AMOUNT_NORMALISE = f"""WITH {LINES}
 SELECT archive_name, member_name, row_pos, opening, closing,
@@ -16,8 +17,9 @@ FROM claims LEFT JOIN master USING (registro_ans)"""
 
 MONEY_RECONCILIATION = f"""WITH {LINES}, {MASTER}
 SELECT archive_name,
-       CASE WHEN NOT has_period THEN 'undated' WHEN NOT is_claims THEN 'not_claims' WHEN closing IS NULL THEN 'no_amount'
-            WHEN closing = 0 THEN 'zero' WHEN row_id IS NULL THEN 'orphan' ELSE 'matched' END AS outcome,
+       CASE WHEN NOT has_period THEN 'undated' WHEN NOT is_claims THEN 'not_claims'
+            WHEN closing IS NULL THEN 'no_amount' WHEN closing = 0 THEN 'zero'
+            WHEN row_id IS NULL THEN 'orphan' ELSE 'matched' END AS outcome,
        count(*) AS n_lines, {money("sum(closing)")} AS amount
 FROM lines LEFT JOIN master USING (registro_ans) GROUP BY ALL"""
 
@@ -49,7 +51,8 @@ days AS (SELECT archive_name, ano, trimestre, {day("data_ref")} AS dated FROM li
 likely AS (
     SELECT archive_name, year(dated)::INT AS likely_ano, quarter(dated)::INT AS likely_trimestre
     FROM days WHERE dated IS NOT NULL GROUP BY 1, 2, 3
-    QUALIFY row_number() OVER (PARTITION BY archive_name ORDER BY count(*) DESC, likely_ano DESC, likely_trimestre DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY archive_name
+                               ORDER BY count(*) DESC, likely_ano DESC, likely_trimestre DESC) = 1)
 SELECT archive_name, count(*) AS n_lines, count(*) - count(dated) AS n_no_date,
        count(*) FILTER (year(dated) = ano AND quarter(dated) = trimestre) AS n_agree, likely_ano, likely_trimestre,
        likely_ano IS NOT NULL AND (likely_ano = ano AND likely_trimestre = trimestre) IS NOT TRUE AS suspect

@@ -21,7 +21,8 @@ def _balances_and_master(spark: SparkSession, input_dir: str) -> tuple[DataFrame
 def expense_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast the latest quarter from the earlier ones, and log how that compares with last year's figure."""
     store = Store(spark, output_dir)
-    forecasts = forecast.forecast_latest_quarter(read_table(spark, input_dir, "expense_facts"), store.output("forecast_model"))
+    facts = read_table(spark, input_dir, "expense_facts")
+    forecasts = forecast.forecast_latest_quarter(facts, store.output("forecast_model"))
     stored = store.table("forecasts").replace(forecasts)
     errors = store.table("forecast_errors").replace(forecast.forecast_errors(stored)).first()
     log.info("Median relative error over %d entities: forecast %s, baseline %s", *errors)
@@ -34,7 +35,9 @@ def modality_imputation(spark: SparkSession, input_dir: str, output_dir: str | N
     return business_types.impute_types(*_balances_and_master(spark, input_dir), model)
 
 
-def cancellation_risk(spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = 2024) -> DataFrame:
+def cancellation_risk(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = 2024
+) -> DataFrame:
     """Each entity's risk of being cancelled after ``year``, judged by its balances of that year."""
     model = Store(spark, output_dir).output("cancellation_model")
     return cancellation.learn_risk(*_balances_and_master(spark, input_dir), year, model)

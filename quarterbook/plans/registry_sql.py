@@ -22,10 +22,13 @@ FROM judged"""
 
 REGISTRY_CHURN = f"""WITH {MASTER},
 lives AS (
-    SELECT coalesce(modalidade, 'DESCONHECIDA') AS modalidade, year(registered_on) AS entered, year(cancelled_on) AS exited
+    SELECT coalesce(modalidade, 'DESCONHECIDA') AS modalidade,
+           year(registered_on) AS entered, year(cancelled_on) AS exited
     FROM master WHERE registered_on IS NOT NULL AND (cancelled_on < registered_on) IS NOT TRUE),
-years AS (SELECT *, unnest((SELECT range(min(entered), max(greatest(entered, exited)) + 1) FROM lives)) AS ano FROM lives)
-SELECT modalidade, ano::INT AS ano, count(*) FILTER (entered = ano) AS n_entered, count(*) FILTER (exited = ano) AS n_exited,
+years AS (
+    SELECT *, unnest((SELECT range(min(entered), max(greatest(entered, exited)) + 1) FROM lives)) AS ano FROM lives)
+SELECT modalidade, ano::INT AS ano, count(*) FILTER (entered = ano) AS n_entered,
+       count(*) FILTER (exited = ano) AS n_exited,
        count(*) FILTER (entered <= ano AND (exited <= ano) IS NOT TRUE) AS n_active
 FROM years GROUP BY 1, 2"""
 
@@ -34,7 +37,9 @@ entities AS (
     SELECT registro_ans, nullif({wording("razao_social")}, '') AS name,
            CASE WHEN {tax_id_verdict("cnpj")} = 'valid' THEN regexp_replace(cnpj, '[^0-9]', '', 'g')[:8] END AS root
     FROM master),
-links AS (SELECT a.registro_ans AS a, b.registro_ans AS b FROM entities a JOIN entities b ON a.name = b.name OR a.root = b.root),
+links AS (
+    SELECT a.registro_ans AS a, b.registro_ans AS b
+    FROM entities a JOIN entities b ON a.name = b.name OR a.root = b.root),
 reached(registro_ans, other) AS (
     SELECT registro_ans, registro_ans FROM entities
     UNION SELECT registro_ans, b FROM reached JOIN links ON a = other)
@@ -42,7 +47,8 @@ SELECT registro_ans, min(other) AS group_id, count(*) AS group_size FROM reached
 
 SIMILAR_ENTITY_NAMES = f"""WITH {MASTER},
 names AS (SELECT registro_ans, {wording("razao_social")} AS name FROM master),
-grams AS (SELECT DISTINCT registro_ans, unnest([substr(name, i, 3) FOR i IN range(1, length(name) - 1)]) AS gram FROM names),
+grams AS (
+    SELECT DISTINCT registro_ans, unnest([substr(name, i, 3) FOR i IN range(1, length(name) - 1)]) AS gram FROM names),
 sized AS (SELECT *, count(*) OVER (PARTITION BY registro_ans) AS size FROM grams)
 SELECT a.registro_ans AS key_a, b.registro_ans AS key_b, count(*) / (a.size + b.size - count(*)) AS similarity
 FROM sized a JOIN sized b ON a.gram = b.gram AND a.registro_ans < b.registro_ans

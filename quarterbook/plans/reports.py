@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.functions.money import report_amount
 from quarterbook.functions.periods import PERIOD
-from quarterbook.operators import crawl, ingest, ledger, quality, registry, reports
+from quarterbook.operators import crawl, ingest, ledger, quality, reports
 from quarterbook.operators.ordering import with_position
 from quarterbook.plans.crawl import publish_manifest
 from quarterbook.plans.findings import readable_rows
+from quarterbook.session import side_by_side
 from quarterbook.sources.landing import read_landed_files
 from quarterbook.sources.report_files import CONSOLIDATED_FORM, SUMMARY_FORM
 from quarterbook.sources.store import Store
@@ -21,7 +22,8 @@ log = logging.getLogger(__name__)
 
 def _count_nonconforming(flagged: DataFrame) -> tuple[int, int]:
     n_rows, n_invalid = flagged.selectExpr("count(*)", "count_if(NOT registro_conforme)").first()
-    log.log(logging.WARNING if n_invalid else logging.INFO, "%d of %d rows are flagged as nonconforming", n_invalid, n_rows)
+    level = logging.WARNING if n_invalid else logging.INFO
+    log.log(level, "%d of %d rows are flagged as nonconforming", n_invalid, n_rows)
     return n_rows, n_invalid
 
 
@@ -47,8 +49,11 @@ def publish_summary(consolidated: DataFrame, store: Store) -> DataFrame:
 
 def publish_from_files(files: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """Take raw registry files and archives through to both published reports, and return their rows."""
-    entities = readable_rows(ingest.extract_master(files), store.table("skipped_registry_files"))
-    claims = readable_rows(ingest.extract_claims(files), store.table("skipped_archives"))
+    entities, claims = side_by_side(
+        store.spark,
+        lambda: readable_rows(ingest.extract_master(files), store.table("skipped_registry_files")),
+        lambda: readable_rows(ingest.extract_claims(files), store.table("skipped_archives")),
+    )
     sums = ledger.claims_per_filing(ledger.drop_empty_amounts(claims))
     consolidated = publish_consolidated(reports.consolidate(sums, entities), store)
     return consolidated, publish_summary(consolidated, store)

@@ -80,5 +80,6 @@ FROM paged"""
 CURRENCY_REPORT = f"""WITH {EXPENSES}
 SELECT row_id, valor_despesas AS amount,
        concat(CASE WHEN amount < 0 THEN '-' END, 'R$', chr(160),
-              replace(format('{{:,}}', trunc(abs(amount))::BIGINT), ',', '.'), ',', right(amount::TEXT, 2)) AS amount_text
+              replace(format('{{:,}}', trunc(abs(amount))::BIGINT), ',', '.'),
+              ',', right(amount::TEXT, 2)) AS amount_text
 FROM expenses"""

@@ -3,7 +3,8 @@
 from quarterbook.plans.common_sql import CONSOLIDATED, LINES, MASTER, money
 
 STREAM_CONSOLIDATION = f"""WITH {CONSOLIDATED}
-SELECT registro_ans, ano, trimestre, cnpj, razao_social, uf, n_lines, valor_despesas, registro_conforme FROM consolidated"""
+SELECT registro_ans, ano, trimestre, cnpj, razao_social, uf, n_lines, valor_despesas, registro_conforme
+FROM consolidated"""
 
 STREAM_FILING_TRACKER = f"""WITH {LINES}
 SELECT registro_ans, ano, trimestre, min(landed_at) AS first_landed, max(landed_at) AS last_landed, count(*) AS n_lines,
@@ -23,7 +24,8 @@ SELECT window_start, count(*) AS n_lines, count(*) FILTER (NOT has_period) AS n_
 FROM windows LEFT JOIN master USING (registro_ans) GROUP BY 1"""
 
 STREAM_STATE_LEADERBOARD = f"""WITH {CONSOLIDATED}
-SELECT ano, trimestre, row_number() OVER (PARTITION BY ano, trimestre ORDER BY sum(valor_despesas) DESC, uf)::INT AS pos,
+SELECT ano, trimestre,
+       row_number() OVER (PARTITION BY ano, trimestre ORDER BY sum(valor_despesas) DESC, uf)::INT AS pos,
        uf, {money("sum(valor_despesas)")} AS total
 FROM consolidated GROUP BY ano, trimestre, uf QUALIFY pos <= 5"""
 

@@ -1,5 +1,7 @@
 """Jobs that load, check and maintain the warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.functions.money import TOTAL, total
@@ -7,8 +9,9 @@ from quarterbook.functions.periods import PERIOD, PERIOD_KEY
 from quarterbook.operators import ledger, market, reports, warehouse
 from quarterbook.operators.frames import aggregate, derive
 from quarterbook.plans.findings import set_aside
+from quarterbook.session import side_by_side
 from quarterbook.sources.store import Store
-from quarterbook.sources.tables import read_table, read_tables
+from quarterbook.sources.tables import read_tables
 from quarterbook.sources.workspace import materialize
 
 
@@ -18,32 +21,38 @@ def load_star_schema(registry_rows: DataFrame, report: DataFrame, store: Store)
     The mart summarises the report under its own names and states, so it includes unregistered entities.
     """
     dim = store.table("entity_dim").replace(warehouse.dimension(registry_rows))
-    set_aside(warehouse.over_wide_values(dim), store.table("over_wide_values"), "values are wider than declared")
     staged = materialize(warehouse.stage_facts(report, dim))
-    facts = store.table("expense_facts").replace(warehouse.loadable_facts(staged), PERIOD)
-    set_aside(warehouse.rejected_facts(staged), store.table("rejected_facts"), "report rows were rejected")
-    amounts = derive(staged.filter("amount IS NOT NULL"), valor_despesas="amount")
-    store.table("summary_mart").replace(reports.summarize(amounts))
+    mart = reports.summarize(derive(staged.filter("amount IS NOT NULL"), valor_despesas="amount"))
+    facts, *_ = side_by_side(
+        store.spark,
+        lambda: store.table("expense_facts").replace(warehouse.loadable_facts(staged), PERIOD),
+        lambda: store.table("summary_mart").replace(mart),
+        lambda: set_aside(warehouse.rejected_facts(staged), store.table("rejected_facts"), "report rows were rejected"),
+        lambda: set_aside(warehouse.over_wide_values(dim), store.table("over_wide_values"), "values are too wide"),
+    )
     return facts, dim
 
 
 def star_schema_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the registry and the text report into the warehouse, and return each fact with its entity."""
-    facts, dim = load_star_schema(*read_tables(spark, input_dir, "registry_rows", "report_rows"), Store(spark, output_dir))
+    registry_rows, report = read_tables(spark, input_dir, "registry_rows", "report_rows")
+    facts, dim = load_star_schema(registry_rows, report, Store(spark, output_dir))
     return warehouse.with_entity(facts, dim).withColumnRenamed("fact_id", "row_id")
 
 
 def ledger_to_warehouse_analyses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the consolidated ledger into the warehouse and stack the answers of its three analyses."""
     lines, registry_rows = read_tables(spark, input_dir, "ledger_lines", "registry_rows")
-    report = materialize(derive(reports.consolidate_ledger(lines, registry_rows), row_id="monotonically_increasing_id()"))
+    consolidated = reports.consolidate_ledger(lines, registry_rows)
+    report = materialize(derive(consolidated, row_id="monotonically_increasing_id()"))
     facts, dim = load_star_schema(registry_rows, report, Store(spark, output_dir))
 
     def answer(name: str, rows: DataFrame, label: str, measure: str, detail: str) -> DataFrame:
         numbers = f"cast({measure} AS {TOTAL}) AS measure", f"cast({detail} AS {TOTAL}) AS detail"
         return rows.selectExpr(f"'{name}' AS analysis", "bigint(pos) AS pos", f"{label} AS label", *numbers)
 
-    growth, states, names = market.top_growth(facts, dim), market.state_distribution(facts, dim), market.above_mean_names(facts, dim)
+    analyses = (market.top_growth, market.state_distribution, market.above_mean_names)
+    growth, states, names = side_by_side(spark, *(partial(analysis, facts, dim) for analysis in analyses))
     return (
         answer("top_growth", growth, "razao_social", "crescimento_pct", "valor_final")
         .union(answer("state_distribution", states, "uf", "despesa_total_estado", "media_por_operadora"))
@@ -91,8 +100,11 @@ def fact_quarter_merge(spark: SparkSession, input_dir: str, output_dir: str | No
     store = Store(spark, output_dir)
     seed, dim, lines = read_tables(spark, input_dir, "expense_facts", "entity_dim", "ledger_lines")
     table = store.table("expense_facts")
-    before = table.read() if table.exists() else table.replace(seed, PERIOD)
-    sums = materialize(warehouse.stage_quarter_sums(ledger.filing_claims(lines), dim))
+    before, sums = side_by_side(
+        spark,
+        lambda: table.read() if table.exists() else table.replace(seed, PERIOD),
+        lambda: materialize(warehouse.stage_quarter_sums(ledger.filing_claims(lines), dim)),
+    )
     set_aside(sums.filter("reason IS NOT NULL"), store.table("rejected_sums"), "quarterly sums were rejected")
     last_id = before.selectExpr("coalesce(max(fact_id), 0)").first()[0]
     after = table.replace_partitions(warehouse.merge_quarters(before, sums.filter("reason IS NULL"), last_id), PERIOD)

@@ -72,7 +72,8 @@ FROM compared
 UNION ALL SELECT *, 'kept', [] FROM entity_dim WHERE registro_ans NOT IN (SELECT entity FROM dimension)"""
 
 FACT_QUARTER_MERGE = f"""WITH {CLAIMS},
-sums AS (SELECT {whole("reg_ans")} AS registro_ans, ano, trimestre, sum(closing) AS amount FROM claims GROUP BY 1, 2, 3),
+sums AS (
+    SELECT {whole("reg_ans")} AS registro_ans, ano, trimestre, sum(closing) AS amount FROM claims GROUP BY 1, 2, 3),
 accepted AS (SELECT * FROM sums SEMI JOIN entity_dim USING (registro_ans) WHERE abs(amount) < 10000000000000)
 SELECT registro_ans, ano, trimestre, NULL::BIGINT AS old_fact_id, amount::DECIMAL(15,2) AS valor_despesas,
        CASE WHEN count(fact_id) > 0 THEN 'replaced' ELSE 'inserted' END AS action
@@ -89,7 +90,8 @@ FROM facts JOIN entity_dim USING (registro_ans) WHERE razao_social IS NOT NULL A
 
 REPORT_WAREHOUSE_RECONCILIATION = f"""WITH {EXPENSES},
 typed AS (
-    SELECT {whole("registro_ans")} AS registro_ans, {whole("ano")} AS ano, {whole("trimestre")} AS trimestre, valor_despesas
+    SELECT {whole("registro_ans")} AS registro_ans, {whole("ano")} AS ano, {whole("trimestre")} AS trimestre,
+           valor_despesas
     FROM expenses),
 reported AS (
     SELECT registro_ans, ano, trimestre, {money("sum(valor_despesas)")} AS report_amount FROM typed

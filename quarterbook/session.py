@@ -1,6 +1,11 @@
-"""The Spark session that the command line uses. The jobs accept any other session too."""
+"""Starting a Spark session and keeping it busy. The jobs accept any other session too."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,3 +25,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or reuse a session; without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("quarterbook").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at once, so that one's last tasks don't leave the cluster idle; return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -7,30 +7,30 @@ class Folder:
     """A folder reached through the session's Hadoop settings. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         location = self._to_path(str(path))
-        self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.path: str = self._fs.makeQualified(location).toString()
+        self.file_system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.path: str = self.file_system.makeQualified(location).toString()
 
-    def _child(self, name: str):
+    def location(self, name: str = ""):
+        """The Hadoop path of the folder or of an entry in it."""
         return self._to_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
-        return self._fs.exists(self._child(name))
+        return self.file_system.exists(self.location(name))
 
     def is_file(self) -> bool:
-        return self._fs.isFile(self._child(""))
+        return self.file_system.isFile(self.location())
 
     def names(self, subfolder: str = "") -> list[str]:
         """The entries directly inside, or none if the folder is missing."""
         if not self.exists(subfolder):
             return []
-        entries = self._fs.listStatus(self._child(subfolder))
+        entries = self.file_system.listStatus(self.location(subfolder))
         return [entries[index].getPath().getName() for index in range(len(entries))]
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._child(name))
+        stream = self.file_system.open(self.location(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -38,11 +38,11 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a file that readers see whole or not at all."""
-        draft = self._child(f"{name}.draft")
-        stream = self._fs.create(draft, False)
+        draft = self.location(f"{name}.draft")
+        stream = self.file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._child(name)):
+        if not self.file_system.rename(draft, self.location(name)):
             raise OSError(f"Could not create {self.path}/{name}")

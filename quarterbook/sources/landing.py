@@ -33,7 +33,8 @@ def read_landing_folder(spark: SparkSession, path: str, manifest: DataFrame | No
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     # Spark packs only a few dozen files into a task, however small they are.
     listing = listing.coalesce(tasks_for(listing))
-    listing = derive(listing, stored_as=f"substr(path, {len(root) + 2})", modified_at="to_timestamp_ntz(modificationTime)")
+    relative_path = f"substr(path, {len(root) + 2})"
+    listing = derive(listing, stored_as=relative_path, modified_at="to_timestamp_ntz(modificationTime)")
     manifest = _manifest_by_path(listing) if manifest is None else manifest
     present = lookup_join(listing.selectExpr("stored_as", "content AS file_bytes"), manifest, ["stored_as"], "inner")
     absent = derive(manifest.join(listing, "stored_as", "anti"), file_bytes="X''")
@@ -41,7 +42,7 @@ def read_landing_folder(spark: SparkSession, path: str, manifest: DataFrame | No
 
 
 def read_landed_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The input folder's ``landed_files`` table or, without one, its ``raw`` folder and optional ``landing_manifest``."""
+    """The ``landed_files`` table or, without one, the ``raw`` folder and its optional ``landing_manifest``."""
     if Folder(spark, table_path(input_dir, "landed_files")).exists():
         return read_table(spark, input_dir, "landed_files")
     has_manifest = Folder(spark, table_path(input_dir, "landing_manifest")).exists()

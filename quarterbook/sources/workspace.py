@@ -2,19 +2,26 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.sources.folders import Folder
+
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session falls back to a temporary one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quarterbook-"))
-    return configured or context.getCheckpointDir()
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="quarterbook-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -24,7 +31,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, in their present partitions and order."""
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark)).path
+    if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{folder}/"):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
@@ -33,6 +43,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed, is read column by column and tells Spark its true size.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(Folder(spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` wrote inside, and nothing else.
+
+    Results are lazy and may still need those tables, so collect or store them before the scope ends.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for table in made:
+            table.file_system.delete(table.location(), True)

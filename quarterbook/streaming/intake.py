@@ -42,7 +42,8 @@ def archive_ingest(files: DataFrame, store: Store) -> StreamJob:
 def registry_master(rows: DataFrame, store: Store) -> StreamJob:
     """Keep the registry master current: an arriving row takes over only if it is earlier in file order."""
     columns = ["registro_ans", "row_id", "file_rank", *registry.ATTRIBUTES]
-    master = KeyedTable(store.table("streamed_master"), ["registro_ans"], registry.with_key(rows).select(columns).schema)
+    schema = registry.with_key(rows).select(columns).schema
+    master = KeyedTable(store.table("streamed_master"), ["registro_ans"], schema)
     rejects = store.table("keyless_registry_rows")
     place = f"struct({', '.join(registry.FILE_ORDER)})"
 

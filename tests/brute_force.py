@@ -136,8 +136,10 @@ def member_statuses(files: list[dict]) -> list[tuple]:
                 outcome = "ignored", 0
             elif not (table := table_of(name, data)):
                 outcome = "unreadable", 0
+            elif set(REQUIRED) - set(aligned(table[0])):
+                outcome = "missing_columns", 0
             else:
-                outcome = ("loaded", len(table[1])) if set(REQUIRED) <= set(aligned(table[0])) else ("missing_columns", 0)
+                outcome = "loaded", len(table[1])
             rows.append((file["file_id"], name, *outcome))
     return rows
 
@@ -224,7 +226,8 @@ def offers(pages: list[dict], revisit_years: bool = True):
     found = links(pages)
     for portal in {page["portal"] for page in pages}:
         for kind, directory, wanted in REGISTRY_PAGES:
-            yield portal, kind, [(None, *link) for link in found.get(portal + directory, []) if wanted in link[0].lower()]
+            listed = found.get(portal + directory, [])
+            yield portal, kind, [(None, href, url) for href, url in listed if wanted in href.lower()]
         root = portal + "demonstracoes_contabeis/"
         years = [href.strip("/") for href, _ in found.get(root, []) if re.fullmatch(r"\d{4}", href.strip("/"))]
         yield portal, "ledger", [

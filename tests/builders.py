@@ -70,6 +70,7 @@ def workbook_of(sheet_data: str, shared_strings: str = "") -> bytes:
     """A workbook whose first sheet is stored under the higher file number, after a decoy."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    sheet = f"<worksheet {main}><sheetData>{{}}</sheetData></worksheet>".format
     return zip_bytes(
         {
             "xl/workbook.xml": f"""<workbook {main} xmlns:r="{kinds}"><sheets>
@@ -81,8 +82,8 @@ def workbook_of(sheet_data: str, shared_strings: str = "") -> bytes:
                 <Relationship Id="b" Type="{kinds}/worksheet" Target="/xl/worksheets/sheet2.xml"/>
                 <Relationship Id="c" Type="{kinds}/sharedStrings" Target="sharedStrings.xml"/></Relationships>""",
             "xl/sharedStrings.xml": f"<sst {main}>{shared_strings}</sst>",
-            "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData><row><c><v>0</v></c></row></sheetData></worksheet>",
-            "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_data}</sheetData></worksheet>",
+            "xl/worksheets/sheet1.xml": sheet("<row><c><v>0</v></c></row>"),
+            "xl/worksheets/sheet2.xml": sheet(sheet_data),
         }
     )
 

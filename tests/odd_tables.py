@@ -41,8 +41,10 @@ REPORT_AMOUNTS = [
     "100.0", "100.0", "-100", "0.005", "0.004", "-0.001", "12,5", " 7.10 ", "1e3", "1234567.891", "9999999999999.995",
     "1" + "0" * 16, "n/d", "", None,
 ]
-FACT_AMOUNTS = ["100.00", "100.00", "200.00", "200.01", "300.00", "150.00", "0.01", "0.00", "-100.00", "9999999999999.99"]
-TERMS = ["alfa", "SAÚDE", "saude", "^a", "1122", ".", "a|z", "nao_", "(", "*a", "'", "{entries}", ":p0", "\\d{14}", "", None]
+FACT_AMOUNTS = ["100", "100", "200", "200.01", "300", "150", "0.01", "0", "-100", "9999999999999.99"]
+TERMS = [
+    "alfa", "SAÚDE", "saude", "^a", "1122", ".", "a|z", "nao_", "(", "*a", "'", "{entries}", ":p0", "\\d{14}", "", None,
+]
 PAGES = [1, 1, 2, 3, 0, -1, 101, 2**31 - 1, None]
 
 
@@ -52,7 +54,7 @@ def _files_and_pages(pick: random.Random) -> tuple[list[dict], list[dict]]:
 
     def ledger_member() -> tuple[str, bytes]:
         rows = draw(KEYS, ACCOUNTS, DESCRIPTIONS[:6], BALANCES)
-        header = pick.choice([LEDGER_HEADER, [" reg_ans", "cd_conta", "Descrição", "SALDO_FINAL "], ["A", "B", "C", "D"]])
+        header = pick.choice([LEDGER_HEADER, [" reg_ans", "cd_conta", "Descrição", "SALDO_FINAL "], list("ABCD")])
         text = csv_bytes([header, *rows], pick.choice(["utf-8", "utf-8-sig", "latin-1"]))
         damaged = pick.choice([b"", text + b'"open', text + b"1;2;3;4;5"])
         return pick.choice(
@@ -74,7 +76,8 @@ def _files_and_pages(pick: random.Random) -> tuple[list[dict], list[dict]]:
             for name, data in contents.items()
             if pick.random() < 0.85
         ]
-        hrefs = [*contents, "2T2023.ZIP", "old/relatorio_cadop.pdf", "../", "", "https://b.example/demonstracoes_contabeis?x"]
+        elsewhere = "https://b.example/demonstracoes_contabeis?x"
+        hrefs = [*contents, "2T2023.ZIP", "old/relatorio_cadop.pdf", "../", "", elsewhere]
         directories = {
             "": ["demonstracoes_contabeis", "operadoras_de_plano_de_saude_ativas/#top", "https://a.example/"],
             "demonstracoes_contabeis/": ["2023/", "/2024/", "2024", "2025/", "20245/"],

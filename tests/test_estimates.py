@@ -51,7 +51,8 @@ def test_heavy_hitters_match_exact_counts(spark, input_dir):
               UNION ALL SELECT 'cd_conta_contabil', account, count(*) FROM lines GROUP BY ALL"""
     exact = {(field, item): count for field, item, count in rows_of(run_sql(input_dir, sql))}
     n_lines, reported = sum(exact.values()) // 2, rows_of(ledger.approx_heavy_hitters(spark, input_dir))
-    assert {row[:2] for row in reported} >= {key for key, n in exact.items() if n >= 0.01 * n_lines and key[1] is not None}
+    heavy = {(field, item) for (field, item), count in exact.items() if count >= 0.01 * n_lines and item is not None}
+    assert heavy <= {row[:2] for row in reported}
     for field, item, estimate, total in reported:
         assert item is not None and total == n_lines and exact[field, item] >= 0.009 * n_lines
         assert abs(estimate - exact[field, item]) <= 0.001 * n_lines

@@ -49,9 +49,11 @@ def test_workbook_cells_are_placed_by_column_letter(spark):
         <row><c r="A5" t="s"><v>2</v></c><c r="B5"/></row>"""
     book = workbook_of(sheet, shared)
     files = {"a.XLSX": book, "cut.xlsx": book[:200], "bare.xlsx": workbook_of(""), "other.xlsx": zip_bytes({"a": "b"})}
-    rows, statuses = ingest.raw_records(landed(spark, files | {"torn.xlsx": workbook_of(sheet + "<row>", shared)}), "xlsx")
+    files["torn.xlsx"] = workbook_of(sheet + "<row>", shared)
+    rows, statuses = ingest.raw_records(landed(spark, files), "xlsx")
     cells = [[None, None, "1234,5"], ["70", "A & B ", "1.5"], [None, None, None]]
-    assert_rows(rows.select("row_pos", "header", "cells"), [(n, ["id", "name", "sum"], c) for n, c in enumerate(cells, 1)])
+    expected = [(place, ["id", "name", "sum"], row) for place, row in enumerate(cells, 1)]
+    assert_rows(rows.select("row_pos", "header", "cells"), expected)
     assert_rows(statuses.groupBy("status").count(), [("loaded", 1), ("unreadable", 4)])
 
 
@@ -104,4 +106,4 @@ def test_a_manifest_names_the_files_of_a_folder(spark, tmp_path):
         (tmp_path / "raw" / name).write_bytes(content)
     listed = records("file_id file_path stored_as", (7, "a.csv", "a"), (8, "b.csv", "empty"), (9, "c.csv", "lost"))
     files = read_landed_files(spark, write_tables(tmp_path, landing_manifest=listed))
-    assert_rows(files.select("file_id", "file_path", "file_bytes"), [(7, "a.csv", b"1"), (8, "b.csv", b""), (9, "c.csv", b"")])
+    assert_rows(files.drop("portal", "modified_at"), [(7, "a.csv", b"1"), (8, "b.csv", b""), (9, "c.csv", b"")])

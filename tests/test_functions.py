@@ -53,7 +53,8 @@ def test_report_and_warehouse_differ_on_the_decimal_comma(check):
 def test_currency_text(check):
     cases = {"1234.5": "R$_1.234,50", "-0.5": "-R$_0,50", "-0.001": "R$_0,00"}
     cases["9999999999999999.99"] = "R$_9.999.999.999.999.999,99"
-    check(money.currency_text(money.served_amount("x")), {key: shown.replace("_", "\xa0") for key, shown in cases.items()})
+    expected = {amount: shown.replace("_", "\xa0") for amount, shown in cases.items()}
+    check(money.currency_text(money.served_amount("x")), expected)
 
 
 def test_comma_decimal_never_has_an_exponent(check):
@@ -64,7 +65,8 @@ def test_comma_decimal_never_has_an_exponent(check):
 @given(st.lists(st.tuples(st.integers(-(10**25), 10**25), st.integers(100, 10**25)), min_size=1, max_size=50))
 def test_rounded_quotient_is_exact(spark, cents):
     pairs = [*cents, (201, 200), (-201, 200), (10**22 + 5 * 10**19 - 1, 10**22)]
-    rows = literal_rows(spark, [(Decimal(a) / 100, Decimal(b) / 100) for a, b in pairs], "a decimal(28,2), b decimal(28,2)")
+    amounts = [(Decimal(a) / 100, Decimal(b) / 100) for a, b in pairs]
+    rows = literal_rows(spark, amounts, "a decimal(28,2), b decimal(28,2)")
     expected = [Decimal(int(abs(Fraction(100 * a, b)) + Fraction(1, 2))).copy_sign(a) / 100 for a, b in pairs]
     assert [row[0] for row in rows.selectExpr(money.rounded_quotient("a", "b")).collect()] == expected
 
@@ -83,8 +85,9 @@ def test_period_in_archive_names(check):
 
 
 def test_calendar_day_wants_a_real_day_in_an_exact_spelling(check):
-    wrong = ["2023-02-29", "31/04/2024", "2024-2-29", "2024-02-29 ", "2024-02-29\n", "2024-02-29T00", "0000-01-01", None]
-    check(periods.calendar_day("x"), dict.fromkeys(["2024-02-29", "29/02/2024"], date(2024, 2, 29)) | dict.fromkeys(wrong))
+    wrong = ["2023-02-29", "31/04/2024", "2024-2-29", "2024-02-29 ", "2024-02-29\n", "2024-02-29T00", "0000-01-01"]
+    right = dict.fromkeys(["2024-02-29", "29/02/2024"], date(2024, 2, 29))
+    check(periods.calendar_day("x"), right | dict.fromkeys([*wrong, None]))
 
 
 def test_tax_id_verdicts(check):

@@ -33,7 +33,8 @@ def test_shortest_paths_whatever_the_block_size(spark, block_links):
         for src, dst in steps:
             expected.setdefault(dst, (expected[src][0] + 1, src))
         level = [dst for _, dst in steps]
-    reached = graph.shortest_paths(spark.range(2).toDF("node"), literal_rows(spark, links, "src long, dst long"), block_links)
+    starts = spark.range(2).toDF("node")
+    reached = graph.shortest_paths(starts, literal_rows(spark, links, "src long, dst long"), block_links)
     assert_rows(reached, [(node, *path) for node, path in expected.items()])
 
 
@@ -52,7 +53,8 @@ def test_similar_texts_finds_exactly_the_pairs_of_a_full_comparison(spark, thres
         for a, b in combinations_with_replacement(sorted(texts), 2)
         if (similarity := Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b]))) >= Fraction(str(threshold))
     ]
-    pairs = similar_texts(literal_rows(spark, [(text,) for text in [*texts, "AAA", "AB", None]], "text string"), threshold)
+    rows = literal_rows(spark, [(text,) for text in [*texts, "AAA", "AB", None]], "text string")
+    pairs = similar_texts(rows, threshold)
     assert_rows([(*sorted(pair), similarity) for *pair, similarity in rows_of(pairs)], expected)
 
 
@@ -60,4 +62,4 @@ def test_a_common_name_links_and_pairs_all_its_bearers(spark, large_scale_paths)
     rows = [(f"{n:03d}", " vida  plena" if n % 2 else "VIDA PLENA") for n in range(60)] + [("999", "VIDA PLENAS")]
     entities = registry.master(frame(spark, "registry_rows", records("registro_operadora razao_social", *rows)))
     assert_rows(registry.similar_names(entities).distinct().groupBy("similarity").count(), [(1.0, 1770), (8 / 9, 60)])
-    assert_rows(registry.company_groups(entities).select("group_id", "group_size").distinct(), [("000", 60), ("999", 1)])
+    assert_rows(registry.company_groups(entities).drop("registro_ans").distinct(), [("000", 60), ("999", 1)])

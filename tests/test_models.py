@@ -54,7 +54,8 @@ def test_forecast_without_a_history_to_learn_from(spark, store):
 
 
 def test_every_filer_gets_a_known_business_type(spark, input_dir):
-    sql = f"WITH {BALANCES}, {MASTER} SELECT DISTINCT registro_ans, modalidade FROM balances LEFT JOIN master USING (registro_ans)"
+    sql = f"""WITH {BALANCES}, {MASTER}
+              SELECT DISTINCT registro_ans, modalidade FROM balances LEFT JOIN master USING (registro_ans)"""
     rows = rows_of(models.modality_imputation(spark, input_dir))
     assert_rows([row[:2] for row in rows], rows_of(run_sql(input_dir, sql)))
     known = {row[1] for row in rows} - {None}
@@ -69,12 +70,14 @@ def test_business_types_beat_the_commonest_and_the_stored_model_agrees(spark, ta
     model = store.output("business_type_model")
     assert model.manifest()["held_out_accuracy"] == pytest.approx(accuracy)
     unlabelled = result.filter("known_type IS NULL").drop("known_type")
-    assert_rows(business_types.predict_types(balances, model).join(unlabelled, "registro_ans", "semi"), rows_of(unlabelled))
+    proposed = business_types.predict_types(balances, model)
+    assert_rows(proposed.join(unlabelled, "registro_ans", "semi"), rows_of(unlabelled))
 
 
 def test_risk_covers_the_entities_that_outlived_the_year(spark, input_dir):
     sql = f"""WITH {BALANCES}, {MASTER} SELECT DISTINCT registro_ans, file_rank = 1
-              FROM balances JOIN master USING (registro_ans) WHERE ano = 2024 AND (year(cancelled_on) < 2025) IS NOT TRUE"""
+              FROM balances JOIN master USING (registro_ans)
+              WHERE ano = 2024 AND (year(cancelled_on) < 2025) IS NOT TRUE"""
     rows = rows_of(models.cancellation_risk(spark, input_dir))
     assert_rows([row[:2] for row in rows], rows_of(run_sql(input_dir, sql)))
     assert all(0 <= risk <= 1 for *_, risk in rows)
@@ -90,7 +93,8 @@ def test_cancelled_entities_rank_as_riskier_and_later_years_can_be_scored(spark,
 
 def held_out_chances(spark, labels: list[str | None]) -> list[dict | None]:
     rows = [(str(place), label, [float(place % 3), 1.0]) for place, label in enumerate(labels)]
-    examples = training.with_features(literal_rows(spark, rows, "registro_ans string, label string, x array<double>"), "x")
+    given = literal_rows(spark, rows, "registro_ans string, label string, x array<double>")
+    examples = training.with_features(given, "x")
     scored, _ = training.cross_fit(examples, penalty=0.1)
     return [row.chances for row in sorted(scored.collect(), key=lambda row: int(row.registro_ans))]
 
@@ -120,7 +124,7 @@ def test_clusters_are_settled_tight_and_stored(spark, input_dir, store):
     assert result.distance.values == pytest.approx(to_own, abs=1e-9)
     assert np.mean(to_own <= to_nearest + 1e-12) >= 0.99
     assert (to_own**2).sum() <= 0.25 * ((profiles - profiles.mean()) ** 2).values.sum()
-    assert_rows(store.table("peer_clusters").read().select("cluster", "n_entities"), list(Counter(result.cluster).items()))
+    assert_rows(store.table("peer_clusters").read().drop("mean_profile"), list(Counter(result.cluster).items()))
 
 
 def test_planted_errors_rank_among_the_most_unusual_filings(spark, tables, balances):
@@ -129,14 +133,16 @@ def test_planted_errors_rank_among_the_most_unusual_filings(spark, tables, balan
     # Made-up errors: a lost decimal mark in one filing and a wrong sign in another.
     factor = f"CASE registro_ans WHEN '{slipped}' THEN 100 WHEN '{flipped}' THEN -1 ELSE 1 END"
     planted = derive(balances, closing=f"closing * IF(account = '311' AND ano = 2025 AND trimestre = 2, {factor}, 1)")
-    departures = unusual_filings.balance_departures(planted, registry.master(read_table(spark, tables, "registry_rows")))
+    entities = registry.master(read_table(spark, tables, "registry_rows"))
+    departures = unusual_filings.balance_departures(planted, entities)
     ranked = unusual_filings.rank_filings(departures, unusual_filings.ordinary_balances(departures))
     found = ranked.filter(f"pos <= {ranked.count() // 5} AND ano = 2025 AND trimestre = 2 AND account = '311'")
     assert {(slipped, "too_large"), (flipped, "negative")} <= set(rows_of(found.select("registro_ans", "finding")))
 
 
 def test_every_filing_is_scored_once(spark, input_dir):
-    filings = rows_of(run_sql(input_dir, f"WITH {BALANCES} SELECT registro_ans, ano, trimestre, count(*) FROM balances GROUP BY ALL"))
+    sql = f"WITH {BALANCES} SELECT registro_ans, ano, trimestre, count(*) FROM balances GROUP BY ALL"
+    filings = rows_of(run_sql(input_dir, sql))
     ranked = models.unusual_filing_scores(spark, input_dir)
     assert_rows(ranked.select(*ledger.FILING, "n_accounts"), filings)
     scores = [row.score for row in ranked.orderBy("pos").collect()]

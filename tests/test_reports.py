@@ -52,7 +52,10 @@ THIRD = [
     ["000104", "41", None, "10,00"],
     [None, "41", "EVENTOS", "30,00"],
 ]
-REGISTRY_FILES = {"Relatorio_cadop.csv": csv_bytes(ACTIVE), "Relatorio_cadop_canceladas.csv": csv_bytes(CANCELLED, "latin-1")}
+REGISTRY_FILES = {
+    "Relatorio_cadop.csv": csv_bytes(ACTIVE),
+    "Relatorio_cadop_canceladas.csv": csv_bytes(CANCELLED, "latin-1"),
+}
 ARCHIVES = {
     "1T2025.zip": zip_bytes({"a.csv": csv_bytes(FIRST), "notes.pdf": "%PDF"}),
     "2T2025.zip": zip_bytes({"a.txt": csv_bytes(SECOND, "latin-1"), "b.csv": csv_bytes([row[1:] for row in SECOND])}),
@@ -130,7 +133,8 @@ def test_a_rerun_replaces_the_reports_and_ignores_leftovers(spark, published, tm
 
     fewer = land(tmp_path / "second", REGISTRY_FILES | {"1T2025.zip": ARCHIVES["1T2025.zip"]})
     reports.landed_files_to_reports(spark, fewer, published.path)
-    assert published_texts(published.output(CONSOLIDATED_FORM.name)) == ["".join(CONSOLIDATED_TEXT.splitlines(True)[:5])]
+    first_quarter = "".join(CONSOLIDATED_TEXT.splitlines(keepends=True)[:5])
+    assert published_texts(published.output(CONSOLIDATED_FORM.name)) == [first_quarter]
     assert read_summary(spark, published.output(SUMMARY_FORM.name).path).count() == 4
 
 

@@ -23,7 +23,8 @@ def test_incremental_load_survives_a_stop_before_logging(spark, tables, store, s
     expected = []
     for file in filter(brute_force.period_of, brute_force.archives(landed)):
         amounts = [line[-1] or 0 for line in brute_force.claims([file])]
-        expected.append((file["file_id"], 1 + (file["modified_at"] >= cut_off), len(amounts), sum(amounts, Decimal("0.00"))))
+        run_no = 1 if file["modified_at"] < cut_off else 2
+        expected.append((file["file_id"], run_no, len(amounts), sum(amounts, Decimal("0.00"))))
     assert_rows(history, expected)
     stored = store.table("loaded_claims").read()
     assert_rows(stored.drop("file_path", "batch"), brute_force.claims(landed))
@@ -54,7 +55,8 @@ def test_fact_merge_after_a_stop_and_once_more(spark, odd_dir, store, stop_befor
     seed = table.replace(read_table(spark, odd_dir, "expense_facts"), ["ano", "trimestre"])
     with stop_before_publishing("expense_facts"):
         warehouse.fact_quarter_merge(spark, odd_dir, store.path)
-    assert_matches_sql(warehouse.fact_quarter_merge(spark, odd_dir, store.path), odd_dir, warehouse_sql.FACT_QUARTER_MERGE)
+    merged = warehouse.fact_quarter_merge(spark, odd_dir, store.path)
+    assert_matches_sql(merged, odd_dir, warehouse_sql.FACT_QUARTER_MERGE)
     once = table.read()
     assert {path for path in seed.inputFiles() if "ano=2021" in path} < set(once.inputFiles())
 
@@ -79,7 +81,8 @@ def test_mart_folds_in_each_new_quarter_once(spark, tmp_path, store):
 def test_star_schema_reload_partitions_the_report(spark, odd_dir, store):
     for _ in range(2):
         warehouse.star_schema_load(spark, odd_dir, store.path)
-    ids = store.table("expense_facts").read().select("fact_id").union(store.table("rejected_facts").read().select("row_id"))
+    loaded, rejected = store.table("expense_facts").read(), store.table("rejected_facts").read()
+    ids = loaded.select("fact_id").union(rejected.select("row_id"))
     assert_rows(ids, rows_of(read_table(spark, odd_dir, "report_rows").select("row_id")))
     assert not store.table("summary_mart").read().isEmpty()
     assert not store.table("over_wide_values").read().isEmpty()
@@ -88,7 +91,8 @@ def test_star_schema_reload_partitions_the_report(spark, odd_dir, store):
 def test_loaded_and_rejected_money_add_up_to_the_consolidated_total(spark, tables, store):
     warehouse.ledger_to_warehouse_analyses(spark, tables, store.path)
     loaded, rejected = (
-        store.table(name).read().selectExpr("sum(valor_despesas)").first()[0] for name in ("expense_facts", "rejected_facts")
+        store.table(name).read().selectExpr("sum(valor_despesas)").first()[0]
+        for name in ("expense_facts", "rejected_facts")
     )
     assert loaded + rejected == dashboard.global_kpis(spark, tables).first().total_despesas
 

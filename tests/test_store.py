@@ -1,9 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from quarterbook.sources.workspace import checkpoint, materialize, shared_folder
+from quarterbook.session import side_by_side
+from quarterbook.sources.store import Store
+from quarterbook.sources.workspace import checkpoint, materialize, scratch_scope, shared_folder
 from tests.compare import assert_rows
 
 
@@ -49,6 +52,15 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert list(shared.glob("*/rdd-*")) and kept.count() == 3
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = side_by_side(spark, lambda: materialize(earlier))
+        output = Store(spark).table("kept").replace(inside)
+    assert not any(Path(urlparse(file).path).exists() for file in inside.inputFiles())
+    assert earlier.count() == output.count() == 3
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -14,13 +14,17 @@ from quarterbook.plans import (
     ledger,
     models,
     registry,
+    reloads,
     reports,
     serving,
     streams,
     warehouse,
 )
 
-_MODULES = (reports, dashboard, crawl, files, ledger, accounts, registry, warehouse, analyses, serving, models, streams)
+_MODULES = (
+    reports, reloads, dashboard, crawl, files, ledger, accounts, registry,
+    warehouse, analyses, serving, models, streams,
+)
 
 # A job is a public function of one of these modules whose first arguments are a session and an input folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {

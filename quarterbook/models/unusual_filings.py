@@ -17,6 +17,8 @@ PEERS = ("modalidade", "family", "habit")
 KINDS = ("positive", "negative", "zero", "unreadable")
 # Spreads are logarithmic; this floor keeps a family of near-constant balances from inflating small changes.
 MIN_SPREAD = 0.05
+# Departures are clipped to this while learning, so that the errors themselves don't widen what is ordinary.
+LARGEST_ORDINARY = 0.5
 
 
 def balance_departures(balances: DataFrame, entities: DataFrame) -> DataFrame:
@@ -57,13 +59,9 @@ def balance_departures(balances: DataFrame, entities: DataFrame) -> DataFrame:
 def ordinary_balances(departures: DataFrame) -> DataFrame:
     """The model: per peer group, the usual departure, its spread and the smoothed share of each kind."""
     shares = ", ".join(f"'{kind}', (count_if(kind = '{kind}') + 1) / (count(*) + 1)" for kind in KINDS)
-    quartiles = "percentile_approx(departure, array(0.25, 0.5, 0.75), 1000)"
-    return aggregate(departures, PEERS, quartiles=quartiles, shares=f"map({shares})").selectExpr(
-        *PEERS,
-        "quartiles[1] AS centre",
-        f"greatest((quartiles[2] - quartiles[0]) / 2, {MIN_SPREAD}D) AS spread",
-        "shares",
-    )
+    clipped = f"sign(departure) * least(abs(departure), {LARGEST_ORDINARY}D)"
+    spread = f"greatest(avg(abs({clipped})), {MIN_SPREAD}D)"
+    return aggregate(departures, PEERS, centre=f"avg({clipped})", spread=spread, shares=f"map({shares})")
 
 
 def rank_filings(departures: DataFrame, model: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from quarterbook.functions.text import base_name, mentions_claims, strip_space
 from quarterbook.operators import ledger, registry
 from quarterbook.operators.frames import aggregate, derive
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import rank_within
+from quarterbook.operators.ordering import rank_within, with_position
 from quarterbook.sources.records import Scan, cell, decode_blocks, explode_blocks, probe_encodings
 from quarterbook.sources.workspace import materialize
 
@@ -32,6 +32,14 @@ REGISTRY_ALIASES = {
 LEDGER_REQUIRED = ("REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_FINAL")
 REGISTRY_REQUIRED = ("REGISTRO_OPERADORA",)
 
+_LEDGER_CELLS = {"data_ref": cell("DATA", "aligned")} | {
+    name: cell(name.upper(), "aligned")
+    for name in ("reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final")
+}
+_REGISTRY_DETAILS = (
+    "regiao_de_comercializacao", "data_registro_ans", "data_descredenciamento", "motivo_do_descredenciamento",
+)
+
 
 def route(files: DataFrame) -> DataFrame:
     """Each file's readers, period and size. A file may go to both readers or to neither."""
@@ -109,29 +117,44 @@ def _scan_ledger(files: DataFrame, columns: Mapping[str, str], where: str, linea
 
 
 def ledger_records(files: DataFrame) -> Scan:
-    """The records of all accepted members as text, under the column names of the ``ledger_lines`` table."""
-    names = ("reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final")
-    columns = {"data_ref": cell("DATA", "aligned")} | {name: cell(name.upper(), "aligned") for name in names}
-    return _scan_ledger(files, columns, "true", ["file_id"])
+    """The records of the accepted members of dated archives, as text under standard column names."""
+    return _scan_ledger(files, _LEDGER_CELLS, "true", ["file_id"])
+
+
+def unpack_ledger(files: DataFrame) -> Scan:
+    """The ``ledger_lines`` table: the records of the accepted members of all archives, dated or not."""
+    lineage = ["file_id", "archive_name", "landed_at"]
+    blocks = _blocks_of(derive(files, archive_name=base_name("file_path"), landed_at="modified_at"), "zip", lineage)
+    rows, statuses = explode_blocks(_require_columns(with_ledger_layout(blocks)), lineage, _LEDGER_CELLS)
+    return Scan(rows.selectExpr("archive_name", "member_name", "row_pos", "landed_at", *_LEDGER_CELLS), statuses)
 
 
 def extract_claims(files: DataFrame, lineage: Sequence[str] = ("file_id",)) -> Scan:
     """The typed claims lines of all accepted members. Null keys and null or zero amounts stay."""
-    columns = {"reg_ans": cell("REG_ANS", "aligned"), "vl_saldo_final": cell("VL_SALDO_FINAL", "aligned")}
-    rows, statuses = _scan_ledger(files, columns, mentions_claims(cell("DESCRICAO", "aligned")), lineage)
+    columns = {name: _LEDGER_CELLS[name] for name in ("reg_ans", "vl_saldo_final")}
+    rows, statuses = _scan_ledger(files, columns, mentions_claims(_LEDGER_CELLS["descricao"]), lineage)
     key, amount = f"{strip_space('reg_ans')} AS registro_ans", f"{ledger_amount('vl_saldo_final')} AS amount"
     return Scan(rows.selectExpr(*lineage, "member_name", "row_pos", key, *PERIOD, amount), statuses)
 
 
-def registry_records(files: DataFrame) -> Scan:
+def registry_records(files: DataFrame, attributes: Sequence[str] = registry.ATTRIBUTES) -> Scan:
     """The records of all registry files, stacked by column name; absent attributes are null."""
     chosen = files.filter(IS_REGISTRY)
     file_format = f"IF({IS_WORKBOOK}, 'xlsx', 'csv') AS file_format"
     blocks = decode_blocks(chosen.selectExpr("file_id", file_format, "file_bytes"))
-    columns = {name: cell(name.upper(), "aligned") for name in ("registro_operadora", *registry.ATTRIBUTES)}
+    columns = {name: cell(name.upper(), "aligned") for name in ("registro_operadora", *attributes)}
     return explode_blocks(_require_columns(with_registry_layout(blocks)), ["file_id"], columns)
 
 
+def unpack_registry(files: DataFrame) -> Scan:
+    """The ``registry_rows`` table. A file ranks as that of the cancelled entities if its name says so."""
+    attributes = [*registry.ATTRIBUTES, *_REGISTRY_DETAILS]
+    rows, statuses = registry_records(files, attributes)
+    ranks = files.selectExpr("file_id", f"int({base_name('file_path')} RLIKE '(?i)canceladas') AS file_rank")
+    numbered = with_position(lookup_join(rows, ranks, ["file_id"]), ["file_id", "row_pos"])
+    return Scan(numbered.selectExpr("pos AS row_id", "file_rank", "registro_operadora", *attributes), statuses)
+
+
 def extract_master(files: DataFrame) -> Scan:
     """The registry master: each entity's first record by manifest order, then position in the file."""
     rows, statuses = registry_records(files)

@@ -5,16 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.frames import derive, estimated_bytes
+from quarterbook.operators.frames import aggregate, derive, estimated_bytes, partial_sketches
 
 # Each hot key beyond these holds under 0.5% of the rows; adaptive execution splits what is left.
 HOT_KEYS = 200
 
 
-def _hot_values(rows: DataFrame, value: str, partitions: int) -> list[int]:
-    """The values that alone would fill half an average shuffle partition, from one pass with a fixed-size sketch."""
-    n_rows, frequent = rows.selectExpr("count(*)", f"approx_top_k({value}, {HOT_KEYS})").first()
-    return [entry["item"] for entry in frequent or () if entry["count"] * 2 * partitions > n_rows]
+def _hot_hashes(rows: DataFrame, key_hash: str, partitions: int) -> list[int]:
+    """The hashes that alone would fill half an average shuffle partition, from one pass with a fixed-size sketch."""
+    parts = partial_sketches(rows, [], n_rows="count(*)", commonest=f"approx_top_k({key_hash}, {HOT_KEYS})")
+    # No hash is null, so a null item can carry the number of rows through the same sum.
+    counts = parts.selectExpr("inline(array_append(commonest, struct(bigint(NULL) AS item, n_rows AS count)))")
+    totals = dict(aggregate(counts, ["item"], n="sum(count)").orderBy(F.desc("n")).take(HOT_KEYS + 1))
+    n_rows = totals.pop(None, 0)
+    return [item for item, count in totals.items() if count * 2 * partitions > n_rows]
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,7 +34,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     partitions = settings.numShufflePartitions()
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot = ", ".join(f"{value}L" for value in _hot_values(rows, key_hash, partitions))
+    hot = ", ".join(f"{value}L" for value in _hot_hashes(rows, key_hash, partitions))
     if not hot:
         return rows.join(table, list(keys), how)
     salts = f"IF({key_hash} IN ({hot}), {partitions}, 1)"

@@ -6,16 +6,27 @@ key, which makes the result repeatable and lets a range of equal values be split
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.frames import aggregate, derive
-from quarterbook.sources.workspace import checkpoint
+from quarterbook.sources.workspace import checkpoint, materialize
+
+SMALL_GROUP_ROWS = 10_000
 
 _DIRECTIONS = {"": F.asc, "DESC": F.desc, "NULLS LAST": F.asc_nulls_last}
 
 
+class _RunningSum(NamedTuple):
+    """The SQL of a value, and the columns for its sum so far and over the whole group."""
+
+    value: str
+    running: str
+    whole: str
+
+
 def _sort_columns(order: Sequence[str]) -> list[Column]:
     terms = (term.partition(" ") for term in order)
     return [_DIRECTIONS[direction](name) for name, _, direction in terms]
@@ -54,33 +65,44 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return derive(numbered, pos=f"{start} + pos % {1 << 33}")
 
 
-def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Add ``pos`` and ``group_size``; with a ``weight``, also ``running_weight`` and ``group_weight``.
+def _sum_in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str], sums: list[_RunningSum]) -> DataFrame:
+    """Cut the table into even slices by group and order, so that a hot group spans many tasks.
 
-    The table is cut into even slices by group and order, so a hot group spans many tasks. Windows run inside
-    a slice, and each group carries one subtotal per slice into its later slices. The slices are checkpointed
-    because their bounds come from a sample, and both uses must see the same ones.
+    Windows run inside a slice, and each group carries one subtotal per slice into its later slices. The slices
+    are stored because their bounds come from a sample, and both uses must see the same ones.
     """
     sliced = rows.repartitionByRange(*_sort_columns([*group, *order]))
     # As one struct, the group's columns match in the join below even where they are null.
-    sliced = checkpoint(derive(sliced, _slice="spark_partition_id()", _group=f"struct({', '.join(group) or 0})"))
-    measures = [("pos", "group_size", "1")] + ([("running_weight", "group_weight", weight)] if weight else [])
+    sliced = materialize(derive(sliced, _slice="spark_partition_id()", _group=f"struct({', '.join(group) or 0})"))
 
     earlier = "PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    subtotals = aggregate(sliced, ["_group", "_slice"], **{f"_{name}": f"sum({value})" for name, _, value in measures})
+    subtotals = aggregate(sliced, ["_group", "_slice"], **{f"_{s.running}": f"sum({s.value})" for s in sums})
     carried = subtotals.selectExpr(
         "_group",
         "_slice",
-        *(f"coalesce(sum(_{name}) OVER ({earlier}), 0) AS _before_{name}" for name, _, _ in measures),
-        *(f"sum(_{name}) OVER (PARTITION BY _group) AS {whole}" for name, whole, _ in measures),
+        *(f"coalesce(sum(_{s.running}) OVER ({earlier}), 0) AS {s.running}" for s in sums),
+        *(f"sum(_{s.running}) OVER (PARTITION BY _group) AS {s.whole}" for s in sums),
     )
 
     so_far = f"PARTITION BY _group, _slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    ranked = derive(
-        sliced.join(carried, ["_group", "_slice"]),
-        **{name: f"_before_{name} + sum({value}) OVER ({so_far})" for name, _, value in measures},
-    )
-    return ranked.drop("_group", "_slice", *(f"_before_{name}" for name, _, _ in measures))
+    continued = {s.running: f"{s.running} + sum({s.value}) OVER ({so_far})" for s in sums}
+    return derive(sliced.join(carried, ["_group", "_slice"]), **continued).drop("_group", "_slice")
+
+
+def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Add ``pos`` and ``group_size``; with a ``weight``, also ``running_weight`` and ``group_weight``.
+
+    Groups are counted first, and a plain window is used only if none has more than ``SMALL_GROUP_ROWS``.
+    """
+    sums = [_RunningSum("1", "pos", "group_size")]
+    if weight:
+        sums.append(_RunningSum(weight, "running_weight", "group_weight"))
+    if not group or aggregate(rows, group, _size="count(*)").filter(f"_size > {SMALL_GROUP_ROWS}").count():
+        return _sum_in_slices(rows, group, order, sums)
+    whole = f"PARTITION BY {', '.join(group)}"
+    so_far = f"{whole} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    running = derive(rows, **{s.running: f"sum({s.value}) OVER ({so_far})" for s in sums})
+    return derive(running, **{s.whole: f"sum({s.value}) OVER ({whole})" for s in sums})
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, tiebreak: str) -> DataFrame:

@@ -9,7 +9,7 @@ from quarterbook.functions.money import AMOUNT
 from quarterbook.functions.periods import PERIOD
 from quarterbook.functions.text import strip_space
 from quarterbook.operators import ledger
-from quarterbook.operators.frames import aggregate
+from quarterbook.operators.frames import aggregate, partial_sketches
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -21,13 +21,16 @@ FREQUENT_ITEM_COUNTERS = 10_000
 
 def filer_sketches(lines: DataFrame) -> DataFrame:
     """Per quarter, its number of lines and sketches of its distinct entities and entity accounts."""
-    return aggregate(
+    parts = partial_sketches(
         ledger.dated(ledger.keyed(lines)),
         PERIOD,
         lines="count(*)",
         entities=f"hll_sketch_agg(xxhash64(registro_ans), {HLL_PRECISION})",
         accounts=f"hll_sketch_agg(xxhash64(registro_ans, account), {HLL_PRECISION})",
     )
+    return aggregate(
+        parts, PERIOD, lines="sum(lines)", entities="hll_union_agg(entities)", accounts="hll_union_agg(accounts)"
+    )
 
 
 def filer_estimates(sketches: DataFrame) -> DataFrame:
@@ -43,8 +46,9 @@ def amount_quantiles(claims: DataFrame, percentiles: Sequence[int] = (1, 25, 50,
     """Approximate percentiles of each quarter's amounts. Whole cents are sketched, so each is a filed amount."""
     ranks = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     sketch = f"kll_sketch_agg_bigint(bigint(amount * 100), {KLL_SIZE})"
-    quantiles = f"kll_sketch_get_quantile_bigint({sketch}, array({ranks}))"
-    quarters = aggregate(claims, PERIOD, n_lines="count(*)", cents=quantiles)
+    parts = partial_sketches(claims, PERIOD, lines="count(*)", sketch=sketch)
+    quantiles = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch, {KLL_SIZE}), array({ranks}))"
+    quarters = aggregate(parts, PERIOD, n_lines="sum(lines)", cents=quantiles)
     pairs = f"explode(map_from_arrays(array({', '.join(map(str, percentiles))}), cents)) AS (percentile, value)"
     return quarters.selectExpr(*PERIOD, "n_lines", pairs).selectExpr(
         *PERIOD, "percentile", "n_lines", f"cast(value * 0.01 AS {AMOUNT}) AS amount"
@@ -54,11 +58,11 @@ def amount_quantiles(claims: DataFrame, percentiles: Sequence[int] = (1, 25, 50,
 def heavy_hitters(lines: DataFrame, fields: Sequence[str], share: float = 0.01) -> DataFrame:
     """The trimmed values of ``fields`` that fill at least ``share`` of all lines, and some just below it."""
     cutoff = 0.95 * share
-    sketches = ", ".join(
-        f"'{field}', approx_top_k({strip_space(field)}, {int(1 / cutoff) + 2}, {FREQUENT_ITEM_COUNTERS})"
-        for field in fields
-    )
-    summary = aggregate(lines, [], total_lines="count(*)", frequent=f"map({sketches})")
-    per_field = summary.selectExpr("total_lines", "explode(frequent) AS (field, items)")
+    cells = ", ".join(f"'{field}', {strip_space(field)}" for field in fields)
+    values = lines.selectExpr(f"stack({len(fields)}, {cells}) AS (field, value)")
+    sketch = f"approx_top_k_accumulate(value, {FREQUENT_ITEM_COUNTERS})"
+    parts = partial_sketches(values, ["field"], lines="count(*)", sketch=sketch)
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {FREQUENT_ITEM_COUNTERS}), {int(1 / cutoff) + 2})"
+    per_field = aggregate(parts, ["field"], total_lines="sum(lines)", items=frequent)
     items = per_field.selectExpr("field", "inline(items) AS (item, approx_lines)", "total_lines")
     return items.filter(f"item IS NOT NULL AND approx_lines >= total_lines * {cutoff}D")

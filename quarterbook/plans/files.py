@@ -65,6 +65,20 @@ def registry_schema_align(spark: SparkSession, input_dir: str) -> DataFrame:
     return ingest.registry_records(read_landed_files(spark, input_dir)).rows.drop("member_name")
 
 
+def ledger_union(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unpack all archives into the ``ledger_lines`` table that the ledger jobs read; repeats stay."""
+    store = Store(spark, output_dir)
+    lines = readable_rows(ingest.unpack_ledger(read_landed_files(spark, input_dir)), store.table("skipped_members"))
+    return store.table("ledger_lines").replace(lines)
+
+
+def registry_union(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stack all registry files into the ``registry_rows`` table that the other jobs read."""
+    store = Store(spark, output_dir)
+    scan = ingest.unpack_registry(read_landed_files(spark, input_dir))
+    return store.table("registry_rows").replace(readable_rows(scan, store.table("skipped_registry_files")))
+
+
 def bad_file_isolation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the records of all sound members, and return what became of every archive and member."""
     store = Store(spark, output_dir)

@@ -15,6 +15,8 @@ SETTINGS = {
     # Split an oversized join partition even if the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more classes than the default cache of 100 holds, and would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM's own case tables spare every executor several seconds of ICU start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,7 +6,7 @@ from quarterbook.operators.frames import derive, tasks_for
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import with_position
 from quarterbook.sources.folders import Folder
-from quarterbook.sources.tables import read_table, table_path
+from quarterbook.sources.tables import has_table, read_table
 
 RAW_FOLDER = "raw"
 
@@ -43,8 +43,8 @@ def read_landing_folder(spark: SparkSession, path: str, manifest: DataFrame | No
 
 def read_landed_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ``landed_files`` table or, without one, the ``raw`` folder and its optional ``landing_manifest``."""
-    if Folder(spark, table_path(input_dir, "landed_files")).exists():
+    if has_table(spark, input_dir, "landed_files"):
         return read_table(spark, input_dir, "landed_files")
-    has_manifest = Folder(spark, table_path(input_dir, "landing_manifest")).exists()
+    has_manifest = has_table(spark, input_dir, "landing_manifest")
     manifest = read_table(spark, input_dir, "landing_manifest") if has_manifest else None
     return read_landing_folder(spark, f"{input_dir}/{RAW_FOLDER}", manifest)

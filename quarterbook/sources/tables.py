@@ -1,6 +1,10 @@
 """The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in one input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from quarterbook.sources.folders import Folder
+from quarterbook.sources.store import Store
 
 SCHEMAS = {
     "ledger_lines": """archive_name string, member_name string, row_pos bigint, landed_at timestamp_ntz,
@@ -26,8 +30,18 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{str(input_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, input_dir: str, name: str) -> bool:
+    return Folder(spark, table_path(input_dir, name)).exists()
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Scan an input table with its declared schema."""
+    """Scan an input table with its declared schema.
+
+    Where the folder has none, a table that a job published there under that name stands in, so that one job's
+    output folder can be the next one's input.
+    """
+    if not has_table(spark, input_dir, name) and (published := Store(spark, input_dir).table(name)).exists():
+        return published.read().to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
 
 

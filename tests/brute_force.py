@@ -144,9 +144,9 @@ def member_statuses(files: list[dict]) -> list[tuple]:
     return rows
 
 
-def ledger_records(files: list[dict]):
+def ledger_records(files: list[dict], undated_too: bool = False):
     for file, member, header, rows in member_tables(files):
-        if period_of(file) and set(REQUIRED) <= set(names := aligned(header)):
+        if (undated_too or period_of(file)) and set(REQUIRED) <= set(names := aligned(header)):
             for place, row in enumerate(rows, 1):
                 yield file, member, place, {name: row[names.index(name)] for name in names}
 
@@ -160,8 +160,9 @@ def claims(files: list[dict]) -> list[tuple]:
     return lines
 
 
-def registry_records(files: list[dict]):
+def registry_records(files: list[dict], *more_headers: str):
     patterns = ["REGISTRO_ANS|REGISTRO_OPERADORA|CD_NOTA", "CNPJ", "(N[OM]_)?RAZAO_SOCIAL", "MODALIDADE", "UF"]
+    patterns += more_headers
     for file in sorted(files, key=lambda file: file["file_id"]):
         if "cadop" in name_of(file).lower() and (table := table_of(name_of(file), file["file_bytes"])):
             for place, row in enumerate(table[1], 1):

@@ -30,9 +30,13 @@ _DEFAULTS = {
 _SERIALS = ("row_pos", "row_id", "file_id", "fact_id", "request_id")
 
 
+def completed(rows: list[dict]) -> list[dict]:
+    """The rows with unique ids and other required values wherever they have none."""
+    return [_DEFAULTS | dict.fromkeys(_SERIALS, serial) | row for serial, row in enumerate(rows, 1)]
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    filled = [_DEFAULTS | dict.fromkeys(_SERIALS, serial) | row for serial, row in enumerate(rows, 1)]
-    return pa.Table.from_pylist(filled, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    return pa.Table.from_pylist(completed(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
 
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 from datetime import timedelta
 from decimal import Decimal
 
-from tests.builders import LEDGER_HEADER, NOON, csv_bytes, listing, workbook_bytes, zip_bytes
+from tests.builders import LEDGER_HEADER, NOON, completed, csv_bytes, listing, workbook_bytes, zip_bytes
 
 KEYS = ["001", "001", "001", " 001\t", "1", "002", "\xa0002", "003", "04", "5", "6", "7", "X9", "", "0", "9" * 19, None]
 TAX_IDS = [
@@ -113,7 +113,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     lines = [line | {"row_pos": place} for place, line in enumerate(lines, 1)]
     lines += [line | {"landed_at": pick.choice(times)} for line in pick.sample(lines, 90)]
     files, pages = _files_and_pages(pick)
-    return {
+    tables = {
         "ledger_lines": lines,
         "registry_rows": draw(
             30,
@@ -151,3 +151,4 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             page_size=PAGES,
         ),
     }
+    return {name: completed(rows) for name, rows in tables.items()}

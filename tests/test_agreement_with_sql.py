@@ -32,4 +32,4 @@ def test_job_copes_with_empty_tables(spark, empty_dir, name):
     if sql := statement(name):
         assert_matches_sql(result, empty_dir, sql)
     else:
-        assert result.collect() == []
+        assert result.collect() == ([("total", 1, None, 0, 0)] if name == "summary_reload_stats" else [])

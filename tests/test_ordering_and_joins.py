@@ -1,8 +1,10 @@
 import random
 import statistics
+from collections import Counter
 
 import pytest
 
+from quarterbook.operators import ordering
 from quarterbook.operators.frames import literal_rows
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import exact_median, first_per_group, rank_within, with_position
@@ -12,16 +14,18 @@ pytestmark = pytest.mark.usefixtures("large_scale_paths")
 
 
 @pytest.fixture
-def skewed(spark):
+def skewed(spark, monkeypatch):
     """3,000 rows, of which one key holds half and the null key a tenth."""
+    monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 500)
     pick = random.Random(7)
     rows = [(n, pick.choices(["hot", None, str(n % 300)], [5, 1, 4])[0], pick.randrange(50)) for n in range(3000)]
     return literal_rows(spark, rows, "id long, key string, value long")
 
 
 def largest_share(rows) -> float:
-    sizes = [count for _, count in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
-    return max(sizes) / sum(sizes)
+    """The busiest task's share of the rows. All columns are fetched, or the optimiser would drop unused steps."""
+    tasks = Counter(row[0] for row in rows_of(rows.selectExpr("spark_partition_id() AS task", "*")))
+    return max(tasks.values()) / tasks.total()
 
 
 def test_positions_run_across_partitions(skewed):
@@ -31,7 +35,7 @@ def test_positions_run_across_partitions(skewed):
     assert largest_share(numbered) < 0.25
 
 
-@pytest.mark.parametrize("group", [["key"], []])
+@pytest.mark.parametrize("group", [["key"], [], ["value"]], ids=["hot group", "whole table", "small groups"])
 def test_rank_within_equals_a_window_but_splits_hot_groups(skewed, group):
     whole = f"PARTITION BY {group[0]}" if group else ""
     expected = skewed.selectExpr(

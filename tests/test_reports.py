@@ -7,11 +7,19 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from quarterbook.__main__ import main
-from quarterbook.plans import reports
-from quarterbook.sources.report_files import CONSOLIDATED_FORM, SUMMARY_FORM, read_consolidated, read_summary
+from quarterbook.plans import analyses, reloads, reports, serving
+from quarterbook.sources.report_files import (
+    CONSOLIDATED_FORM,
+    CONSOLIDATED_HEADERS,
+    SUMMARY_FORM,
+    read_consolidated,
+    read_summary,
+)
 from quarterbook.sources.store import Output, Store
+from quarterbook.sources.zipped_csv import CsvForm, write_zipped_csv
 from tests.builders import LEDGER_HEADER, csv_bytes, records, workbook_bytes, write_tables, zip_bytes
 from tests.compare import assert_rows, rows_of
 
@@ -125,6 +133,38 @@ def test_both_reports_byte_for_byte(published):
     assert_rows(skipped, [("notes.pdf", "ignored"), ("b.csv", "missing_columns")])
 
 
+def test_one_jobs_output_is_the_next_ones_input(spark, published, tmp_path):
+    raw, out = str(tmp_path), published.path
+    steps = {"registry_union": raw, "ledger_union": raw, "consolidated_reload": out, "star_schema_load": out}
+    for job, input_dir in steps.items():
+        main([job, "--input", input_dir, "--output", out, "--show", "0"])
+
+    def texts(rows, *columns: str) -> list[tuple]:
+        return rows_of(rows.orderBy("pos").selectExpr(*(f"string({name})" for name in columns)))
+
+    growth = texts(analyses.top_growth(spark, out), "razao_social", "crescimento_pct")
+    assert growth == [("BETA; ODONTO", "150.10"), ("ALFA SAÚDE", "50.00")]
+    states = texts(analyses.state_distribution(spark, out), "uf", "media_por_operadora")
+    assert states == [("SP", "3900.00"), ("RJ", "1750.50"), (None, "300.00")]
+    assert_rows(analyses.above_mean_quarters(spark, out), [(1, "ALFA SAÚDE", 3)])
+    assert_rows(serving.market_statistics(spark, out).drop("top_5_uf"), [(Decimal("9950.50"), 9950.5 / 11, 5)])
+    from_tables = reports.entity_state_stats(spark, out).select("razao_social", "uf", "valor_total")
+    assert_rows(reloads.summary_reload(spark, out), rows_of(from_tables))
+
+
+def test_a_task_that_fails_while_zipping_leaves_no_partial_archive(spark, store, configure):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost, as the test intends")
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    rows = spark.range(0, 40_000, 1, 2).mapInArrow(fail_once, "id long")
+    write_zipped_csv(rows, store.output("numbers"), CsvForm("numbers", {"n": "id"}))
+    halves = (range(20_000), range(20_000, 40_000))
+    assert published_texts(store.output("numbers")) == ["".join(f"{n}\n" for n in ["n", *half]) for half in halves]
+
+
 def test_a_rerun_replaces_the_reports_and_ignores_leftovers(spark, published, tmp_path):
     leftovers = Path(published.path, CONSOLIDATED_FORM.name, "version=2")
     leftovers.mkdir()
@@ -152,8 +192,8 @@ def test_many_archives_hold_the_rows_in_order_and_read_back(spark, tables, store
     assert len(texts) > 1
     written = [row[7] for text in texts for row in list(csv.reader(io.StringIO(text), delimiter=";"))[1:]]
     assert written == [str(row[8]) for row in sorted(rows_of(exported))]
-    columns = ["registro_ans", "string(ano)", "string(trimestre)", "razao_social", "valor_despesas"]
-    assert_rows(read_consolidated(spark, report.path).selectExpr(*columns), rows_of(exported.selectExpr(*columns)))
+    as_text = exported.selectExpr("pos", *(f"string({name})" for name in CONSOLIDATED_HEADERS))
+    assert_rows(read_consolidated(spark, report.path), rows_of(as_text))
 
 
 def test_a_summary_from_elsewhere_needs_all_five_columns(spark, tmp_path):
@@ -168,7 +208,7 @@ def test_a_summary_from_elsewhere_needs_all_five_columns(spark, tmp_path):
     assert read_summary(spark, str(tmp_path)).isEmpty()
 
 
-@pytest.mark.parametrize("read, width", [(read_consolidated, 8), (read_summary, 5)])
+@pytest.mark.parametrize("read, width", [(read_consolidated, 9), (read_summary, 5)])
 def test_a_missing_report_is_an_empty_table(spark, tmp_path, read, width):
     rows = read(spark, str(tmp_path / "nowhere"))
     assert rows.collect() == [] and len(rows.columns) == width

@@ -43,12 +43,13 @@ def line_outcomes(lines: DataFrame, registry_rows: DataFrame) -> DataFrame:
 def repeated_accounts(lines: DataFrame) -> DataFrame:
     """Accounts that an entity has more than once in one archive, and the ``excess`` money of the repeats.
 
-    A plain count finds the few repeated accounts; only their lines are parsed and compared.
+    Counting hashes of the keys finds the few suspects with a narrow shuffle; only their lines are compared.
     """
     group = ["archive_name", "registro_ans", "account"]
     filed = ledger.keyed(lines).selectExpr(*group, "landed_at", "member_name", "row_pos", "vl_saldo_final")
-    repeated = materialize(aggregate(filed, group, n="count(*)").filter("n > 1").drop("n"))
-    repeats = derive(lookup_join(filed, repeated, group, "semi"), closing=ledger_amount("vl_saldo_final"))
+    hashed = derive(filed, key_hash=f"xxhash64({', '.join(group)})")
+    suspects = materialize(aggregate(hashed, ["key_hash"], n="count(*)").filter("n > 1").drop("n"))
+    repeats = derive(lookup_join(hashed, suspects, ["key_hash"], "semi"), closing=ledger_amount("vl_saldo_final"))
     counted = aggregate(
         repeats,
         group,
@@ -59,7 +60,7 @@ def repeated_accounts(lines: DataFrame) -> DataFrame:
         first_amount="min_by(coalesce(closing, 0), struct(landed_at, member_name, row_pos))",
     )
     return derive(
-        counted,
+        counted.filter("n_lines > 1"),
         kind="CASE WHEN n_amounts > 1 THEN 'conflicting' WHEN n_positions = 1 THEN 'redelivered' ELSE 'retyped' END",
         excess=f"cast(amount - first_amount AS {TOTAL})",
     ).drop("amount", "first_amount")

@@ -19,14 +19,6 @@ def aggregate(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
     return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
 
-def partial_sketches(rows: DataFrame, by: Sequence[str], **sketches: str) -> DataFrame:
-    """Aggregate per group and per few hundred input partitions, for the caller to merge once more.
-
-    Sketches are large, and merging those of every input partition at once would overload a single task.
-    """
-    return aggregate(derive(rows, _bundle="spark_partition_id() div 512"), [*by, "_bundle"], **sketches)
-
-
 def compute_once(rows: DataFrame, **columns: str) -> DataFrame:
     """Add costly columns that a filter is about to test.
 

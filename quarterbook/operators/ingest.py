@@ -8,7 +8,7 @@ from quarterbook.functions.money import ledger_amount
 from quarterbook.functions.periods import HAS_PERIOD, PERIOD
 from quarterbook.functions.text import base_name, mentions_claims, strip_space
 from quarterbook.operators import ledger, registry
-from quarterbook.operators.frames import aggregate, derive
+from quarterbook.operators.frames import aggregate, derive, spread
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import rank_within, with_position
 from quarterbook.sources.records import Scan, cell, decode_blocks, explode_blocks, probe_encodings
@@ -58,9 +58,13 @@ def dated_archives(files: DataFrame) -> DataFrame:
     return ledger.dated(files.filter(IS_ARCHIVE), base_name("file_path"))
 
 
+def _to_decode(files: DataFrame, file_format: str, lineage: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The input of a scan, dealt out file by file so that a portal's large files don't share one task."""
+    return spread(files.selectExpr(*lineage, f"{file_format} AS file_format", "file_bytes"))
+
+
 def _blocks_of(files: DataFrame, file_format: str, lineage: Sequence[str] = ("file_id",)) -> DataFrame:
-    chosen = files.filter(_FILES_OF_FORMAT[file_format])
-    return decode_blocks(chosen.selectExpr(*lineage, f"'{file_format}' AS file_format", "file_bytes"))
+    return decode_blocks(_to_decode(files.filter(_FILES_OF_FORMAT[file_format]), f"'{file_format}'", lineage))
 
 
 def raw_records(files: DataFrame, file_format: str) -> Scan:
@@ -72,8 +76,7 @@ def raw_records(files: DataFrame, file_format: str) -> Scan:
 def text_encodings(files: DataFrame) -> DataFrame:
     """The encoding of every loose text file and every text member of an archive."""
     sources = files.filter(f"{IS_TEXT} OR {IS_ARCHIVE}")
-    file_format = f"IF({IS_ARCHIVE}, 'zip', 'csv') AS file_format"
-    probes = probe_encodings(sources.selectExpr("file_id", file_format, "file_bytes"))
+    probes = probe_encodings(_to_decode(sources, f"IF({IS_ARCHIVE}, 'zip', 'csv')"))
     return probes.selectExpr("file_id", "member_name", "size_bytes", "has_bom", "encoding", "first_bad_offset")
 
 
@@ -139,9 +142,7 @@ def extract_claims(files: DataFrame, lineage: Sequence[str] = ("file_id",)) -> S
 
 def registry_records(files: DataFrame, attributes: Sequence[str] = registry.ATTRIBUTES) -> Scan:
     """The records of all registry files, stacked by column name; absent attributes are null."""
-    chosen = files.filter(IS_REGISTRY)
-    file_format = f"IF({IS_WORKBOOK}, 'xlsx', 'csv') AS file_format"
-    blocks = decode_blocks(chosen.selectExpr("file_id", file_format, "file_bytes"))
+    blocks = decode_blocks(_to_decode(files.filter(IS_REGISTRY), f"IF({IS_WORKBOOK}, 'xlsx', 'csv')"))
     columns = {name: cell(name.upper(), "aligned") for name in ("registro_operadora", *attributes)}
     return explode_blocks(_require_columns(with_registry_layout(blocks)), ["file_id"], columns)
 

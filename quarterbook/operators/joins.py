@@ -5,20 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.frames import aggregate, derive, estimated_bytes, partial_sketches
+from quarterbook.operators.frames import derive, estimated_bytes
 
 # Each hot key beyond these holds under 0.5% of the rows; adaptive execution splits what is left.
 HOT_KEYS = 200
+_SAMPLE_BYTES = 1 << 20
 
 
 def _hot_hashes(rows: DataFrame, key_hash: str, partitions: int) -> list[int]:
-    """The hashes that alone would fill half an average shuffle partition, from one pass with a fixed-size sketch."""
-    parts = partial_sketches(rows, [], n_rows="count(*)", commonest=f"approx_top_k({key_hash}, {HOT_KEYS})")
-    # No hash is null, so a null item can carry the number of rows through the same sum.
-    counts = parts.selectExpr("inline(array_append(commonest, struct(bigint(NULL) AS item, n_rows AS count)))")
-    totals = dict(aggregate(counts, ["item"], n="sum(count)").orderBy(F.desc("n")).take(HOT_KEYS + 1))
-    n_rows = totals.pop(None, 0)
-    return [item for item, count in totals.items() if count * 2 * partitions > n_rows]
+    """The hashes of the keys that alone would fill half an average shuffle partition, judged by a sample."""
+    fraction = min(max(_SAMPLE_BYTES / max(estimated_bytes(rows), 1), 0.01), 1.0)
+    counts = rows.sample(fraction, seed=0).selectExpr(f"{key_hash} AS key").rollup("key").count()
+    commonest = dict(counts.orderBy(F.desc("count")).take(HOT_KEYS + 1))
+    n_sampled = commonest.pop(None, 0)
+    return [key for key, count in commonest.items() if count * 2 * partitions > n_sampled]
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

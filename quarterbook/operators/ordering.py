@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.frames import aggregate, derive
+from quarterbook.operators.joins import lookup_join
 from quarterbook.sources.workspace import checkpoint, materialize
 
 SMALL_GROUP_ROWS = 10_000
@@ -105,8 +106,16 @@ def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], wei
     return derive(running, **{s.whole: f"sum({s.value}) OVER ({whole})" for s in sums})
 
 
-def exact_median(rows: DataFrame, group: Sequence[str], value: str, tiebreak: str) -> DataFrame:
-    """One row per group with its ``median`` and ``group_size``; an even count averages the middle two."""
-    ranked = rank_within(rows.select(*group, value, tiebreak), group, [value, tiebreak])
-    middle = ranked.filter("2 * pos BETWEEN group_size AND group_size + 2")
-    return aggregate(middle, group, median=f"avg({value})", group_size="max(group_size)")
+def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """One row per group with its ``median`` and ``group_size``; an even count averages the middle two.
+
+    A sketch with a guaranteed error brackets the middle. Moving all values outside the bracket onto its ends
+    leaves the median as it is, and leaves only the few distinct values inside it to be sorted.
+    """
+    brackets = aggregate(rows, group, bracket=f"percentile_approx({value}, array(0.49, 0.51), 1000)")
+    bracketed = lookup_join(rows.select(*group, value), materialize(brackets), group)
+    clamped = derive(bracketed, clamped=f"least(greatest({value}, bracket[0]), bracket[1])")
+    counts = materialize(aggregate(clamped, [*group, "clamped"], n="count(*)"))
+    ranked = rank_within(counts, group, ["clamped"], weight="n")
+    middle = ranked.filter("2 * running_weight >= group_weight AND 2 * (running_weight - n) <= group_weight")
+    return aggregate(middle, group, median="avg(clamped)", group_size="max(group_weight)")

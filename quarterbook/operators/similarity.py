@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from quarterbook.operators.frames import aggregate, compute_once, derive, spread
+from quarterbook.operators.frames import aggregate, compute_once, derive, spread, tasks_for
 from quarterbook.operators.joins import lookup_join
 from quarterbook.sources.workspace import materialize
 
@@ -19,17 +19,19 @@ _BITMAPS = ("bits_0", "bits_1")
 
 
 def _trigram_sets(texts: DataFrame) -> DataFrame:
-    """Each text with its ``grams``, rarest first, their number and a parity bitmap of them."""
-    trigrams = "array_distinct(transform(sequence(1, length(text) - 2), start -> substr(text, start, 3)))"
-    grams = texts.selectExpr("text", f"explode({trigrams}) AS gram")
+    """Each text with its ``grams``, rarest first, their number and a bitmap of their hashes."""
+    starts = texts.selectExpr("text", "explode(sequence(1, length(text) - 2)) AS start")
+    # Three code points of 21 bits each fit one bigint exactly.
+    packed = " | ".join(f"shiftleft(bigint(ascii(substr(text, start + {n}, 1))), {21 * n})" for n in range(3))
+    grams = starts.selectExpr("text", f"{packed} AS gram")
     counted = lookup_join(grams, materialize(aggregate(grams, ["gram"], uses="count(*)")), ["gram"])
     bit = f"pmod(xxhash64(gram), {64 * len(_BITMAPS)})"
     bitmaps = {
-        name: f"bit_xor(IF({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L))"
+        name: f"bit_or(IF({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L))"
         for word, name in enumerate(_BITMAPS)
     }
-    rarest_first = "sort_array(collect_list(struct(uses, gram))).gram"
-    return aggregate(counted, ["text"], grams=rarest_first, size="count(*)", **bitmaps)
+    rarest_first = "array_distinct(sort_array(collect_list(struct(uses, gram))).gram)"
+    return derive(aggregate(counted, ["text"], grams=rarest_first, **bitmaps), size="size(grams)")
 
 
 def _join_keys(sets: DataFrame, side: str, overlap: str, paired: str, single: str) -> DataFrame:
@@ -75,7 +77,9 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     exact = Decimal(str(threshold))
-    distinct = spread(materialize(texts.filter("length(text) >= 3").distinct()))
+    distinct = materialize(texts.filter("length(text) >= 3").distinct())
+    # Partitioned by text beforehand, the trigrams need no shuffle to be gathered into sets again.
+    distinct = distinct.repartition(tasks_for(distinct), "text")
     sets = materialize(derive(_trigram_sets(distinct), id="monotonically_increasing_id()"))
 
     pairs = materialize(_candidates(spread(sets), exact))

@@ -9,7 +9,7 @@ from quarterbook.functions.money import AMOUNT
 from quarterbook.functions.periods import PERIOD
 from quarterbook.functions.text import strip_space
 from quarterbook.operators import ledger
-from quarterbook.operators.frames import aggregate, partial_sketches
+from quarterbook.operators.frames import aggregate, derive
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -19,9 +19,17 @@ KLL_SIZE = 16_384
 FREQUENT_ITEM_COUNTERS = 10_000
 
 
+def _partial_sketches(rows: DataFrame, by: Sequence[str], **sketches: str) -> DataFrame:
+    """Aggregate per group and per few hundred input partitions, for the caller to merge once more.
+
+    Sketches are large, and merging those of every input partition at once would overload a single task.
+    """
+    return aggregate(derive(rows, bundle="spark_partition_id() div 512"), [*by, "bundle"], **sketches)
+
+
 def filer_sketches(lines: DataFrame) -> DataFrame:
     """Per quarter, its number of lines and sketches of its distinct entities and entity accounts."""
-    parts = partial_sketches(
+    parts = _partial_sketches(
         ledger.dated(ledger.keyed(lines)),
         PERIOD,
         lines="count(*)",
@@ -46,7 +54,7 @@ def amount_quantiles(claims: DataFrame, percentiles: Sequence[int] = (1, 25, 50,
     """Approximate percentiles of each quarter's amounts. Whole cents are sketched, so each is a filed amount."""
     ranks = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     sketch = f"kll_sketch_agg_bigint(bigint(amount * 100), {KLL_SIZE})"
-    parts = partial_sketches(claims, PERIOD, lines="count(*)", sketch=sketch)
+    parts = _partial_sketches(claims, PERIOD, lines="count(*)", sketch=sketch)
     quantiles = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch, {KLL_SIZE}), array({ranks}))"
     quarters = aggregate(parts, PERIOD, n_lines="sum(lines)", cents=quantiles)
     pairs = f"explode(map_from_arrays(array({', '.join(map(str, percentiles))}), cents)) AS (percentile, value)"
@@ -61,7 +69,7 @@ def heavy_hitters(lines: DataFrame, fields: Sequence[str], share: float = 0.01)
     cells = ", ".join(f"'{field}', {strip_space(field)}" for field in fields)
     values = lines.selectExpr(f"stack({len(fields)}, {cells}) AS (field, value)")
     sketch = f"approx_top_k_accumulate(value, {FREQUENT_ITEM_COUNTERS})"
-    parts = partial_sketches(values, ["field"], lines="count(*)", sketch=sketch)
+    parts = _partial_sketches(values, ["field"], lines="count(*)", sketch=sketch)
     frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {FREQUENT_ITEM_COUNTERS}), {int(1 / cutoff) + 2})"
     per_field = aggregate(parts, ["field"], total_lines="sum(lines)", items=frequent)
     items = per_field.selectExpr("field", "inline(items) AS (item, approx_lines)", "total_lines")

@@ -59,9 +59,9 @@ def peer_outliers(facts: DataFrame, dim: DataFrame, limit: float = 3.5, min_peer
     cases = materialize(described.selectExpr("registro_ans", *peers, f"{ratio('amount', 'base')} AS ratio"))
 
     changes = derive(cases, change="ln(ratio)")
-    centres = exact_median(changes, peers, "change", "registro_ans").filter(f"group_size >= {min_peers}")
+    centres = exact_median(changes, peers, "change").filter(f"group_size >= {min_peers}")
     centred = lookup_join(changes, materialize(centres.selectExpr(*peers, "median AS centre")), peers, "inner")
-    spreads = exact_median(derive(centred, distance="abs(change - centre)"), peers, "distance", "registro_ans")
+    spreads = exact_median(derive(centred, distance="abs(change - centre)"), peers, "distance")
     scaled = lookup_join(centred, materialize(spreads.filter("median > 0")), peers, "inner")
     scored = derive(scaled, score=f"{MAD_SCALE}D * (change - centre) / median")
     return scored.filter(f"abs(score) > {limit}").selectExpr(*FILING, "modalidade", "ratio", "score")

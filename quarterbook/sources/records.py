@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from quarterbook.operators.frames import compute_once, derive, spread
+from quarterbook.operators.frames import compute_once, derive
 from quarterbook.sources import decoding
 from quarterbook.sources.workspace import materialize
 
@@ -82,7 +82,7 @@ def _expand(
             if results:
                 yield to_batch(batch, indices, results)
 
-    return spread(files).mapInArrow(expand_batches, StructType([*lineage, *from_arrow_schema(fields)]))
+    return files.mapInArrow(expand_batches, StructType([*lineage, *from_arrow_schema(fields)]))
 
 
 def decode_blocks(files: DataFrame, null_spellings: Sequence[str] = NULL_SPELLINGS) -> DataFrame:

@@ -50,12 +50,15 @@ def test_rank_within_equals_a_window_but_splits_hot_groups(skewed, group):
     assert largest_share(ranked) < 0.45
 
 
-def test_exact_median(skewed):
+@pytest.mark.parametrize("value", ["value", "id * id % 1000003"], ids=["many ties", "distinct"])
+def test_exact_median(spark, skewed, value):
+    every_size = spark.range(20_100).selectExpr("id", "'size ' || int(sqrt(2 * id + 1) + 0.5)", "id % 3")
+    rows = skewed.union(every_size).selectExpr("key", f"{value} AS x")
     groups = {}
-    for _, key, value in rows_of(skewed):
-        groups.setdefault(key, []).append(value)
+    for key, x in rows_of(rows):
+        groups.setdefault(key, []).append(x)
     expected = [(key, float(statistics.median(values)), len(values)) for key, values in groups.items()]
-    assert_rows(exact_median(skewed, ["key"], "value", "id"), expected)
+    assert_rows(exact_median(rows.repartition(8), ["key"], "x"), expected)
 
 
 def test_first_per_group_reduces_before_the_shuffle(skewed):

@@ -41,12 +41,9 @@ _RISK = "coalesce(chances['true'], IF(chances IS NULL, 0.5D, 0D)) AS risk"
 
 def _features(balances: DataFrame) -> DataFrame:
     """Per entity, the median of each ratio over its filings and whether that ratio is missing."""
-    wanted = balances.filter(f"account IN {tuple(ACCOUNTS.values())}")
     closings = {name: f"double(max(closing) FILTER (WHERE account = '{code}'))" for name, code in ACCOUNTS.items()}
-    filings = aggregate(wanted, FILING, **closings).filter("premiums > 0")
-    ratios = {name: f"median({amount} / premiums)" for name, amount in RATIOS.items()}
-    medians = aggregate(filings, ["registro_ans"], **ratios)
-    entities = balances.select("registro_ans").distinct().join(medians, "registro_ans", "left")
+    ratios = {name: f"median(IF(premiums > 0, {amount} / premiums, NULL))" for name, amount in RATIOS.items()}
+    entities = aggregate(aggregate(balances, FILING, **closings), ["registro_ans"], **ratios)
     values = [f"greatest(least(coalesce({name}, 0), {RATIO_LIMIT}), -{RATIO_LIMIT})" for name in RATIOS]
     values += [f"double({name} IS NULL)" for name in RATIOS]
     return with_features(entities, f"array({', '.join(values)})").select("registro_ans", "features")

@@ -11,7 +11,7 @@ from quarterbook.operators import ledger, registry
 from quarterbook.operators.frames import aggregate, derive, spread
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import rank_within, with_position
-from quarterbook.sources.records import Scan, cell, decode_blocks, explode_blocks, probe_encodings
+from quarterbook.sources.records import Scan, cell, decode_blocks, probe_encodings, scan_files
 from quarterbook.sources.workspace import materialize
 
 IS_REGISTRY = f"{base_name('file_path')} RLIKE '(?i)cadop'"
@@ -63,14 +63,14 @@ def _to_decode(files: DataFrame, file_format: str, lineage: Sequence[str] = ("fi
     return spread(files.selectExpr(*lineage, f"{file_format} AS file_format", "file_bytes"))
 
 
-def _blocks_of(files: DataFrame, file_format: str, lineage: Sequence[str] = ("file_id",)) -> DataFrame:
-    return decode_blocks(_to_decode(files.filter(_FILES_OF_FORMAT[file_format]), f"'{file_format}'", lineage))
+def _files_of(files: DataFrame, file_format: str, lineage: Sequence[str] = ("file_id",)) -> DataFrame:
+    return _to_decode(files.filter(_FILES_OF_FORMAT[file_format]), f"'{file_format}'", lineage)
 
 
 def raw_records(files: DataFrame, file_format: str) -> Scan:
     """Every record of the ``csv``, ``xlsx`` or ``zip`` files as text ``cells`` under its own ``header``."""
     columns = {name: name for name in ("encoding", "header", "cells")}
-    return explode_blocks(_blocks_of(files, file_format), ["file_id"], columns)
+    return scan_files(_files_of(files, file_format), columns)
 
 
 def text_encodings(files: DataFrame) -> DataFrame:
@@ -92,17 +92,22 @@ def with_ledger_layout(tables: DataFrame) -> DataFrame:
     return _with_layout(tables, f"translate(upper({strip_space('name')}), 'ÇÃ', 'CA')", LEDGER_ALIASES, LEDGER_REQUIRED)
 
 
-def with_registry_layout(tables: DataFrame) -> DataFrame:
-    return _with_layout(tables, f"upper({strip_space('name')})", REGISTRY_ALIASES, REGISTRY_REQUIRED)
-
-
 def _require_columns(blocks: DataFrame) -> DataFrame:
     return derive(blocks, status="IF(status = 'loaded' AND size(missing) > 0, 'missing_columns', status)")
 
 
+def _check_ledger_layout(blocks: DataFrame) -> DataFrame:
+    return _require_columns(with_ledger_layout(blocks))
+
+
+def _check_registry_layout(blocks: DataFrame) -> DataFrame:
+    return _require_columns(_with_layout(blocks, f"upper({strip_space('name')})", REGISTRY_ALIASES, REGISTRY_REQUIRED))
+
+
 def member_headers(files: DataFrame) -> DataFrame:
     """One row per readable archive member, with its header and its number of records."""
-    return _blocks_of(files, "zip").filter("first_pos = 1").selectExpr("file_id", "member_name", "header", "n_records")
+    first_blocks = decode_blocks(_files_of(files, "zip")).filter("first_pos = 1")
+    return first_blocks.selectExpr("file_id", "member_name", "header", "n_records")
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
@@ -113,8 +118,8 @@ def header_layouts(files: DataFrame) -> DataFrame:
 
 def _scan_ledger(files: DataFrame, columns: Mapping[str, str], where: str, lineage: Sequence[str]) -> Scan:
     """Scan the members of dated archives that have the required columns. Undated archives are never opened."""
-    blocks = _blocks_of(dated_archives(files), "zip", [*lineage, *PERIOD])
-    rows, statuses = explode_blocks(_require_columns(with_ledger_layout(blocks)), [*lineage, *PERIOD], columns, where)
+    archives = _files_of(dated_archives(files), "zip", [*lineage, *PERIOD])
+    rows, statuses = scan_files(archives, columns, where, _check_ledger_layout)
     undated = ledger.with_period(files.filter(IS_ARCHIVE), base_name("file_path")).filter(f"NOT {HAS_PERIOD}")
     return Scan(rows, statuses.drop(*PERIOD).union(undated.selectExpr(*lineage, "''", "'undated'", "0L")))
 
@@ -127,8 +132,8 @@ def ledger_records(files: DataFrame) -> Scan:
 def unpack_ledger(files: DataFrame) -> Scan:
     """The ``ledger_lines`` table: the records of the accepted members of all archives, dated or not."""
     lineage = ["file_id", "archive_name", "landed_at"]
-    blocks = _blocks_of(derive(files, archive_name=base_name("file_path"), landed_at="modified_at"), "zip", lineage)
-    rows, statuses = explode_blocks(_require_columns(with_ledger_layout(blocks)), lineage, _LEDGER_CELLS)
+    archives = _files_of(derive(files, archive_name=base_name("file_path"), landed_at="modified_at"), "zip", lineage)
+    rows, statuses = scan_files(archives, _LEDGER_CELLS, check=_check_ledger_layout)
     return Scan(rows.selectExpr("archive_name", "member_name", "row_pos", "landed_at", *_LEDGER_CELLS), statuses)
 
 
@@ -142,9 +147,9 @@ def extract_claims(files: DataFrame, lineage: Sequence[str] = ("file_id",)) -> S
 
 def registry_records(files: DataFrame, attributes: Sequence[str] = registry.ATTRIBUTES) -> Scan:
     """The records of all registry files, stacked by column name; absent attributes are null."""
-    blocks = decode_blocks(_to_decode(files.filter(IS_REGISTRY), f"IF({IS_WORKBOOK}, 'xlsx', 'csv')"))
+    chosen = _to_decode(files.filter(IS_REGISTRY), f"IF({IS_WORKBOOK}, 'xlsx', 'csv')")
     columns = {name: cell(name.upper(), "aligned") for name in ("registro_operadora", *attributes)}
-    return explode_blocks(_require_columns(with_registry_layout(blocks)), ["file_id"], columns)
+    return scan_files(chosen, columns, check=_check_registry_layout)
 
 
 def unpack_registry(files: DataFrame) -> Scan:

@@ -21,12 +21,15 @@ def _hot_hashes(rows: DataFrame, key_hash: str, partitions: int) -> list[int]:
     return [key for key, count in commonest.items() if count * 2 * partitions > n_sampled]
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt_from: str = "*"
+) -> DataFrame:
     """Join possibly skewed ``rows`` to ``table`` as an ``inner``, ``left``, ``semi`` or ``anti`` join.
 
     A table under the session's broadcast threshold is joined in place and the rows never move. Beyond it,
     the rows of each hot key are salted over all shuffle partitions and the table's rows for that key are
     copied to match. Finding the hot keys reads ``rows`` a second time, so materialize it if that is costly.
+    Naming a column that varies within a key as ``salt_from`` spares reading all the others.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
@@ -40,6 +43,6 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     salts = f"IF({key_hash} IN ({hot}), {partitions}, 1)"
     # The salt comes from the row's content, so a retried task sends every row to the same place. Exact copies
     # share a salt; as both sides arrive straight from a shuffle, adaptive execution can split those.
-    salted = derive(rows, _salt=f"int(pmod(xxhash64(*), {salts}))")
+    salted = derive(rows, _salt=f"int(pmod(xxhash64({salt_from}), {salts}))")
     copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

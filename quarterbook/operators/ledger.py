@@ -105,7 +105,8 @@ def current_lines(lines: DataFrame) -> DataFrame:
     Few filings are republished, so it is the short list of superseded editions that is joined to the lines.
     """
     filed = keyed(lines)
-    return dated(lookup_join(filed, materialize(_superseded_editions(filed)), ["reg_ans", "archive_name"], "anti"))
+    superseded = materialize(_superseded_editions(filed))
+    return dated(lookup_join(filed, superseded, ["reg_ans", "archive_name"], "anti", salt_from="row_pos"))
 
 
 def last_balances(current: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def _sort_columns(order: Sequence[str]) -> list[Column]:
 
 def top_rows(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows, numbered by ``pos``. Each task hands on only its own best ``k``."""
-    return derive(rows.orderBy(_sort_columns(order)).limit(k), pos=f"row_number() OVER (ORDER BY {', '.join(order)})")
+    # The window sees only k rows. Its constant partition spares the log Spark's warning about unbounded ones.
+    window = f"PARTITION BY spark_partition_id() * 0 ORDER BY {', '.join(order)}"
+    return derive(rows.orderBy(_sort_columns(order)).limit(k), pos=f"row_number() OVER ({window})")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], k: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from quarterbook.functions import tax_ids
 from quarterbook.functions.periods import calendar_day
 from quarterbook.functions.text import canonical_wording, strip_space
-from quarterbook.operators.frames import aggregate, compute_once, derive
+from quarterbook.operators.frames import aggregate, compute_once, derive, tasks_for
 from quarterbook.operators.graph import connected_components
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import first_per_group
@@ -126,7 +126,8 @@ def similar_names(entities: DataFrame, threshold: float = 0.7) -> DataFrame:
     matches = materialize(similar_texts(bearers.selectExpr("name AS text"), threshold))
     halves = materialize(lookup_join(bearers.toDF("key_x", "text_a"), matches, ["text_a"], "inner"))
     # Spread by entity, so that the pairs of a very common name are not all built where its bearers are stored.
-    pairs = lookup_join(halves.repartition("key_x"), bearers.toDF("key_y", "text_b"), ["text_b"], "inner")
+    halves = halves.repartition(tasks_for(halves), "key_x")
+    pairs = lookup_join(halves, bearers.toDF("key_y", "text_b"), ["text_b"], "inner")
     return pairs.filter("text_a != text_b OR key_x < key_y").selectExpr(
         "least(key_x, key_y) AS key_a", "greatest(key_x, key_y) AS key_b", "similarity"
     )

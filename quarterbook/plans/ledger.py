@@ -44,8 +44,9 @@ def amount_normalise(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def enriched_claims_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """The audit trail of the report: each counted claims line with its entity's attributes."""
-    enriched = registry.enrich_lines(ledger.claims_lines(_lines(spark, input_dir)), _master(spark, input_dir))
-    return enriched.selectExpr(*LINE, *FILING, "amount", "matched", *registry.ATTRIBUTES)
+    claims = ledger.claims_lines(_lines(spark, input_dir)).selectExpr(*LINE, *FILING, "amount")
+    enriched = registry.enrich_lines(claims, _master(spark, input_dir))
+    return enriched.selectExpr(*claims.columns, "matched", *registry.ATTRIBUTES)
 
 
 def money_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, islice
+from itertools import batched, chain, islice, pairwise
 from typing import IO
 from xml.etree import ElementTree
 
-BLOCK_RECORDS = 2_000
+BLOCK_RECORDS = 20_000
 PROBE_BYTES = 1 << 22
 TEXT_SUFFIXES = (".csv", ".txt")
 
@@ -43,35 +43,50 @@ Opener = Callable[[], IO[bytes]]
 Record = list[str | None]
 
 
-def _split_fields(lines: Iterable[str]) -> Iterator[list[str]]:
-    """Python's CSV reader, except that a carriage return without a line feed is an ordinary character."""
-    masked = False
+class _Text:
+    """Delimited text in one encoding."""
 
-    def mask(line: str) -> str:
-        nonlocal masked
+    def __init__(self, source: Opener, encoding: str):
+        self.encoding = encoding
+        self._open = lambda: io.TextIOWrapper(source(), "utf-8-sig" if encoding == "utf-8" else encoding, newline="\n")
+        self._has_lone_return = False
+        # The line numbers at which the header and each full block of records end.
+        self._cuts = []
+
+    def _mask_returns(self, line: str) -> str:
+        """Hide carriage returns without a line feed, which the CSV reader would take for the end of a record."""
         if "\r" not in line.removesuffix("\r\n"):
             return line
-        masked = True
+        self._has_lone_return = True
         return re.sub("\r(?!\n)", _RETURN_MASK, line)
 
-    csv.field_size_limit(2**31 - 1)
-    for fields in csv.reader(map(mask, lines), delimiter=";"):
-        yield [field.replace(_RETURN_MASK, "\r") for field in fields] if masked else fields
-
-
-def _text_records(source: Opener, codec: str) -> Iterator[Record]:
-    """The header, then each record padded to the header's length."""
-    width, record = 0, []
-    with io.TextIOWrapper(source(), encoding=codec, newline="\n") as lines:
-        # The extra empty line comes back as an empty record unless an open quote swallows it.
-        for record in _split_fields(chain(lines, ["\n"])):
-            if record:
+    def records(self) -> Iterator[Record]:
+        """The header, then each record padded to the header's length."""
+        csv.field_size_limit(2**31 - 1)
+        count, width, record = 0, 0, []
+        with self._open() as lines:
+            # The extra empty line comes back as an empty record unless an open quote swallows it.
+            reader = csv.reader(map(self._mask_returns, chain(lines, ["\n"])), delimiter=";")
+            for record in reader:
+                if not record:
+                    continue
                 width = width or len(record)
                 if len(record) > width:
                     raise csv.Error("record longer than its header")
-                yield record if len(record) == width else record + [None] * (width - len(record))
-    if record:
-        raise csv.Error("unclosed quote")
+                if count % BLOCK_RECORDS == 0:
+                    self._cuts.append(reader.line_num)
+                count += 1
+                cells = [cell.replace(_RETURN_MASK, "\r") for cell in record] if self._has_lone_return else record
+                yield cells if len(cells) == width else cells + [None] * (width - len(cells))
+        if record:
+            raise csv.Error("unclosed quote")
+
+    def reread(self) -> Iterator[dict]:
+        """After ``records``: each block unparsed, as a small CSV file of its own that any task can take."""
+        with self._open() as lines:
+            header = "".join(islice(lines, self._cuts[0]))
+            for size in [*(end - start for start, end in pairwise(self._cuts)), None]:
+                yield {"piece": (header + "".join(islice(lines, size))).encode("utf-8-sig")}
 
 
 def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[str, ElementTree.Element]]:
@@ -105,51 +120,61 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _sheet_records(source: Opener) -> Iterator[Record]:
-    """The header and records of the sheet that the workbook lists first."""
-    book = zipfile.ZipFile(io.BytesIO(source().read()))
-    parts, shared = {}, []
-    for _, link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
-        part = parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
-        if link.attrib["Type"].endswith("/sharedStrings"):
-            shared = [_string(item, space) for space, item in _elements(book, part, "si")]
-    sheets = _elements(book, "xl/workbook.xml", "sheet")
-    sheet_ids = [value for _, sheet in sheets for key, value in sheet.items() if key.endswith("}id")]
-    width = 0
-    for space, row in _elements(book, parts[sheet_ids[0]], "row"):
-        cells, column = {}, 0
-        for cell in row.findall(space + "c"):
-            column = _column_number(cell.get("r", "")) or column + 1
-            cells[column] = _cell_text(cell, space, shared)
-        if cells:
-            width = width or max(cells)
-            yield [cells.get(column) for column in range(1, width + 1)]
-
-
-def _blocks(read: Callable[[], Iterator[Record]], encoding: str | None) -> Iterator[dict]:
+class _Sheet:
+    """The sheet that a workbook lists first."""
+
+    encoding = None
+
+    def __init__(self, source: Opener):
+        self._source = source
+
+    def records(self) -> Iterator[Record]:
+        """The header, then each row that has a cell, cut or padded to the header's length."""
+        book = zipfile.ZipFile(io.BytesIO(self._source().read()))
+        parts, shared = {}, []
+        for _, link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
+            part = parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
+            if link.attrib["Type"].endswith("/sharedStrings"):
+                shared = [_string(item, space) for space, item in _elements(book, part, "si")]
+        sheets = _elements(book, "xl/workbook.xml", "sheet")
+        sheet_ids = [value for _, sheet in sheets for key, value in sheet.items() if key.endswith("}id")]
+        width = 0
+        for space, row in _elements(book, parts[sheet_ids[0]], "row"):
+            cells, column = {}, 0
+            for cell in row.findall(space + "c"):
+                column = _column_number(cell.get("r", "")) or column + 1
+                cells[column] = _cell_text(cell, space, shared)
+            if cells:
+                width = width or max(cells)
+                yield [cells.get(column) for column in range(1, width + 1)]
+
+    def reread(self) -> Iterator[dict]:
+        """Each block, parsed. A sheet has at most about a million rows, so it stays in its task."""
+        return ({"records": block} for block in batched(islice(self.records(), 1, None), BLOCK_RECORDS))
+
+
+def _blocks(table: _Text | _Sheet) -> Iterator[dict]:
     """Check a whole table, then return its blocks. A long table is read twice and never held in memory."""
-    records = read()
+    records = table.records()
     header = next(records, None)
     if header is None:
         raise EOFError("no header")
     first = list(islice(records, BLOCK_RECORDS))
     count = len(first) + sum(1 for _ in records)
-    table = {"status": "loaded", "encoding": encoding, "header": header, "n_records": count}
-    rest = islice(read(), 1 + BLOCK_RECORDS, None)
-    return (
-        table | {"first_pos": start + 1, "records": list(islice(rest, BLOCK_RECORDS)) if start else first}
-        for start in range(0, max(count, 1), BLOCK_RECORDS)
-    )
+    common = {"status": "loaded", "encoding": table.encoding, "header": header, "n_records": count}
+    contents = [{"records": first}] if count == len(first) else table.reread()
+    starts = range(1, max(count, 1) + 1, BLOCK_RECORDS)
+    return (common | content | {"first_pos": start} for start, content in zip(starts, contents))
 
 
 def _table_blocks(source: Opener, is_workbook: bool) -> Iterator[dict]:
     try:
         if is_workbook:
-            return _blocks(partial(_sheet_records, source), None)
+            return _blocks(_Sheet(source))
         try:
-            return _blocks(partial(_text_records, source, "utf-8-sig"), "utf-8")
+            return _blocks(_Text(source, "utf-8"))
         except UnicodeDecodeError:
-            return _blocks(partial(_text_records, source, "latin-1"), "latin-1")
+            return _blocks(_Text(source, "latin-1"))
     except DAMAGE:
         return iter([{"status": "unreadable"}])
 

@@ -2,8 +2,11 @@
 
 A scan takes one row per file, with its content in ``file_bytes`` and ``csv``, ``xlsx`` or ``zip`` in
 ``file_format``. Every other column is lineage and is passed on. Files are decoded into *blocks*: rows that
-hold a header and up to a few thousand records. Rules about headers then run once per block and not once
-per record.
+hold a header and a bounded number of records. Rules about headers then run once per block and not once per
+record.
+
+Only one task can inflate and check a file. If its text is longer than a block, that task does no more than cut
+it into *pieces*, which are then parsed, filtered and stored all over the cluster.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -26,6 +29,7 @@ NULL_SPELLINGS = (
 )
 
 _BATCH_RECORDS = 10_000
+_PIECES_PER_TASK = 50
 _BLOCK = pa.schema(
     {
         "member_name": pa.string(),
@@ -35,6 +39,7 @@ _BLOCK = pa.schema(
         "n_records": pa.int64(),
         "first_pos": pa.int64(),
         "records": pa.list_(pa.list_(pa.string())),
+        "piece": pa.binary(),
     }
 )
 _PROBE = pa.schema(
@@ -75,7 +80,7 @@ def _expand(
                 for result in expand(file_format.as_py(), data.as_py()):
                     indices.append(index)
                     results.append({"member_name": "", "n_records": 0} | result)
-                    size += 1 + len(result.get("records", ()))
+                    size += 1 + results[-1]["n_records"]
                     if size >= _BATCH_RECORDS:
                         yield to_batch(batch, indices, results)
                         indices, results, size = [], [], 0
@@ -106,28 +111,55 @@ def cell(name: str, header: str = "header") -> str:
     return f"get(cells, int(array_position({header}, '{name}')) - 1)"
 
 
-def explode_blocks(
-    blocks: DataFrame, lineage: Sequence[str], columns: Mapping[str, str], where: str = "true"
+def _decode_pieces(pieces: DataFrame, count: int, null_spellings: Sequence[str]) -> DataFrame:
+    """Parse each ``piece`` into the records of its block; all else about the block is known already."""
+    tasks = max(count // _PIECES_PER_TASK, min(count, pieces.sparkSession.sparkContext.defaultParallelism))
+    files = pieces.repartition(tasks).selectExpr("block", "'csv' AS file_format", "piece AS file_bytes")
+    return decode_blocks(files, null_spellings).selectExpr("block.*", "records", "piece")
+
+
+def scan_files(
+    files: DataFrame,
+    columns: Mapping[str, str],
+    where: str = "true",
+    check: Callable[[DataFrame], DataFrame] = lambda blocks: blocks,
+    null_spellings: Sequence[str] = NULL_SPELLINGS,
 ) -> Scan:
-    """Turn loaded blocks into one row per record that meets ``where``, numbered by ``row_pos``.
+    """One row per record that meets ``where``, with its lineage, ``member_name``, ``row_pos`` and ``columns``.
 
-    ``columns`` and ``where`` are SQL over the block's columns and the record's ``cells``. Files are decoded
-    once: the chosen columns are stored together with one row per table that carries its status.
+    ``check`` may add columns to the blocks or give them another status than ``loaded``. ``columns`` and ``where``
+    are SQL over the block's columns and the record's ``cells``. Files are decoded once: the chosen columns are
+    stored together with one row per table that carries its status, and with any pieces still to be parsed.
     """
-    records = blocks.selectExpr("*", "posexplode_outer(IF(status = 'loaded', records, NULL)) AS (place, cells)")
-    records = compute_once(records, is_wanted=f"cells IS NOT NULL AND {where}")
-    kept = materialize(
-        records.filter("is_wanted OR coalesce(first_pos + coalesce(place, 0), 1) = 1").selectExpr(
-            *lineage,
-            "member_name",
-            "first_pos + place AS row_pos",
-            *(f"{sql} AS {name}" for name, sql in columns.items()),
-            "status",
-            "IF(status = 'loaded', n_records, 0) AS n_records",
-            "is_wanted",
+    source = [*files.drop("file_format", "file_bytes").columns, "member_name"]
+
+    def store_records(blocks: DataFrame) -> DataFrame:
+        block = f"struct({', '.join(blocks.drop('records', 'piece').columns)})"
+        loaded = derive(blocks, **{name: f"IF(status = 'loaded', {name}, NULL)" for name in ("records", "piece")})
+        records = loaded.selectExpr("*", "posexplode_outer(records) AS (place, cells)")
+        marked = derive(
+            compute_once(records, is_wanted=f"cells IS NOT NULL AND {where}"),
+            row_pos="first_pos + place",
+            has_status="piece IS NULL AND coalesce(first_pos, 1) + coalesce(place, 0) = 1",
         )
-    )
+        return materialize(
+            marked.filter("is_wanted OR has_status OR piece IS NOT NULL").selectExpr(
+                *source,
+                "row_pos",
+                *(f"{sql} AS {name}" for name, sql in columns.items()),
+                "is_wanted",
+                "IF(has_status, status, NULL) AS status",
+                "IF(status = 'loaded', n_records, 0) AS n_records",
+                f"IF(piece IS NULL, NULL, {block}) AS block",
+                "piece",
+            )
+        )
+
+    stored = store_records(check(decode_blocks(files, null_spellings)))
+    pieces = stored.filter("block IS NOT NULL").select("block", "piece")
+    if count := pieces.count():
+        stored = stored.union(store_records(_decode_pieces(pieces, count, null_spellings)))
     return Scan(
-        rows=kept.filter("is_wanted").drop("status", "n_records", "is_wanted"),
-        statuses=kept.filter("coalesce(row_pos, 1) = 1").selectExpr(*lineage, "member_name", "status", "n_records"),
+        rows=stored.filter("is_wanted").selectExpr(*source, "row_pos", *columns),
+        statuses=stored.filter("status IS NOT NULL").selectExpr(*source, "status", "n_records"),
     )

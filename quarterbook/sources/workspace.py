@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.sources.folders import Folder
 
+# Many tasks can share a file of small row groups. Their size is checked often, as single rows may be large.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.max": 100}
+
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -45,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
     if (made := _made_in_scope.get()) is not None:
         made.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)

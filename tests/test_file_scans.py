@@ -5,7 +5,16 @@ import zipfile
 from quarterbook.operators import ingest
 from quarterbook.sources import decoding
 from quarterbook.sources.landing import read_landed_files
-from tests.builders import LEDGER_HEADER, csv_bytes, frame, records, workbook_of, write_tables, zip_bytes
+from tests.builders import (
+    LEDGER_HEADER,
+    csv_bytes,
+    frame,
+    records,
+    workbook_bytes,
+    workbook_of,
+    write_tables,
+    zip_bytes,
+)
 from tests.compare import assert_rows
 
 
@@ -26,7 +35,7 @@ def test_a_lone_carriage_return_ends_no_record(spark):
 
 
 def test_the_last_line_decides_for_the_whole_of_a_long_file(spark):
-    count = 6 * decoding.BLOCK_RECORDS
+    count = 2 * decoding.BLOCK_RECORDS
     body = csv_bytes([["n", "text"], *([n, "ç"] for n in range(1, count + 1))])
     files = {"1.csv": body, "2.csv": body + b"0;\xe7", "3.csv": body + b"1;2;3", "4.csv": body + b'"1', "5.csv": b"\n"}
     rows, statuses = ingest.raw_records(landed(spark, files), "csv")
@@ -39,6 +48,25 @@ def test_the_last_line_decides_for_the_whole_of_a_long_file(spark):
     assert_rows(statuses, [(1, "", "loaded", count), (2, "", "loaded", count + 1), *unreadable])
 
 
+def test_a_long_member_is_parsed_by_many_tasks_and_keeps_every_line(spark):
+    count = 7 * decoding.BLOCK_RECORDS + 1
+    lines = (f'{n};41;"EVENTO\r\n\n;{n}";{n},5\n' + "\n" * (n % 3) for n in range(1, count + 1))
+    text = "\n" + ";".join(LEDGER_HEADER) + "\n" + "".join(lines)
+    archive = zip_bytes({"long.csv": text, "other.csv": text.replace("REG_ANS", "ID")})
+    claims, statuses = ingest.extract_claims(landed(spark, {"1T2025.zip": archive}))
+    assert claims.filter("row_pos = registro_ans AND amount = row_pos + 0.5").distinct().count() == count
+    per_task = claims.selectExpr("input_file_name() AS part").groupBy("part").count().collect()
+    assert sum(size for _, size in per_task) == count and max(size for _, size in per_task) < 0.6 * count
+    assert_rows(statuses, [(1, "long.csv", "loaded", count), (1, "other.csv", "missing_columns", 0)])
+
+
+def test_a_long_sheet_is_read_whole(spark):
+    count = decoding.BLOCK_RECORDS + 1
+    book = workbook_bytes([["n"], *([n] for n in range(1, count + 1))])
+    rows, _ = ingest.raw_records(landed(spark, {"a.xlsx": book}), "xlsx")
+    assert_rows(rows.select("row_pos", "cells"), [(n, [str(n)]) for n in range(1, count + 1)])
+
+
 def test_workbook_cells_are_placed_by_column_letter(spark):
     shared = "<si><t>id</t></si><si><r><t>A &amp; </t></r><r><t>B </t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
     sheet = """

@@ -14,11 +14,14 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, chain, islice, pairwise
+from itertools import batched, islice
 from typing import IO
 from xml.etree import ElementTree
 
-BLOCK_RECORDS = 20_000
+import pyarrow as pa
+
+BLOCK_CHARACTERS = 1 << 21
+BLOCK_ROWS = 20_000
 PROBE_BYTES = 1 << 22
 TEXT_SUFFIXES = (".csv", ".txt")
 
@@ -36,6 +39,7 @@ DAMAGE = (
     ValueError,
 )
 
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^;\n]*+'
 # A lone surrogate, which no decoded text can contain.
 _RETURN_MASK = chr(0xDC0D)
 
@@ -43,50 +47,62 @@ Opener = Callable[[], IO[bytes]]
 Record = list[str | None]
 
 
-class _Text:
-    """Delimited text in one encoding."""
-
-    def __init__(self, source: Opener, encoding: str):
-        self.encoding = encoding
-        self._open = lambda: io.TextIOWrapper(source(), "utf-8-sig" if encoding == "utf-8" else encoding, newline="\n")
-        self._has_lone_return = False
-        # The line numbers at which the header and each full block of records end.
-        self._cuts = []
-
-    def _mask_returns(self, line: str) -> str:
-        """Hide carriage returns without a line feed, which the CSV reader would take for the end of a record."""
-        if "\r" not in line.removesuffix("\r\n"):
-            return line
-        self._has_lone_return = True
-        return re.sub("\r(?!\n)", _RETURN_MASK, line)
-
-    def records(self) -> Iterator[Record]:
-        """The header, then each record padded to the header's length."""
-        csv.field_size_limit(2**31 - 1)
-        count, width, record = 0, 0, []
-        with self._open() as lines:
-            # The extra empty line comes back as an empty record unless an open quote swallows it.
-            reader = csv.reader(map(self._mask_returns, chain(lines, ["\n"])), delimiter=";")
-            for record in reader:
-                if not record:
-                    continue
-                width = width or len(record)
-                if len(record) > width:
+def _text_records(text: str) -> list[Record]:
+    """The header and records of well-formed text, each padded to the header's length."""
+    csv.field_size_limit(2**31 - 1)
+    # The reader would take a carriage return without a line feed for the end of a record.
+    text, masked = re.subn("\r(?!\n)", _RETURN_MASK, text)
+    records = list(filter(None, csv.reader(io.StringIO(text), delimiter=";")))
+    if masked:
+        records = [[cell.replace(_RETURN_MASK, "\r") for cell in record] for record in records]
+    width = len(records[0])
+    return [record if len(record) == width else record + [None] * (width - len(record)) for record in records]
+
+
+def _record_pattern(max_separators: int | str = "") -> str:
+    return rf"(?:\r?\n)*+{_FIELD}(?:;{_FIELD}){{0,{max_separators}}}+\n"
+
+
+def _text_runs(source: Opener, encoding: str) -> Iterator[tuple[str, int]]:
+    """The header's text, then runs of whole records with their number. Raises where the text is ill-formed."""
+    any_record, cutter, rest, at_end = re.compile(_record_pattern()), None, "", False
+    with io.TextIOWrapper(source(), "utf-8-sig" if encoding == "utf-8" else encoding, newline="") as stream:
+        while not at_end:
+            chunk = stream.read(wanted := max(BLOCK_CHARACTERS, len(rest)))
+            at_end = len(chunk) < wanted
+            text = rest = rest + chunk + ("\r\n" if at_end else "")
+            if cutter is None and (header := any_record.match(text)):
+                yield header[0], 0
+                cutter = re.compile(_record_pattern(len(_text_records(header[0])[0]) - 1) + "|(.+)", re.DOTALL)
+                text = text[header.end() :]
+            if cutter:
+                # One empty string for each record that fits the header, then whatever is left.
+                found = cutter.findall(text)
+                rest = found.pop() if found and found[-1] else ""
+                if any_record.match(rest):
                     raise csv.Error("record longer than its header")
-                if count % BLOCK_RECORDS == 0:
-                    self._cuts.append(reader.line_num)
-                count += 1
-                cells = [cell.replace(_RETURN_MASK, "\r") for cell in record] if self._has_lone_return else record
-                yield cells if len(cells) == width else cells + [None] * (width - len(cells))
-        if record:
-            raise csv.Error("unclosed quote")
-
-    def reread(self) -> Iterator[dict]:
-        """After ``records``: each block unparsed, as a small CSV file of its own that any task can take."""
-        with self._open() as lines:
-            header = "".join(islice(lines, self._cuts[0]))
-            for size in [*(end - start for start, end in pairwise(self._cuts)), None]:
-                yield {"piece": (header + "".join(islice(lines, size))).encode("utf-8-sig")}
+                if found:
+                    yield text.removesuffix(rest), len(found)
+    if cutter is None or '"' in rest:
+        raise csv.Error("no header, or an unclosed quote")
+
+
+def _pieces(source: Opener, encoding: str) -> Iterator[dict]:
+    """Each run of records under a copy of the header, compressed and left for any task to parse."""
+    runs = _text_runs(source, encoding)
+    header, position = next(runs)[0], 1
+    for text, count in runs:
+        yield {"first_pos": position, "piece": pa.compress((header + text).encode(), "zstd", asbytes=True)}
+        position += count
+
+
+def _text_blocks(source: Opener, encoding: str) -> Iterator[dict]:
+    runs = _text_runs(source, encoding)
+    (header_text, _), (first_text, first_count) = next(runs), next(runs, ("", 0))
+    count = first_count + sum(more for _, more in runs)
+    header, *records = _text_records(header_text + first_text)
+    blocks = [{"first_pos": 1, "records": records}] if count == first_count else _pieces(source, encoding)
+    return ({"encoding": encoding, "header": header, "n_records": count} | block for block in blocks)
 
 
 def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[str, ElementTree.Element]]:
@@ -120,61 +136,48 @@ def _column_number(address: str) -> int:
     return number
 
 
-class _Sheet:
-    """The sheet that a workbook lists first."""
-
-    encoding = None
-
-    def __init__(self, source: Opener):
-        self._source = source
-
-    def records(self) -> Iterator[Record]:
-        """The header, then each row that has a cell, cut or padded to the header's length."""
-        book = zipfile.ZipFile(io.BytesIO(self._source().read()))
-        parts, shared = {}, []
-        for _, link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
-            part = parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
-            if link.attrib["Type"].endswith("/sharedStrings"):
-                shared = [_string(item, space) for space, item in _elements(book, part, "si")]
-        sheets = _elements(book, "xl/workbook.xml", "sheet")
-        sheet_ids = [value for _, sheet in sheets for key, value in sheet.items() if key.endswith("}id")]
-        width = 0
-        for space, row in _elements(book, parts[sheet_ids[0]], "row"):
-            cells, column = {}, 0
-            for cell in row.findall(space + "c"):
-                column = _column_number(cell.get("r", "")) or column + 1
-                cells[column] = _cell_text(cell, space, shared)
-            if cells:
-                width = width or max(cells)
-                yield [cells.get(column) for column in range(1, width + 1)]
-
-    def reread(self) -> Iterator[dict]:
-        """Each block, parsed. A sheet has at most about a million rows, so it stays in its task."""
-        return ({"records": block} for block in batched(islice(self.records(), 1, None), BLOCK_RECORDS))
-
-
-def _blocks(table: _Text | _Sheet) -> Iterator[dict]:
-    """Check a whole table, then return its blocks. A long table is read twice and never held in memory."""
-    records = table.records()
-    header = next(records, None)
-    if header is None:
-        raise EOFError("no header")
-    first = list(islice(records, BLOCK_RECORDS))
+def _sheet_records(source: Opener) -> Iterator[Record]:
+    """The header and records of the sheet that the workbook lists first."""
+    book = zipfile.ZipFile(io.BytesIO(source().read()))
+    parts, shared = {}, []
+    for _, link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
+        part = parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
+        if link.attrib["Type"].endswith("/sharedStrings"):
+            shared = [_string(item, space) for space, item in _elements(book, part, "si")]
+    sheets = _elements(book, "xl/workbook.xml", "sheet")
+    sheet_ids = [value for _, sheet in sheets for key, value in sheet.items() if key.endswith("}id")]
+    width = 0
+    for space, row in _elements(book, parts[sheet_ids[0]], "row"):
+        cells, column = {}, 0
+        for cell in row.findall(space + "c"):
+            column = _column_number(cell.get("r", "")) or column + 1
+            cells[column] = _cell_text(cell, space, shared)
+        if cells:
+            width = width or max(cells)
+            yield [cells.get(column) for column in range(1, width + 1)]
+    if not width:
+        raise EOFError("no header row")
+
+
+def _sheet_blocks(source: Opener) -> Iterator[dict]:
+    """A sheet has at most about a million rows, so even a long one is parsed in its own task."""
+    records = _sheet_records(source)
+    header, *first = islice(records, 1 + BLOCK_ROWS)
     count = len(first) + sum(1 for _ in records)
-    common = {"status": "loaded", "encoding": table.encoding, "header": header, "n_records": count}
-    contents = [{"records": first}] if count == len(first) else table.reread()
-    starts = range(1, max(count, 1) + 1, BLOCK_RECORDS)
-    return (common | content | {"first_pos": start} for start, content in zip(starts, contents))
+    runs = [first] if count == len(first) else batched(islice(_sheet_records(source), 1, None), BLOCK_ROWS)
+    sheet = {"header": header, "n_records": count}
+    return (sheet | {"first_pos": 1 + index * BLOCK_ROWS, "records": run} for index, run in enumerate(runs))
 
 
 def _table_blocks(source: Opener, is_workbook: bool) -> Iterator[dict]:
+    """Check a whole table, then return its blocks. A long table is read twice and never held in memory."""
     try:
         if is_workbook:
-            return _blocks(_Sheet(source))
+            return _sheet_blocks(source)
         try:
-            return _blocks(_Text(source, "utf-8"))
+            return _text_blocks(source, "utf-8")
         except UnicodeDecodeError:
-            return _blocks(_Text(source, "latin-1"))
+            return _text_blocks(source, "latin-1")
     except DAMAGE:
         return iter([{"status": "unreadable"}])
 
@@ -203,6 +206,11 @@ def file_blocks(file_format: str, data: bytes) -> Iterator[dict]:
             yield block | {"member_name": name}
 
 
+def piece_blocks(_: str, data: bytes) -> Iterator[dict]:
+    """The records of a piece that ``file_blocks`` cut from a long text."""
+    yield {"records": _text_records(pa.input_stream(pa.py_buffer(data), "zstd").read().decode())[1:]}
+
+
 def _probe(stream: IO[bytes]) -> dict:
     size, has_bom, bad_offset, pending = 0, False, None, b""
     while chunk := stream.read(PROBE_BYTES):

@@ -30,6 +30,7 @@ NULL_SPELLINGS = (
 
 _BATCH_RECORDS = 10_000
 _PIECES_PER_TASK = 50
+_DEFAULTS = {"member_name": "", "status": "loaded", "n_records": 0}
 _BLOCK = pa.schema(
     {
         "member_name": pa.string(),
@@ -79,8 +80,8 @@ def _expand(
             for index, (file_format, data) in enumerate(zip(batch["file_format"], batch["file_bytes"])):
                 for result in expand(file_format.as_py(), data.as_py()):
                     indices.append(index)
-                    results.append({"member_name": "", "n_records": 0} | result)
-                    size += 1 + results[-1]["n_records"]
+                    results.append(_DEFAULTS | result)
+                    size += 1 + max(results[-1]["n_records"], len(result.get("records", ())))
                     if size >= _BATCH_RECORDS:
                         yield to_batch(batch, indices, results)
                         indices, results, size = [], [], 0
@@ -115,7 +116,7 @@ def _decode_pieces(pieces: DataFrame, count: int, null_spellings: Sequence[str])
     """Parse each ``piece`` into the records of its block; all else about the block is known already."""
     tasks = max(count // _PIECES_PER_TASK, min(count, pieces.sparkSession.sparkContext.defaultParallelism))
     files = pieces.repartition(tasks).selectExpr("block", "'csv' AS file_format", "piece AS file_bytes")
-    return decode_blocks(files, null_spellings).selectExpr("block.*", "records", "piece")
+    return _expand(files, decoding.piece_blocks, _BLOCK, null_spellings).selectExpr("block.*", "records", "piece")
 
 
 def scan_files(

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.sources.folders import Folder
 
 # Many tasks can share a file of small row groups. Their size is checked often, as single rows may be large.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.max": 100}
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 10,
+    "parquet.page.size.row.check.max": 100,
+}
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 

@@ -2,14 +2,22 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from quarterbook.jobs import JOBS
+from quarterbook.operators import ordering
 from tests.builders import write_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 from tests.odd_tables import odd_tables
 
+# Jobs that take another path when their tables are large or their groups are hot.
+SIZE_DEPENDENT = [
+    "account_hierarchy_check", "audit_sample", "enriched_claims_lines", "entity_history", "entity_search_pages",
+    "fact_quarter_merge", "peer_outliers", "republished_archive_pick", "top_entities_per_state", "top_growth",
+]
+
 
 def statement(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
@@ -23,7 +31,15 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", list(filter(statement, JOBS)))
 def test_job_returns_what_its_sql_states(spark, input_dir, name):
-    assert_matches_sql(JOBS[name](spark, input_dir), input_dir, statement(name))
+    result = JOBS[name](spark, input_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, input_dir, statement(name))
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_salting_and_slicing_change_no_result(spark, odd_dir, large_scale_paths, monkeypatch, name):
+    monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 0)
+    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, statement(name))
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -1,10 +1,15 @@
 """Reading files byte by byte. All damaged and oddly encoded files here are made up for the tests."""
 
 import zipfile
+from unittest import mock
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quarterbook.operators import ingest
 from quarterbook.sources import decoding
 from quarterbook.sources.landing import read_landed_files
+from tests import brute_force
 from tests.builders import (
     LEDGER_HEADER,
     csv_bytes,
@@ -35,7 +40,7 @@ def test_a_lone_carriage_return_ends_no_record(spark):
 
 
 def test_the_last_line_decides_for_the_whole_of_a_long_file(spark):
-    count = 2 * decoding.BLOCK_RECORDS
+    count = decoding.BLOCK_CHARACTERS // 8
     body = csv_bytes([["n", "text"], *([n, "ç"] for n in range(1, count + 1))])
     files = {"1.csv": body, "2.csv": body + b"0;\xe7", "3.csv": body + b"1;2;3", "4.csv": body + b'"1', "5.csv": b"\n"}
     rows, statuses = ingest.raw_records(landed(spark, files), "csv")
@@ -49,7 +54,7 @@ def test_the_last_line_decides_for_the_whole_of_a_long_file(spark):
 
 
 def test_a_long_member_is_parsed_by_many_tasks_and_keeps_every_line(spark):
-    count = 7 * decoding.BLOCK_RECORDS + 1
+    count = decoding.BLOCK_CHARACTERS // 8
     lines = (f'{n};41;"EVENTO\r\n\n;{n}";{n},5\n' + "\n" * (n % 3) for n in range(1, count + 1))
     text = "\n" + ";".join(LEDGER_HEADER) + "\n" + "".join(lines)
     archive = zip_bytes({"long.csv": text, "other.csv": text.replace("REG_ANS", "ID")})
@@ -60,8 +65,26 @@ def test_a_long_member_is_parsed_by_many_tasks_and_keeps_every_line(spark):
     assert_rows(statuses, [(1, "long.csv", "loaded", count), (1, "other.csv", "missing_columns", 0)])
 
 
+@settings(max_examples=3000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([b"a", b";", b'"', b"\n", b"\r\n", b"\ra", b"\xc3\xa7", b"\xe7"])), st.integers(1, 12))
+def test_any_text_reads_the_same_wherever_it_is_cut(parts, block_characters):
+    data = b"".join(parts)
+    with mock.patch.object(decoding, "BLOCK_CHARACTERS", block_characters):
+        blocks = list(decoding.file_blocks("csv", data))
+    if (expected := brute_force.table_of("a.csv", data)) is None:
+        assert blocks == [{"status": "unreadable"}]
+        return
+    found = []
+    for block in blocks:
+        assert (block["header"], block["n_records"]) == (expected[0], len(expected[1]))
+        assert block["first_pos"] == len(found) + 1
+        (parsed,) = decoding.piece_blocks("csv", block["piece"]) if "piece" in block else [block]
+        found += [[cell or None for cell in record] for record in parsed["records"]]
+    assert found == expected[1]
+
+
 def test_a_long_sheet_is_read_whole(spark):
-    count = decoding.BLOCK_RECORDS + 1
+    count = decoding.BLOCK_ROWS + 1
     book = workbook_bytes([["n"], *([n] for n in range(1, count + 1))])
     rows, _ = ingest.raw_records(landed(spark, {"a.xlsx": book}), "xlsx")
     assert_rows(rows.select("row_pos", "cells"), [(n, [str(n)]) for n in range(1, count + 1)])

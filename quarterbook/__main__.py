@@ -4,10 +4,10 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from quarterbook.core.workspace import scratch_scope
 from quarterbook.jobs import JOBS, writes_output
 from quarterbook.session import build_session
 from quarterbook.sources.store import Store
-from quarterbook.sources.workspace import scratch_scope
 
 
 def _parser() -> argparse.ArgumentParser:

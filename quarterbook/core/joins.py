@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.frames import derive, estimated_bytes
+from quarterbook.core.frames import derive, estimated_bytes
 
 # Each hot key beyond these holds under 0.5% of the rows; adaptive execution splits what is left.
 HOT_KEYS = 200

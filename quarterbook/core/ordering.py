@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.frames import aggregate, derive
-from quarterbook.operators.joins import lookup_join
-from quarterbook.sources.workspace import checkpoint, materialize
+from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.workspace import checkpoint, materialize
 
 SMALL_GROUP_ROWS = 10_000
 

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.sources.folders import Folder
+from quarterbook.core.folders import Folder
 
 # Many tasks can share a file of small row groups. Their size is checked often, as single rows may be large.
 _SMALL_ROW_GROUPS = {

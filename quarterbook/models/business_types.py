@@ -7,11 +7,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.ordering import top_rows
+from quarterbook.core.workspace import materialize
 from quarterbook.models.training import class_probabilities, cross_fit, save_model, share_profiles, with_features
-from quarterbook.operators.frames import aggregate, derive
-from quarterbook.operators.ordering import top_rows
 from quarterbook.sources.store import Output
-from quarterbook.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -6,13 +6,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.workspace import materialize
 from quarterbook.models.training import class_probabilities, cross_fit, save_model, with_features
 from quarterbook.operators import registry
 from quarterbook.operators.accounts import CLAIMS_ACCOUNT, PREMIUMS_ACCOUNT
-from quarterbook.operators.frames import aggregate, derive
 from quarterbook.operators.ledger import FILING
 from quarterbook.sources.store import Output
-from quarterbook.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -10,11 +10,11 @@ import logging
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import aggregate, compute_once, derive
+from quarterbook.core.workspace import materialize
 from quarterbook.models.training import save_model, with_features
-from quarterbook.operators.frames import aggregate, compute_once, derive
 from quarterbook.operators.market import quarterly_amounts
 from quarterbook.sources.store import Output
-from quarterbook.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

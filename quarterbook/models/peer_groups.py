@@ -8,11 +8,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.workspace import materialize
 from quarterbook.models.training import share_profiles, with_features
 from quarterbook.operators.accounts import CLAIMS_ACCOUNT
-from quarterbook.operators.frames import aggregate, derive
 from quarterbook.session import side_by_side
-from quarterbook.sources.workspace import materialize
 
 # k-means can settle in a poor optimum, so the best of several seeded starts is kept.
 STARTS = 3

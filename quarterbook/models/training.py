@@ -11,8 +11,8 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.frames import aggregate, derive
-from quarterbook.operators.ordering import with_position
+from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.ordering import with_position
 from quarterbook.session import side_by_side
 from quarterbook.sources.store import Output
 

@@ -7,11 +7,11 @@ that is usually positive, negative, zero or unreadable turns into one of the oth
 
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import with_position
 from quarterbook.operators import registry
-from quarterbook.operators.frames import aggregate, derive
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import FILING
-from quarterbook.operators.ordering import with_position
 
 PEERS = ("modalidade", "family", "habit")
 KINDS = ("positive", "negative", "zero", "unreadable")

@@ -5,14 +5,14 @@ Lines are summed per entity before they meet the registry, so no join here sees
 
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import aggregate, compute_once, derive
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.workspace import materialize
 from quarterbook.functions.money import TOTAL, ledger_amount, total
 from quarterbook.functions.periods import HAS_PERIOD, PERIOD, QUARTER_END, QUARTER_START, calendar_day
 from quarterbook.functions.text import mentions_claims
 from quarterbook.operators import ledger, registry
-from quarterbook.operators.frames import aggregate, compute_once, derive
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import FILING
-from quarterbook.sources.workspace import materialize
 
 # What the registry's sales region codes stand for.
 SALES_REACH = {

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.frames import aggregate, derive, literal_rows
+from quarterbook.core.workspace import materialize
 from quarterbook.functions.periods import QUARTER_NUMBER
-from quarterbook.operators.frames import aggregate, derive, literal_rows
 from quarterbook.operators.market import quarterly_amounts
-from quarterbook.sources.workspace import materialize
 
 # Cents are squared in two halves, so that each product fits a bigint.
 _HALF = 10**8

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import aggregate, compute_once, derive, spread
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import rank_within, top_per_group
+from quarterbook.core.workspace import materialize
 from quarterbook.functions import links
 from quarterbook.functions.text import base_name
-from quarterbook.operators.frames import aggregate, compute_once, derive, spread
 from quarterbook.operators.graph import shortest_paths
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import rank_within, top_per_group
-from quarterbook.sources.workspace import materialize
 
 # A portal's registry directories, each with the text that the wanted file's link contains.
 REGISTRY_DIRECTORIES = {

@@ -12,10 +12,10 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quarterbook.operators.frames import aggregate, derive
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import first_per_group
-from quarterbook.sources.workspace import materialize
+from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import first_per_group
+from quarterbook.core.workspace import materialize
 
 BLOCK_LINKS = 20_000
 

@@ -1,18 +1,19 @@
 """From landed files to tables: routing by name, matching drifting headers and setting damaged files aside."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import aggregate, derive, spread
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import rank_within, with_position
+from quarterbook.core.workspace import materialize
 from quarterbook.functions.money import ledger_amount
 from quarterbook.functions.periods import HAS_PERIOD, PERIOD
 from quarterbook.functions.text import base_name, mentions_claims, strip_space
 from quarterbook.operators import ledger, registry
-from quarterbook.operators.frames import aggregate, derive, spread
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import rank_within, with_position
 from quarterbook.sources.records import Scan, cell, decode_blocks, probe_encodings, scan_files
-from quarterbook.sources.workspace import materialize
 
 IS_REGISTRY = f"{base_name('file_path')} RLIKE '(?i)cadop'"
 IS_ARCHIVE = "endswith(file_path, '.zip')"
@@ -20,30 +21,78 @@ IS_TEXT = r"file_path RLIKE r'(?i)\.(csv|txt)\z'"
 IS_WORKBOOK = r"file_path RLIKE r'(?i)\.xlsx\z'"
 _FILES_OF_FORMAT = {"csv": IS_TEXT, "xlsx": IS_WORKBOOK, "zip": IS_ARCHIVE}
 
-# Other headers that the regulator has used for the standard ledger and registry columns.
-LEDGER_ALIASES = {"CD_CONTA": "CD_CONTA_CONTABIL", "SALDO_FINAL": "VL_SALDO_FINAL"}
-REGISTRY_ALIASES = {
-    "REGISTRO_ANS": "REGISTRO_OPERADORA",
-    "CD_NOTA": "REGISTRO_OPERADORA",
-    "NO_RAZAO_SOCIAL": "RAZAO_SOCIAL",
-    "NM_RAZAO_SOCIAL": "RAZAO_SOCIAL",
-}
-# The columns without which a file is skipped.
-LEDGER_REQUIRED = ("REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_FINAL")
-REGISTRY_REQUIRED = ("REGISTRO_OPERADORA",)
-
-_LEDGER_CELLS = {"data_ref": cell("DATA", "aligned")} | {
-    name: cell(name.upper(), "aligned")
-    for name in ("reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final")
-}
+
+class Layout(NamedTuple):
+    """How headers map to standard column names. ``spelling`` is the SQL that cleans one header ``name``."""
+
+    spelling: str
+    aliases: Mapping[str, str]
+    required: Sequence[str]
+
+    def aligned(self) -> str:
+        """SQL for the ``header`` with every name in its standard form."""
+        renames = " ".join(f"WHEN '{alias}' THEN '{standard}'" for alias, standard in self.aliases.items())
+        return f"transform(transform(header, name -> {self.spelling}), name -> CASE name {renames} ELSE name END)"
+
+    def missing(self) -> str:
+        """SQL for the required columns that the ``aligned`` header lacks."""
+        return f"array_except(array({', '.join(map(repr, self.required))}), aligned)"
+
+
+# The other headers that the regulator has used, and the columns without which a file is skipped.
+LEDGER_LAYOUT = Layout(
+    spelling=f"translate(upper({strip_space('name')}), 'ÇÃ', 'CA')",
+    aliases={"CD_CONTA": "CD_CONTA_CONTABIL", "SALDO_FINAL": "VL_SALDO_FINAL"},
+    required=("REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_FINAL"),
+)
+REGISTRY_LAYOUT = Layout(
+    spelling=f"upper({strip_space('name')})",
+    aliases={
+        "REGISTRO_ANS": "REGISTRO_OPERADORA",
+        "CD_NOTA": "REGISTRO_OPERADORA",
+        "NO_RAZAO_SOCIAL": "RAZAO_SOCIAL",
+        "NM_RAZAO_SOCIAL": "RAZAO_SOCIAL",
+    },
+    required=("REGISTRO_OPERADORA",),
+)
+
+
+class _Reader(NamedTuple):
+    """Which files to open and in what format, and which of their columns and records to keep."""
+
+    takes: str
+    file_format: str
+    layout: Layout
+    columns: Sequence[str]
+    where: str = "true"
+
+
+_LEDGER = _Reader(
+    IS_ARCHIVE,
+    "'zip'",
+    LEDGER_LAYOUT,
+    ("data", "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final"),
+)
+_DATED_LEDGER = _LEDGER._replace(takes=f"{IS_ARCHIVE} AND {HAS_PERIOD}")
+_CLAIMS = _DATED_LEDGER._replace(
+    columns=("reg_ans", "vl_saldo_final"), where=mentions_claims(cell("DESCRICAO", "aligned"))
+)
+_REGISTRY = _Reader(
+    IS_REGISTRY, f"IF({IS_WORKBOOK}, 'xlsx', 'csv')", REGISTRY_LAYOUT, ("registro_operadora", *registry.ATTRIBUTES)
+)
 _REGISTRY_DETAILS = (
     "regiao_de_comercializacao", "data_registro_ans", "data_descredenciamento", "motivo_do_descredenciamento",
 )
 
 
+def _named(files: DataFrame) -> DataFrame:
+    """Add each file's ``base_name`` and the period in it."""
+    return ledger.with_period(derive(files, base_name=base_name("file_path")), "base_name")
+
+
 def route(files: DataFrame) -> DataFrame:
     """Each file's readers, period and size. A file may go to both readers or to neither."""
-    return ledger.with_period(derive(files, base_name=base_name("file_path")), "base_name").selectExpr(
+    return _named(files).selectExpr(
         "file_id",
         "base_name",
         f"{IS_REGISTRY} AS is_registry",
@@ -55,7 +104,7 @@ def route(files: DataFrame) -> DataFrame:
 
 def dated_archives(files: DataFrame) -> DataFrame:
     """The quarterly archives, with the period in their name."""
-    return ledger.dated(files.filter(IS_ARCHIVE), base_name("file_path"))
+    return _named(files).filter(_DATED_LEDGER.takes).drop("base_name")
 
 
 def _to_decode(files: DataFrame, file_format: str, lineage: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -63,14 +112,10 @@ def _to_decode(files: DataFrame, file_format: str, lineage: Sequence[str] = ("fi
     return spread(files.selectExpr(*lineage, f"{file_format} AS file_format", "file_bytes"))
 
 
-def _files_of(files: DataFrame, file_format: str, lineage: Sequence[str] = ("file_id",)) -> DataFrame:
-    return _to_decode(files.filter(_FILES_OF_FORMAT[file_format]), f"'{file_format}'", lineage)
-
-
 def raw_records(files: DataFrame, file_format: str) -> Scan:
     """Every record of the ``csv``, ``xlsx`` or ``zip`` files as text ``cells`` under its own ``header``."""
-    columns = {name: name for name in ("encoding", "header", "cells")}
-    return scan_files(_files_of(files, file_format), columns)
+    chosen = _to_decode(files.filter(_FILES_OF_FORMAT[file_format]), f"'{file_format}'")
+    return scan_files(chosen, {name: name for name in ("encoding", "header", "cells")})
 
 
 def text_encodings(files: DataFrame) -> DataFrame:
@@ -80,92 +125,115 @@ def text_encodings(files: DataFrame) -> DataFrame:
     return probes.selectExpr("file_id", "member_name", "size_bytes", "has_bom", "encoding", "first_bad_offset")
 
 
-def _with_layout(tables: DataFrame, spelling: str, aliases: Mapping[str, str], required: Sequence[str]) -> DataFrame:
-    """Add the ``aligned`` header and the required columns ``missing`` from it. ``spelling`` cleans one ``name``."""
-    renames = " ".join(f"WHEN '{alias}' THEN '{standard}'" for alias, standard in aliases.items())
-    aligned = f"transform(transform(header, name -> {spelling}), name -> CASE name {renames} ELSE name END)"
-    wanted = ", ".join(f"'{name}'" for name in required)
-    return derive(derive(tables, aligned=aligned), missing=f"array_except(array({wanted}), aligned)")
-
+def _member_headers(files: DataFrame) -> DataFrame:
+    first_blocks = decode_blocks(_to_decode(files.filter(IS_ARCHIVE), "'zip'")).filter("first_pos = 1")
+    return first_blocks.selectExpr("file_id", "member_name", "header", "n_records")
 
-def with_ledger_layout(tables: DataFrame) -> DataFrame:
-    return _with_layout(tables, f"translate(upper({strip_space('name')}), 'ÇÃ', 'CA')", LEDGER_ALIASES, LEDGER_REQUIRED)
 
+def _with_ledger_layout(tables: DataFrame) -> DataFrame:
+    return derive(derive(tables, aligned=LEDGER_LAYOUT.aligned()), missing=LEDGER_LAYOUT.missing())
 
-def _require_columns(blocks: DataFrame) -> DataFrame:
-    return derive(blocks, status="IF(status = 'loaded' AND size(missing) > 0, 'missing_columns', status)")
 
+def member_acceptance(files: DataFrame) -> DataFrame:
+    """Each readable archive member with the required columns ``missing`` from it, and whether it is ``accepted``."""
+    members = _with_ledger_layout(_member_headers(files))
+    return derive(members, accepted="size(missing) = 0").drop("header", "aligned")
 
-def _check_ledger_layout(blocks: DataFrame) -> DataFrame:
-    return _require_columns(with_ledger_layout(blocks))
 
+def header_layouts(files: DataFrame) -> DataFrame:
+    """Each distinct header in the archives, what it maps to, what it lacks and how much data lies under it."""
+    layouts = aggregate(_member_headers(files), ["header"], n_members="count(*)", n_records="sum(n_records)")
+    return _with_ledger_layout(layouts).selectExpr("header", "aligned", "missing", "n_members", "n_records")
 
-def _check_registry_layout(blocks: DataFrame) -> DataFrame:
-    return _require_columns(_with_layout(blocks, f"upper({strip_space('name')})", REGISTRY_ALIASES, REGISTRY_REQUIRED))
 
+def _scan(files: DataFrame, readers: Sequence[_Reader], lineage: Sequence[str]) -> list[Scan]:
+    """One scan per reader, from a single pass over the files' bytes."""
 
-def member_headers(files: DataFrame) -> DataFrame:
-    """One row per readable archive member, with its header and its number of records."""
-    first_blocks = decode_blocks(_files_of(files, "zip")).filter("first_pos = 1")
-    return first_blocks.selectExpr("file_id", "member_name", "header", "n_records")
+    def by_reader(choices: Iterable[str]) -> str:
+        return f"CASE reader {' '.join(f'WHEN {number} THEN {sql}' for number, sql in enumerate(choices))} END"
 
+    def require_columns(blocks: DataFrame) -> DataFrame:
+        aligned = derive(blocks, aligned=by_reader(reader.layout.aligned() for reader in readers))
+        missing = by_reader(reader.layout.missing() for reader in readers)
+        return derive(aligned, status=f"IF(status = 'loaded' AND size({missing}) > 0, 'missing_columns', status)")
 
-def header_layouts(files: DataFrame) -> DataFrame:
-    """Each distinct header in the archives, what it maps to, what it lacks and how much data lies under it."""
-    layouts = aggregate(member_headers(files), ["header"], n_members="count(*)", n_records="sum(n_records)")
-    return with_ledger_layout(layouts).selectExpr("header", "aligned", "missing", "n_members", "n_records")
+    offers = f"posexplode(array({', '.join(reader.takes for reader in readers)})) AS (reader, is_taken)"
+    taken = files.selectExpr("*", offers).filter("is_taken")
+    rows, statuses = scan_files(
+        _to_decode(taken, by_reader(reader.file_format for reader in readers), [*lineage, "reader"]),
+        columns={name: cell(name.upper(), "aligned") for reader in readers for name in reader.columns},
+        where=by_reader(reader.where for reader in readers),
+        check=require_columns,
+    )
+    return [
+        Scan(
+            rows.filter(f"reader = {number}").selectExpr(*lineage, "member_name", "row_pos", *reader.columns),
+            statuses.filter(f"reader = {number}").drop("reader", *PERIOD),
+        )
+        for number, reader in enumerate(readers)
+    ]
 
 
-def _scan_ledger(files: DataFrame, columns: Mapping[str, str], where: str, lineage: Sequence[str]) -> Scan:
-    """Scan the members of dated archives that have the required columns. Undated archives are never opened."""
-    archives = _files_of(dated_archives(files), "zip", [*lineage, *PERIOD])
-    rows, statuses = scan_files(archives, columns, where, _check_ledger_layout)
-    undated = ledger.with_period(files.filter(IS_ARCHIVE), base_name("file_path")).filter(f"NOT {HAS_PERIOD}")
-    return Scan(rows, statuses.drop(*PERIOD).union(undated.selectExpr(*lineage, "''", "'undated'", "0L")))
+def _with_undated(statuses: DataFrame, files: DataFrame) -> DataFrame:
+    """Add a status for each archive that was never opened because its name gives no period."""
+    undated = _named(files).filter(f"{IS_ARCHIVE} AND NOT {HAS_PERIOD}")
+    described = derive(undated, member_name="''", status="'undated'", n_records="0L")
+    return statuses.union(described.selectExpr(*statuses.columns))
 
 
 def ledger_records(files: DataFrame) -> Scan:
     """The records of the accepted members of dated archives, as text under standard column names."""
-    return _scan_ledger(files, _LEDGER_CELLS, "true", ["file_id"])
+    [(rows, statuses)] = _scan(_named(files), [_DATED_LEDGER], ["file_id", *PERIOD])
+    return Scan(rows.withColumnRenamed("data", "data_ref"), _with_undated(statuses, files))
 
 
 def unpack_ledger(files: DataFrame) -> Scan:
     """The ``ledger_lines`` table: the records of the accepted members of all archives, dated or not."""
-    lineage = ["file_id", "archive_name", "landed_at"]
-    archives = _files_of(derive(files, archive_name=base_name("file_path"), landed_at="modified_at"), "zip", lineage)
-    rows, statuses = scan_files(archives, _LEDGER_CELLS, check=_check_ledger_layout)
-    return Scan(rows.selectExpr("archive_name", "member_name", "row_pos", "landed_at", *_LEDGER_CELLS), statuses)
-
-
-def extract_claims(files: DataFrame, lineage: Sequence[str] = ("file_id",)) -> Scan:
-    """The typed claims lines of all accepted members. Null keys and null or zero amounts stay."""
-    columns = {name: _LEDGER_CELLS[name] for name in ("reg_ans", "vl_saldo_final")}
-    rows, statuses = _scan_ledger(files, columns, mentions_claims(_LEDGER_CELLS["descricao"]), lineage)
-    key, amount = f"{strip_space('reg_ans')} AS registro_ans", f"{ledger_amount('vl_saldo_final')} AS amount"
-    return Scan(rows.selectExpr(*lineage, "member_name", "row_pos", key, *PERIOD, amount), statuses)
+    archives = derive(files, archive_name=base_name("file_path"), landed_at="modified_at")
+    [(rows, statuses)] = _scan(archives, [_LEDGER], ["file_id", "archive_name", "landed_at"])
+    lines = rows.selectExpr("archive_name", "member_name", "row_pos", "landed_at", *_LEDGER.columns)
+    return Scan(lines.withColumnRenamed("data", "data_ref"), statuses)
 
 
-def registry_records(files: DataFrame, attributes: Sequence[str] = registry.ATTRIBUTES) -> Scan:
+def registry_records(files: DataFrame) -> Scan:
     """The records of all registry files, stacked by column name; absent attributes are null."""
-    chosen = _to_decode(files.filter(IS_REGISTRY), f"IF({IS_WORKBOOK}, 'xlsx', 'csv')")
-    columns = {name: cell(name.upper(), "aligned") for name in ("registro_operadora", *attributes)}
-    return scan_files(chosen, columns, check=_check_registry_layout)
+    return _scan(files, [_REGISTRY], ["file_id"])[0]
 
 
 def unpack_registry(files: DataFrame) -> Scan:
     """The ``registry_rows`` table. A file ranks as that of the cancelled entities if its name says so."""
-    attributes = [*registry.ATTRIBUTES, *_REGISTRY_DETAILS]
-    rows, statuses = registry_records(files, attributes)
-    ranks = files.selectExpr("file_id", f"int({base_name('file_path')} RLIKE '(?i)canceladas') AS file_rank")
-    numbered = with_position(lookup_join(rows, ranks, ["file_id"]), ["file_id", "row_pos"])
-    return Scan(numbered.selectExpr("pos AS row_id", "file_rank", "registro_operadora", *attributes), statuses)
+    reader = _REGISTRY._replace(columns=(*_REGISTRY.columns, *_REGISTRY_DETAILS))
+    ranked = derive(files, file_rank=f"int({base_name('file_path')} RLIKE '(?i)canceladas')")
+    [(rows, statuses)] = _scan(ranked, [reader], ["file_id", "file_rank"])
+    numbered = with_position(rows, ["file_id", "row_pos"])
+    return Scan(numbered.selectExpr("pos AS row_id", "file_rank", *reader.columns), statuses)
+
+
+def _as_claims(scan: Scan, files: DataFrame) -> Scan:
+    source = scan.rows.drop(*PERIOD, *_CLAIMS.columns).columns
+    key, amount = f"{strip_space('reg_ans')} AS registro_ans", f"{ledger_amount('vl_saldo_final')} AS amount"
+    return Scan(scan.rows.selectExpr(*source, key, *PERIOD, amount), _with_undated(scan.statuses, files))
+
+
+def _as_master(scan: Scan) -> Scan:
+    entities = registry.master(scan.rows, ["file_id", "row_pos"])
+    return Scan(entities.selectExpr("registro_ans", *registry.ATTRIBUTES, "file_id"), scan.statuses)
+
+
+def extract_claims(files: DataFrame, lineage: Sequence[str] = ("file_id",)) -> Scan:
+    """The typed claims lines of all accepted members. Null keys and null or zero amounts stay."""
+    return _as_claims(_scan(_named(files), [_CLAIMS], [*lineage, *PERIOD])[0], files)
 
 
 def extract_master(files: DataFrame) -> Scan:
     """The registry master: each entity's first record by manifest order, then position in the file."""
-    rows, statuses = registry_records(files)
-    entities = registry.master(rows, ["file_id", "row_pos"])
-    return Scan(entities.selectExpr("registro_ans", *registry.ATTRIBUTES, "file_id"), statuses)
+    return _as_master(registry_records(files))
+
+
+def extract_master_and_claims(files: DataFrame) -> tuple[Scan, Scan]:
+    """``extract_master`` and ``extract_claims`` for the price of reading the files once."""
+    entities, claims = _scan(_named(files), [_REGISTRY, _CLAIMS], ["file_id", *PERIOD])
+    return _as_master(entities), _as_claims(claims, files)
 
 
 def archive_editions(files: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import aggregate, compute_once, derive
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import first_per_group
+from quarterbook.core.workspace import materialize
 from quarterbook.functions.money import ledger_amount, total
 from quarterbook.functions.periods import HAS_PERIOD, PERIOD, quarter_in_name, year_in_name
 from quarterbook.functions.text import mentions_claims, strip_space
-from quarterbook.operators.frames import aggregate, compute_once, derive
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import first_per_group
-from quarterbook.sources.workspace import materialize
 
 # What one entity reports for one quarter.
 FILING = ("registro_ans", *PERIOD)

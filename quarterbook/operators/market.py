@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import rank_within, top_per_group, top_rows, with_position
+from quarterbook.core.workspace import materialize
 from quarterbook.functions.money import FACT_AMOUNT, TOTAL, percent_change, ratio, rounded_quotient, total
 from quarterbook.functions.periods import PERIOD, PERIOD_KEY, QUARTER_NUMBER
 from quarterbook.operators import registry
-from quarterbook.operators.frames import aggregate, derive
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import FILING
-from quarterbook.operators.ordering import rank_within, top_per_group, top_rows, with_position
-from quarterbook.sources.workspace import materialize
 
 _ABOVE_MEAN = "valor_despesas * n_facts > total"
 

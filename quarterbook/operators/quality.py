@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import aggregate, compute_once, derive
+from quarterbook.core.joins import lookup_join
 from quarterbook.functions import tax_ids
 from quarterbook.functions.money import total
 from quarterbook.functions.text import is_filled, strip_space
-from quarterbook.operators.frames import aggregate, compute_once, derive
-from quarterbook.operators.joins import lookup_join
 
 FLAGS = ("cnpj_valido", "razao_social_valida", "valor_valido", "registro_conforme")
 

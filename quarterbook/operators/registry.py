@@ -4,15 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import aggregate, compute_once, derive, tasks_for
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import first_per_group
+from quarterbook.core.workspace import materialize
 from quarterbook.functions import tax_ids
 from quarterbook.functions.periods import calendar_day
 from quarterbook.functions.text import canonical_wording, strip_space
-from quarterbook.operators.frames import aggregate, compute_once, derive, tasks_for
 from quarterbook.operators.graph import connected_components
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import first_per_group
 from quarterbook.operators.similarity import similar_texts
-from quarterbook.sources.workspace import materialize
 
 # What the reports show for an attribute that the registry doesn't give.
 PLACEHOLDERS = {

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import aggregate
+from quarterbook.core.ordering import top_rows, with_position
 from quarterbook.functions.money import total
 from quarterbook.operators import ledger, quality, registry
-from quarterbook.operators.frames import aggregate
-from quarterbook.operators.ordering import top_rows, with_position
 
 CONSOLIDATED_COLUMNS = (
     "cnpj", "razao_social", "registro_ans", "modalidade", "uf", "trimestre", "ano", "valor_despesas", *quality.FLAGS,

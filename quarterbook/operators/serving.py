@@ -8,11 +8,11 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import rank_within, top_rows
+from quarterbook.core.workspace import materialize
 from quarterbook.functions.money import served_amount, total
-from quarterbook.operators.frames import aggregate, derive
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import rank_within, top_rows
-from quarterbook.sources.workspace import materialize
 
 PROFILE = ("registro_ans", "razao_social", "uf", "modalidade")
 LIST_ORDER = ("razao_social NULLS LAST", "cnpj NULLS LAST")

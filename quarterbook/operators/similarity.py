@@ -9,9 +9,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from quarterbook.operators.frames import aggregate, compute_once, derive, spread, tasks_for
-from quarterbook.operators.joins import lookup_join
-from quarterbook.sources.workspace import materialize
+from quarterbook.core.frames import aggregate, compute_once, derive, spread, tasks_for
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.workspace import materialize
 
 # Pair keys grow with the square of a text's size, so larger sets are keyed by single trigrams.
 _LARGEST_PAIRED_SET = 80

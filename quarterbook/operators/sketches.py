@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.frames import aggregate, derive
 from quarterbook.functions.money import AMOUNT
 from quarterbook.functions.periods import PERIOD
 from quarterbook.functions.text import strip_space
 from quarterbook.operators import ledger
-from quarterbook.operators.frames import aggregate, derive
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14

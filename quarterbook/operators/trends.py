@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from quarterbook.core.frames import derive
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import exact_median
+from quarterbook.core.workspace import materialize
 from quarterbook.functions.money import TOTAL, percent_change, ratio
 from quarterbook.functions.periods import PERIOD, QUARTER_NUMBER, period_key_of
 from quarterbook.operators import registry
-from quarterbook.operators.frames import derive
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import FILING
 from quarterbook.operators.market import quarterly_amounts
-from quarterbook.operators.ordering import exact_median
-from quarterbook.sources.workspace import materialize
 
 # Scales a median absolute deviation to a normal standard deviation (Iglewicz and Hoaglin, 1993).
 MAD_SCALE = 0.6745

@@ -6,13 +6,13 @@ Parquet enforces no constraints, so they are checked here, and rows that break o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.frames import aggregate, compute_once, derive
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import first_per_group, with_position
 from quarterbook.functions.money import FACT_AMOUNT, TOTAL, is_staged_number, served_amount, staged_amount, total
 from quarterbook.functions.periods import PERIOD
 from quarterbook.functions.text import whole_number
-from quarterbook.operators.frames import aggregate, compute_once, derive
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import FILING
-from quarterbook.operators.ordering import first_per_group, with_position
 from quarterbook.operators.registry import ATTRIBUTES, FILE_ORDER
 from quarterbook.operators.reports import SUMMARY_KEY
 

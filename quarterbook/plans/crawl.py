@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core.workspace import materialize
 from quarterbook.operators import crawl
 from quarterbook.plans.findings import set_aside
 from quarterbook.sources.landing import read_landed_files
 from quarterbook.sources.store import Store
 from quarterbook.sources.tables import read_table
-from quarterbook.sources.workspace import materialize
 
 
 def _pages(spark: SparkSession, input_dir: str) -> DataFrame:

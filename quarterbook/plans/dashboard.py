@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core.ordering import first_per_group, top_rows
 from quarterbook.operators import reports, serving
-from quarterbook.operators.ordering import first_per_group, top_rows
 from quarterbook.plans.reports import consolidate_quarterly, entity_state_stats
 
 

@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core.frames import aggregate
 from quarterbook.functions.money import total
 from quarterbook.functions.periods import PERIOD
 from quarterbook.operators import ingest
-from quarterbook.operators.frames import aggregate
 from quarterbook.plans.findings import readable_rows
 from quarterbook.sources.landing import read_landed_files
 from quarterbook.sources.store import Store
@@ -51,8 +51,7 @@ def header_drift_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def required_columns_gate(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each readable archive member, the required columns that it lacks and so whether it is accepted."""
-    members = ingest.with_ledger_layout(ingest.member_headers(read_landed_files(spark, input_dir)))
-    return members.selectExpr("file_id", "member_name", "n_records", "missing", "size(missing) = 0 AS accepted")
+    return ingest.member_acceptance(read_landed_files(spark, input_dir))
 
 
 def ledger_schema_align(spark: SparkSession, input_dir: str) -> DataFrame:

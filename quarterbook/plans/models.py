@@ -4,11 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core.workspace import materialize
 from quarterbook.models import business_types, cancellation, forecast, peer_groups, unusual_filings
 from quarterbook.operators import accounts, ledger, registry
 from quarterbook.sources.store import Store
 from quarterbook.sources.tables import read_table, read_tables
-from quarterbook.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core.ordering import with_position
 from quarterbook.functions.money import report_amount
 from quarterbook.functions.periods import PERIOD
 from quarterbook.operators import crawl, ingest, ledger, quality, reports
-from quarterbook.operators.ordering import with_position
 from quarterbook.plans.crawl import publish_manifest
 from quarterbook.plans.findings import readable_rows
 from quarterbook.session import side_by_side
@@ -49,10 +49,11 @@ def publish_summary(consolidated: DataFrame, store: Store) -> DataFrame:
 
 def publish_from_files(files: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """Take raw registry files and archives through to both published reports, and return their rows."""
+    registry_scan, claims_scan = ingest.extract_master_and_claims(files)
     entities, claims = side_by_side(
         store.spark,
-        lambda: readable_rows(ingest.extract_master(files), store.table("skipped_registry_files")),
-        lambda: readable_rows(ingest.extract_claims(files), store.table("skipped_archives")),
+        lambda: readable_rows(registry_scan, store.table("skipped_registry_files")),
+        lambda: readable_rows(claims_scan, store.table("skipped_archives")),
     )
     sums = ledger.claims_per_filing(ledger.drop_empty_amounts(claims))
     consolidated = publish_consolidated(reports.consolidate(sums, entities), store)

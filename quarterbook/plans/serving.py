@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core.ordering import with_position
 from quarterbook.functions.money import currency_text
 from quarterbook.operators import serving
-from quarterbook.operators.ordering import with_position
+from quarterbook.session import side_by_side
 from quarterbook.sources.store import Output, Store
 from quarterbook.sources.tables import read_table
 
@@ -68,8 +69,12 @@ def market_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
 def nested_json_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the statistics and all history pages as JSON lines, and return the pages as written."""
     store, expenses = Store(spark, output_dir), _expenses(spark, input_dir)
-    _publish_json(serving.market_statistics(expenses), store.output("statistics_document"))
-    return _publish_json(serving.history_documents(expenses), store.output("history_documents"))
+    _, pages = side_by_side(
+        spark,
+        lambda: _publish_json(serving.market_statistics(expenses), store.output("statistics_document")),
+        lambda: _publish_json(serving.history_documents(expenses), store.output("history_documents")),
+    )
+    return pages
 
 
 def currency_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,15 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.workspace import materialize
 from quarterbook.functions.money import TOTAL, total
 from quarterbook.functions.periods import PERIOD, PERIOD_KEY
 from quarterbook.operators import ledger, market, reports, warehouse
-from quarterbook.operators.frames import aggregate, derive
 from quarterbook.plans.findings import set_aside
 from quarterbook.session import side_by_side
 from quarterbook.sources.store import Store
 from quarterbook.sources.tables import read_tables
-from quarterbook.sources.workspace import materialize
 
 
 def load_star_schema(registry_rows: DataFrame, report: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:

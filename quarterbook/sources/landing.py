@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.operators.frames import derive, tasks_for
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import with_position
-from quarterbook.sources.folders import Folder
+from quarterbook.core.folders import Folder
+from quarterbook.core.frames import derive, tasks_for
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import with_position
 from quarterbook.sources.tables import has_table, read_table
 
 RAW_FOLDER = "raw"

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from quarterbook.operators.frames import compute_once, derive
+from quarterbook.core.frames import compute_once, derive
+from quarterbook.core.workspace import materialize
 from quarterbook.sources import decoding
-from quarterbook.sources.workspace import materialize
 
 # Cell texts that stand for a missing value.
 NULL_SPELLINGS = (

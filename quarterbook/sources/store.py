@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.sources.folders import Folder
-from quarterbook.sources.workspace import scratch_path
+from quarterbook.core.folders import Folder
+from quarterbook.core.workspace import scratch_path
 
 MANIFEST = "_manifest.json"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quarterbook.sources.folders import Folder
+from quarterbook.core.folders import Folder
 from quarterbook.sources.store import Store
 
 SCHEMAS = {

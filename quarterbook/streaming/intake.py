@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from quarterbook.core.frames import aggregate
 from quarterbook.functions.money import AMOUNT, total
 from quarterbook.functions.periods import PERIOD
 from quarterbook.operators import ingest, registry
-from quarterbook.operators.frames import aggregate
 from quarterbook.sources.store import Store, with_batch
 from quarterbook.streaming.sinks import KeyedTable, StreamJob, batch_writer
 

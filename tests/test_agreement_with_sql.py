@@ -6,8 +6,8 @@ import re
 
 import pytest
 
+from quarterbook.core import ordering
 from quarterbook.jobs import JOBS
-from quarterbook.operators import ordering
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql, physical_plan
 from tests.odd_tables import odd_tables

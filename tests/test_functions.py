@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quarterbook.core.frames import literal_rows
 from quarterbook.functions import money, periods, tax_ids, text
-from quarterbook.operators.frames import literal_rows
 from tests import brute_force
 
 few_examples = settings(max_examples=5, deadline=None, database=None)

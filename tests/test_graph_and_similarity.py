@@ -4,8 +4,8 @@ from itertools import combinations_with_replacement, pairwise
 
 import pytest
 
+from quarterbook.core.frames import literal_rows
 from quarterbook.operators import graph, registry
-from quarterbook.operators.frames import literal_rows
 from quarterbook.operators.similarity import similar_texts
 from tests.builders import frame, records
 from tests.compare import assert_rows, rows_of

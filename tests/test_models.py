@@ -7,9 +7,9 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from quarterbook.core.frames import derive, literal_rows
 from quarterbook.models import business_types, cancellation, forecast, training, unusual_filings
 from quarterbook.operators import ledger, registry
-from quarterbook.operators.frames import derive, literal_rows
 from quarterbook.plans import models
 from quarterbook.plans.accounts_sql import BALANCES, TREE
 from quarterbook.plans.common_sql import MASTER

@@ -4,10 +4,10 @@ from collections import Counter
 
 import pytest
 
-from quarterbook.operators import ordering
-from quarterbook.operators.frames import literal_rows
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import exact_median, first_per_group, rank_within, with_position
+from quarterbook.core import ordering
+from quarterbook.core.frames import literal_rows
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import exact_median, first_per_group, rank_within, with_position
 from tests.compare import assert_rows, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("large_scale_paths")

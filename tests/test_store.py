@@ -4,9 +4,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from quarterbook.core.workspace import checkpoint, materialize, scratch_scope, shared_folder
 from quarterbook.session import side_by_side
 from quarterbook.sources.store import Store
-from quarterbook.sources.workspace import checkpoint, materialize, scratch_scope, shared_folder
 from tests.compare import assert_rows
 
 

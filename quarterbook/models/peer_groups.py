@@ -35,7 +35,7 @@ def cluster_by_claims_mix(balances: DataFrame, k: int = 6) -> tuple[DataFrame, D
     # Two characters follow the claims account, so a numeric chart has at most 111 such codes.
     codes = sorted(row.code for row in amounts.select("code").distinct().collect())
     profiles = materialize(with_features(share_profiles(amounts, codes), "profile"))
-    assigned = _best_clustering(profiles, k).transform(profiles) if codes else derive(profiles, cluster="0")
+    assigned = _best_clustering(profiles, k).transform(profiles) if codes else derive(profiles.limit(0), cluster="0")
 
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     clusters = materialize(assigned.groupBy("cluster").agg(F.count("*").alias("n_entities"), mean))

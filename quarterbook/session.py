@@ -10,6 +10,9 @@ from pyspark.util import inheritable_thread_target
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # With the web page off, nothing reads the history of plans that Spark would otherwise render and keep.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even if the next step must then shuffle again.

@@ -1,8 +1,6 @@
 """Comparing results as bags of rows: exactly, except for a small tolerance on doubles."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,6 +49,4 @@ def assert_matches_sql(result: DataFrame, input_dir: str, sql: str) -> None:
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()

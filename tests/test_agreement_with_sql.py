@@ -1,8 +1,12 @@
-"""Every job whose result SQL can state returns exactly that result, with the same column names and types."""
+"""Every job whose result SQL can state returns exactly that result, with the same column names and types.
+
+All other jobs are at least run on empty tables here.
+"""
 
 import importlib
 import importlib.util
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -24,28 +28,34 @@ def statement(name: str) -> str | None:
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables(seed=0), []))
+CASES = [(name, tables) for name in JOBS for tables in (["sample", "odd", "empty"] if statement(name) else ["empty"])]
 
 
-@pytest.mark.parametrize("name", list(filter(statement, JOBS)))
-def test_job_returns_what_its_sql_states(spark, input_dir, name):
+def check(spark, name: str, input_dir: str) -> None:
     result = JOBS[name](spark, input_dir)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, input_dir, statement(name))
+    if sql := statement(name):
+        assert_matches_sql(result, input_dir, sql)
+    else:
+        assert result.collect() == ([("total", 1, None, 0, 0)] if name == "summary_reload_stats" else [])
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, tables, odd_dir, tmp_path_factory) -> dict[tuple[str, str], Future]:
+    """The outcome of each selected case. Jobs on small tables leave most cores idle, so several run at once."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables(seed=0), []))
+    folders = {"sample": tables, "odd": odd_dir, "empty": empty_dir}
+    selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {(name, kind): pool.submit(check, spark, name, folders[kind]) for name, kind in selected}
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_returns_what_its_sql_states(checks, case):
+    checks[case].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_salting_and_slicing_change_no_result(spark, odd_dir, large_scale_paths, monkeypatch, name):
     monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 0)
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, statement(name))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if sql := statement(name):
-        assert_matches_sql(result, empty_dir, sql)
-    else:
-        assert result.collect() == ([("total", 1, None, 0, 0)] if name == "summary_reload_stats" else [])
+    check(spark, name, odd_dir)

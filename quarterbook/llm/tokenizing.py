@@ -2,6 +2,7 @@
 
 import re
 import struct
+import unicodedata
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -29,6 +30,11 @@ def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
     return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
 
+def _is_composed(text: bytes) -> bool:
+    """Whether composing leaves the text as it is. Some accents join a letter in one case only."""
+    return unicodedata.is_normalized("NFC", text.decode(errors="replace"))
+
+
 class _WordCache(dict):
     """Encodes each distinct word once, for a tokenizer that lower-cases, drops white space and splits off marks."""
 
@@ -44,9 +50,9 @@ class _WordCache(dict):
     def __missing__(self, word: bytes) -> bytes:
         if word.isalpha() and word.islower():
             ids = _as_bytes([token.id for token in self._model.tokenize(word.decode())])
-        elif (stem := word.rstrip(_CLOSING_MARKS)) != word and stem.decode(errors="replace").isalpha():
+        elif (stem := word.rstrip(_CLOSING_MARKS)) != word and stem[-1:].isalpha():
             ids = self[stem] + self[word[len(stem) :]]
-        elif (lower := word.lower()) != word and b"<" not in word:
+        elif (lower := word.lower()) != word and b"<" not in word and _is_composed(word + b" " + lower):
             ids = self[lower]
         else:
             ids = _encode_whole(self._tokenizer, word)

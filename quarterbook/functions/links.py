@@ -1,7 +1,8 @@
 """Anchors of a directory listing and the addresses they point to."""
 
+import html
 import json
-from html.entities import name2codepoint
+from html.entities import html5
 
 # Every repetition is possessive, so that Java matches long pages without recursion or backtracking.
 _QUOTED = r'"[^"]*+"|\x27[^\x27]*+\x27'
@@ -15,16 +16,20 @@ _OTHER_ATTRIBUTE = rf"(?!{_HREF_NAME})[^\s/][^\s/=]*+(?:\s*+=\s*+(?:{_QUOTED}|\S
 _UP_TO_HREF = rf"(?i)^(?:[\s/]++|{_OTHER_ATTRIBUTE})*+{_HREF_NAME}"
 _HREF_VALUE = rf'{_UP_TO_HREF}\s*+=\s*+["\x27]?+((?<=")[^"]*+|(?<=\x27)[^\x27]*+|\S*+)'
 
-_NAMED_CHARACTERS = json.dumps(name2codepoint | {"apos": 39, "AMP": 38, "LT": 60, "GT": 62, "QUOT": 34})
+_NAMED_CHARACTERS = json.dumps(html5, separators=(",", ":")).replace("'", "\\u0027")
+# Inside an attribute, a name without its semicolon is no reference if an equals sign follows, as in ``?a=1&copy=2``.
+_REFERENCE = "^&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
+# HTML reads the numbers 128 to 159 as Windows-1252.
+_WINDOWS_CHARACTERS = "".join(f"\\u{ord(html.unescape(f'&#{code};')):04x}" for code in range(128, 160))
 
 # The parts of an address after RFC 3986, appendix B; each keeps its delimiter, so absent means empty.
 _URL_PARTS = ("scheme", "authority", "path", "query", "fragment")
 _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
 
 
-def anchors(html: str) -> str:
+def anchors(page: str) -> str:
     """The attribute text of every ``<a>`` with an ``href``, outside comments and scripts, in page order."""
-    return f"filter(regexp_extract_all({html}, r'{_MARKUP}', 1), tag -> tag != '' AND tag RLIKE r'{_UP_TO_HREF}')"
+    return f"filter(regexp_extract_all({page}, r'{_MARKUP}', 1), tag -> tag != '' AND tag RLIKE r'{_UP_TO_HREF}')"
 
 
 def href_of(anchor: str) -> str:
@@ -33,15 +38,19 @@ def href_of(anchor: str) -> str:
 
 
 def unescape(text: str) -> str:
-    """Decode numeric character escapes and the named ones of HTML 4, once; unknown ones stay."""
-    code_point = f"""coalesce(
-        try_cast(regexp_extract(piece, '^&#([0-9]+);', 1) AS int),
-        try_cast(conv(nullif(regexp_extract(piece, '^&#[xX]0*([0-9a-fA-F]{{1,6}});', 1), ''), 16, 10) AS int),
-        from_json('{_NAMED_CHARACTERS}', 'map<string,int>')[regexp_extract(piece, '^&([A-Za-z0-9]+);', 1)])"""
-    decoded = f"""transform(array({code_point}), code -> IF(
-        code BETWEEN 1 AND 55295 OR code BETWEEN 57344 AND 1114111,
-        decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32') || substr(piece, instr(piece, ';') + 1),
-        piece))[0]"""
+    """Decode the character references of HTML5 in an attribute value, once; unknown names stay."""
+    code_point = """coalesce(
+        try_cast(regexp_extract(name, '^#([0-9]+)', 1) AS int),
+        try_cast(conv(nullif(regexp_extract(name, '^#[xX]0*([0-9a-fA-F]{1,6});?$', 1), ''), 16, 10) AS int))"""
+    numbered = rf"""transform(array({code_point}), code -> CASE
+        WHEN code BETWEEN 128 AND 159 THEN substr('{_WINDOWS_CHARACTERS}', code - 127, 1)
+        WHEN code BETWEEN 1 AND 55295 OR code BETWEEN 57344 AND 1114111
+            THEN decode(unhex('0000FEFF' || lpad(hex(code), 8, '0')), 'UTF-32')
+        ELSE '\ufffd' END)[0]"""
+    named = f"from_json(r'{_NAMED_CHARACTERS}', 'map<string,string>')[name]"
+    character = f"IF(startswith(name, '#'), {numbered}, {named})"
+    decoded = f"""transform(array(regexp_extract(piece, '{_REFERENCE}', 1)), name ->
+        coalesce({character} || substr(piece, length(name) + 2), piece))[0]"""
     return f"IF(contains({text}, '&'), array_join(transform(split({text}, '(?=&)'), piece -> {decoded}), ''), {text})"
 
 

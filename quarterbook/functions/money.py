@@ -8,11 +8,13 @@ TOTAL = "decimal(28,2)"
 def _cents(raw: str, dotted: str, money_type: str) -> str:
     """Read ``dotted``, the dot-decimal spelling of ``raw``, rounded half away from zero to cents.
 
-    A huge exponent stalls or fails even ``try_cast``, so scientific notation is sized as a double first.
+    The cast would also take control characters and the digits of other scripts, so those are ruled out first. A huge
+    exponent stalls or fails even ``try_cast``, so scientific notation is sized as a double.
     """
     exact = f"try_cast({dotted} AS {money_type})"
     size = f"abs(try_cast({dotted} AS double))"
-    return rf"""CASE WHEN NOT (contains({raw}, 'e') OR contains({raw}, 'E')) THEN {exact}
+    return rf"""CASE WHEN {raw} RLIKE '[^0-9 .,eE+-]' THEN NULL
+                     WHEN NOT (contains({raw}, 'e') OR contains({raw}, 'E')) THEN {exact}
                      WHEN {size} < 1e-3 AND {raw} RLIKE r'[eE][+-]?[0-9]+ *\z' THEN cast(0 AS {money_type})
                      WHEN {size} < 1e17 THEN {exact} END"""
 
@@ -39,7 +41,7 @@ def staged_amount(text: str, money_type: str = FACT_AMOUNT) -> str:
 
 def is_staged_number(text: str) -> str:
     """Whether the text spells a number for ``staged_amount``, however large; false for null."""
-    pattern = r"^\s*[+-]?([0-9]++[.,]?[0-9]*|[.,][0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+    pattern = r"^ *[+-]?([0-9]++[.,]?[0-9]*|[.,][0-9]+)([eE][+-]?[0-9]+)? *\z"
     return f"coalesce({text} RLIKE r'{pattern}', false)"
 
 

@@ -37,6 +37,7 @@ def test_ledger_amount_reads_local_numbers(check):
         "5e-3": "0.01",
     }
     junk = ["1,2,3", "R$ 10,00", "(5,00)", "inf", "NaN", "-", "", "e", "1e5d", "1" + "0" * 16, None]
+    junk += ["\x011,00", "1,00\x00", "١٢٣", "1 000", "1-"]
     check(money.ledger_amount("x"), {case: Decimal(value) for case, value in readable.items()} | dict.fromkeys(junk))
 
 

@@ -56,7 +56,13 @@ def test_only_real_anchors_count(spark):
 
 def test_character_escapes_are_decoded_once(spark):
     html = listing("?a=1&amp;b=2&c", "&amp;lt;", "&#231;&#xE3;&ccedil;&#x1F600;", "&unknown;&#0;&#99999999999;&")
-    assert hrefs_of(spark, html) == ["?a=1&b=2&c", "&lt;", "çãç😀", "&unknown;&#0;&#99999999999;&"]
+    assert hrefs_of(spark, html) == ["?a=1&b=2&c", "&lt;", "çãç😀", "&unknown;��&"]
+
+
+def test_html5_names_and_references_without_a_semicolon(spark):
+    decoded = {"2024&sol;": "2024/", "1T2024&period;zip": "1T2024.zip", "a&lowbar;b&apos;&bsol;": "a_b'\\"}
+    decoded |= {"a&#47b": "a/b", "&#x2F&#128;": "/€", "a&amp b": "a& b", "?a=1&copy=2&region": "?a=1&copy=2&region"}
+    assert hrefs_of(spark, listing(*decoded)) == list(decoded.values())
 
 
 def test_long_pages_and_long_tags_are_read_whole(spark):

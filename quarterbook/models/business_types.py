@@ -1,22 +1,26 @@
 """Learning an entity's business type from how it spreads its balances over the accounts."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quarterbook.core.frames import aggregate, derive
-from quarterbook.core.ordering import top_rows
 from quarterbook.core.workspace import materialize
-from quarterbook.models.training import class_probabilities, cross_fit, save_model, share_profiles, with_features
+from quarterbook.models.training import (
+    assign_cells,
+    class_probabilities,
+    cross_fit,
+    save_model,
+    share_profiles,
+    with_features,
+)
 from quarterbook.sources.store import Output
 
 log = logging.getLogger(__name__)
 
-# The model reads the accounts that most entities use; private sub-accounts say nothing about other entities.
-MODEL_ACCOUNTS = 48
+# Every account counts. In a chart with more shared accounts than this, the rarest share cells with others.
+MAX_CELLS = 2048
 PENALTY = 0.1
 
 
@@ -25,12 +29,10 @@ def _account_sizes(balances: DataFrame) -> DataFrame:
     return materialize(aggregate(coded, ["registro_ans", "code"], amount="sum(abs(closing))"))
 
 
-def _features(sizes: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Square roots of the account shares, which keep small accounts visible; zeros for an entity without any."""
-    profiles = share_profiles(sizes.filter(F.col("code").isin(*codes)).filter("amount > 0"), codes)
-    entities = sizes.select("registro_ans").distinct().join(profiles, "registro_ans", "left")
-    roots = f"coalesce(transform(profile, share -> sqrt(share)), array_repeat(0D, {len(codes)}))"
-    return with_features(entities, roots).drop("profile")
+def _features(sizes: DataFrame, cells: DataFrame, width: int) -> DataFrame:
+    """Square roots of the account shares, which keep small accounts visible."""
+    profiles = share_profiles(sizes, cells, width)
+    return with_features(profiles, "transform(profile, share -> sqrt(share))").drop("profile")
 
 
 def _most_likely(scored: DataFrame) -> DataFrame:
@@ -42,20 +44,22 @@ def _most_likely(scored: DataFrame) -> DataFrame:
 def impute_types(balances: DataFrame, entities: DataFrame, output: Output) -> DataFrame:
     """Each filer's ``known_type`` and a ``predicted_type`` that never saw it. Stores the model in ``output``."""
     sizes = _account_sizes(balances)
-    usage = aggregate(sizes, ["code"], n_entities="count(*)")
-    codes = [row.code for row in top_rows(usage, ["n_entities DESC", "code"], MODEL_ACCOUNTS).collect()]
+    # An account that only one entity uses can teach nothing by its code, so such accounts are pooled.
+    cells, width = assign_cells(sizes, MAX_CELLS, min_entities=2)
     labels = entities.selectExpr("registro_ans", "modalidade AS label")
-    scored, model = cross_fit(materialize(_features(sizes, codes).join(labels, "registro_ans", "left")), PENALTY)
+    examples = materialize(_features(sizes, cells, width).join(labels, "registro_ans", "left"))
+    scored, model = cross_fit(examples, PENALTY)
     predictions = materialize(_most_likely(scored).withColumnRenamed("label", "known_type"))
     if model:
         accuracy = predictions.selectExpr("avg(double(known_type = predicted_type))").first()[0]
         log.info("Business types predicted right on held-out labels: %s", accuracy)
-        save_model(model, output, accounts=codes, held_out_accuracy=accuracy)
+        save_model(model, output, cells, width=width, held_out_accuracy=accuracy)
     return predictions
 
 
 def predict_types(balances: DataFrame, output: Output) -> DataFrame:
     """Propose a type for every filer with the model that ``impute_types`` stored."""
-    model = PipelineModel.load(output.current_folders()[0])
-    features = _features(_account_sizes(balances), output.manifest()["accounts"])
-    return _most_likely(class_probabilities(model, features))
+    [folder] = output.current_folders()
+    cells = output.spark.read.parquet(f"{folder}/cells")
+    features = _features(_account_sizes(balances), cells, output.manifest()["width"])
+    return _most_likely(class_probabilities(PipelineModel.load(folder), features))

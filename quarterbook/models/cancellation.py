@@ -39,34 +39,38 @@ PENALTY = 0.05
 _RISK = "coalesce(chances['true'], IF(chances IS NULL, 0.5D, 0D)) AS risk"
 
 
-def _features(balances: DataFrame) -> DataFrame:
+def _features(balances: DataFrame, ratio_limit: float) -> DataFrame:
     """Per entity, the median of each ratio over its filings and whether that ratio is missing."""
     closings = {name: f"double(max(closing) FILTER (WHERE account = '{code}'))" for name, code in ACCOUNTS.items()}
     ratios = {name: f"median(IF(premiums > 0, {amount} / premiums, NULL))" for name, amount in RATIOS.items()}
     entities = aggregate(aggregate(balances, FILING, **closings), ["registro_ans"], **ratios)
-    values = [f"greatest(least(coalesce({name}, 0), {RATIO_LIMIT}), -{RATIO_LIMIT})" for name in RATIOS]
+    values = [f"greatest(least(coalesce({name}, 0), {ratio_limit}), -{ratio_limit})" for name in RATIOS]
     values += [f"double({name} IS NULL)" for name in RATIOS]
     return with_features(entities, f"array({', '.join(values)})").select("registro_ans", "features")
 
 
-def learn_risk(balances: DataFrame, entities: DataFrame, year: int, output: Output) -> DataFrame:
+def learn_risk(
+    balances: DataFrame, entities: DataFrame, year: int, output: Output, ratio_limit: float = RATIO_LIMIT
+) -> DataFrame:
     """The ``risk`` of each entity that filed in ``year`` and outlived it, from a model that never saw its fate.
 
-    Only that year's balances are features. The model fitted on all entities is stored in ``output``.
+    Only that year's balances are features, with each ratio clipped to ``ratio_limit`` either way. The model fitted on
+    all entities is stored in ``output``.
     """
     survivors = registry.with_dates(entities).filter(f"cancelled_on IS NULL OR year(cancelled_on) > {year}")
     labels = survivors.selectExpr("registro_ans", f"string({registry.IS_CANCELLED}) AS label")
-    examples = _features(balances.filter(f"ano = {year}")).join(labels, "registro_ans")
+    examples = _features(balances.filter(f"ano = {year}"), ratio_limit).join(labels, "registro_ans")
     scored, model = cross_fit(materialize(examples), PENALTY)
     risks = materialize(scored.selectExpr("registro_ans", "boolean(label) AS cancelled", _RISK))
     if model:
         auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(derive(risks, label="double(cancelled)"))
         log.info("Area under the ROC curve on held-out labels: %.3f", auc)
-        save_model(model, output, year=year, held_out_auc=auc)
+        save_model(model, output, year=year, ratio_limit=ratio_limit, held_out_auc=auc)
     return risks
 
 
 def score_risk(balances: DataFrame, year: int, output: Output) -> DataFrame:
     """The ``risk`` of every entity that filed in ``year``, by the model that ``learn_risk`` stored."""
     model = PipelineModel.load(output.current_folders()[0])
-    return class_probabilities(model, _features(balances.filter(f"ano = {year}"))).selectExpr("registro_ans", _RISK)
+    features = _features(balances.filter(f"ano = {year}"), output.manifest()["ratio_limit"])
+    return class_probabilities(model, features).selectExpr("registro_ans", _RISK)

@@ -2,7 +2,8 @@
 
 Figures are compared as *rates*: the logarithm of the amount per elapsed quarter. The median of the latest
 three rates is an anchor that a single typing slip cannot move. One regression for all entities then learns
-how the next rate departs from that anchor, given the recent departures and the season.
+how the next rate departs from that anchor, given the recent departures, the entity's whole history and the season.
+Every example is used; the fit is made robust by weighing each by how well it can be explained.
 """
 
 import logging
@@ -10,7 +11,7 @@ import logging
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
-from quarterbook.core.frames import aggregate, compute_once, derive
+from quarterbook.core.frames import aggregate, compute_once, derive, spread
 from quarterbook.core.workspace import materialize
 from quarterbook.models.training import save_model, with_features
 from quarterbook.operators.market import quarterly_amounts
@@ -18,34 +19,62 @@ from quarterbook.sources.store import Output
 
 log = logging.getLogger(__name__)
 
+# Quarters with features of their own. All earlier ones count through the medians of the whole history.
 LAGS = 8
-# A rate further than this from the anchor is a slip or a reversal, and is neither learnt from nor relied on.
-PLAUSIBLE = 0.4
+# Moves beyond about this are learnt by their direction more than by their size, which is often a typing slip.
+ORDINARY_MOVE = 0.4
+# The error at which an example's weight is halved, and how often the weights are renewed.
+ERROR_SCALE = 0.1
+REWEIGHTINGS = 3
+
+
+def _rate(quarter: str) -> str:
+    return f"IF(amounts[{quarter}] > 0, ln(double(amounts[{quarter}]) / (pmod({quarter}, 4) + 1)), NULL)"
+
+
+def _median(values: str) -> str:
+    return f"transform(array(array_sort(array_compact({values}))), known -> get(known, int(size(known) div 2)))[0]"
 
 
 def _with_history(cases: DataFrame) -> DataFrame:
     """Add the ``anchor`` and ``features`` for each row's ``quarter``, from the earlier entries of its ``amounts``."""
-    rates = f"""transform(sequence(quarter - 1, quarter - {LAGS}), earlier ->
-                    IF(amounts[earlier] > 0, ln(double(amounts[earlier]) / (pmod(earlier, 4) + 1)), NULL))"""
-    latest = compute_once(compute_once(cases, rates=rates), latest="array_sort(slice(array_compact(rates), 1, 3))")
-    anchored = compute_once(latest, anchor="get(latest, IF(size(latest) = 3, 1, 0))")
-    departures = f"transform(rates, rate -> IF(abs(rate - anchor) < {PLAUSIBLE}, rate - anchor, 0D))"
+    past = compute_once(cases, past="sort_array(filter(map_keys(amounts), q -> q < quarter AND amounts[q] > 0), false)")
+    rated = compute_once(
+        past,
+        rates=f"transform(sequence(quarter - 1, quarter - {LAGS}), q -> {_rate('q')})",
+        latest=f"array_sort(transform(slice(past, 1, 3), q -> {_rate('q')}))",
+        steps=f"transform(past, q -> {_rate('q')} - {_rate('q - 1')})",
+    )
+    anchored = compute_once(rated, anchor="get(latest, IF(size(latest) = 3, 1, 0))")
+    ordinary = f"transform(rates, rate -> (rate - anchor) / (1 + pow((rate - anchor) / {ORDINARY_MOVE}, 4)))"
+    direction = "transform(rates, rate -> tanh(rate - anchor))"
     present = "transform(rates, rate -> double(rate IS NOT NULL))"
     season = "transform(sequence(1, 3), place -> double(pmod(quarter, 4) = place))"
-    return with_features(anchored, f"concat({departures}, {present}, {season})")
+    level = _median(f"transform(past, q -> {_rate('q')} - anchor)")
+    seasonal_step = _median("filter(steps, (step, place) -> pmod(past[place] - quarter, 4) = 0)")
+    history = f"array(tanh({level}), tanh({_median('steps')}), tanh({seasonal_step}))"
+    values = f"concat({ordinary}, {direction}, {present}, {season}, {history})"
+    return with_features(anchored, f"transform({values}, value -> coalesce(value, 0D))")
 
 
 def _train(series: DataFrame, target: int, output: Output) -> LinearRegressionModel | None:
-    """Fit on the quarters before ``target``, store the model and load it back; ``None`` if there is no example."""
-    quarters = series.selectExpr("amounts", "explode(amounts) AS (quarter, amount)")
-    cases = quarters.filter(f"quarter < {target} AND amount > 0")
-    examples = derive(_with_history(cases), label="ln(double(amount) / (pmod(quarter, 4) + 1)) - anchor")
-    examples = materialize(examples.filter(f"abs(label) < {PLAUSIBLE}").select("features", "label"))
-    if not examples.selectExpr("var_pop(label)").first()[0]:
+    """Fit on the quarters before ``target``, store the model and load it back; ``None`` if there is no example.
+
+    The loss is Cauchy's, minimised by iteratively reweighted least squares.
+    """
+    quarters = spread(series).selectExpr("amounts", "explode(amounts) AS (quarter, amount)")
+    cases = _with_history(quarters.filter(f"quarter < {target} AND amount > 0")).filter("anchor IS NOT NULL")
+    examples = materialize(cases.selectExpr("features", f"{_rate('quarter')} - anchor AS label"))
+    n_examples, variance = examples.selectExpr("count(*)", "var_pop(label)").first()
+    if not variance:
         log.warning("The history is too short or too flat to learn from; forecasts repeat the latest rate")
         return None
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
-    return LinearRegressionModel.load(save_model(model, output))
+    fitted = derive(examples, prediction="0D")
+    for _ in range(REWEIGHTINGS):
+        weighted = derive(fitted, weight=f"1 / (1 + pow((label - prediction) / {ERROR_SCALE}, 2))").drop("prediction")
+        model = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight").fit(weighted)
+        fitted = model.transform(examples)
+    return LinearRegressionModel.load(save_model(model, output, n_examples=n_examples))
 
 
 def forecast_latest_quarter(facts: DataFrame, output: Output) -> DataFrame:

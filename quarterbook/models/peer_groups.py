@@ -3,19 +3,20 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.joins import lookup_join
 from quarterbook.core.workspace import materialize
-from quarterbook.models.training import share_profiles, with_features
+from quarterbook.functions.money import ratio, total
+from quarterbook.models.training import assign_cells, share_profiles, with_features
 from quarterbook.operators.accounts import CLAIMS_ACCOUNT
 from quarterbook.session import side_by_side
 
 # k-means can settle in a poor optimum, so the best of several seeded starts is kept.
 STARTS = 3
+# The widest vector that is clustered. A numeric chart has at most 111 codes, so each gets a cell of its own.
+MAX_CELLS = 512
 
 
 def _best_clustering(profiles: DataFrame, k: int) -> KMeansModel:
@@ -24,23 +25,35 @@ def _best_clustering(profiles: DataFrame, k: int) -> KMeansModel:
     return min(side_by_side(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
 
 
+def _measure_clusters(amounts: DataFrame, assigned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Exact means and distances over all codes, from one row per code that an entity uses."""
+    shares = derive(lookup_join(amounts, assigned, ["registro_ans"], "inner"), share=ratio("amount", "whole"))
+    sums = aggregate(shares, ["cluster", "code"], shares="sum(share)")
+    sized = lookup_join(sums, aggregate(assigned, ["cluster"], n_entities="count(*)"), ["cluster"], "inner")
+    means = materialize(sized.selectExpr("cluster", "n_entities", "code", "shares / n_entities AS mean_share"))
+    norms = aggregate(means, ["cluster"], n_codes="count(*)", norm="sum(pow(mean_share, 2))")
+    own = aggregate(
+        lookup_join(shares, means, ["cluster", "code"], "inner"),
+        ["registro_ans", "cluster"],
+        n_used="count(*)",
+        used_norm="sum(pow(mean_share, 2))",
+        squares="sum(pow(share - mean_share, 2))",
+    )
+    # On a code that it doesn't use, an entity is off by the whole mean.
+    distance = "sqrt(squares + IF(n_used = n_codes, 0, greatest(norm - used_norm, 0))) AS distance"
+    return lookup_join(own, norms, ["cluster"], "inner").selectExpr("registro_ans", "cluster", distance), means
+
+
 def cluster_by_claims_mix(balances: DataFrame, k: int = 6) -> tuple[DataFrame, DataFrame]:
     """Cluster entities by the shares of their claims leaves, from ``accounts.balances_with_leaves``.
 
-    Returns each entity's ``cluster`` and ``distance`` to its mean, and each cluster's size and mean profile.
+    Returns each entity's ``cluster`` and ``distance`` to its mean, and each cluster's size and mean share per code.
     """
     leaves = balances.filter(f"is_leaf AND startswith(account, '{CLAIMS_ACCOUNT}') AND closing > 0")
     coded = derive(leaves, code="left(account, 4)")
-    amounts = materialize(aggregate(coded, ["registro_ans", "code"], amount="sum(closing)"))
-    # Two characters follow the claims account, so a numeric chart has at most 111 such codes.
-    codes = sorted(row.code for row in amounts.select("code").distinct().collect())
-    profiles = materialize(with_features(share_profiles(amounts, codes), "profile"))
-    assigned = _best_clustering(profiles, k).transform(profiles) if codes else derive(profiles.limit(0), cluster="0")
-
-    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
-    clusters = materialize(assigned.groupBy("cluster").agg(F.count("*").alias("n_entities"), mean))
-    distance = "sqrt(aggregate(zip_with(profile, mean, (own, usual) -> pow(own - usual, 2)), 0D, (sum, x) -> sum + x))"
-    placed = assigned.join(F.broadcast(clusters), "cluster")
-    members = placed.selectExpr("registro_ans", "cluster", f"{distance} AS distance")
-    mean_profile = F.map_from_arrays(F.lit(codes).cast("array<string>"), "mean").alias("mean_profile")
-    return members, clusters.select("cluster", "n_entities", mean_profile)
+    amounts = materialize(aggregate(coded, ["registro_ans", "code"], amount=total("closing")))
+    cells, width = assign_cells(amounts, MAX_CELLS)
+    profiles = materialize(with_features(share_profiles(amounts, cells, width), "profile").drop("profile"))
+    assigned = _best_clustering(profiles, k).transform(profiles) if width > 1 else derive(profiles, cluster="0")
+    wholes = aggregate(amounts, ["registro_ans"], whole=total("amount"))
+    return _measure_clusters(amounts, materialize(assigned.drop("features").join(wholes, "registro_ans")))

@@ -1,6 +1,5 @@
 """Steps that the models share: share vectors, out-of-fold prediction and storing a fitted model."""
 
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import with_position
 from quarterbook.session import side_by_side
 from quarterbook.sources.store import Output
@@ -20,13 +20,25 @@ FOLDS = 4
 _NO_FOLD = -1
 
 
-def share_profiles(amounts: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Per entity, the ``profile`` array: each code's share of its positive ``amount`` values, in ``codes`` order."""
-    sums = aggregate(amounts, ["registro_ans", "code"], cents="double(sum(amount) * 100)")
-    parts = "map_from_entries(collect_list((code, cents)))"
+def assign_cells(amounts: DataFrame, max_cells: int, min_entities: int = 1) -> tuple[DataFrame, int]:
+    """A table with the ``cell`` of each ``code`` in a vector of bounded width, and that width.
+
+    Cells from 1 are dealt out from the commonest code on, and again from 1 once they run out, so only rare codes ever
+    share one. Cell 0 is for all the codes that fewer than ``min_entities`` use, which are not listed.
+    """
+    usage = aggregate(amounts, ["code"], n_entities="count(*)").filter(f"n_entities >= {min_entities}")
+    ranked = with_position(usage, ["n_entities DESC", "code"])
+    return ranked.selectExpr("code", f"int(1 + (pos - 1) % {max_cells}) AS cell"), 1 + min(ranked.count(), max_cells)
+
+
+def share_profiles(amounts: DataFrame, cells: DataFrame, width: int) -> DataFrame:
+    """Per entity, the ``profile`` array: each cell's share of all its ``amount`` values, or zeros if those are zero."""
+    placed = lookup_join(amounts, cells, ["code"]).fillna(0, "cell")
+    sums = aggregate(placed, ["registro_ans", "cell"], cents="double(sum(amount) * 100)")
+    parts = "map_from_entries(collect_list((cell, cents)))"
     entities = aggregate(sums, ["registro_ans"], parts=parts, whole="sum(cents)")
-    shares = "transform(codes, code -> coalesce(parts[code], 0) / whole) AS profile"
-    return entities.withColumn("codes", F.lit(list(codes)).cast("array<string>")).selectExpr("registro_ans", shares)
+    shares = f"transform(sequence(0, {width - 1}), cell -> coalesce(try_divide(parts[cell], whole), 0D)) AS profile"
+    return entities.selectExpr("registro_ans", shares)
 
 
 def with_features(rows: DataFrame, values: str) -> DataFrame:
@@ -34,10 +46,12 @@ def with_features(rows: DataFrame, values: str) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(values)))
 
 
-def save_model(model: MLWritable, output: Output, **details) -> str:
-    """Publish a fitted model, with ``details`` in its manifest, and return the folder to load it from."""
+def save_model(model: MLWritable, output: Output, cells: DataFrame | None = None, **details) -> str:
+    """Publish a fitted model with any table of ``cells`` and ``details``; return the folder to load it from."""
     version = output.next_version()
     model.write().save(f"{output.path}/{version}")
+    if cells is not None:
+        cells.write.parquet(f"{output.path}/{version}/cells")
     output.publish(version, **details)
     return f"{output.path}/{version}"
 

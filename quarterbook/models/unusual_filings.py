@@ -56,10 +56,10 @@ def balance_departures(balances: DataFrame, entities: DataFrame) -> DataFrame:
     return registry.enrich_lines(described, entities, ["modalidade"]).drop("matched")
 
 
-def ordinary_balances(departures: DataFrame) -> DataFrame:
+def ordinary_balances(departures: DataFrame, largest_ordinary: float = LARGEST_ORDINARY) -> DataFrame:
     """The model: per peer group, the usual departure, its spread and the smoothed share of each kind."""
     shares = ", ".join(f"'{kind}', (count_if(kind = '{kind}') + 1) / (count(*) + 1)" for kind in KINDS)
-    clipped = f"sign(departure) * least(abs(departure), {LARGEST_ORDINARY}D)"
+    clipped = f"sign(departure) * least(abs(departure), {largest_ordinary}D)"
     spread = f"greatest(avg(abs({clipped})), {MIN_SPREAD}D)"
     return aggregate(departures, PEERS, centre=f"avg({clipped})", spread=spread, shares=f"map({shares})")
 

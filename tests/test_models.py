@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from quarterbook.core.frames import derive, literal_rows
-from quarterbook.models import business_types, cancellation, forecast, training, unusual_filings
+from quarterbook.models import business_types, cancellation, forecast, peer_groups, training, unusual_filings
 from quarterbook.operators import ledger, registry
 from quarterbook.plans import models
 from quarterbook.plans.accounts_sql import BALANCES, TREE
@@ -53,6 +53,25 @@ def test_forecast_without_a_history_to_learn_from(spark, store):
     assert_rows(forecasts.select("registro_ans", "forecast"), [(1, 200.0), (2, -10.0)])
 
 
+def test_the_forecast_learns_large_regular_jumps_from_every_example(spark, store):
+    # Made-up entities whose rate triples in every fourth quarter.
+    quarters = [(year, quarter) for year in range(2020, 2025) for quarter in (1, 2, 3, 4)]
+    rows = [(key, year, q, Decimal(key * q * (3 if q == 4 else 1))) for key in range(1, 21) for year, q in quarters]
+    facts = frame(spark, "expense_facts", records("registro_ans ano trimestre valor_despesas", *rows))
+    for row in forecast.forecast_latest_quarter(facts, store.output("model")).collect():
+        assert row.forecast == pytest.approx(float(row.actual), rel=0.02)
+    assert store.output("model").manifest()["n_examples"] == 20 * (len(quarters) - 2)
+
+
+def test_business_types_are_learnt_from_accounts_that_few_entities_use(spark, store):
+    kinds = [(str(key), f"type {key % 4}") for key in range(200)]
+    rows = [(key, account, Decimal(100)) for key, kind in kinds for account in [*map(str, range(60)), kind]]
+    balances = literal_rows(spark, rows, "registro_ans string, account string, closing decimal(18,2)")
+    entities = literal_rows(spark, kinds, "registro_ans string, modalidade string")
+    predictions = business_types.impute_types(balances, entities, store.output("model"))
+    assert_rows(predictions.select("registro_ans", "predicted_type"), kinds)
+
+
 def test_every_filer_gets_a_known_business_type(spark, input_dir):
     sql = f"""WITH {BALANCES}, {MASTER}
               SELECT DISTINCT registro_ans, modalidade FROM balances LEFT JOIN master USING (registro_ans)"""
@@ -124,7 +143,19 @@ def test_clusters_are_settled_tight_and_stored(spark, input_dir, store):
     assert result.distance.values == pytest.approx(to_own, abs=1e-9)
     assert np.mean(to_own <= to_nearest + 1e-12) >= 0.99
     assert (to_own**2).sum() <= 0.25 * ((profiles - profiles.mean()) ** 2).values.sum()
-    assert_rows(store.table("peer_clusters").read().drop("mean_profile"), list(Counter(result.cluster).items()))
+    sizes = Counter(result.cluster)
+    stored = [(cluster, sizes[cluster], code, share) for (cluster, code), share in means.stack().items() if share]
+    assert_rows(store.table("peer_clusters").read(), stored)
+
+
+def test_distances_stay_exact_with_more_codes_than_cells(spark, monkeypatch):
+    monkeypatch.setattr(peer_groups, "MAX_CELLS", 3)
+    rows = [(str(n), account, Decimal(1), True) for n in range(10) for account in ("41", f"41é{n}")]
+    balances = literal_rows(spark, rows, "registro_ans string, account string, closing decimal(18,2), is_leaf boolean")
+    members, means = peer_groups.cluster_by_claims_mix(balances, k=2)
+    sizes = dict(rows_of(means.select("cluster", "n_entities")))
+    for _, cluster, distance in rows_of(members):
+        assert distance == pytest.approx(math.sqrt(1 - 1 / sizes[cluster]) / 2)
 
 
 def test_planted_errors_rank_among_the_most_unusual_filings(spark, tables, balances):

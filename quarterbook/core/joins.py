@@ -22,18 +22,26 @@ def _hot_hashes(rows: DataFrame, key_hash: str, partitions: int) -> list[int]:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt_from: str = "*"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt_from: str = "*",
+    table_bytes: int = 0,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to ``table`` as an ``inner``, ``left``, ``semi`` or ``anti`` join.
 
     A table under the session's broadcast threshold is joined in place and the rows never move. Beyond it,
     the rows of each hot key are salted over all shuffle partitions and the table's rows for that key are
     copied to match. Finding the hot keys reads ``rows`` a second time, so materialize it if that is costly.
-    Naming a column that varies within a key as ``salt_from`` spares reading all the others.
+    Naming a column that varies within a key as ``salt_from`` spares reading all the others. Give
+    ``table_bytes`` where the table takes far more memory than its compressed files suggest.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
+    if max(estimated_bytes(table), table_bytes) <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), list(keys), how)
+    if table_bytes:
+        table = table.hint("merge")
 
     partitions = settings.numShufflePartitions()
     key_hash = f"xxhash64({', '.join(keys)})"

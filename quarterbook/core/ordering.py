@@ -28,7 +28,7 @@ class _RunningSum(NamedTuple):
     whole: str
 
 
-def _sort_columns(order: Sequence[str]) -> list[Column]:
+def sort_columns(order: Sequence[str]) -> list[Column]:
     terms = (term.partition(" ") for term in order)
     return [_DIRECTIONS[direction](name) for name, _, direction in terms]
 
@@ -37,7 +37,7 @@ def top_rows(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows, numbered by ``pos``. Each task hands on only its own best ``k``."""
     # The window sees only k rows. Its constant partition spares the log Spark's warning about unbounded ones.
     window = f"PARTITION BY spark_partition_id() * 0 ORDER BY {', '.join(order)}"
-    return derive(rows.orderBy(_sort_columns(order)).limit(k), pos=f"row_number() OVER ({window})")
+    return derive(rows.orderBy(sort_columns(order)).limit(k), pos=f"row_number() OVER ({window})")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
@@ -59,7 +59,7 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Each sorted slice numbers its own rows, and only the slices' sizes are gathered to shift those numbers.
     """
-    ordered = rows.orderBy(_sort_columns(order))
+    ordered = rows.orderBy(sort_columns(order))
     # A generated id holds the partition number above bit 33 and the row's place in the partition below.
     numbered = checkpoint(ordered.selectExpr("monotonically_increasing_id() AS pos", "*"))
     sizes = dict(numbered.selectExpr("shiftright(pos, 33) AS slice").groupBy("slice").count().collect())
@@ -74,7 +74,7 @@ def _sum_in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     Windows run inside a slice, and each group carries one subtotal per slice into its later slices. The slices
     are stored because their bounds come from a sample, and both uses must see the same ones.
     """
-    sliced = rows.repartitionByRange(*_sort_columns([*group, *order]))
+    sliced = rows.repartitionByRange(*sort_columns([*group, *order]))
     # As one struct, the group's columns match in the join below even where they are null.
     sliced = materialize(derive(sliced, _slice="spark_partition_id()", _group=f"struct({', '.join(group) or 0})"))
 

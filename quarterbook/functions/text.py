@@ -8,6 +8,9 @@ WHITE_SPACE = (
 # Words that mark an account description as a claims expense.
 CLAIMS_KEYWORDS = ("EVENTO", "SINISTRO")
 
+# Java's matcher may recurse for every character of the text and part of the pattern; this much fits any stack.
+_SAFE_MATCH_DEPTH = 4000
+
 
 def strip_space(text: str) -> str:
     """The text without outer white space; ``trim`` would leave tabs and no-break spaces."""
@@ -40,6 +43,20 @@ def mentions_claims(description: str) -> str:
     return f"coalesce({description} RLIKE '(?i){'|'.join(CLAIMS_KEYWORDS)}', false)"
 
 
+def finds_pattern(text: str, pattern: str) -> str:
+    """Whether a valid regular expression occurs in the text: false for null, and null if it overflows the stack.
+
+    An overflow inside Spark's own matching ends the executor, whereas a reflective call turns it into an ordinary
+    failure. That call matches whole texts and compiles each time, so it is kept for long ones.
+    """
+    # The line break ends any comment that the pattern closes with, and is itself ignored.
+    anywhere = rf"concat('(?s:.*?)(?:', {pattern}, '(?x)\n)(?s:.*)')"
+    return f"""CASE WHEN {text} IS NULL THEN false
+                    WHEN (octet_length({text}) + 1L) * octet_length({pattern}) <= {_SAFE_MATCH_DEPTH}
+                        THEN regexp_instr({text}, {pattern}) > 0
+                    ELSE boolean(try_reflect('java.util.regex.Pattern', 'matches', {anywhere}, {text})) END"""
+
+
 def repair_garbled(text: str) -> str:
     """Undo one reading of UTF-8 bytes as Latin-1, so that ``Ã§`` is ``ç`` again; other text is unchanged."""
     reread = f"try_validate_utf8(cast(encode({text}, 'ISO-8859-1') AS string))"

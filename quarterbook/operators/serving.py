@@ -4,15 +4,17 @@ Requests are a table and are answered together. Equal requests are worked out on
 joined to each of them.
 """
 
-from itertools import batched
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.frames import aggregate, compute_once, derive, tasks_for
 from quarterbook.core.joins import lookup_join
-from quarterbook.core.ordering import rank_within, top_rows
+from quarterbook.core.ordering import rank_within, sort_columns, top_rows
 from quarterbook.core.workspace import materialize
 from quarterbook.functions.money import served_amount, total
+from quarterbook.functions.text import finds_pattern
+from quarterbook.session import side_by_side
 
 PROFILE = ("registro_ans", "razao_social", "uf", "modalidade")
 LIST_ORDER = ("razao_social NULLS LAST", "cnpj NULLS LAST")
@@ -20,8 +22,10 @@ LIST_PAGE_SIZE = 10
 MAX_LIST_PAGE_SIZE = 100
 HISTORY_PAGE_SIZE = 100
 
-# Search patterns that one pass over the entity list tests.
-PATTERNS_PER_PASS = 200
+# List entries that a search pattern is tested on in one go.
+BLOCK_ENTRIES = 512
+# A long page is expanded to its positions in stretches of this many.
+_PAGE_STRETCH = 4096
 
 _PATTERN = "lower(coalesce(search_term, ''))"
 _HISTORY_ENTRY = "struct(ano, trimestre, valor_despesas) AS item"
@@ -85,21 +89,27 @@ def _with_paging(requests: DataFrame, endpoint: str, default_size: int) -> DataF
     return derive(asked, page_no="coalesce(page_no, 1)", page_size=f"coalesce(page_size, {default_size})")
 
 
-def _answer_pages(requests: DataFrame, ranked: DataFrame, key: str, name: str) -> DataFrame:
-    """Give each request with status ``ok`` its page of the ``item`` values that are ranked within its ``key``.
+def _asked_pages(requests: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
+    """Each distinct page that is asked for and has items, with the ``first`` and ``last`` position that it covers."""
+    pages = requests.filter("status = 'ok'").select(key, "page_no", "page_size").distinct()
+    bounds = {"first": "(page_no - 1L) * page_size + 1", "last": "least(bigint(page_no) * page_size, n_items)"}
+    return derive(lookup_join(pages, sizes, [key], "inner"), **bounds).filter("first <= last")
+
+
+def _answer_pages(requests: DataFrame, sizes: DataFrame, items: DataFrame, key: str, name: str) -> DataFrame:
+    """Give each request with status ``ok`` its page, from each key's ``n_items`` and its ``item`` at each ``pos``.
 
     A page is expanded to the positions that it covers, which makes the lookup an equi-join whose size is
     that of the answers.
     """
     page = [key, "page_no", "page_size"]
-    items = materialize(ranked.selectExpr(key, "pos", "group_size", "item"))
-    sizes = items.filter("pos = 1").selectExpr(key, "group_size AS n_items")
-    pages = lookup_join(requests.filter("status = 'ok'").selectExpr(*page).distinct(), sizes, [key], "inner")
-    first, last = "(page_no - 1L) * page_size + 1", "least(bigint(page_no) * page_size, n_items)"
-    wanted = pages.selectExpr(*page, f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL)) AS pos")
+    stretches = derive(_asked_pages(requests, sizes, key), first=f"explode(sequence(first, last, {_PAGE_STRETCH}L))")
+    wanted = stretches.selectExpr(*page, f"explode(sequence(first, least(first + {_PAGE_STRETCH - 1}, last))) AS pos")
     filled = materialize(aggregate(wanted.join(items, [key, "pos"]), page, items=_PAGE_ITEMS))
+    in_memory = filled.selectExpr("coalesce(sum(64L * size(items) + octet_length(string(items))), 0)").first()[0]
 
-    answered = lookup_join(lookup_join(requests.selectExpr("request_id", "status", *page), sizes, [key]), filled, page)
+    sized = lookup_join(requests.selectExpr("request_id", "status", *page), sizes, [key])
+    answered = lookup_join(sized, filled, page, table_bytes=in_memory)
     results = {
         "total_items": "coalesce(n_items, 0)",
         "total_pages": _page_count("coalesce(n_items, 0)", "page_size"),
@@ -117,41 +127,83 @@ def _documents(ranked: DataFrame, group: list[str], page_size: int) -> DataFrame
     return aggregate(paged, [*group, "page", "group_size"], data=_PAGE_ITEMS).selectExpr(*group, "page", "data", meta)
 
 
-def _ranked_history(expenses: DataFrame) -> DataFrame:
-    entries = expenses.filter("cnpj IS NOT NULL").selectExpr("cnpj", "row_id", _HISTORY_ENTRY)
-    return rank_within(entries, ["cnpj"], ["row_id"])
+def _history_entries(expenses: DataFrame) -> DataFrame:
+    return expenses.filter("cnpj IS NOT NULL").selectExpr("cnpj", "row_id", _HISTORY_ENTRY)
 
 
 def answer_histories(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     """One page of a tax id's report rows, in stored order, for each ``history`` request."""
     asked = _with_paging(requests, "history", HISTORY_PAGE_SIZE)
     judged = derive(asked, status="IF(page_no < 1 OR page_size < 1, 'invalid', 'ok')")
-    wanted = lookup_join(expenses, asked.select("cnpj").distinct(), ["cnpj"], "semi")
-    return _answer_pages(judged, _ranked_history(wanted), "cnpj", "entries")
+    wanted = materialize(lookup_join(_history_entries(expenses), asked.select("cnpj").distinct(), ["cnpj"], "semi"))
+    sizes = aggregate(wanted, ["cnpj"], n_items="count(*)")
+    return _answer_pages(judged, sizes, rank_within(wanted, ["cnpj"], ["row_id"]), "cnpj", "entries")
 
 
 def history_documents(expenses: DataFrame, page_size: int = HISTORY_PAGE_SIZE) -> DataFrame:
     """Every page of every tax id's history as a document with ``data`` and ``meta``."""
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    return _documents(_ranked_history(expenses), ["cnpj"], page_size)
+    return _documents(rank_within(_history_entries(expenses), ["cnpj"], ["row_id"]), ["cnpj"], page_size)
+
+
+def _list_blocks(entities: DataFrame) -> DataFrame:
+    """The entity list cut into arrays of ``entries``, whose ``block`` numbers rise in list order."""
+    ordered = entities.select("razao_social", "cnpj").orderBy(sort_columns(LIST_ORDER))
+    entry = "struct(razao_social, cnpj, lower(razao_social) AS name) AS item"
+    numbered = ordered.selectExpr("monotonically_increasing_id() AS pos", entry)
+    return materialize(aggregate(derive(numbered, block=f"pos div {BLOCK_ENTRIES}"), ["block"], entries=_PAGE_ITEMS))
+
+
+def _with_blocks(patterns: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Pair each valid pattern with each block.
+
+    A regular expression offers no key to join on. The blocks are dealt into lanes, one per task, and only the patterns
+    are copied to every lane.
+    """
+    lanes = tasks_for(blocks)
+    copied = patterns.filter("is_valid").selectExpr("pattern", f"explode(sequence(0, {lanes - 1})) AS lane")
+    dealt = derive(blocks, lane=f"pmod(hash(block), {lanes})").repartition(lanes, "lane")
+    return dealt.join(copied.hint("shuffle_hash"), "lane")
+
+
+def _with_verdicts(pairs: DataFrame) -> DataFrame:
+    """Add whether ``pattern`` finds each of the ``entries``; null where it is too deep to be tried on one."""
+    found = f"pattern = '' OR {finds_pattern('entry.name', 'pattern')} OR {finds_pattern('entry.cnpj', 'pattern')}"
+    return compute_once(pairs, verdicts=f"transform(entries, entry -> {found})")
 
 
 def search(entities: DataFrame, patterns: DataFrame) -> DataFrame:
     """One row per valid one of the ``search_patterns`` and list entry whose lower-cased name or tax id contains it.
 
-    A regular expression offers no key to join on. The patterns are instead written into the plan, a fixed
-    number per pass, where each is compiled once and the list is scanned without a shuffle.
+    An entry on which a pattern overflows the stack is listed too, with ``is_decided`` false.
     """
-    spark = entities.sparkSession
-    entries = materialize(entities.selectExpr("razao_social", "cnpj", "lower(razao_social) AS name"))
-    matches = entries.selectExpr("'' AS pattern", "razao_social", "cnpj").limit(0)
-    for batch in batched(patterns.filter("is_valid").toLocalIterator(), PATTERNS_PER_PASS):
-        named = {f"p{index}": row.pattern for index, row in enumerate(batch)}
-        tests = ", ".join(f"IF(:{p} = '' OR name RLIKE :{p} OR cnpj RLIKE :{p}, :{p}, NULL)" for p in named)
-        query = f"SELECT explode(array_compact(array({tests}))) AS pattern, razao_social, cnpj FROM {{entries}}"
-        matches = matches.union(materialize(spark.sql(query, args=named, entries=entries)))
-    return matches
+    tested = _with_verdicts(_with_blocks(patterns, _list_blocks(entities)))
+    hits = "filter(arrays_zip(entries, verdicts), hit -> hit.verdicts IS NOT FALSE)"
+    listed = tested.selectExpr("pattern", f"inline({hits}) AS (entry, verdict)")
+    return listed.selectExpr("pattern", "entry.razao_social", "entry.cnpj", "verdict IS NOT NULL AS is_decided")
+
+
+def _match_counts(patterns: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per pattern and block with matches: their positions ``low`` to ``high``, and whether a test ``failed``."""
+    counted = _with_verdicts(_with_blocks(patterns, blocks)).selectExpr(
+        "pattern", "block", "size(array_remove(verdicts, false)) AS n", "exists(verdicts, v -> v IS NULL) AS failed"
+    )
+    placed = derive(counted.filter("n > 0"), high="sum(n) OVER (PARTITION BY pattern ORDER BY block)")
+    return materialize(derive(placed, low="high - n + 1"))
+
+
+def _matches_on_pages(pages: DataFrame, counts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The numbered matches of just those blocks that one of the ``pages`` reaches into."""
+
+    def with_zones(ranges: DataFrame, start: str, end: str) -> DataFrame:
+        return derive(ranges, zone=f"explode(sequence({start} div {BLOCK_ENTRIES}, {end} div {BLOCK_ENTRIES}))")
+
+    near = with_zones(pages, "first", "last").join(with_zones(counts, "low", "high"), ["pattern", "zone"])
+    touched = near.filter("first <= high AND low <= last").select("pattern", "block", "low").distinct()
+    matches = "posexplode(filter(entries.cnpj, (cnpj, place) -> verdicts[place])) AS (place, item)"
+    expanded = _with_verdicts(touched.join(blocks, "block")).selectExpr("pattern", "low", matches)
+    return expanded.selectExpr("pattern", "low + place AS pos", "item")
 
 
 def search_patterns(requests: DataFrame) -> DataFrame:
@@ -162,14 +214,22 @@ def search_patterns(requests: DataFrame) -> DataFrame:
 
 
 def answer_searches(requests: DataFrame, entities: DataFrame) -> DataFrame:
-    """One page of matching tax ids, by name, for each ``list`` request. An empty term matches every entry."""
+    """One page of matching tax ids, by name, for each ``list`` request. An empty term matches every entry.
+
+    Matches are only counted at first. A term that is no regular expression, or that overflows the stack on some entry,
+    gives the status ``error`` and leaves the other requests answered.
+    """
     asked = derive(_with_paging(requests, "list", LIST_PAGE_SIZE), pattern=_PATTERN)
-    patterns = search_patterns(requests)
+    steps = partial(search_patterns, requests), partial(_list_blocks, entities)
+    patterns, blocks = side_by_side(requests.sparkSession, *steps)
+    counts = _match_counts(patterns, blocks)
+    faults = patterns.filter("NOT is_valid").select("pattern").union(counts.filter("failed").select("pattern"))
     status = f"""CASE WHEN page_no < 1 OR page_size NOT BETWEEN 1 AND {MAX_LIST_PAGE_SIZE} THEN 'invalid'
-                      WHEN is_valid THEN 'ok' ELSE 'error' END"""
-    judged = derive(lookup_join(asked, patterns, ["pattern"]), status=status)
-    matches = rank_within(search(entities, patterns), ["pattern"], LIST_ORDER)
-    return _answer_pages(judged, derive(matches, item="cnpj"), "pattern", "cnpjs")
+                      WHEN failed THEN 'error' ELSE 'ok' END"""
+    judged = derive(lookup_join(asked, derive(faults.distinct(), failed="true"), ["pattern"]), status=status)
+    sizes = aggregate(counts, ["pattern"], n_items="max(high)")
+    items = _matches_on_pages(_asked_pages(judged, sizes, "pattern"), counts, blocks)
+    return _answer_pages(judged, sizes, items, "pattern", "cnpjs")
 
 
 def list_documents(entities: DataFrame, page_size: int = LIST_PAGE_SIZE) -> DataFrame:

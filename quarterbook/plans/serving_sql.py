@@ -47,7 +47,7 @@ terms AS MATERIALIZED (
 matches AS (
     FROM terms JOIN entities ON term = '' OR regexp_matches(lower(razao_social), term) OR regexp_matches(cnpj, term))"""
 
-ENTITY_SEARCH = f"WITH {_MATCHES} SELECT term AS pattern, razao_social, cnpj FROM matches"
+ENTITY_SEARCH = f"WITH {_MATCHES} SELECT term AS pattern, razao_social, cnpj, true AS is_decided FROM matches"
 
 ENTITY_SEARCH_PAGES = f"""WITH {_MATCHES},
 lists AS (SELECT term, list(cnpj ORDER BY pos) AS items FROM matches GROUP BY term),

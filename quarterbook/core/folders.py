@@ -29,6 +29,10 @@ class Folder:
         entries = self.file_system.listStatus(self.location(subfolder))
         return [entries[index].getPath().getName() for index in range(len(entries))]
 
+    def touch(self, name: str) -> None:
+        """Add an empty file unless it is there already."""
+        self.file_system.createNewFile(self.location(name))
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self.location(name))
         try:

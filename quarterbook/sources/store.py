@@ -3,10 +3,14 @@
 Every write goes to a new ``version=N`` folder and ends by adding a manifest there. Readers follow the
 highest version that has one. A job that stops halfway therefore leaves the previous output in force, and
 its leftovers are never read. An output has one writer at a time.
+
+A stream adds a version with every batch, so an empty marker under ``_milestones`` records every so many versions. The
+newest version is then found by a few existence checks, however many there are and whichever old ones were cleared.
 """
 
 import json
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +20,7 @@ from quarterbook.core.folders import Folder
 from quarterbook.core.workspace import scratch_path
 
 MANIFEST = "_manifest.json"
+MILESTONE_VERSIONS = 32
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -28,6 +33,10 @@ def with_batch(schema: StructType) -> StructType:
     return StructType(list(schema)).add("batch", "long")
 
 
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 class Output:
     """A versioned folder of files in any format."""
 
@@ -36,13 +45,26 @@ class Output:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def _versions(self) -> list[int]:
-        names = (name for name in self._folder.names() if name.startswith("version="))
-        return sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
+    def _last_milestone(self) -> int:
+        def is_ahead(number: int) -> bool:
+            return not self._folder.exists(f"_milestones/{number}")
+
+        beyond = 1
+        while not is_ahead(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_ahead) - 1
+
+    def _newest_version(self) -> int:
+        """The highest number in use, whether or not it was published."""
+        if not (milestone := self._last_milestone()):
+            names = (name for name in self._folder.names() if name.startswith("version="))
+            return max((int(name.removeprefix("version=")) for name in names), default=0)
+        candidates = range((milestone + 1) * MILESTONE_VERSIONS - 1, 0, -1)
+        return next((number for number in candidates if self._folder.exists(f"version={number}")), 0)
 
     def manifest(self) -> dict | None:
         """The manifest of the version in force, or ``None`` if nothing was published."""
-        for number in self._versions():
+        for number in range(self._newest_version(), 0, -1):
             if self._folder.exists(f"version={number}/{MANIFEST}"):
                 return json.loads(self._folder.read_text(f"version={number}/{MANIFEST}"))
         return None
@@ -57,7 +79,10 @@ class Output:
 
     def next_version(self) -> str:
         """The name of an unused version folder."""
-        return f"version={max(self._versions(), default=0) + 1}"
+        number = self._newest_version() + 1
+        if number % MILESTONE_VERSIONS == 0:
+            self._folder.touch(f"_milestones/{number // MILESTONE_VERSIONS}")
+        return f"version={number}"
 
     def publish(self, version: str, **details) -> None:
         """Put a fully written version in force, with ``details`` kept in its manifest."""
@@ -73,20 +98,40 @@ class Table(Output):
             self.publish(self.next_version(), folders=[], schema=schema.jsonValue())
         return self
 
-    def read(self) -> DataFrame:
-        """The published rows. The frame stays on this version whatever is written later."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The published rows. The frame stays on this version whatever is written later.
+
+        Given ``partitions`` such as ``bucket=3``, the folders of all others are not even listed.
+        """
         manifest = self.manifest()
         if manifest is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        return self._scan(manifest["folders"], StructType.fromJson(manifest["schema"]))
+        folders = [folder for folder in manifest["folders"] if partitions is None or _partition(folder) in partitions]
+        return self._scan(folders, StructType.fromJson(manifest["schema"]))
+
+    def partitions(self) -> list[str]:
+        """The partition of each stored folder; one that was added to comes several times."""
+        return [_partition(folder) for folder in self._stored_folders()]
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **details) -> DataFrame:
         """Make ``rows`` the whole table and return it as stored."""
-        return self._commit(rows, partition_by, [], details)
+        version, written = self._write(rows, partition_by)
+        self.publish(version, folders=written, schema=rows.schema.jsonValue(), **details)
+        return self._scan(written, rows.schema)
 
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """Replace the partitions that occur in ``rows``; the others stay where they are, unread."""
-        return self._commit(rows, partition_by, self._stored_folders(), {})
+        stored = self._stored_folders()
+        version, written = self._write(rows, partition_by)
+        folders = list({_partition(folder): folder for folder in stored + written}.values())
+        self.publish(version, folders=folders, schema=rows.schema.jsonValue())
+        return self._scan(folders, rows.schema)
+
+    def add(self, rows: DataFrame, partition_by: Sequence[str], retire: Collection[str] = (), **details) -> None:
+        """In one step, take the partitions to ``retire`` out of the table and add ``rows`` to theirs."""
+        kept = [folder for folder in self._stored_folders() if _partition(folder) not in retire]
+        version, written = self._write(rows, partition_by)
+        self.publish(version, folders=kept + written, schema=rows.schema.jsonValue(), **details)
 
     def put_batch(self, rows: DataFrame, batch: int) -> None:
         """Append rows under a ``batch`` number. Putting a batch again replaces it, so retries double nothing."""
@@ -103,7 +148,8 @@ class Table(Output):
     def _stored_folders(self) -> list[str]:
         return (self.manifest() or {}).get("folders", [])
 
-    def _commit(self, rows: DataFrame, partition_by: Sequence[str], stored: list[str], details: dict) -> DataFrame:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> tuple[str, list[str]]:
+        """Write a new version without publishing it; return its name and its folders."""
         version = self.next_version()
         # Rebalancing gathers each partition into few files and splits the large ones over many tasks.
         balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -111,18 +157,35 @@ class Table(Output):
         written = [version]
         for _ in partition_by:
             written = [f"{parent}/{name}" for parent in written for name in self._folder.names(parent) if "=" in name]
-        folders = list({folder.partition("/")[2]: folder for folder in stored + written}.values())
-        self.publish(version, folders=folders, schema=rows.schema.jsonValue(), **details)
-        return self._scan(folders, rows.schema)
+        return version, written
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        # Below the table's own folder, the folder name would stand in for any column that is called ``version``.
+        base = self.path if _partition(folders[0]) else f"{self.path}/{folders[0]}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
         stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return stored.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
+class TableSet(Output):
+    """Several Parquet tables under one manifest, so that they are replaced all together or not at all."""
+
+    def replace(self, **tables: DataFrame) -> None:
+        version = self.next_version()
+        for name, rows in tables.items():
+            rows.write.parquet(f"{self.path}/{version}/{name}")
+        self.publish(version, schemas={name: rows.schema.jsonValue() for name, rows in tables.items()})
+
+    def read(self, name: str) -> DataFrame:
+        manifest = self.manifest()
+        if manifest is None:
+            raise FileNotFoundError(f"No tables have been published at {self.path}")
+        reader = self.spark.read.schema(StructType.fromJson(manifest["schemas"][name]))
+        return reader.parquet(f"{self.path}/{manifest['folders'][0]}/{name}")
+
+
 class Store:
     """The output folder of a job. Without a path, a new one is taken in the shared scratch space."""
 
@@ -133,5 +196,8 @@ class Store:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 
+    def table_set(self, name: str) -> TableSet:
+        return TableSet(self.spark, f"{self.path}/{name}")
+
     def output(self, name: str) -> Output:
         return Output(self.spark, f"{self.path}/{name}")

@@ -4,9 +4,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from quarterbook.core.folders import Folder
 from quarterbook.core.workspace import checkpoint, materialize, scratch_scope, shared_folder
 from quarterbook.session import side_by_side
-from quarterbook.sources.store import Store
+from quarterbook.sources.store import MILESTONE_VERSIONS, Store
 from tests.compare import assert_rows
 
 
@@ -45,6 +46,18 @@ def test_putting_a_batch_again_replaces_it(spark, store):
     assert table.last_batch() == 10
 
 
+def test_the_newest_of_many_versions_is_found_without_listing_them(store, monkeypatch):
+    output = store.output("long lived")
+    for number in range(1, 5 * MILESTONE_VERSIONS):
+        assert (version := output.next_version()) == f"version={number}"
+        output.publish(version, number=number)
+    monkeypatch.delattr(Folder, "names")
+    # A run stops after taking a milestone's number, and another after starting to write there.
+    assert output.next_version() == output.next_version() == f"version={number + 1}"
+    Path(store.path, "long lived", f"version={number + 1}").mkdir()
+    assert output.manifest()["number"] == number and output.next_version() == f"version={number + 2}"
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert all(str(shared) in path for path in materialize(spark.range(3)).inputFiles())

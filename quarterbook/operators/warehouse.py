@@ -10,7 +10,7 @@ from quarterbook.core.frames import aggregate, compute_once, derive
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import first_per_group, with_position
 from quarterbook.functions.money import FACT_AMOUNT, TOTAL, is_staged_number, served_amount, staged_amount, total
-from quarterbook.functions.periods import PERIOD
+from quarterbook.functions.periods import PERIOD, PERIOD_KEY
 from quarterbook.functions.text import whole_number
 from quarterbook.operators.ledger import FILING
 from quarterbook.operators.registry import ATTRIBUTES, FILE_ORDER
@@ -51,6 +51,18 @@ def _with_numbers(report: DataFrame) -> DataFrame:
     )
 
 
+def split_by_filing(report: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The report rows that name an entity and a real quarter, with those as numbers; and the others as they were."""
+    numbered, usable = _with_numbers(report), f"key_number IS NOT NULL AND {_VALID_YEAR} AND {_VALID_QUARTER}"
+    typed = derive(
+        numbered.filter(usable),
+        registro_ans="key_number",
+        ano="try_cast(year_number AS int)",
+        trimestre="try_cast(quarter_number AS int)",
+    )
+    return typed.select(report.columns), numbered.filter(f"({usable}) IS NOT TRUE").select(report.columns)
+
+
 def stage_facts(report: DataFrame, dim: DataFrame) -> DataFrame:
     """Add to each report row its typed values and the first ``reason`` to reject it, which is null if it loads."""
     typed = compute_once(_with_numbers(report), amount=staged_amount("string(valor_despesas)"))
@@ -174,31 +186,40 @@ def merge_actions(before: DataFrame, after: DataFrame, last_id: int) -> DataFram
     )
 
 
-def mart_moments(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    """Count, total and sum of squared deviations per name and state: a mart that new facts can be folded into."""
+def quarter_digests(facts: DataFrame, dim: DataFrame) -> dict[str, str]:
+    """For each period, a short text that changes whenever its facts or any name or state in the dimension do."""
+
+    def digest(*columns: str) -> str:
+        return f"concat_ws(':', count(*), sum(cast(xxhash64({', '.join(columns)}) AS decimal(28,0))))"
+
+    names = dim.selectExpr(digest("registro_ans", "razao_social IS NULL", *SUMMARY_KEY)).first()[0]
+    periods = aggregate(derive(facts, period=PERIOD_KEY), ["period"], digest=digest("registro_ans", "valor_despesas"))
+    return {str(period): f"{own}/{names}" for period, own in periods.collect()}
+
+
+def quarter_moments(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Count, total and sum of squared deviations per ``period``, name and state: the parts of a mart."""
     named = dim.selectExpr("registro_ans", *SUMMARY_KEY).dropna()
     return aggregate(
-        lookup_join(facts, named, ["registro_ans"], "inner"),
-        SUMMARY_KEY,
+        lookup_join(derive(facts, period=PERIOD_KEY), named, ["registro_ans"], "inner"),
+        ["period", *SUMMARY_KEY],
         n_facts="count(*)",
         valor_total=total("valor_despesas"),
         squares="var_pop(valor_despesas) * count(*)",
     )
 
 
-def fold_moments(stored: DataFrame, addition: DataFrame) -> DataFrame:
-    """Combine two ``mart_moments`` by the pairwise update of Chan, Golub and LeVeque, with each row's ``action``."""
-    moments = "struct(n_facts AS n, valor_total AS total, double(valor_total) / n_facts AS mean, squares)"
-    old = stored.selectExpr(*SUMMARY_KEY, f"{moments} AS old")
-    new = addition.selectExpr(*SUMMARY_KEY, f"{moments} AS new")
-    between = "pow(new.mean - old.mean, 2) * old.n * new.n / (old.n + new.n)"
-    return old.join(new, list(SUMMARY_KEY), "full").selectExpr(
-        *SUMMARY_KEY,
-        "coalesce(old.n + new.n, old.n, new.n) AS n_facts",
-        f"cast(coalesce(old.total + new.total, old.total, new.total) AS {TOTAL}) AS valor_total",
-        f"coalesce(old.squares + new.squares + {between}, old.squares, new.squares) AS squares",
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' ELSE 'updated' END AS action",
-    )
+def fold_moments(quarters: DataFrame, before: DataFrame) -> DataFrame:
+    """Combine ``quarter_moments`` as Chan, Golub and LeVeque do, with each row's ``action`` since ``before``."""
+    group = f"OVER (PARTITION BY {', '.join(SUMMARY_KEY)})"
+    centred = derive(quarters, mean=f"double(sum(valor_total) {group}) / sum(n_facts) {group}")
+    between = "n_facts * pow(double(valor_total) / n_facts - mean, 2)"
+    sums = {"n_facts": "sum(n_facts)", "valor_total": total("valor_total"), "squares": f"sum(squares + {between})"}
+    figures = "struct(n_facts, valor_total)"
+    earlier = before.selectExpr(*SUMMARY_KEY, f"{figures} AS old")
+    compared = aggregate(centred, SUMMARY_KEY, **sums).join(earlier, list(SUMMARY_KEY), "left")
+    action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN old = {figures} THEN 'kept' ELSE 'updated' END"
+    return derive(compared, action=action).drop("old")
 
 
 def mart_statistics(mart: DataFrame) -> DataFrame:
@@ -215,13 +236,7 @@ def mart_statistics(mart: DataFrame) -> DataFrame:
 
 def reconcile(report: DataFrame, facts: DataFrame) -> DataFrame:
     """Compare a text report with the facts of the quarters that it covers, per entity and quarter."""
-    usable = _with_numbers(report).filter(f"key_number IS NOT NULL AND {_VALID_YEAR} AND {_VALID_QUARTER}")
-    typed = derive(
-        usable,
-        registro_ans="key_number",
-        ano="try_cast(year_number AS int)",
-        trimestre="try_cast(quarter_number AS int)",
-    )
+    typed, _ = split_by_filing(report)
     reported = typed.selectExpr(*FILING, f"{served_amount('valor_despesas')} AS reported")
     # At most four quarters for each year up to LAST_YEAR.
     covered = facts.join(F.broadcast(typed.select(*PERIOD).distinct()), list(PERIOD), "semi")

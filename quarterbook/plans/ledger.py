@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.operators import audits, ledger, registry, sketches
+from quarterbook.operators import audits, histories, ledger, registry, sketches
 from quarterbook.operators.ledger import FILING
 from quarterbook.plans.findings import set_aside
 from quarterbook.sources.store import Store
@@ -64,6 +64,11 @@ def restatement_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.restatements(ledger.claims_lines(_lines(spark, input_dir)))
 
 
+def claims_development(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each quarter's claims total as it was known at every month end, while late and republished filings moved it."""
+    return histories.claims_development(ledger.claims_lines(_lines(spark, input_dir)))
+
+
 def reference_date_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Archives whose name gives no quarter or another one than the dates inside."""
     return audits.archive_dates(_lines(spark, input_dir))

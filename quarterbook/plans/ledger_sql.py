@@ -91,3 +91,23 @@ KEY_NORMALISE = f"WITH {LINES} SELECT reg_ans, registro_ans, count(*) AS n_lines
 CLAIMS_FILTER = f"""WITH {LINES}
 SELECT archive_name, member_name, row_pos, registro_ans, ano, trimestre, closing AS amount
 FROM lines WHERE has_period AND is_claims"""
+
+CLAIMS_DEVELOPMENT = f"""WITH {CLAIMS},
+filed AS (FROM claims WHERE registro_ans IS NOT NULL),
+months AS (
+    SELECT ano, trimestre, last_day(unnest(generate_series(
+        date_trunc('month', min(landed_at)), (SELECT max(landed_at) FROM filed), INTERVAL 1 MONTH))) AS as_of
+    FROM filed GROUP BY ano, trimestre),
+editions AS (
+    SELECT ano, trimestre, as_of, registro_ans, archive_name, sum(closing) AS amount, max(landed_at) AS last_landed
+    FROM months JOIN filed USING (ano, trimestre) WHERE landed_at::DATE <= as_of GROUP BY ALL),
+filings AS (
+    SELECT ano, trimestre, as_of, registro_ans, count(*) AS n_archives,
+           last(amount ORDER BY last_landed, archive_name) AS amount
+    FROM editions GROUP BY ALL),
+known AS (
+    SELECT ano, trimestre, as_of, count(*) AS n_entities, count(*) FILTER (n_archives > 1) AS n_restated,
+           {money("sum(amount)")} AS total
+    FROM filings GROUP BY ALL)
+SELECT *, total::DOUBLE / nullif(arg_max(total, as_of) OVER (PARTITION BY ano, trimestre), 0) AS final_share
+FROM known"""

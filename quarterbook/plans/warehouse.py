@@ -3,16 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.core.frames import aggregate, derive
 from quarterbook.core.workspace import materialize
 from quarterbook.functions.money import TOTAL, total
 from quarterbook.functions.periods import PERIOD, PERIOD_KEY
-from quarterbook.operators import ledger, market, reports, warehouse
+from quarterbook.operators import histories, ledger, market, reports, warehouse
 from quarterbook.plans.findings import set_aside
 from quarterbook.session import side_by_side
 from quarterbook.sources.store import Store
-from quarterbook.sources.tables import read_tables
+from quarterbook.sources.tables import read_table, read_tables
 
 
 def load_star_schema(registry_rows: DataFrame, report: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -111,22 +112,47 @@ def fact_quarter_merge(spark: SparkSession, input_dir: str, output_dir: str | No
     return warehouse.merge_actions(before, after, last_id)
 
 
+def _refresh_mart(facts: DataFrame, dim: DataFrame, digests: dict[str, str], store: Store) -> None:
+    """Bring the mart to the quarters with these ``digests``, working out again only those whose digest has changed."""
+    quarters, mart = store.table("mart_quarters"), store.table("incremental_mart")
+    stored = (quarters.manifest() or {}).get("digests")
+    if stored != digests:
+        stale = {period for period, _ in (stored or {}).items() ^ digests.items()}
+        wanted = [int(period) for period in stale & digests.keys()]
+        # The test on the year alone is one that Parquet statistics and partitions can prune by.
+        changed = facts.filter(F.col("ano").isin({period // 10 for period in wanted}) & F.expr(PERIOD_KEY).isin(wanted))
+        retired = {f"period={period}" for period in stale}
+        quarters.add(warehouse.quarter_moments(changed, dim), ["period"], retire=retired, digests=digests)
+    if (mart.manifest() or {}).get("digests") != digests:
+        moments = quarters.read()
+        before = mart.read() if mart.exists() else moments.limit(0)
+        mart.replace(warehouse.fold_moments(moments, before), digests=digests)
+
+
 def mart_incremental_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fold the quarters that the stored mart hasn't seen into it, without reading the earlier ones.
+    """Fold new quarters, and earlier ones that got late facts, into the stored mart.
 
-    A first run stores the mart of all quarters but the newest and then folds that one in.
+    One scan without a join finds the quarters that changed; all others are taken from their stored moments. A first
+    run stores the mart of all quarters but the newest and then folds that one in.
     """
     facts, dim = read_tables(spark, input_dir, "expense_facts", "entity_dim")
-    mart = Store(spark, output_dir).table("incremental_mart")
-    newest = market.period_bounds(facts).first().last_period or 0
-    if not mart.exists():
-        history = warehouse.mart_moments(facts.filter(f"{PERIOD_KEY} < {newest}"), dim)
-        mart.replace(derive(history, action="'kept'"), through_period=newest - 1)
-    if (seen := mart.manifest()["through_period"]) < newest:
-        # The test on the year alone is one that Parquet statistics and partitions can prune by.
-        unseen = warehouse.mart_moments(facts.filter(f"ano >= {seen // 10} AND {PERIOD_KEY} > {seen}"), dim)
-        mart.replace(warehouse.fold_moments(mart.read(), unseen), through_period=newest)
-    return warehouse.mart_statistics(mart.read())
+    store, digests = Store(spark, output_dir), warehouse.quarter_digests(facts, dim)
+    if not store.table("incremental_mart").exists():
+        _refresh_mart(facts, dim, {period: digests[period] for period in sorted(digests, key=int)[:-1]}, store)
+    _refresh_mart(facts, dim, digests, store)
+    return warehouse.mart_statistics(store.table("incremental_mart").read())
+
+
+def entity_attribute_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each entity's successive names, tax ids, types and states with the periods in which they held."""
+    store = Store(spark, output_dir)
+    usable, rejected = warehouse.split_by_filing(read_table(spark, input_dir, "report_rows"))
+    versions, _ = side_by_side(
+        spark,
+        lambda: store.table("entity_versions").replace(histories.attribute_versions(usable)),
+        lambda: set_aside(rejected, store.table("unplaced_report_rows"), "report rows have no usable key or period"),
+    )
+    return versions
 
 
 def report_warehouse_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -104,3 +104,22 @@ SELECT registro_ans, ano::INT AS ano, trimestre::INT AS trimestre, report_amount
        CASE WHEN report_amount = warehouse_amount THEN 'equal' WHEN report_amount <> warehouse_amount THEN 'different'
             WHEN report_amount IS NULL THEN 'warehouse_only' ELSE 'report_only' END AS status
 FROM reported FULL JOIN stored USING (registro_ans, ano, trimestre)"""
+
+_UNKNOWN = {
+    "cnpj": "NAO_ENCONTRADO", "razao_social": "OPERADORA_NAO_IDENTIFICADA", "modalidade": "DESCONHECIDA", "uf": "XX",
+}
+_LAST_KNOWN = ", ".join(
+    f"'{name}': last_value(nullif({name}, '{unknown}') IGNORE NULLS) OVER so_far" for name, unknown in _UNKNOWN.items()
+)
+
+ENTITY_ATTRIBUTE_HISTORY = f"""WITH numbered AS (
+    SELECT *, {whole("registro_ans")} AS entity, {whole("ano")} AS y, {whole("trimestre")} AS q FROM report_rows),
+states AS (
+    SELECT entity, (y * 10 + q)::INT AS period, {{{_LAST_KNOWN}}} AS state
+    FROM numbered WHERE entity IS NOT NULL AND y <= 32767 AND q BETWEEN 1 AND 4
+    WINDOW so_far AS (PARTITION BY entity ORDER BY y, q, row_id)
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY entity, y, q)),
+changes AS (FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY entity ORDER BY period))
+SELECT entity AS registro_ans, (row_number() OVER in_time)::INT AS version, period AS valid_from,
+       lead(period) OVER in_time AS valid_to, state.*
+FROM changes WINDOW in_time AS (PARTITION BY entity ORDER BY period)"""

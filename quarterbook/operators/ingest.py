@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from quarterbook.core.frames import aggregate, derive, spread
+from quarterbook.core.frames import aggregate, derive
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import rank_within, with_position
 from quarterbook.core.workspace import materialize
@@ -13,6 +13,8 @@ from quarterbook.functions.money import ledger_amount
 from quarterbook.functions.periods import HAS_PERIOD, PERIOD
 from quarterbook.functions.text import base_name, mentions_claims, strip_space
 from quarterbook.operators import ledger, registry
+from quarterbook.sources.landing import FolderLanding, Landing
+from quarterbook.sources.plain_csv import find_plain_files, read_plain_files
 from quarterbook.sources.records import Scan, cell, decode_blocks, probe_encodings, scan_files
 
 IS_REGISTRY = f"{base_name('file_path')} RLIKE '(?i)cadop'"
@@ -108,8 +110,7 @@ def dated_archives(files: DataFrame) -> DataFrame:
 
 
 def _to_decode(files: DataFrame, file_format: str, lineage: Sequence[str] = ("file_id",)) -> DataFrame:
-    """The input of a scan, dealt out file by file so that a portal's large files don't share one task."""
-    return spread(files.selectExpr(*lineage, f"{file_format} AS file_format", "file_bytes"))
+    return files.selectExpr(*lineage, f"{file_format} AS file_format", "file_bytes")
 
 
 def raw_records(files: DataFrame, file_format: str) -> Scan:
@@ -118,6 +119,19 @@ def raw_records(files: DataFrame, file_format: str) -> Scan:
     return scan_files(chosen, {name: name for name in ("encoding", "header", "cells")})
 
 
+def text_records(landing: Landing) -> Scan:
+    """``raw_records`` of the loose text files. In a folder, all the plain ones go through Spark's CSV reader."""
+    if not isinstance(landing, FolderLanding):
+        return raw_records(landing.fetch(), "csv")
+    texts = landing.catalog.filter(IS_TEXT)
+    plain = find_plain_files(texts, landing.root)
+    rows, statuses = raw_records(landing.fetch(texts.join(plain, "file_id", "anti")), "csv")
+    plain_rows = derive(read_plain_files(plain, landing.root), member_name="''")
+    counted = plain.join(aggregate(plain_rows, ["file_id"], n="count(*)"), "file_id", "left")
+    loaded = counted.selectExpr("file_id", "''", "'loaded'", "coalesce(n, 0)")
+    return Scan(rows.unionByName(plain_rows), statuses.union(loaded))
+
+
 def text_encodings(files: DataFrame) -> DataFrame:
     """The encoding of every loose text file and every text member of an archive."""
     sources = files.filter(f"{IS_TEXT} OR {IS_ARCHIVE}")
@@ -158,7 +172,9 @@ def _scan(files: DataFrame, readers: Sequence[_Reader], lineage: Sequence[str])
         return derive(aligned, status=f"IF(status = 'loaded' AND size({missing}) > 0, 'missing_columns', status)")
 
     offers = f"posexplode(array({', '.join(reader.takes for reader in readers)})) AS (reader, is_taken)"
-    taken = files.selectExpr("*", offers).filter("is_taken")
+    # Said as a plain filter too, the choice reaches the source, which then opens no other file.
+    wanted = files.filter(" OR ".join(f"({reader.takes})" for reader in readers))
+    taken = wanted.selectExpr("*", offers).filter("is_taken")
     rows, statuses = scan_files(
         _to_decode(taken, by_reader(reader.file_format for reader in readers), [*lineage, "reader"]),
         columns={name: cell(name.upper(), "aligned") for reader in readers for name in reader.columns},
@@ -187,11 +203,20 @@ def ledger_records(files: DataFrame) -> Scan:
     return Scan(rows.withColumnRenamed("data", "data_ref"), _with_undated(statuses, files))
 
 
+def aligned_records(files: DataFrame) -> Scan:
+    """Like ``ledger_records`` for all archives; year or quarter is null where an archive's name doesn't give it."""
+    [(rows, statuses)] = _scan(_named(files), [_LEDGER], ["file_id", *PERIOD])
+    return Scan(rows.withColumnRenamed("data", "data_ref"), statuses)
+
+
 def unpack_ledger(files: DataFrame) -> Scan:
-    """The ``ledger_lines`` table: the records of the accepted members of all archives, dated or not."""
+    """The ``ledger_lines`` table: the records of the accepted members of all archives, dated or not.
+
+    Archive names recur across portals, so each line also keeps its ``file_id``.
+    """
     archives = derive(files, archive_name=base_name("file_path"), landed_at="modified_at")
     [(rows, statuses)] = _scan(archives, [_LEDGER], ["file_id", "archive_name", "landed_at"])
-    lines = rows.selectExpr("archive_name", "member_name", "row_pos", "landed_at", *_LEDGER.columns)
+    lines = rows.selectExpr("archive_name", "member_name", "row_pos", "landed_at", *_LEDGER.columns, "file_id")
     return Scan(lines.withColumnRenamed("data", "data_ref"), statuses)
 
 
@@ -236,6 +261,39 @@ def extract_master_and_claims(files: DataFrame) -> tuple[Scan, Scan]:
     return _as_master(entities), _as_claims(claims, files)
 
 
+def registry_and_ledger_records(files: DataFrame, lineage: Sequence[str]) -> tuple[Scan, Scan]:
+    """All columns of the registry files and of the dated archives, from one pass over the files."""
+    reader = _REGISTRY._replace(columns=(*_REGISTRY.columns, *_REGISTRY_DETAILS))
+    entities, lines = _scan(_named(files), [reader, _DATED_LEDGER], [*lineage, *PERIOD])
+    return (
+        Scan(entities.rows.drop(*PERIOD, "member_name"), entities.statuses),
+        Scan(lines.rows.withColumnRenamed("data", "data_ref"), _with_undated(lines.statuses, files)),
+    )
+
+
+def intake_log(sizes: DataFrame, registry_statuses: DataFrame, ledger_statuses: DataFrame) -> DataFrame:
+    """One row per ``file_path`` with what was read from it, its ``outcome`` and the ``reason`` for any loss."""
+    statuses = derive(registry_statuses, is_ledger="false").union(derive(ledger_statuses, is_ledger="true"))
+    per_file = aggregate(
+        statuses,
+        ["file_path"],
+        registry_records="sum(n_records) FILTER (WHERE status = 'loaded' AND NOT is_ledger)",
+        ledger_records="sum(n_records) FILTER (WHERE status = 'loaded' AND is_ledger)",
+        failed_members="count_if(is_ledger AND status IN ('unreadable', 'missing_columns'))",
+        faults="array_join(sort_array(collect_set(nullif(status, 'loaded'))), ', ')",
+    )
+    outcome = f"""CASE WHEN size_bytes = 0 THEN 'empty'
+                       WHEN NOT ({IS_REGISTRY} OR {IS_ARCHIVE}) THEN 'unrouted'
+                       WHEN registry_records IS NULL AND ledger_records IS NULL THEN 'skipped'
+                       WHEN failed_members > 0 THEN 'partial' ELSE 'read' END"""
+    reason = """CASE outcome WHEN 'empty' THEN 'the file has no bytes'
+                             WHEN 'unrouted' THEN 'the name is that of neither a registry file nor an archive'
+                             WHEN 'skipped' THEN 'nothing was read: ' || faults
+                             WHEN 'partial' THEN 'some members were not read: ' || faults END"""
+    judged = derive(sizes.join(per_file, "file_path", "left").fillna(0, "failed_members"), outcome=outcome)
+    return derive(judged, reason=reason).drop("faults")
+
+
 def archive_editions(files: DataFrame) -> DataFrame:
     """Number the archives that a portal published for one quarter, oldest first.
 

@@ -15,7 +15,7 @@ CONSOLIDATED_COLUMNS = (
 CONSOLIDATED_ORDER = ("ano", "trimestre", "razao_social", "cnpj", "registro_ans NULLS LAST")
 
 SUMMARY_KEY = ("razao_social", "uf")
-SUMMARY_ORDER = ("valor_total DESC", *SUMMARY_KEY)
+SUMMARY_ORDER = ("valor_total DESC", "razao_social NULLS LAST", "uf NULLS LAST")
 TOP_ENTITIES = 10
 
 
@@ -61,5 +61,5 @@ def dashboard(summary: DataFrame, top: int = TOP_ENTITIES) -> DataFrame:
     """Three sections in one table: the grand ``total``, the ``top`` summary rows and each ``state``."""
     overall = summary_totals(summary).selectExpr("'total' AS section", "1 AS pos", "string(NULL) AS label", "*")
     largest = top_rows(summary, SUMMARY_ORDER, top).selectExpr("'top'", "pos", "razao_social", "valor_total", "1L")
-    states = with_position(summary_totals(summary, ["uf"]), ["amount DESC", "uf"])
+    states = with_position(summary_totals(summary.filter("uf IS NOT NULL"), ["uf"]), ["amount DESC", "uf"])
     return overall.union(largest).union(states.selectExpr("'state'", "int(pos)", "uf", "amount", "n_rows"))

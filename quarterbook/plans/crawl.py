@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.core.workspace import materialize
 from quarterbook.operators import crawl
 from quarterbook.plans.findings import set_aside
-from quarterbook.sources.landing import read_landed_files
+from quarterbook.sources.landing import open_landing
 from quarterbook.sources.store import Store
 from quarterbook.sources.tables import read_table
 
@@ -14,6 +14,10 @@ def _pages(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "listing_pages")
 
 
+def _catalog(spark: SparkSession, input_dir: str) -> DataFrame:
+    return open_landing(spark, input_dir).catalog
+
+
 def publish_manifest(chosen: DataFrame, pages: DataFrame, store: Store) -> DataFrame:
     """Store the chosen files in manifest order, and set aside each registry directory that gave none."""
     manifest = store.table("manifest").replace(materialize(chosen).orderBy("portal", "pos"))
@@ -46,21 +50,21 @@ def latest_quarter_archives(spark: SparkSession, input_dir: str) -> DataFrame:
 def manifest_pending(spark: SparkSession, input_dir: str) -> DataFrame:
     """The work list for a downloader: each chosen file that has not landed yet, once."""
     chosen = crawl.choose_files(crawl.offered_files(_pages(spark, input_dir)))
-    pending = crawl.with_landed_file(chosen, read_landed_files(spark, input_dir)).filter("file_id IS NULL")
+    pending = crawl.with_landed_file(chosen, _catalog(spark, input_dir)).filter("file_id IS NULL")
     return pending.select("portal", "kind", "href", "file_url").distinct()
 
 
 def download_plan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose each portal's two registry files and three recent archives, and mark those that have landed."""
     pages = _pages(spark, input_dir)
-    chosen = crawl.with_landed_file(crawl.choose_files(crawl.offered_files(pages)), read_landed_files(spark, input_dir))
+    chosen = crawl.with_landed_file(crawl.choose_files(crawl.offered_files(pages)), _catalog(spark, input_dir))
     plan = chosen.selectExpr("portal", "pos", "kind", "href", "file_url", "file_id IS NOT NULL AS cached")
     return publish_manifest(plan, pages, Store(spark, output_dir))
 
 
 def quarter_archive_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """All quarterly archives that the portals list, with those a backfill must still fetch marked as pending."""
-    return crawl.archive_catalog(_pages(spark, input_dir), read_landed_files(spark, input_dir))
+    return crawl.archive_catalog(_pages(spark, input_dir), _catalog(spark, input_dir))
 
 
 def portal_crawl_depth(spark: SparkSession, input_dir: str) -> DataFrame:

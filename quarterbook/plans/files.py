@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.core.frames import aggregate
+from quarterbook.core.workspace import materialize
 from quarterbook.functions.money import total
 from quarterbook.functions.periods import PERIOD
 from quarterbook.operators import ingest
 from quarterbook.plans.findings import readable_rows
-from quarterbook.sources.landing import read_landed_files
+from quarterbook.session import side_by_side
+from quarterbook.sources.landing import Landing, open_landing, read_landed_files
 from quarterbook.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -22,7 +24,7 @@ def file_routing(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def csv_string_scan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all loose CSV and TXT files as text, whatever their header and encoding."""
-    scan = ingest.raw_records(read_landed_files(spark, input_dir), "csv")
+    scan = ingest.text_records(open_landing(spark, input_dir))
     return readable_rows(scan, Store(spark, output_dir).table("skipped_text_files")).drop("member_name")
 
 
@@ -54,14 +56,16 @@ def required_columns_gate(spark: SparkSession, input_dir: str) -> DataFrame:
     return ingest.member_acceptance(read_landed_files(spark, input_dir))
 
 
-def ledger_schema_align(spark: SparkSession, input_dir: str) -> DataFrame:
+def ledger_schema_align(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all accepted archive members under one set of column names, still as text."""
-    return ingest.ledger_records(read_landed_files(spark, input_dir)).rows
+    scan = ingest.aligned_records(read_landed_files(spark, input_dir))
+    return readable_rows(scan, Store(spark, output_dir).table("skipped_members"))
 
 
-def registry_schema_align(spark: SparkSession, input_dir: str) -> DataFrame:
+def registry_schema_align(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all registry files that have a key column, under one set of column names, repeats included."""
-    return ingest.registry_records(read_landed_files(spark, input_dir)).rows.drop("member_name")
+    scan = ingest.registry_records(read_landed_files(spark, input_dir))
+    return readable_rows(scan, Store(spark, output_dir).table("skipped_registry_files")).drop("member_name")
 
 
 def ledger_union(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,6 +90,18 @@ def bad_file_isolation(spark: SparkSession, input_dir: str, output_dir: str | No
     return store.table("member_statuses").replace(statuses)
 
 
+def landing_intake_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all registry and ledger records with their file's path, and log for every file how much of it was read."""
+    store, landing = Store(spark, output_dir), open_landing(spark, input_dir)
+    entities, lines = ingest.registry_and_ledger_records(landing.fetch(), ["file_path"])
+    side_by_side(
+        spark,
+        lambda: store.table("intake_registry_records").replace(entities.rows),
+        lambda: store.table("intake_ledger_records").replace(lines.rows),
+    )
+    return store.table("intake_log").replace(ingest.intake_log(landing.sizes(), entities.statuses, lines.statuses))
+
+
 def claims_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the quarterly archives into a typed table of claims lines, stored by year and quarter."""
     store = Store(spark, output_dir)
@@ -105,7 +121,7 @@ def republished_archive_pick(spark: SparkSession, input_dir: str) -> DataFrame:
     return ingest.archive_editions(read_landed_files(spark, input_dir))
 
 
-def load_new_archives(files: DataFrame, store: Store) -> None:
+def load_new_archives(landing: Landing, store: Store) -> None:
     """One run of the incremental load: append the claims of the archives whose path is not in the log yet.
 
     Lines are stored under the run's number before the run is logged. A run that stops in between is not
@@ -113,12 +129,13 @@ def load_new_archives(files: DataFrame, store: Store) -> None:
     """
     load_log = store.table("load_log")
     run_no = (load_log.last_batch() or 0) + 1
-    archives = ingest.dated_archives(files).drop(*PERIOD)
+    unseen = None
     if run_no > 1:
-        archives = archives.join(load_log.read(), "file_path", "anti")
-        if archives.isEmpty():
+        unseen = materialize(ingest.dated_archives(landing.catalog).join(load_log.read(), "file_path", "anti"))
+        if unseen.isEmpty():
             log.info("No new archives have landed")
             return
+    archives = ingest.dated_archives(landing.fetch(unseen)).drop(*PERIOD)
     claims, statuses = ingest.extract_claims(archives, ["file_id", "file_path"])
     store.table("loaded_claims").put_batch(claims, run_no)
     entries = aggregate(
@@ -144,5 +161,5 @@ def load_history(store: Store) -> DataFrame:
 def incremental_archive_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the archives that landed since the last run to the stored claims table, and return the load log."""
     store = Store(spark, output_dir)
-    load_new_archives(read_landed_files(spark, input_dir), store)
+    load_new_archives(open_landing(spark, input_dir), store)
     return load_history(store)

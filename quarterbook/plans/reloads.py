@@ -1,14 +1,31 @@
 """Jobs that read published reports back. Their input folder is the output folder of a report job."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from quarterbook.core.folders import Folder
+from quarterbook.core.frames import literal_rows
+from quarterbook.core.ordering import with_position
+from quarterbook.functions.money import TOTAL, total
 from quarterbook.operators import reports, serving
 from quarterbook.sources.report_files import CONSOLIDATED_FORM, SUMMARY_FORM, read_consolidated, read_summary
-from quarterbook.sources.store import Store
+from quarterbook.sources.store import Store, with_batch
+from quarterbook.sources.zipped_csv import DamagedReport, find_archives
+
+log = logging.getLogger(__name__)
+
+DELIVERIES_FOLDER = "deliveries"
+_REFRESH_LOG = f"status string, n_rows bigint, total {TOTAL}, n_entities bigint, error string"
 
 
 def consolidated_reload(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the zipped consolidated report as the ``report_rows`` table, and return it with typed amounts."""
+    """Store the zipped consolidated report as the ``report_rows`` table, and return it with typed amounts.
+
+    A damaged report raises an error and leaves the stored table in force.
+    """
     rows = read_consolidated(spark, f"{input_dir}/{CONSOLIDATED_FORM.name}")
     return serving.typed_expenses(Store(spark, output_dir).table("report_rows").replace(rows))
 
@@ -21,3 +38,37 @@ def summary_reload(spark: SparkSession, input_dir: str) -> DataFrame:
 def summary_reload_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """The grand total, the ten largest entities and the total of each state, from the zipped summary."""
     return reports.dashboard(summary_reload(spark, input_dir))
+
+
+def serve_delivery(path: str, store: Store) -> str:
+    """Replace the served expenses and entities together by one report; a damaged one raises before either changes."""
+    expenses = serving.typed_expenses(read_consolidated(store.spark, path))
+    entities = with_position(serving.entity_list(expenses), serving.LIST_ORDER)
+    store.table_set("served").replace(expenses=expenses, entities=entities)
+    return "loaded" if find_archives(store.spark, path)[1] else "missing"
+
+
+def serve_deliveries(paths: Mapping[int, str], store: Store) -> DataFrame:
+    """Take the numbered deliveries that the log has not seen, in order, and log what is served after each."""
+    served = store.table_set("served")
+    history = store.table("refresh_log").ensure(with_batch(StructType.fromDDL(_REFRESH_LOG)))
+    last = history.last_batch()
+    for number in sorted(number for number in paths if last is None or number > last):
+        try:
+            status, error = serve_delivery(paths[number], store), None
+        except DamagedReport as damage:
+            status, error = "failed", str(damage)
+            log.error("Delivery %d is not served: %s", number, error)
+        figures = (0, 0, 0)
+        if served.exists():
+            expenses = served.read("expenses").selectExpr("count(*)", total("valor_despesas"))
+            figures = (*expenses.first(), served.read("entities").count())
+        history.put_batch(literal_rows(store.spark, [(status, *figures, error)], _REFRESH_LOG), number)
+    return history.read().selectExpr("int(batch) AS delivery", "status", "n_rows", "total", "n_entities")
+
+
+def serving_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Serve the reports in ``deliveries/1``, ``deliveries/2`` and so on in turn; a damaged one changes nothing."""
+    folder = Folder(spark, f"{input_dir}/{DELIVERIES_FOLDER}")
+    paths = {int(name): f"{folder.path}/{name}" for name in folder.names() if name.isdecimal()}
+    return serve_deliveries(paths, Store(spark, output_dir))

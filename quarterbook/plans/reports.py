@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.core.ordering import with_position
 from quarterbook.functions.money import report_amount
 from quarterbook.functions.periods import PERIOD
-from quarterbook.operators import crawl, ingest, ledger, quality, reports
+from quarterbook.operators import companies, crawl, ingest, ledger, quality, reports
 from quarterbook.plans.crawl import publish_manifest
-from quarterbook.plans.findings import readable_rows
+from quarterbook.plans.findings import readable_rows, set_aside
 from quarterbook.session import side_by_side
-from quarterbook.sources.landing import read_landed_files
-from quarterbook.sources.report_files import CONSOLIDATED_FORM, SUMMARY_FORM
+from quarterbook.sources.landing import open_landing, read_landed_files
+from quarterbook.sources.records import Scan
+from quarterbook.sources.report_files import COMPANY_FORM, CONSOLIDATED_FORM, SUMMARY_FORM
 from quarterbook.sources.store import Store
 from quarterbook.sources.tables import read_table, read_tables
-from quarterbook.sources.zipped_csv import write_zipped_csv
+from quarterbook.sources.zipped_csv import CsvForm, write_zipped_csv
 
 log = logging.getLogger(__name__)
 
@@ -27,18 +28,28 @@ def _count_nonconforming(flagged: DataFrame) -> tuple[int, int]:
     return n_rows, n_invalid
 
 
-def publish_consolidated(consolidated: DataFrame, store: Store) -> DataFrame:
-    """Number the rows and publish them as zipped CSV. Without rows, the previous report stays in force."""
-    ordered = with_position(consolidated, reports.CONSOLIDATED_ORDER)
+def _publish_flagged(ordered: DataFrame, form: CsvForm, store: Store) -> DataFrame:
     n_rows, n_invalid = _count_nonconforming(ordered)
     if n_rows:
-        report = store.output(CONSOLIDATED_FORM.name)
-        write_zipped_csv(ordered, report, CONSOLIDATED_FORM, n_rows=n_rows, n_nonconforming=n_invalid)
+        write_zipped_csv(ordered, store.output(form.name), form, n_rows=n_rows, n_nonconforming=n_invalid)
     else:
-        log.warning("There are no claims lines or no registry, so no consolidated report is written")
+        log.warning("There are no claims lines or no registry, so %s is not written", form.name)
     return ordered
 
 
+def _readable_registry_and_ledger(entities: Scan, lines: Scan, store: Store) -> list[DataFrame]:
+    return side_by_side(
+        store.spark,
+        lambda: readable_rows(entities, store.table("skipped_registry_files")),
+        lambda: readable_rows(lines, store.table("skipped_archives")),
+    )
+
+
+def publish_consolidated(consolidated: DataFrame, store: Store) -> DataFrame:
+    """Number the rows and publish them as zipped CSV. Without rows, the previous report stays in force."""
+    return _publish_flagged(with_position(consolidated, reports.CONSOLIDATED_ORDER), CONSOLIDATED_FORM, store)
+
+
 def publish_summary(consolidated: DataFrame, store: Store) -> DataFrame:
     """Summarise the rows, largest total first, and publish that as zipped CSV unless it is empty."""
     ordered = with_position(reports.summarize(consolidated), reports.SUMMARY_ORDER)
@@ -49,12 +60,7 @@ def publish_summary(consolidated: DataFrame, store: Store) -> DataFrame:
 
 def publish_from_files(files: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """Take raw registry files and archives through to both published reports, and return their rows."""
-    registry_scan, claims_scan = ingest.extract_master_and_claims(files)
-    entities, claims = side_by_side(
-        store.spark,
-        lambda: readable_rows(registry_scan, store.table("skipped_registry_files")),
-        lambda: readable_rows(claims_scan, store.table("skipped_archives")),
-    )
+    entities, claims = _readable_registry_and_ledger(*ingest.extract_master_and_claims(files), store)
     sums = ledger.claims_per_filing(ledger.drop_empty_amounts(claims))
     consolidated = publish_consolidated(reports.consolidate(sums, entities), store)
     return consolidated, publish_summary(consolidated, store)
@@ -66,10 +72,10 @@ def crawl_to_reports(spark: SparkSession, input_dir: str, output_dir: str | None
     A link whose file has not landed is a failed download and passes its turn to the next one.
     """
     store = Store(spark, output_dir)
-    pages, files = read_table(spark, input_dir, "listing_pages"), read_landed_files(spark, input_dir)
-    landed = crawl.with_landed_file(crawl.offered_files(pages), files).filter("file_id IS NOT NULL")
+    pages, landing = read_table(spark, input_dir, "listing_pages"), open_landing(spark, input_dir)
+    landed = crawl.with_landed_file(crawl.offered_files(pages), landing.catalog).filter("file_id IS NOT NULL")
     manifest = publish_manifest(crawl.choose_files(landed), pages, store)
-    _, summary = publish_from_files(files.join(manifest.select("file_id"), "file_id"), store)
+    _, summary = publish_from_files(landing.fetch(manifest), store)
     return summary
 
 
@@ -79,6 +85,20 @@ def landed_files_to_reports(spark: SparkSession, input_dir: str, output_dir: str
     return consolidated
 
 
+def company_expense_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish claims expenses per company and quarter from the latest editions and the lowest accounts only."""
+    store = Store(spark, output_dir)
+    scans = ingest.registry_and_ledger_records(read_landed_files(spark, input_dir), ["file_id", "modified_at"])
+    entities, lines = _readable_registry_and_ledger(*scans, store)
+    keyless = lines.filter("reg_ans IS NULL OR cd_conta_contabil IS NULL")
+    ordered, _ = side_by_side(
+        spark,
+        lambda: with_position(companies.company_expenses(lines, entities), [*PERIOD, "cnpj"]).drop("pos"),
+        lambda: set_aside(keyless, store.table("keyless_records"), "ledger records lack an entity or an account"),
+    )
+    return _publish_flagged(ordered, COMPANY_FORM, store)
+
+
 def consolidate_quarterly(spark: SparkSession, input_dir: str) -> DataFrame:
     """Validated claims expenses per entity and quarter from the unpacked ledger, neither sorted nor published."""
     return reports.consolidate_ledger(*read_tables(spark, input_dir, "ledger_lines", "registry_rows"))

@@ -1,50 +1,94 @@
-"""The landing area: downloaded files, either packed in the ``landed_files`` table or lying in a folder."""
+"""The landing area: downloaded files, either packed in the ``landed_files`` table or lying in a folder.
+
+Both kinds have a ``catalog`` without content. Jobs choose files there and then ``fetch`` them, so that no content is
+ever shuffled in order to be chosen.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.core.folders import Folder
-from quarterbook.core.frames import derive, tasks_for
-from quarterbook.core.joins import lookup_join
+from quarterbook.core.frames import aggregate, derive, spread
 from quarterbook.core.ordering import with_position
 from quarterbook.sources.tables import has_table, read_table
+from quarterbook.sources.task_files import list_files, with_content
 
 RAW_FOLDER = "raw"
+CATALOG = ("file_id", "portal", "file_path", "modified_at")
+
+# About 100 MB in memory, and enough for any choice among 128 million consecutive ids.
+_BROADCAST_WORDS = 2_000_000
+
+
+class TableLanding:
+    """Files that are rows of a table."""
 
+    def __init__(self, files: DataFrame):
+        self._files = files
+        self.catalog = files.select(*CATALOG)
 
-def _manifest_by_path(listing: DataFrame) -> DataFrame:
-    """Path order puts a portal's file of active entities before its file of cancelled ones."""
-    return with_position(listing.select("stored_as", "modified_at"), ["stored_as"]).selectExpr(
-        "pos AS file_id",
-        "regexp_extract(stored_as, '^.*/', 0) AS portal",
-        "stored_as AS file_path",
-        "modified_at",
-        "stored_as",
-    )
+    def sizes(self) -> DataFrame:
+        return self._files.selectExpr("file_path", "bigint(length(file_bytes)) AS size_bytes")
 
+    def fetch(self, chosen: DataFrame | None = None) -> DataFrame:
+        """All files with their bytes, or one for each row of ``chosen``, which may name a ``file_id`` repeatedly.
 
-def read_landing_folder(spark: SparkSession, path: str, manifest: DataFrame | None = None) -> DataFrame:
-    """The files under ``path``, at any depth, as rows of the ``landed_files`` table.
+        The choice goes to the scan as a bitmap in words of 64 ids, so the files stay in the tasks that read them.
+        """
+        if chosen is None:
+            return spread(self._files)
+        word, bit = "shiftright(file_id, 6)", "shiftleft(1L, int(file_id & 63))"
+        copies = derive(chosen.groupBy("file_id").count(), word=word, copy="explode(sequence(1, count))")
+        bitmap = aggregate(copies, ["word", "copy"], bits=f"bit_or({bit})")
+        count, low, high = chosen.selectExpr("count(*)", "nvl(min(file_id), 0)", "nvl(max(file_id), 0)").first()
+        if count <= _BROADCAST_WORDS or bitmap.count() <= _BROADCAST_WORDS:
+            bitmap = F.broadcast(bitmap)
+        # New files have the highest ids, so this range lets an incremental load skip the old row groups unread.
+        in_range = self._files.filter(F.col("file_id").between(low, high))
+        marked = derive(in_range, word=word).join(bitmap, "word")
+        return spread(marked.filter(f"bits & {bit} != 0").select(self._files.columns))
 
-    A ``manifest`` gives each file's id, portal, name and date, and in ``stored_as`` its place under ``path``.
-    Files that it doesn't list are left out. Those it lists in vain have no bytes, so they are reported as
-    unreadable later on.
+
+class FolderLanding:
+    """The files under a folder, at any depth and of any name or size.
+
+    A ``manifest`` gives each file's id, portal, name and date, and in ``stored_as`` its place under the folder. Files
+    that it doesn't list are left out. Those it lists in vain have no bytes, so they are reported as unreadable later
+    on. Without one, files count in path order, which puts a portal's active entities before its cancelled ones.
     """
-    root = Folder(spark, path).path
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    # Spark packs only a few dozen files into a task, however small they are.
-    listing = listing.coalesce(tasks_for(listing))
-    relative_path = f"substr(path, {len(root) + 2})"
-    listing = derive(listing, stored_as=relative_path, modified_at="to_timestamp_ntz(modificationTime)")
-    manifest = _manifest_by_path(listing) if manifest is None else manifest
-    present = lookup_join(listing.selectExpr("stored_as", "content AS file_bytes"), manifest, ["stored_as"], "inner")
-    absent = derive(manifest.join(listing, "stored_as", "anti"), file_bytes="X''")
-    return present.unionByName(absent).select("file_id", "portal", "file_path", "modified_at", "file_bytes")
 
+    def __init__(self, spark: SparkSession, path: str, manifest: DataFrame | None = None):
+        self.root = Folder(spark, path).path
+        if manifest is None:
+            numbered = with_position(list_files(spark, self.root), ["stored_as"]).withColumnRenamed("pos", "file_id")
+            manifest = derive(numbered, portal="regexp_extract(stored_as, '(?s)^.*/', 0)", file_path="stored_as")
+        self.catalog = manifest
 
-def read_landed_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    def sizes(self) -> DataFrame:
+        sized = self.catalog
+        if "size_bytes" not in sized.columns:
+            sized = sized.join(list_files(sized.sparkSession, self.root), "stored_as", "left")
+        return sized.selectExpr("file_path", "coalesce(size_bytes, 0) AS size_bytes")
+
+    def fetch(self, chosen: DataFrame | None = None) -> DataFrame:
+        """All files with their bytes, or one for each row of ``chosen``. The others are not opened."""
+        wanted = self.catalog if chosen is None else self.catalog.join(chosen.select("file_id"), "file_id")
+        count = (self.catalog if chosen is None else chosen).count()
+        return with_content(wanted, self.root, count).select(*CATALOG, "file_bytes")
+
+
+type Landing = TableLanding | FolderLanding
+
+
+def open_landing(spark: SparkSession, input_dir: str) -> Landing:
     """The ``landed_files`` table or, without one, the ``raw`` folder and its optional ``landing_manifest``."""
     if has_table(spark, input_dir, "landed_files"):
-        return read_table(spark, input_dir, "landed_files")
+        return TableLanding(read_table(spark, input_dir, "landed_files"))
     has_manifest = has_table(spark, input_dir, "landing_manifest")
     manifest = read_table(spark, input_dir, "landing_manifest") if has_manifest else None
-    return read_landing_folder(spark, f"{input_dir}/{RAW_FOLDER}", manifest)
+    return FolderLanding(spark, f"{input_dir}/{RAW_FOLDER}", manifest)
+
+
+def read_landed_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every landed file with its bytes, as rows of the ``landed_files`` table."""
+    return open_landing(spark, input_dir).fetch()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from quarterbook.core.frames import aggregate
+from quarterbook.core.frames import aggregate, spread
 from quarterbook.functions.money import AMOUNT, total
 from quarterbook.functions.periods import PERIOD
 from quarterbook.operators import ingest, registry
@@ -20,7 +20,7 @@ def archive_ingest(files: DataFrame, store: Store) -> StreamJob:
     skipped = store.table("streamed_skips")
 
     def load(arrived: DataFrame, batch: int) -> None:
-        rows, statuses = ingest.extract_claims(arrived, ["file_id", "portal"])
+        rows, statuses = ingest.extract_claims(spread(arrived), ["file_id", "portal"])
         claims.put_batch(rows, batch)
         skipped.put_batch(statuses.filter("status != 'loaded'"), batch)
 

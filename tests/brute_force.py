@@ -6,6 +6,7 @@ import re
 import statistics
 import zipfile
 from collections import defaultdict
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -30,6 +31,11 @@ def name_of(file: dict) -> str:
     return file["file_path"].split("/")[-1]
 
 
+def period_parts(file: dict) -> list[int | None]:
+    found = (re.search(pattern, name_of(file)) for pattern in ("(20[0-9][0-9])", "([1-4])[tT]"))
+    return [match and int(match[1]) for match in found]
+
+
 def period_of(file: dict) -> tuple[int, int] | None:
     year, quarter = re.search(r"20\d\d", name_of(file)), re.search("[1-4](?=[tT])", name_of(file))
     return year and quarter and (int(year[0]), int(quarter[0]))
@@ -43,6 +49,15 @@ def amount_of(text: str | None) -> Decimal | None:
     return cents if abs(cents) < 10**16 else None
 
 
+def day_number(text: str | None) -> int:
+    """The ordinal of a day in either spelling, and 0 for anything else."""
+    iso = re.sub(r"^(\d\d)/(\d\d)/(\d{4})\Z", r"\3-\2-\1", text or "")
+    try:
+        return date.fromisoformat(iso).toordinal() if re.fullmatch(r"\d{4}-\d\d-\d\d", iso) else 0
+    except ValueError:
+        return 0
+
+
 def is_tax_id(text: str) -> bool:
     digits = [int(digit) for digit in re.findall("[0-9]", text)]
     if len(digits) != 14 or len(set(digits)) == 1:

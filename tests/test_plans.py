@@ -9,7 +9,7 @@ from quarterbook.jobs import JOBS
 from quarterbook.operators import market, serving
 from quarterbook.sources.tables import read_table
 from tests.builders import frame, records
-from tests.compare import assert_rows, physical_plan
+from tests.compare import assert_rows, physical_plan, rows_of
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -42,8 +42,8 @@ def test_one_quarter_of_a_stored_table_prunes_the_others(spark, odd_dir, store):
     assert re.search(r"PartitionFilters: \[[^\]]*= 2024[^\]]*= 3", physical_plan(market.in_period(facts, 20243)))
 
 
-def test_search_takes_many_patterns_in_several_passes(spark, monkeypatch):
-    monkeypatch.setattr(serving, "PATTERNS_PER_PASS", 2)
+def test_search_pairs_every_pattern_with_every_block(spark, monkeypatch):
+    monkeypatch.setattr(serving, "BLOCK_ENTRIES", 2)
     entities = frame(spark, "report_rows", records("razao_social cnpj", ("ALFA", "1"), ("BETA", "2"), (None, None)))
     terms = ["A$", "(?<=b)e", "1", "", "${x}", "'"]
     requests = frame(spark, "read_requests", records("endpoint search_term", *(("list", term) for term in terms)))
@@ -51,6 +51,41 @@ def test_search_takes_many_patterns_in_several_passes(spark, monkeypatch):
     assert_rows(found, [("a$", "1"), ("a$", "2"), ("(?<=b)e", "2"), ("1", "1"), ("", "1"), ("", "2"), ("", None)])
 
 
+def test_pages_span_blocks_and_more_patterns_start_no_more_jobs(spark, monkeypatch, large_scale_paths):
+    monkeypatch.setattr(serving, "BLOCK_ENTRIES", 4)
+    names = [f"{number:03d}" for number in range(300)]
+    entities = frame(spark, "report_rows", records("razao_social cnpj", *zip(names, names)))
+    n_jobs = []
+    for n_patterns in (10, 2000):
+        asked = [(str(number), 1 + number % 3, 1 + number % 11) for number in range(n_patterns)]
+        rows = records("endpoint search_term page_no page_size", *(("list", *request) for request in asked))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"search {n_patterns}")
+        pages = rows_of(serving.answer_searches(frame(spark, "read_requests", rows), entities))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        n_jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"search {n_patterns}")))
+        expected = [[name for name in names if term in name][(page - 1) * size :][:size] for term, page, size in asked]
+        assert [page[-1] for page in sorted(pages)] == expected
+    assert n_jobs[1] <= n_jobs[0] + 3
+
+
+def test_a_pattern_that_overflows_the_stack_fails_alone(spark):
+    entities = frame(spark, "report_rows", records("razao_social cnpj", ("AB" * 100_000 + "\nC\nD", "1"), ("C", "2")))
+    terms = ["(a|b)*c", "c", "(?x) c # comment", "^c", "x|d$"]
+    requests = frame(spark, "read_requests", records("endpoint search_term", *(("list", term) for term in terms)))
+    answers = serving.answer_searches(requests, entities).select("request_id", "status", "cnpjs")
+    both = ["1", "2"]
+    assert_rows(answers, [(1, "error", None), (2, "ok", both), (3, "ok", both), (4, "ok", ["2"]), (5, "ok", ["1"])])
+
+
+def test_a_long_page_that_compresses_well_is_not_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    expenses = serving.typed_expenses(frame(spark, "report_rows", [{"cnpj": "1", "ano": "2024"}] * 12_000))
+    requests = frame(spark, "read_requests", records("endpoint cnpj page_size", ("history", "1", 2**31 - 1)))
+    answers = serving.answer_histories(requests, expenses)
+    assert len(answers.first().entries) == 12_000
+    assert re.search(r"SortMergeJoin \[cnpj#\d+, page_no", physical_plan(answers))
+
+
 @pytest.mark.parametrize("paginate, size", [(serving.list_documents, 101), (serving.history_documents, 0)])
 def test_impossible_page_sizes_are_refused(spark, paginate, size):
     with pytest.raises(ValueError, match="page_size"):

@@ -19,7 +19,7 @@ from quarterbook.sources.report_files import (
     read_summary,
 )
 from quarterbook.sources.store import Output, Store
-from quarterbook.sources.zipped_csv import CsvForm, write_zipped_csv
+from quarterbook.sources.zipped_csv import CsvForm, DamagedReport, write_zipped_csv
 from tests.builders import LEDGER_HEADER, csv_bytes, records, workbook_bytes, write_tables, zip_bytes
 from tests.compare import assert_rows, rows_of
 
@@ -99,6 +99,7 @@ OPERADORA_NAO_IDENTIFICADA;XX;100,00;50,00;28,284271
 def land(folder: Path, files: dict[str, bytes]) -> str:
     (folder / "raw").mkdir(parents=True)
     for name, content in files.items():
+        (folder / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / "raw" / name).write_bytes(content)
     return str(folder)
 
@@ -200,7 +201,7 @@ def test_a_summary_from_elsewhere_needs_all_five_columns(spark, tmp_path):
     table = [["UF", "DesvioPadrao", "MediaTrimestral", "ValorTotal", "RazaoSocial"]]
     table += [["SP", "0", "1,5", "1.234,5", "NA"], ["RJ", "", "", "n/d", "B"]]
     (tmp_path / "whole.zip").write_bytes(zip_bytes({"a.csv": csv_bytes(table, "utf-8-sig")}))
-    expected = [("NA", "SP", Decimal("1234.50"), 1.5, 0.0), ("B", "RJ", Decimal("0.00"), None, None)]
+    expected = [(None, "SP", Decimal("1234.50"), 1.5, 0.0), ("B", "RJ", Decimal("0.00"), None, None)]
     assert_rows(read_summary(spark, str(tmp_path / "whole.zip")), expected)
     assert_rows(read_summary(spark, str(tmp_path)), expected)
 
@@ -208,6 +209,38 @@ def test_a_summary_from_elsewhere_needs_all_five_columns(spark, tmp_path):
     assert read_summary(spark, str(tmp_path)).isEmpty()
 
 
+# Deliberately damaged and foreign archives.
+@pytest.mark.parametrize(
+    "damaged",
+    [zip_bytes({"a.csv": CONSOLIDATED_TEXT})[:-20], b"", zip_bytes({"a.csv": "FOO;BAR"}), zip_bytes({"a.pdf": "%"})],
+    ids=["cut off", "empty", "other headers", "no table"],
+)
+def test_a_damaged_report_raises_and_leaves_the_stored_rows(spark, tmp_path, store, damaged):
+    (report := tmp_path / CONSOLIDATED_FORM.name).mkdir()
+    (report / "sound.zip").write_bytes(zip_bytes({"a.csv": CONSOLIDATED_TEXT}))
+    reloads.consolidated_reload(spark, str(tmp_path), store.path)
+    (report / "second.zip").write_bytes(damaged)
+    with pytest.raises(DamagedReport, match="second.zip"):
+        reloads.consolidated_reload(spark, str(tmp_path), store.path)
+    assert store.table("report_rows").read().count() == 11
+
+
+def test_served_tables_change_together_or_not_at_all(spark, tmp_path, store, stop_before_publishing):
+    def deliver(number: int, archive: bytes):
+        (folder := tmp_path / "deliveries" / str(number)).mkdir(parents=True)
+        (folder / "report.zip").write_bytes(archive)
+        return reloads.serving_refresh(spark, str(tmp_path), store.path)
+
+    deliver(1, zip_bytes({"a.csv": "".join(CONSOLIDATED_TEXT.splitlines(keepends=True)[:3])}))
+    with stop_before_publishing("served"):
+        deliver(2, zip_bytes({"a.csv": CONSOLIDATED_TEXT}))
+    assert [store.table_set("served").read(name).count() for name in ("expenses", "entities")] == [2, 2]
+    whole = (11, Decimal("9950.50"), 5)
+    history = deliver(10, b"")
+    assert_rows(history, [(1, "loaded", 2, Decimal("2500.00"), 2), (2, "loaded", *whole), (10, "failed", *whole)])
+    assert "10/report.zip" in store.table("refresh_log").read().filter("status = 'failed'").first().error
+
+
 @pytest.mark.parametrize("read, width", [(read_consolidated, 9), (read_summary, 5)])
 def test_a_missing_report_is_an_empty_table(spark, tmp_path, read, width):
     rows = read(spark, str(tmp_path / "nowhere"))

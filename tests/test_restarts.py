@@ -4,9 +4,10 @@ from datetime import datetime
 from decimal import Decimal
 
 from quarterbook.plans import dashboard, files, serving, warehouse, warehouse_sql
+from quarterbook.sources.landing import TableLanding
 from quarterbook.sources.tables import read_table
 from tests import brute_force
-from tests.builders import write_tables
+from tests.builders import records, write_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import odd_tables
 
@@ -14,7 +15,7 @@ from tests.odd_tables import odd_tables
 def test_incremental_load_survives_a_stop_before_logging(spark, tables, store, stop_before_publishing):
     landed, cut_off = brute_force.read(tables, "landed_files"), datetime(2025, 7, 1)
     early = read_table(spark, tables, "landed_files").filter(f"modified_at < TIMESTAMP_NTZ '{cut_off}'")
-    files.load_new_archives(early, store)
+    files.load_new_archives(TableLanding(early), store)
     first_run = set(store.table("loaded_claims").read().inputFiles())
     with stop_before_publishing("load_log"):
         files.incremental_archive_load(spark, tables, store.path)
@@ -78,6 +79,24 @@ def test_mart_folds_in_each_new_quarter_once(spark, tmp_path, store):
     assert_rows(mart.drop("action"), rows_of(warehouse.mart_incremental_refresh(spark, input_dir).drop("action")))
 
 
+def test_late_facts_reach_the_mart_and_only_their_quarters_are_redone(spark, tmp_path, store):
+    def refresh(*facts: tuple):
+        rows = records("registro_ans ano trimestre valor_despesas", *((*fact[:3], Decimal(fact[3])) for fact in facts))
+        return warehouse.mart_incremental_refresh(spark, write_tables(tmp_path, expense_facts=rows), store.path)
+
+    write_tables(tmp_path, entity_dim=records("registro_ans razao_social uf", (1, "ALFA", "SP"), (2, "BETA", "RJ")))
+    refresh((1, 2023, 3, 10), (1, 2023, 4, 20), (1, 2024, 1, 30), (2, 2023, 4, 1), (3, 2023, 3, 7))
+    before = set(store.table("mart_quarters").read().inputFiles())
+    mart = refresh((1, 2024, 1, 400), (1, 2023, 4, 100))
+    assert_rows(mart.select("valor_total", "action"), [(Decimal("560.00"), "updated"), (Decimal("1.00"), "kept")])
+    assert_rows(mart.drop("action"), rows_of(warehouse.mart_incremental_refresh(spark, str(tmp_path)).drop("action")))
+    [untouched] = before & set(store.table("mart_quarters").read().inputFiles())
+    assert "period=20233" in untouched and refresh().inputFiles() == mart.inputFiles()
+
+    write_tables(tmp_path, entity_dim=records("registro_ans razao_social uf", (3, "LATE", "MG")))
+    assert_rows(refresh().filter("action = 'inserted'").select("uf", "valor_total"), [("MG", Decimal("7.00"))])
+
+
 def test_star_schema_reload_partitions_the_report(spark, odd_dir, store):
     for _ in range(2):
         warehouse.star_schema_load(spark, odd_dir, store.path)

@@ -22,7 +22,7 @@ _SHINGLES_AT_ONCE = 512
 
 
 class Forest(NamedTuple):
-    """Branches begin at ``min_depth`` hashes. A document crowded in up to ``spare_trees`` trees relies on the others."""
+    """Branches begin at ``min_depth`` hashes. A document crowded in up to ``spare_trees`` trees relies on the rest."""
 
     n_trees: int
     min_depth: int
@@ -32,7 +32,7 @@ class Forest(NamedTuple):
 
     @classmethod
     def for_similarity(cls, threshold: float, miss_chance: float = 1e-5) -> "Forest":
-        """The smallest forest in which a pair at the threshold shares more branches than are spare, but for that chance."""
+        """The smallest forest in which a pair at the threshold nearly always shares more branches than are spare."""
         depth = max((depth for depth in range(1, 6) if threshold**depth >= 0.4), default=1)
         hit, spare = threshold**depth, cls._field_defaults["spare_trees"]
 

@@ -99,8 +99,8 @@ def pack(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; every sequence is filled without gaps from 0.
 
-    Only ``length`` is read, and one that is null or outside 1 to ``capacity`` raises an error. Pieces are dealt in order
-    of length, so all partitions get the same mix however common one length is. An exchange never adds a sequence.
+    Only ``length`` is read, and one that is null or outside 1 to ``capacity`` raises an error. Pieces are dealt in
+    order of length, so all partitions get the same mix however common one length is. No exchange adds a sequence.
 
     Equal lengths go in stored order, and repeated rows each get a place. Other columns are carried unread, except that
     an earlier ``sequence_id`` or ``offset`` is replaced. An empty table gives an empty result.
@@ -130,7 +130,7 @@ def packing_report(packed: DataFrame, capacity: int = 2048) -> PackingReport:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end and, for attention masks, its pieces' ``offsets`` and ``doc_ids``."""
+    """One row per sequence: its ``ids`` end to end and, for attention masks, the ``offsets`` and ``doc_ids``."""
     gathered = aggregate(packed, ["sequence_id"], pieces="sort_array(collect_list(struct(`offset`, doc_id, ids)))")
     ids = "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids))"
     return gathered.selectExpr("sequence_id", f"{ids} AS ids", "pieces.offset AS offsets", "pieces.doc_id AS doc_ids")

@@ -30,7 +30,8 @@ BLOCK_BYTES = 4 << 20
 # Sizes follow from the bytes of text. At about six bytes a word, the sketch passes one unique window in twenty.
 _BYTES_PER_CELL = 1.5
 _SKETCH_DEPTH = 2
-_BLOCKS_PER_SHARD = 2
+# A block sends one message to each shard, so shards grow with the corpus until each answers for this many blocks.
+_MOST_BLOCKS_PER_SHARD = 16
 
 _CLAIM = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8")])
 _LAST_ID = np.iinfo(np.int64).max
@@ -154,9 +155,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int
     excluded, and as ``text`` the other words joined by single spaces. Windows are judged on the input, not on what is
     left, and a repeat within one document stays.
 
-    A null text is empty. A long text is used whole; a task holds about ``block_bytes`` of text, or one longer
-    document. Rows with one id, repeated rows too, take nothing from each other, and a null id counts as the largest.
-    Other columns are ignored, and an empty table gives an empty result.
+    A task works on about ``block_bytes`` of text, or one longer document, and needs some 30 times that in memory.
+    Larger blocks send fewer and fuller messages, so raise it for a corpus of terabytes.
+
+    A null text is empty, and a long one is used whole. Rows with one id, repeated rows too, take nothing from each
+    other, and a null id counts as the largest. Other columns are ignored, and an empty table gives an empty result.
     """
     if width < 1:
         raise ValueError("width must be at least 1")
@@ -164,7 +167,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int
     # The constant gives empty texts a weight too.
     n_bytes = texts.selectExpr("coalesce(sum(octet_length(text) + 64), 64)").first()[0]
     n_blocks = max(math.ceil(n_bytes / block_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
-    n_shards, row_cells = math.ceil(n_blocks / _BLOCKS_PER_SHARD), math.ceil(n_bytes / _BYTES_PER_CELL)
+    n_shards = max(math.ceil(n_blocks / _MOST_BLOCKS_PER_SHARD), min(n_blocks // 2, 256))
+    row_cells = math.ceil(n_bytes / _BYTES_PER_CELL)
     layout = Layout(row_cells, _SKETCH_DEPTH, math.ceil(row_cells * _SKETCH_DEPTH / n_shards))
     open_block = partial(_Block, width=width, layout=layout, n_shards=n_shards)
     as_questions, as_result = table_maker(_QUESTIONS), table_maker(_RESULT)

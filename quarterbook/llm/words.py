@@ -1,18 +1,30 @@
-"""Words and word windows of one text, for use inside tasks.
+"""Words, word windows and distinct chunks of texts, for use inside tasks.
 
 A word is a run of anything but the space and U+0009 to U+000D, which is just what ``bytes.split`` separates.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 _SPACE = re.compile(rb"\s")
 _STRETCH_BYTES = 1 << 20
 _ODD_FACTOR = 0x9E3779B97F4A7C15
+# What a document itself counts for in a block, so that a block of empty texts is bounded too.
+_DOCUMENT_BYTES = 128
+
+
+class Chunks(NamedTuple):
+    """Texts as ``numbers`` into their ``distinct`` chunks; a text runs from one of ``starts`` to the next."""
+
+    distinct: Sequence[bytes]
+    numbers: pa.Array
+    starts: np.ndarray
 
 
 def stretches(text: bytes) -> Iterator[bytes]:
@@ -65,3 +77,34 @@ def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted distinct values; on hashes, several times faster than ``np.unique``."""
     ordered = np.sort(values)
     return ordered[run_starts(ordered)]
+
+
+def in_blocks(docs: Iterable[tuple], block_bytes: int) -> Iterator[tuple[list, list[bytes]]]:
+    """Gather pairs of id and text into lists of ids and lists of texts, each ending once it has ``block_bytes``."""
+    doc_ids, texts, size = [], [], 0
+    for doc_id, text in docs:
+        doc_ids.append(doc_id)
+        texts.append(text)
+        size += len(text) + _DOCUMENT_BYTES
+        if size >= block_bytes:
+            yield doc_ids, texts
+            doc_ids, texts, size = [], [], 0
+    if texts:
+        yield doc_ids, texts
+
+
+def distinct_chunks(texts: list[bytes], cuts: dict[bytes, bytes]) -> Chunks:
+    """Cut the texts wherever one of the bytes of a key of ``cuts`` is followed by one of the bytes of its value."""
+    joined, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+
+    def is_among(members: bytes) -> np.ndarray:
+        return np.frombuffer(joined.translate(bytes(value in members for value in range(256))), bool)
+
+    is_bound = np.zeros(len(joined) + 1, bool)
+    for before, after in cuts.items():
+        is_bound[1:-1] |= is_among(before)[:-1] & is_among(after)[1:]
+    is_bound[text_bounds] = True
+    bounds = np.flatnonzero(is_bound)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
+    chunks = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+    return Chunks(chunks.dictionary.to_numpy(zero_copy_only=False), chunks.indices, bounds.searchsorted(text_bounds))

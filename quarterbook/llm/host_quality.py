@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from quarterbook.core.frames import aggregate, derive, spread
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.workspace import materialize
-from quarterbook.llm.corpus import disclose, enclose, per_text
+from quarterbook.llm.corpus import ROW_KEY, disclose, enclose, per_text
 from quarterbook.llm.words import window_hashes, word_hashes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -144,4 +144,7 @@ def judge_documents(docs: DataFrame, host: str = "source", **policy) -> DataFram
 
 def drop_rejected(docs: DataFrame, host: str = "source", **policy) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns as they were, whatever their names."""
-    return disclose(_judge(enclose(docs, doc_id="doc_id", text="text", host=host), **policy).filter("kept"))
+    key = f"struct({ROW_KEY} AS row_key, {host} AS host)"
+    judged = _judge(docs.selectExpr(f"{key} AS key", "doc_id", "text", f"{host} AS host"), **policy)
+    rejected = materialize(judged.filter("NOT kept").select("key").distinct())
+    return disclose(enclose(docs, key=key).join(rejected, "key", "anti"))

@@ -1,44 +1,56 @@
 """Byte-level BPE by a tiktoken rank file, with the merging and the decoding done by Spark's higher-order functions.
 
 Python only splits the texts and lists the distinct words of each block of documents. Spark folds the ranked merges
-over the bytes of each such word and looks the occurrences up in the result, so nothing is shuffled or stored.
+over the bytes of each such word and looks the occurrences up in the result, so the texts are never shuffled. A bounded
+list of common words is folded once beforehand, which spares every block most of its words and changes no result.
 """
 
 import base64
 import heapq
 import json
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.core.frames import spread
-from quarterbook.llm.corpus import each_value, texts_of
+from quarterbook.core.frames import estimated_bytes, spread
+from quarterbook.llm.corpus import each_text, texts_of
+from quarterbook.llm.words import distinct_chunks, in_blocks
 
 # How the GPT-2 family of vocabularies splits a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_WORDS = 2_000_000
+BLOCK_BYTES = 6 << 20
+COMMON_WORDS = 1_000_000
+
+# Common words are looked for in about this much stored text. Their length is bounded so that their broadcast is.
+_SAMPLE_BYTES = 64 << 20
+_LONGEST_COMMON = 32
 
 # The fold copies a word at every merge. Longer words get the same merges from a heap, in n log n steps.
-LONGEST_FOLDED = 512
+LONGEST_FOLDED = 255
 
-_BLOCK_SCHEMA = """words array<struct<bytes: array<smallint>, ids: array<int>>>,
+_BLOCK_SCHEMA = """words array<struct<text: string, bytes: array<smallint>, ids: array<int>>>,
     docs array<struct<doc_id: bigint, word_numbers: array<int>>>"""
+_WORD_IDS = pa.schema({"text": pa.string(), "ids": pa.list_(pa.int32())})
+_VISIBLE_ASCII = bytes(range(0x21, 0x7F))
 
-# A word being merged is the array of its joints. Each is one number: the rank of the merge there, then the left id and
-# the right id, so the smallest joint is the next to close. The largest id stands for a word's edge and for no merge.
-_ID_BITS = 21
+# A word being merged is the array of its joints. Each is one number: the rank of the merge there, the joint's index,
+# the left id and the right id. The smallest joint is thus the next to close. The largest id stands for the word's edge,
+# and the largest rank for no merge.
+_ID_BITS, _INDEX_SHIFT, _RANK_SHIFT = 18, 36, 44
 _EDGE = (1 << _ID_BITS) - 1
-_NO_MERGE = _EDGE << 2 * _ID_BITS
+_NO_MERGE = _EDGE << _RANK_SHIFT
+_ONE_INDEX = 1 << _INDEX_SHIFT
+_INDEX_MASK = LONGEST_FOLDED << _INDEX_SHIFT
 
 # Spark searches a map from end to end, so the rank map is kept as a prime number of small ones.
 _RANK_BUCKETS = 16_381
@@ -61,37 +73,35 @@ def _rank_map(ranks: dict[bytes, int]) -> Column:
         for cut in range(1, len(token)):
             if token[:cut] in ranks and token[cut:] in ranks:
                 pair = ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]
-                buckets[pair % _RANK_BUCKETS][pair] = rank
+                buckets[pair % _RANK_BUCKETS][pair] = rank << _RANK_SHIFT | pair
     return _literal(buckets, "array<map<string, bigint>>", "array<map<bigint, bigint>>")
 
 
 def _let(name: str, value: str, body: str) -> str:
-    """SQL for ``body`` with ``value`` computed once under a name."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """SQL for ``body`` with ``value`` computed once under a name. Unlike ``transform``, a fold copies nothing."""
+    return f"aggregate(array(), {value}, (same, unused) -> same, {name} -> {body})"
 
 
-def _joint(pair: str) -> str:
-    rank = f"coalesce(ranks[int({pair} % {_RANK_BUCKETS}L)][{pair}], {_EDGE}L)"
-    return f"shiftleft({rank}, {2 * _ID_BITS}) | {pair}"
+def _ranked(pair: str) -> str:
+    return _let("pair", pair, f"coalesce(ranks[int(pair % {_RANK_BUCKETS}L)][pair], {_NO_MERGE}L | pair)")
 
 
 def _folded_ids(word: str) -> str:
     """SQL for the ids of ``word``, an array of byte values, given ``byte_ids`` and ``ranks``."""
-    lefts, rights = f"concat(array({_EDGE}L), singles)", f"concat(singles, array({_EDGE}L))"
-    pairs = f"zip_with({lefts}, {rights}, (one, other) -> shiftleft(one, {_ID_BITS}) | other)"
-    first = _let("singles", f"transform({word}, b -> byte_ids[b])", f"transform({pairs}, pair -> {_joint('pair')})")
-
-    merged = f"shiftright(joints[at - 1], {2 * _ID_BITS})"
-    before = f"(joints[at - 2] & {_EDGE << _ID_BITS}L) | {merged}"
-    after = f"shiftleft({merged}, {_ID_BITS}) | (joints[at] & {_EDGE}L)"
-    renewed = f"transform(array({before}, {after}), pair -> {_joint('pair')})"
-    closed = f"concat(slice(joints, 1, at - 2), {renewed}, slice(joints, at + 2, {LONGEST_FOLDED}))"
-    close_best = _let("at", "int(array_position(joints, array_min(joints)))", closed)
-    return f"""aggregate(
-        {word},
-        {first},
-        (joints, b) -> IF(array_min(joints) < {_NO_MERGE}L, {close_best}, joints),
-        joints -> transform(slice(joints, 1, size(joints) - 1), joint -> int(joint & {_EDGE}L)))"""
+    pair = f"shiftleft(IF(i = 0, {_EDGE}L, byte_ids[{word}[i - 1]]), {_ID_BITS}) | byte_ids[b]"
+    first = f"transform(array_append({word}, 256S), (b, i) -> {_ranked(pair)} | shiftleft(bigint(i), {_INDEX_SHIFT}))"
+
+    merged = f"shiftright(best, {_RANK_SHIFT})"
+    before = _ranked(f"(joint & {_EDGE << _ID_BITS}L) | {merged}")
+    after = _ranked(f"shiftleft({merged}, {_ID_BITS}) | (joint & {_EDGE}L)")
+    closed = f"""transform(array_remove(joints, best), (joint, i) -> IF(
+        i <= left_index,
+        IF(i < left_index, joint, {before} | (joint & {_INDEX_MASK}L)),
+        IF(i > left_index + 1, joint - {_ONE_INDEX}L, {after} | (best & {_INDEX_MASK}L))))"""
+    close_best = _let("left_index", f"int(shiftright(best & {_INDEX_MASK}L, {_INDEX_SHIFT})) - 1", closed)
+    step = _let("best", "array_min(joints)", f"IF(best < {_NO_MERGE}L, {close_best}, joints)")
+    ids = f"array_remove(transform(joints, joint -> int(joint & {_EDGE}L)), {_EDGE})"
+    return f"aggregate({word}, {first}, (joints, b) -> {step}, joints -> {ids})"
 
 
 def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -111,66 +121,94 @@ def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-class _Block:
-    """Some documents as numbers into the list of their distinct words."""
-
-    def __init__(self):
-        self.number_of = defaultdict(count().__next__)
-        self.doc_ids, self.bounds, self.numbers = [], [0], array("i")
-
-    def add(self, doc_id: int | None, words: list[str]) -> None:
-        self.numbers.extend(map(self.number_of.__getitem__, words))
-        self.doc_ids.append(doc_id)
-        self.bounds.append(len(self.numbers))
-
-    def as_row(self, ranks: dict[bytes, int]) -> pa.RecordBatch:
-        words = [word.encode() for word in self.number_of]
-        bounds = np.cumsum([0, *map(len, words)], dtype=np.int32)
-        byte_values = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(words), np.uint8).astype(np.int16))
-        ready = [merge_long_word(word, ranks) if len(word) > LONGEST_FOLDED else None for word in words]
-        numbers = pa.ListArray.from_arrays(self.bounds, np.frombuffer(self.numbers, np.int32))
-        lists = {
-            "words": pa.StructArray.from_arrays([byte_values, pa.array(ready, pa.list_(pa.int32()))], ["bytes", "ids"]),
-            "docs": pa.StructArray.from_arrays([pa.array(self.doc_ids, "int64"), numbers], ["doc_id", "word_numbers"]),
-        }
-        return pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in lists.items()})
-
-
-def _split_into_blocks(
-    ranks: dict[bytes, int], pattern: str, block_words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    split, block = regex.compile(pattern).findall, _Block()
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), each_value(batch["text"])):
-            block.add(doc_id, split(text, concurrent=False))
-            if len(block.numbers) + len(block.doc_ids) >= block_words:
-                yield block.as_row(ranks)
-                block = _Block()
-    if block.doc_ids:
-        yield block.as_row(ranks)
+def _split_texts(texts: list[bytes], pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words of the texts, and each text as numbers into them.
+
+    A space after a visible ASCII character always starts a word. The texts are cut there first, so that the pattern
+    runs only once on each distinct chunk.
+    """
+    chunks = distinct_chunks(texts, {_VISIBLE_ASCII: b" "})
+    split, found, chunk_bounds = regex.compile(pattern).findall, [], [0]
+    for chunk in chunks.distinct:
+        found += split(chunk.decode(errors="replace"), concurrent=False)
+        chunk_bounds.append(len(found))
+    words = pa.array(found, pa.string()).dictionary_encode()
+    numbers = pa.ListArray.from_arrays(chunk_bounds, words.indices).take(chunks.numbers)
+    return words.dictionary, pa.ListArray.from_arrays(numbers.offsets.take(chunks.starts), numbers.values)
+
+
+def _block_row(
+    doc_ids: list, words: pa.Array, numbers: pa.ListArray, ranks: dict[bytes, int], common: pa.Table
+) -> pa.RecordBatch:
+    """One row for some split texts. Each of its words has either its ``ids`` or the ``bytes`` still to be folded."""
+    present = common.filter(pc.is_in(common["text"], words))
+    long_words = words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED))
+    merged = [merge_long_word(word.encode(), ranks) for word in long_words.to_pylist()]
+    ready = pa.concat_tables([present, pa.table([long_words, merged], schema=present.schema)])
+    ids = ready["ids"].take(pc.index_in(words, ready["text"])).combine_chunks()
+
+    pending = pc.if_else(ids.is_null(), words, "")
+    bounds = np.append(0, pc.binary_length(pending).to_numpy().cumsum())
+    byte_values = np.frombuffer("".join(pending.to_numpy(zero_copy_only=False)).encode(), np.uint8).astype(np.int16)
+    lists = {
+        "words": {"text": pending, "bytes": pa.ListArray.from_arrays(bounds, byte_values), "ids": ids},
+        "docs": {"doc_id": pa.array(doc_ids, pa.int64()), "word_numbers": numbers},
+    }
+    structs = {name: pa.record_batch(columns).to_struct_array() for name, columns in lists.items()}
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in structs.items()})
+
+
+def _blocks(
+    texts: DataFrame, ranks: dict[bytes, int], pattern: str, block_bytes: int, common: Broadcast | None = None
+) -> DataFrame:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = common.value if common else _WORD_IDS.empty_table()
+        for doc_ids, block in in_blocks(each_text(batches), block_bytes):
+            yield _block_row(doc_ids, *_split_texts(block, pattern), ranks, known)
+
+    return spread(texts).mapInArrow(gather, _BLOCK_SCHEMA)
+
+
+def _common_words(blocks: DataFrame, constants: dict[str, Column], most: int) -> pa.Table:
+    """Up to ``most`` of the short words that the most blocks have, with their ids."""
+    words = blocks.selectExpr("inline(words)").filter(f"size(bytes) BETWEEN 1 AND {_LONGEST_COMMON}")
+    commonest = words.groupBy("text", "bytes").count().orderBy(F.desc("count")).limit(most)
+    dealt = commonest.repartition(blocks.sparkSession.sparkContext.defaultParallelism).withColumns(constants)
+    folded = dealt.selectExpr("text", f"{_let('ranks', 'rank_map', _folded_ids('bytes'))} AS ids")
+    return folded.toArrow().cast(_WORD_IDS).combine_chunks()
 
 
 def encode(
-    docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, block_words: int = BLOCK_WORDS
+    docs: DataFrame,
+    ranks: dict[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = BLOCK_BYTES,
+    common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and ``ids``, as tiktoken's ``encode_ordinary`` gives them.
 
     In each match of ``pattern``, the neighbours that make the lowest-ranked token are merged, leftmost first, until
     none make one. ``ranks`` must hold every single byte, and only tokens that merging can reach, as trained ones do.
+    Like the usual patterns, ``pattern`` must not match across a visible character and a space that follows it.
+    Up to ``common_words`` words, found in a sample, are folded beforehand and broadcast; they only save time.
 
     A null or empty text has no ids, and the strings of special tokens are ordinary text. A long text is encoded whole;
-    a task holds ``block_words`` words plus one document. Null ids, repeated ids and repeated rows pass through. Other
+    a task holds ``block_bytes`` of text plus one document. Null ids, repeated ids and repeated rows pass through. Other
     columns are ignored, and an empty table gives an empty result.
     """
     if max(ranks.values()) >= _EDGE:
         raise ValueError(f"Ranks must be below {_EDGE}")
-    texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    blocks = spread(texts).mapInArrow(partial(_split_into_blocks, ranks, pattern, block_words), _BLOCK_SCHEMA)
-    byte_ids = _literal([ranks[bytes([value])] for value in range(256)], "array<bigint>", "array<bigint>")
+    byte_ids = [*(ranks[bytes([value])] for value in range(256)), _EDGE]
+    constants = {"byte_ids": _literal(byte_ids, "array<bigint>", "array<bigint>"), "rank_map": _rank_map(ranks)}
+    blocks_of = partial(_blocks, ranks=ranks, pattern=pattern, block_bytes=block_bytes)
+    sample = texts_of(docs).sample(min(_SAMPLE_BYTES / max(estimated_bytes(docs), 1), 0.1), seed=0)
+    common = _common_words(blocks_of(sample), constants, common_words)
+    blocks = blocks_of(texts_of(docs), common=docs.sparkSession.sparkContext.broadcast(common))
+
     word_ids = _let("ranks", "rank_map", f"transform(words, word -> coalesce(word.ids, {_folded_ids('word.bytes')}))")
     doc_ids = "flatten(transform(doc.word_numbers, number -> word_ids[number]))"
     encoded = _let("word_ids", word_ids, f"transform(docs, doc -> struct(doc.doc_id AS doc_id, {doc_ids} AS ids))")
-    return blocks.withColumns({"byte_ids": byte_ids, "rank_map": _rank_map(ranks)}).selectExpr(f"inline({encoded})")
+    return blocks.withColumns(constants).selectExpr(f"inline({encoded})")
 
 
 def concatenated(ids: str, pieces: Sequence[bytes]) -> Column:

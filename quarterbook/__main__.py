@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from quarterbook.core.workspace import scratch_scope
 from quarterbook.jobs import JOBS, writes_output
@@ -10,12 +10,12 @@ from quarterbook.session import build_session
 from quarterbook.sources.store import Store
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quarterbook", description="Spark jobs for quarterly accounting filings.")
-    jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    for name, job in jobs.items():
         purpose = job.__doc__.splitlines()[0]
-        command = jobs.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
+        command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
         command.add_argument("--input", required=True, help="folder with the input tables")
         command.add_argument("--output", required=writes_output(job), help="folder for the job's tables and reports")
         command.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
@@ -23,11 +23,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    args = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)
-    spark, job = build_session(args.master), JOBS[args.job]
+    spark, job = build_session(args.master), jobs[args.job]
     with scratch_scope():
         if writes_output(job):
             result = job(spark, args.input, args.output)

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,3 +72,10 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for table in made:
             table.file_system.delete(table.location(), True)
+
+
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a step returns, and remove the scratch tables that it wrote on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, step())

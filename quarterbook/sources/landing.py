@@ -38,7 +38,8 @@ class TableLanding:
         if chosen is None:
             return spread(self._files)
         word, bit = "shiftright(file_id, 6)", "shiftleft(1L, int(file_id & 63))"
-        copies = derive(chosen.groupBy("file_id").count(), word=word, copy="explode(sequence(1, count))")
+        counts = derive(chosen, word=word).repartition("word").groupBy("word", "file_id").count()
+        copies = derive(counts, copy="explode(sequence(1, count))")
         bitmap = aggregate(copies, ["word", "copy"], bits=f"bit_or({bit})")
         count, low, high = chosen.selectExpr("count(*)", "nvl(min(file_id), 0)", "nvl(max(file_id), 0)").first()
         if count <= _BROADCAST_WORDS or bitmap.count() <= _BROADCAST_WORDS:

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from quarterbook.core.folders import Folder
-from quarterbook.core.workspace import checkpoint, materialize, scratch_scope, shared_folder
+from quarterbook.core.workspace import checkpoint, materialize, materialize_step, scratch_scope, shared_folder
 from quarterbook.session import side_by_side
 from quarterbook.sources.store import MILESTONE_VERSIONS, Store
 from tests.compare import assert_rows
@@ -74,6 +74,13 @@ def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
     assert earlier.count() == output.count() == 3
 
 
+def test_a_step_leaves_only_its_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("table-*"))
+    result = materialize_step(lambda: materialize(spark.range(3)).filter("id > 0"))
+    assert result.count() == 2 and len(set(shared.glob("table-*")) - before) == 1
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

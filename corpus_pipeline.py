@@ -8,10 +8,12 @@ itself on such rows, with the result that its operator describes. All but the la
 given, whatever their names, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.core.frames import derive
-from quarterbook.core.workspace import materialize
+from quarterbook.core.workspace import materialize_step
 from quarterbook.llm.corpus import read_corpus
 from quarterbook.llm.exact_duplicates import drop_duplicates
 from quarterbook.llm.host_quality import drop_rejected
@@ -61,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all the stages."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(partial(stage, spark, docs, sf_dir))
     return docs

@@ -47,8 +47,10 @@ class _Block:
 
     def __init__(self, docs: pa.Table, answers: pa.Table | None, width: int, layout: Layout, n_shards: int):
         self.width, self.n_shards, self.answers = width, n_shards, answers
-        self.doc_ids = docs["doc_id"].fill_null(_LAST_ID).to_numpy()
-        self.texts = [_single_spaced(text) for _, text in each_text(docs.to_batches())]
+        # Folded once more, a block asks the same questions even if a retried task batched its rows differently.
+        self.docs = _fold_repeats(docs)
+        self.doc_ids = self.docs["doc_id"].fill_null(_LAST_ID).to_numpy()
+        self.texts = [_single_spaced(text) for _, text in each_text(self.docs.to_batches())]
         hashes = [window_hashes(word_hashes(text), width) for text in self.texts]
         self.first_windows = np.cumsum([0, *map(len, hashes)])
         self.sketch = PartitionSketch(np.concatenate(hashes), layout)
@@ -80,13 +82,14 @@ class _Block:
         return ((shard, earliest[own].tobytes()) for shard, own in runs(shards))
 
     def cleaned(self) -> Iterator[tuple]:
-        """For each document: its words, how many go, their ranges, and the text that is left."""
+        """For each document: its id and words, how many go, their ranges, the text that is left and its copies."""
         windows, claims = self._suspects()
         earliest, numbers = _earliest(claims)
         lost = np.zeros(self.first_windows[-1], bool)
         lost[windows] = self._heard(_OWNER)[numbers] | (claims["doc_id"] > earliest["doc_id"][numbers])
-        for text, own in zip(self.texts, np.split(lost, self.first_windows[1:-1])):
-            yield _cut_out(text, np.flatnonzero(own), self.width)
+        rows = self.docs.drop_columns("text").to_pylist()
+        for row, text, own in zip(rows, self.texts, np.split(lost, self.first_windows[1:-1])):
+            yield row["doc_id"], *_cut_out(text, np.flatnonzero(own), self.width), row["copies"]
 
 
 def _single_spaced(text: bytes) -> bytes:
@@ -141,11 +144,15 @@ def _answer(questions: DataFrame, reply: Callable[[list[bytes]], Iterable[np.nda
     return questions.groupBy("shard").applyInArrow(answer_shard, _ANSWERS)
 
 
-def _fold_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold_repeats(docs: pa.Table) -> pa.Table:
+    grouped = docs.group_by(["doc_id", "text"], use_threads=False).aggregate([("copies", "sum")])
+    return grouped.rename_columns({"copies_sum": "copies"})
+
+
+def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that repeat both id and text would all meet in one block, so each batch sends one with a count."""
     for batch in batches:
-        grouped = pa.table(batch).group_by(["doc_id", "text"], use_threads=False).aggregate([([], "count_all")])
-        yield from grouped.rename_columns({"count_all": "copies"}).to_batches()
+        yield from _fold_repeats(pa.table(batch)).to_batches()
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -180,10 +187,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int
         return as_questions([(key[0].as_py(), _OWNER, *part) for part in open_block(own, answers).claims()])
 
     def clean(own: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = zip(own["doc_id"].to_pylist(), open_block(own, answers).cleaned(), own["copies"].to_pylist())
-        return as_result([(doc_id, *result, copies) for doc_id, result, copies in rows])
+        return as_result(list(open_block(own, answers).cleaned()))
 
-    folded = texts.mapInArrow(_fold_repeats, "doc_id bigint, text string, copies bigint")
+    folded = derive(texts, copies="1L").mapInArrow(_fold_batches, "doc_id bigint, text string, copies bigint")
     # All three passes read this one shuffle of the texts.
     dealt = derive(folded, block=f"pmod(xxhash64(doc_id, text), {n_blocks})").repartition("block")
     blocks = dealt.groupBy("block")

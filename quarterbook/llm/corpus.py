@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from quarterbook.core.frames import aggregate, derive
 from quarterbook.core.ordering import first_per_group, with_position
 from quarterbook.core.workspace import materialize
 from quarterbook.sources.tables import table_path
@@ -22,6 +23,7 @@ TEXT = "coalesce(string(text), '')"
 ROW_KEY = f"struct(bigint(doc_id) AS doc_id, xxhash64({TEXT}) AS text_hash)"
 
 _BATCH_BYTES = 4 << 20
+_BITMAP_WORDS = 1 << 21
 
 
 def read_corpus(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
@@ -44,6 +46,20 @@ def disclose(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in originals), *results)
 
 
+def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the ``text`` of each ``row_key`` to a stored table that names a small share of the documents.
+
+    A bitmap of the wanted ids is broadcast to the scan, so that few other texts are shuffled. It has a fixed greatest
+    size: ids wrap around after 134 million, and it then only lets more texts through to the exact join.
+    """
+    word = f"pmod(shiftright(coalesce(row_key.doc_id, 0), 6), {_BITMAP_WORDS})"
+    bit = "shiftleft(1L, int(coalesce(row_key.doc_id, 0) & 63))"
+    bitmap = aggregate(derive(wanted, word=word), ["word"], bits=f"bit_or({bit})")
+    keyed = derive(docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text"), word=word)
+    likely = keyed.join(F.broadcast(bitmap), "word").filter(f"bits & {bit} != 0")
+    return likely.select("row_key", "text").join(wanted, "row_key")
+
+
 def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``row_key`` of ``chosen``. Repeated rows are thinned before they move."""
     others = ", ".join(["0", *("`{}`".format(name.replace("`", "``")) for name in docs.columns if name != "text")])

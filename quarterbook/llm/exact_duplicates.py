@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from quarterbook.core.frames import aggregate, derive, spread
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.workspace import materialize
-from quarterbook.llm.corpus import ROW_KEY, TEXT, keep_once, per_text
+from quarterbook.llm.corpus import ROW_KEY, fetch_texts, keep_once, per_text
 from quarterbook.llm.fuse_filter import FuseFilter, build_filter
 from quarterbook.sources.store import Store
 
 BUCKET_DIGESTS = 250_000
 
-_NORMAL_BYTES = f"binary(translate({TEXT}, '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"
+_NORMAL_BYTES = f"binary(translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"
 
 
 class Snapshot(NamedTuple):
@@ -107,8 +107,7 @@ def screen(entries: DataFrame, snapshot: Snapshot, bucket_digests: int = BUCKET_
 
 
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    keyed = documents.selectExpr(f"{ROW_KEY} AS row_key", "text")
-    return keyed.join(wanted.toDF("digest", "row_key"), "row_key").selectExpr("digest", f"{_NORMAL_BYTES} AS content")
+    return fetch_texts(documents, wanted.toDF("digest", "row_key")).selectExpr("digest", f"{_NORMAL_BYTES} AS content")
 
 
 def known_digests(batch: DataFrame, entries: DataFrame, snapshot: Snapshot) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from quarterbook.core.frames import aggregate, derive, spread
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.workspace import materialize
-from quarterbook.llm.corpus import ROW_KEY, TEXT, each_text, each_value, keep_once, map_to_rows, per_text
+from quarterbook.llm.corpus import ROW_KEY, TEXT, each_text, each_value, fetch_texts, keep_once, map_to_rows, per_text
 from quarterbook.llm.lsh_forest import Forest, neighbourhoods, signature
 from quarterbook.llm.words import distinct, window_hashes, word_hashes
 from quarterbook.operators.graph import connected_components
@@ -90,7 +90,8 @@ def _confirm(members: DataFrame, sets: DataFrame, threshold: Fraction, block_shi
     )
     in_main = "label = main_label AND n_main > 0"
     block = f"IF({in_main}, n_asking + pmod(hash(doc_id), n_main), pmod(hash(doc_id), n_asking))"
-    blocked = derive(members.join(layouts, "region"), block=block).join(sets.drop("n_shingles"), "doc_id")
+    laid_out = lookup_join(members, layouts, ["region"], "inner", salt_from="doc_id")
+    blocked = derive(laid_out, block=block).join(sets.drop("n_shingles"), "doc_id")
     paired = derive(blocked, partner="explode(sequence(0, n_asking - 1 + IF(block < n_asking, n_main, 0)))")
     tiles = paired.selectExpr(
         "region",
@@ -118,13 +119,13 @@ def _unsettled(found: DataFrame, components: DataFrame, forest: Forest) -> DataF
 
 
 def _components(
-    texts: DataFrame, classes: DataFrame, width: int, threshold: Fraction, forest: Forest, block_shingles: int
+    docs: DataFrame, classes: DataFrame, width: int, threshold: Fraction, forest: Forest, block_shingles: int
 ) -> DataFrame:
     """The ``component`` of the ``doc_id`` of every class of equal sets that is linked with another."""
     found = materialize(neighbourhoods(classes, forest))
     wanted = classes.select("doc_id", "row_key").join(found.select("doc_id").distinct(), "doc_id", "semi")
     shingles = per_text(lambda text: shingle_set(text, width).tobytes(), "binary")
-    fetched = texts.join(wanted, "row_key").select("doc_id", "text").distinct()
+    fetched = fetch_texts(docs, materialize(wanted)).select("doc_id", "text").distinct()
     sets = fetched.select("doc_id", shingles.alias("shingles"))
     sets = materialize(derive(sets, n_shingles="length(shingles) div 8"))
 
@@ -149,7 +150,7 @@ def _classify(docs: DataFrame, width: int, threshold: float, forest: Forest | No
     classes = materialize(derive(classes, doc_id="row_key.doc_id"))
 
     exact_threshold = Fraction(threshold).limit_denominator(10_000)
-    components = _components(texts, classes, width, exact_threshold, forest, block_shingles)
+    components = _components(docs, classes, width, exact_threshold, forest, block_shingles)
     labels = classes.join(components, "doc_id", "left").selectExpr("set_hash", "coalesce(component, doc_id) AS label")
     labelled = lookup_join(signed.drop("signature"), labels, ["set_hash"], salt_from="row_key")
     named = derive(labelled, doc_id="row_key.doc_id", component_id="coalesce(label, row_key.doc_id)")

@@ -3,7 +3,8 @@
 1. Documents with equal sets are folded into the one with the smallest id.
 2. An LSH forest gathers the others into small regions, whose members are compared on their full sets.
 3. Cutting a crowded branch may part two similar documents, so wherever such a branch still holds several components,
-   the documents outside its largest one are compared with all the rest. Nothing is capped or sampled.
+   the documents outside its largest one are compared with all the rest, unless their private shingles already rule
+   out any link. Nothing is capped or sampled.
 
 Comparisons happen inside tasks, on tiles of bounded size, and yield only the links that join two components.
 """
@@ -23,6 +24,7 @@ from quarterbook.core.joins import lookup_join
 from quarterbook.core.workspace import materialize
 from quarterbook.llm.corpus import ROW_KEY, TEXT, each_text, each_value, fetch_texts, keep_once, map_to_rows, per_text
 from quarterbook.llm.lsh_forest import Forest, neighbourhoods, signature
+from quarterbook.llm.private_shingles import without_hopeless
 from quarterbook.llm.words import distinct, window_hashes, word_hashes
 from quarterbook.operators.graph import connected_components
 
@@ -91,7 +93,7 @@ def _confirm(members: DataFrame, sets: DataFrame, threshold: Fraction, block_shi
     in_main = "label = main_label AND n_main > 0"
     block = f"IF({in_main}, n_asking + pmod(hash(doc_id), n_main), pmod(hash(doc_id), n_asking))"
     laid_out = lookup_join(members, layouts, ["region"], "inner", salt_from="doc_id")
-    blocked = derive(laid_out, block=block).join(sets.drop("n_shingles"), "doc_id")
+    blocked = derive(laid_out, block=block).join(sets.select("doc_id", "shingles"), "doc_id")
     paired = derive(blocked, partner="explode(sequence(0, n_asking - 1 + IF(block < n_asking, n_main, 0)))")
     tiles = paired.selectExpr(
         "region",
@@ -127,14 +129,15 @@ def _components(
     shingles = per_text(lambda text: shingle_set(text, width).tobytes(), "binary")
     fetched = fetch_texts(docs, materialize(wanted)).select("doc_id", "text").distinct()
     sets = fetched.select("doc_id", shingles.alias("shingles"))
-    sets = materialize(derive(sets, n_shingles="length(shingles) div 8"))
+    sets = materialize(derive(sets, n_shingles="length(shingles) div 8", set_no="monotonically_increasing_id()"))
 
     def merged(links: DataFrame) -> DataFrame:
         return materialize(connected_components(links).selectExpr("node AS doc_id", "component"))
 
     confirm = partial(_confirm, sets=sets, threshold=threshold, block_shingles=block_shingles)
     components = merged(confirm(found.selectExpr("region", "doc_id", "doc_id AS label")))
-    late_links = materialize(confirm(_unsettled(found, components, forest)))
+    unsettled = without_hopeless(_unsettled(found, components, forest), sets, threshold, block_shingles)
+    late_links = materialize(confirm(unsettled))
     return components if late_links.isEmpty() else merged(late_links.union(components))
 
 

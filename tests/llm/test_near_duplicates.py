@@ -1,12 +1,15 @@
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from quarterbook.core.frames import literal_rows
 from quarterbook.llm import queries
 from quarterbook.llm.lsh_forest import Forest, cut_regions, signature
 from quarterbook.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from quarterbook.llm.private_shingles import without_hopeless
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import CLASHING, edited, lower_ascii, odd_rows, prose, words_of
 
@@ -74,6 +77,17 @@ def test_crowds_around_the_threshold_lose_no_link(documents, large_scale_paths):
     assert_rows(find_near_duplicates(documents(rows), forest=forest, block_shingles=5000), expected)
 
 
+def test_private_shingles_rule_out_exactly_those_below_the_threshold(spark):
+    rng = np.random.default_rng(0)
+    template = rng.integers(0, 2**64, 90, np.uint64)
+    variants = [np.append(template[n:], rng.integers(0, 2**64, n, np.uint64)) for n in range(30)]
+    rows = [(n, n, 90, shingles.tobytes()) for n, shingles in enumerate(variants)]
+    sets = literal_rows(spark, rows, "doc_id bigint, set_no bigint, n_shingles bigint, shingles binary")
+    hopeful = without_hopeless(sets.selectExpr("0L AS region", "doc_id"), sets, Fraction(4, 5), min_shingles=0)
+    # With ten shingles of its own, a variant shares 80 of 100 with the template.
+    assert_rows(hopeful, [(0, n) for n in range(11)])
+
+
 def test_dropping_leaves_whole_rows_and_a_repeated_row_once(documents):
     docs = documents([*odd_rows(), (None, prose(6, 60))], *CLASHING)
     kept, given = rows_of(drop_near_duplicates(docs)), rows_of(docs)

@@ -1,17 +1,22 @@
 """Formatting pairs of a chosen and a rejected conversation for preference training, with SQL functions only."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.frames import aggregate, derive
+from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import rank_within
 from quarterbook.core.workspace import materialize
 
 SIDES = ("chosen", "rejected")
 
+_TURN_ORDER = ("turn", "role", "text")
+_ONE_SIDED = "int(chosen != rejected)"
+
 
 class ChatTemplate(NamedTuple):
     """What stands around a turn. The loss covers a trained turn's text and its ``end_of_turn``."""
@@ -22,17 +27,34 @@ class ChatTemplate(NamedTuple):
     after_turn: str = "\n"
 
 
-def _merge_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Each distinct turn of a pair once, with the sides that have it."""
+def _stack_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    # As a struct, the id matches in a join even where it is null.
     columns = [
-        "conv_id",
+        "struct(conv_id) AS pair",
         "bigint(turn) AS turn",
         "coalesce(string(role), 'unknown') AS role",
         "coalesce(string(text), '') AS text",
     ]
-    turns = chosen.selectExpr(*columns, "true AS preferred").union(rejected.selectExpr(*columns, "false"))
-    sides = {"chosen": "bool_or(preferred)", "rejected": "bool_or(NOT preferred)"}
-    return aggregate(turns, ["conv_id", "turn", "role", "text"], **sides)
+    return chosen.selectExpr(*columns, "true AS preferred").union(rejected.selectExpr(*columns, "false"))
+
+
+def _merge_sides(turns: DataFrame) -> DataFrame:
+    """Each distinct turn of a pair once, with the sides that have it."""
+    return aggregate(turns, ["pair", *_TURN_ORDER], chosen="bool_or(preferred)", rejected="bool_or(NOT preferred)")
+
+
+def _number_turns(turns: DataFrame, most_rows: int) -> Iterator[DataFrame]:
+    """The merged turns with their ``pos`` and, as ``running_weight``, how many so far only one side has.
+
+    Pairs of up to ``most_rows`` rows need a single shuffle for all the steps. Longer ones are cut into ranges.
+    """
+    long_pairs = materialize(aggregate(turns, ["pair"], n="count(*)").filter(f"n > {most_rows}").drop("n"))
+    so_far = f"OVER (PARTITION BY pair ORDER BY {', '.join(_TURN_ORDER)} ROWS UNBOUNDED PRECEDING)"
+    merged = _merge_sides(lookup_join(turns, long_pairs, ["pair"], "anti", salt_from="turn").repartition("pair"))
+    yield derive(merged, pos=f"sum(1) {so_far}", running_weight=f"sum({_ONE_SIDED}) {so_far}")
+    if not long_pairs.isEmpty():
+        merged = _merge_sides(lookup_join(turns, long_pairs, ["pair"], "semi", salt_from="turn"))
+        yield rank_within(materialize(merged), ["pair"], _TURN_ORDER, weight=_ONE_SIDED)
 
 
 def _render(turns: DataFrame, template: ChatTemplate, trained_roles: Sequence[str]) -> DataFrame:
@@ -60,6 +82,25 @@ def _loss_spans(turns: str) -> str:
         so_far -> so_far.spans)"""
 
 
+def _assemble(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    placed = derive(
+        turns,
+        part=f"int((pos - 1) div {turns_per_row})",
+        prompt="running_weight = 0",
+        **{side: f"{side} AND running_weight > 0" for side in SIDES},
+    )
+    fields = "pos, prompt, chosen, rejected, rendered, trained, loss_start, loss_end"
+    pairs = aggregate(placed, ["pair", "part"], turns=f"sort_array(collect_list(struct({fields})))")
+    sections = ("prompt", *SIDES)
+    return derive(pairs, **{f"{name}_turns": f"filter(turns, t -> t.{name})" for name in sections}).selectExpr(
+        "pair.conv_id",
+        "part",
+        *(f"array_join({name}_turns.rendered, '') AS {name}" for name in sections),
+        *(f"{_loss_spans(f'{side}_turns')} AS {side}_mask" for side in SIDES),
+        *(f"size({name}_turns) AS n_{name}_turns" for name in sections),
+    )
+
+
 def format_preferences(
     chosen: DataFrame,
     rejected: DataFrame,
@@ -82,21 +123,6 @@ def format_preferences(
     Repeated rows count once, and turns with one number are ordered by role and text. Long texts are rendered whole.
     Other columns are ignored, and empty tables give an empty result.
     """
-    turns = materialize(_merge_sides(chosen, rejected))
-    ranked = rank_within(turns, ["conv_id"], ["turn", "role", "text"], weight="int(chosen != rejected)")
-    placed = derive(
-        _render(ranked, template, trained_roles),
-        part=f"int((pos - 1) div {turns_per_row})",
-        prompt="running_weight = 0",
-        **{side: f"{side} AND running_weight > 0" for side in SIDES},
-    )
-    fields = "pos, prompt, chosen, rejected, rendered, trained, loss_start, loss_end"
-    pairs = aggregate(placed, ["conv_id", "part"], turns=f"sort_array(collect_list(struct({fields})))")
-    sections = ("prompt", *SIDES)
-    return derive(pairs, **{f"{name}_turns": f"filter(turns, t -> t.{name})" for name in sections}).selectExpr(
-        "conv_id",
-        "part",
-        *(f"array_join({name}_turns.rendered, '') AS {name}" for name in sections),
-        *(f"{_loss_spans(f'{side}_turns')} AS {side}_mask" for side in SIDES),
-        *(f"size({name}_turns) AS n_{name}_turns" for name in sections),
-    )
+    numbered = _number_turns(_stack_sides(chosen, rejected), 2 * turns_per_row)
+    rendered = (_render(turns, template, trained_roles) for turns in numbered)
+    return reduce(DataFrame.union, (_assemble(turns, turns_per_row) for turns in rendered))

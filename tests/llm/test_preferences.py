@@ -1,6 +1,7 @@
 """Every conversation here is made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 from os.path import commonprefix
 
@@ -9,7 +10,7 @@ import pytest
 from quarterbook.core import ordering
 from quarterbook.core.frames import literal_rows
 from quarterbook.llm.preferences import ChatTemplate, format_preferences
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -78,3 +79,9 @@ def test_odd_pairs_match_brute_force(spark, monkeypatch, large_scale_paths, hot)
 
 def test_empty_tables_give_no_rows(spark):
     assert_rows(format_preferences(literal_rows(spark, [], TURNS), literal_rows(spark, [], TURNS)), [])
+
+
+def test_ordinary_pairs_are_shuffled_once_and_never_reach_python(spark):
+    turns = literal_rows(spark, [(1, 0, "user", "hi"), (2, 0, "user", "ho")], TURNS)
+    plan = physical_plan(format_preferences(turns, turns))
+    assert plan.count("Exchange hashpartitioning") == 1 and not re.search("Python|Arrow|Pandas", plan)

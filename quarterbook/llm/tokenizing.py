@@ -1,38 +1,43 @@
 """Turning documents into pieces of token ids that fit a training sequence, with the ``tokenizers`` library."""
 
 import re
+import string
 import struct
-import unicodedata
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
+from unicodedata import is_normalized
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from quarterbook.core.frames import spread
 from quarterbook.llm.corpus import each_text, map_to_rows, texts_of
-from quarterbook.llm.words import stretches
+from quarterbook.llm.words import distinct_chunks, in_blocks
 
 ID_BYTES = 4
 
+_BLOCK_BYTES = 4 << 20
 _CACHED_WORDS = 700_000
-_CLOSING_MARKS = b".,;:!?#*$%&"
-_PROBE = "The  CAT's tail,\tit seems;\nIS 3.14 Naïve... (so-so)?! Zxqv### it'll e.g. x.".encode()
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+_MARKS = b".,;:!?#*$%&"
+# A word ends before a space, and where a mark follows a letter.
+_WORD_ENDS = {bytes(range(0x21, 0x100)): b" ", string.ascii_letters.encode(): _MARKS}
+# A byte-level vocabulary spells the bytes that are invisible in Latin-1 with the characters from U+0100 on.
+_BYTE_SPELLINGS = {byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_PROBE = "The  CAT's tail,\tit seems;\nIS 3.14 Naïve... À día (so-so)?! Zxqv### it'll e.g. x.".encode()
 
 
 def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _is_composed(text: bytes) -> bool:
-    """Whether composing leaves the text as it is. Some accents join a letter in one case only."""
-    return unicodedata.is_normalized("NFC", text.decode(errors="replace"))
+def _tidy(text: bytes) -> bytes:
+    """Make more of a text's words equal. Its case stays if that may matter, to an added token or a combining accent."""
+    case_matters = b"<" in text or b"\xcc" in text or b"\xcd" in text
+    return (text if case_matters else text.lower()).replace(b"\n", b" ")
 
 
 class _WordCache(dict):
@@ -40,29 +45,32 @@ class _WordCache(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
 
     def suits_tokenizer(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        bracketed = all(re.fullmatch(r"<\S+>", token.content) for token in added)
-        return bracketed and self.encode(_PROBE) == _encode_whole(self._tokenizer, _PROBE)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            ids = _as_bytes([token.id for token in self._model.tokenize(word.decode())])
-        elif (stem := word.rstrip(_CLOSING_MARKS)) != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif (lower := word.lower()) != word and b"<" not in word and _is_composed(word + b" " + lower):
-            ids = self[lower]
+        bracketed = all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
+        return bracketed and self.encode([_PROBE]) == [_encode_whole(self._tokenizer, _PROBE)]
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        word = chunk.strip()
+        letters = word.decode(errors="replace")
+        if letters.isalpha() and letters.islower() and is_normalized("NFC", letters):
+            # Normalising and splitting would leave such a word as it is, and cost more than the merging.
+            spelt = letters if word.isascii() else word.decode("latin-1").translate(_BYTE_SPELLINGS)
+            ids = b"".join([token.id.to_bytes(ID_BYTES, "little") for token in self._merge(spelt)])
         else:
             ids = _encode_whole(self._tokenizer, word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = ids
+        self[chunk] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(b"".join(map(self.__getitem__, stretch.split())) for stretch in stretches(text))
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        chunks = distinct_chunks(list(map(_tidy, texts)), _WORD_ENDS)
+        words = chunks.distinct.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.__getitem__, words)), pa.binary()).take(chunks.numbers)
+        return pc.binary_join(pa.ListArray.from_arrays(chunks.starts, ids), b"").to_pylist()
 
 
 def _cut_pieces(definition: str, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -70,12 +78,14 @@ def _cut_pieces(definition: str, max_length: int, end_id: int, batches: Iterator
     tokenizer.no_truncation()
     tokenizer.no_padding()
     cache = _WordCache(tokenizer)
-    encode = cache.encode if cache.suits_tokenizer() else partial(_encode_whole, tokenizer)
-    for doc_id, text in each_text(batches):
-        ids = encode(text) + _as_bytes([end_id])
-        for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_length)):
-            own = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
-            yield doc_id, piece, start, len(own) // ID_BYTES, own
+    by_word = cache.suits_tokenizer()
+    for doc_ids, texts in in_blocks(each_text(batches), _BLOCK_BYTES):
+        encoded = cache.encode(texts) if by_word else map(partial(_encode_whole, tokenizer), texts)
+        for doc_id, ids in zip(doc_ids, encoded):
+            ids += end_id.to_bytes(ID_BYTES, "little")
+            for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_length)):
+                own = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
+                yield doc_id, piece, start, len(own) // ID_BYTES, own
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end_id: int = 0) -> DataFrame:

@@ -8,6 +8,7 @@ list of common words is folded once beforehand, which spares every block most of
 import base64
 import heapq
 import json
+import string
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -27,9 +28,13 @@ from quarterbook.llm.words import distinct_chunks, in_blocks
 
 # How the GPT-2 family of vocabularies splits a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# By that pattern, a word ends before a space that follows anything visible, and before a mark that follows a letter.
+_SURE_ENDS = {bytes(range(0x21, 0x7F)): b" ", string.ascii_letters.encode(): f"{string.punctuation}\n".encode()}
+# The UTF-8 of an optional space and Latin-1 letters.
+_LATIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
 
 BLOCK_BYTES = 6 << 20
-COMMON_WORDS = 1_000_000
+COMMON_WORDS = 500_000
 
 # Common words are looked for in about this much stored text. Their length is bounded so that their broadcast is.
 _SAMPLE_BYTES = 64 << 20
@@ -41,7 +46,6 @@ LONGEST_FOLDED = 255
 _BLOCK_SCHEMA = """words array<struct<text: string, bytes: array<smallint>, ids: array<int>>>,
     docs array<struct<doc_id: bigint, word_numbers: array<int>>>"""
 _WORD_IDS = pa.schema({"text": pa.string(), "ids": pa.list_(pa.int32())})
-_VISIBLE_ASCII = bytes(range(0x21, 0x7F))
 
 # A word being merged is the array of its joints. Each is one number: the rank of the merge there, the joint's index,
 # the left id and the right id. The smallest joint is thus the next to close. The largest id stands for the word's edge,
@@ -89,7 +93,8 @@ def _ranked(pair: str) -> str:
 def _folded_ids(word: str) -> str:
     """SQL for the ids of ``word``, an array of byte values, given ``byte_ids`` and ``ranks``."""
     pair = f"shiftleft(IF(i = 0, {_EDGE}L, byte_ids[{word}[i - 1]]), {_ID_BITS}) | byte_ids[b]"
-    first = f"transform(array_append({word}, 256S), (b, i) -> {_ranked(pair)} | shiftleft(bigint(i), {_INDEX_SHIFT}))"
+    joint = f"{_ranked(pair)} | shiftleft(bigint(i), {_INDEX_SHIFT})"
+    first = f"transform(array_append({word}, 256S), (b, i) -> {joint})"
 
     merged = f"shiftright(best, {_RANK_SHIFT})"
     before = _ranked(f"(joint & {_EDGE << _ID_BITS}L) | {merged}")
@@ -121,19 +126,22 @@ def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _split_texts(texts: list[bytes], pattern: str) -> tuple[pa.Array, pa.ListArray]:
-    """The distinct words of the texts, and each text as numbers into them.
+def split_texts(texts: list[bytes]) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct matches of ``SPLIT_PATTERN`` in the texts, and each text as numbers into them.
 
-    A space after a visible ASCII character always starts a word. The texts are cut there first, so that the pattern
-    runs only once on each distinct chunk.
+    The texts are first cut wherever a match is sure to end. The pattern then runs once on each distinct chunk, and not
+    at all on one that is plainly a single word.
     """
-    chunks = distinct_chunks(texts, {_VISIBLE_ASCII: b" "})
-    split, found, chunk_bounds = regex.compile(pattern).findall, [], [0]
-    for chunk in chunks.distinct:
+    chunks = distinct_chunks(texts, _SURE_ENDS)
+    is_word = pc.match_substring_regex(chunks.distinct, _LATIN_WORD)
+    plain = chunks.distinct.filter(is_word).cast(pa.string())
+    split, found, bounds = regex.compile(SPLIT_PATTERN).findall, [], list(range(len(plain) + 1))
+    for chunk in chunks.distinct.filter(pc.invert(is_word)).to_numpy(zero_copy_only=False):
         found += split(chunk.decode(errors="replace"), concurrent=False)
-        chunk_bounds.append(len(found))
-    words = pa.array(found, pa.string()).dictionary_encode()
-    numbers = pa.ListArray.from_arrays(chunk_bounds, words.indices).take(chunks.numbers)
+        bounds.append(len(plain) + len(found))
+    words = pa.concat_arrays([plain, pa.array(found, pa.string())]).dictionary_encode()
+    plain_first = pc.rank(is_word, "descending", tiebreaker="first").to_numpy() - 1
+    numbers = pa.ListArray.from_arrays(bounds, words.indices).take(plain_first).take(chunks.numbers)
     return words.dictionary, pa.ListArray.from_arrays(numbers.offsets.take(chunks.starts), numbers.values)
 
 
@@ -158,13 +166,11 @@ def _block_row(
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in structs.items()})
 
 
-def _blocks(
-    texts: DataFrame, ranks: dict[bytes, int], pattern: str, block_bytes: int, common: Broadcast | None = None
-) -> DataFrame:
+def _blocks(texts: DataFrame, ranks: dict[bytes, int], block_bytes: int, common: Broadcast | None = None) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = common.value if common else _WORD_IDS.empty_table()
         for doc_ids, block in in_blocks(each_text(batches), block_bytes):
-            yield _block_row(doc_ids, *_split_texts(block, pattern), ranks, known)
+            yield _block_row(doc_ids, *split_texts(block), ranks, known)
 
     return spread(texts).mapInArrow(gather, _BLOCK_SCHEMA)
 
@@ -175,21 +181,16 @@ def _common_words(blocks: DataFrame, constants: dict[str, Column], most: int) ->
     commonest = words.groupBy("text", "bytes").count().orderBy(F.desc("count")).limit(most)
     dealt = commonest.repartition(blocks.sparkSession.sparkContext.defaultParallelism).withColumns(constants)
     folded = dealt.selectExpr("text", f"{_let('ranks', 'rank_map', _folded_ids('bytes'))} AS ids")
-    return folded.toArrow().cast(_WORD_IDS).combine_chunks()
+    return folded.toArrow().cast(_WORD_IDS)
 
 
 def encode(
-    docs: DataFrame,
-    ranks: dict[bytes, int],
-    pattern: str = SPLIT_PATTERN,
-    block_bytes: int = BLOCK_BYTES,
-    common_words: int = COMMON_WORDS,
+    docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BYTES, common_words: int = COMMON_WORDS
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and ``ids``, as tiktoken's ``encode_ordinary`` gives them.
 
-    In each match of ``pattern``, the neighbours that make the lowest-ranked token are merged, leftmost first, until
-    none make one. ``ranks`` must hold every single byte, and only tokens that merging can reach, as trained ones do.
-    Like the usual patterns, ``pattern`` must not match across a visible character and a space that follows it.
+    In each word, the neighbours that make the lowest-ranked token are merged, leftmost first, until none make one.
+    ``ranks`` must hold every single byte, and only tokens that merging can reach, as trained ones do.
     Up to ``common_words`` words, found in a sample, are folded beforehand and broadcast; they only save time.
 
     A null or empty text has no ids, and the strings of special tokens are ordinary text. A long text is encoded whole;
@@ -200,7 +201,7 @@ def encode(
         raise ValueError(f"Ranks must be below {_EDGE}")
     byte_ids = [*(ranks[bytes([value])] for value in range(256)), _EDGE]
     constants = {"byte_ids": _literal(byte_ids, "array<bigint>", "array<bigint>"), "rank_map": _rank_map(ranks)}
-    blocks_of = partial(_blocks, ranks=ranks, pattern=pattern, block_bytes=block_bytes)
+    blocks_of = partial(_blocks, ranks=ranks, block_bytes=block_bytes)
     sample = texts_of(docs).sample(min(_SAMPLE_BYTES / max(estimated_bytes(docs), 1), 0.1), seed=0)
     common = _common_words(blocks_of(sample), constants, common_words)
     blocks = blocks_of(texts_of(docs), common=docs.sparkSession.sparkContext.broadcast(common))

@@ -4,7 +4,7 @@ A word is a run of anything but the space and U+0009 to U+000D, which is just wh
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ _DOCUMENT_BYTES = 128
 class Chunks(NamedTuple):
     """Texts as ``numbers`` into their ``distinct`` chunks; a text runs from one of ``starts`` to the next."""
 
-    distinct: Sequence[bytes]
+    distinct: pa.Array
     numbers: pa.Array
     starts: np.ndarray
 
@@ -107,4 +107,4 @@ def distinct_chunks(texts: list[bytes], cuts: dict[bytes, bytes]) -> Chunks:
     bounds = np.flatnonzero(is_bound)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
     chunks = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-    return Chunks(chunks.dictionary.to_numpy(zero_copy_only=False), chunks.indices, bounds.searchsorted(text_bounds))
+    return Chunks(chunks.dictionary, chunks.indices, bounds.searchsorted(text_bounds))

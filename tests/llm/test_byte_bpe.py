@@ -3,6 +3,7 @@ import random
 import struct
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,6 +50,14 @@ def test_the_heap_merges_like_tiktoken(ranks, library, word):
     assert byte_bpe.merge_long_word(word.encode(), ranks) == library.encode_ordinary(word)
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.text(" \n\t'stlArÉ×÷ÿ1.\xa0́日", max_size=20), min_size=1, max_size=4))
+def test_cutting_into_chunks_first_changes_no_word(texts):
+    words, numbers = byte_bpe.split_texts([text.encode() for text in texts])
+    found = [[words[number].as_py() for number in own] for own in numbers.to_pylist()]
+    assert found == [regex.findall(byte_bpe.SPLIT_PATTERN, text) for text in texts]
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost(documents):
     ranks = {bytes([value]): value for value in range(256)} | {b"bc": 256, b"ab": 257, b"aa": 258, b"abc": 259}
     encoded = byte_bpe.encode(documents([(1, "abc"), (2, "aaa"), (3, "aab")]), ranks)

@@ -96,7 +96,7 @@ def _read_alike(spark: SparkSession, root: str, encoding: str, width: int, names
 def read_plain_files(layouts: DataFrame, root: str) -> DataFrame:
     """The records of ``find_plain_files`` with ``file_id``, ``row_pos``, ``encoding``, ``header`` and ``cells``.
 
-    There is one scan for each encoding and width. As in any file scan, the driver holds the list of paths.
+    There is one scan for each encoding and width. As for any file scan, its paths are gathered to plan it.
     """
     spark = layouts.sparkSession
     alike = aggregate(derive(layouts, width="size(header)"), ["encoding", "width"], names="collect_list(stored_as)")

@@ -1,6 +1,6 @@
 """Listing and opening files inside tasks.
 
-Spark's file sources pass over empty files and names that start with ``_`` or ``.``, list everything on the driver,
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, list everything in one process,
 and cannot open just the paths in a column. A landing area needs all three.
 """
 

@@ -46,25 +46,37 @@ def disclose(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in originals), *results)
 
 
-def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the ``text`` of each ``row_key`` to a stored table that names a small share of the documents.
+def _mark_ids(rows: DataFrame, named: DataFrame) -> DataFrame:
+    """Add ``marked``: true wherever a ``row_key`` has one of the ids in ``named``, and mostly false or null elsewhere.
 
-    A bitmap of the wanted ids is broadcast to the scan, so that few other texts are shuffled. It has a fixed greatest
-    size: ids wrap around after 134 million, and it then only lets more texts through to the exact join.
+    The rows stay in the tasks that read them, as a bitmap of the ids is broadcast. It has a fixed greatest size: ids
+    wrap around after 134 million, and it then only marks more rows for the exact join that must follow.
     """
     word = f"pmod(shiftright(coalesce(row_key.doc_id, 0), 6), {_BITMAP_WORDS})"
     bit = "shiftleft(1L, int(coalesce(row_key.doc_id, 0) & 63))"
-    bitmap = aggregate(derive(wanted, word=word), ["word"], bits=f"bit_or({bit})")
-    keyed = derive(docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text"), word=word)
-    likely = keyed.join(F.broadcast(bitmap), "word").filter(f"bits & {bit} != 0")
+    bitmap = aggregate(derive(named, word=word), ["word"], bits=f"bit_or({bit})")
+    return derive(derive(rows, word=word).join(F.broadcast(bitmap), "word", "left"), marked=f"bits & {bit} != 0")
+
+
+def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the ``text`` of each ``row_key`` to a stored table that names a small share of the documents."""
+    likely = _mark_ids(docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text"), wanted).filter("marked")
     return likely.select("row_key", "text").join(wanted, "row_key")
 
 
-def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``row_key`` of ``chosen``. Repeated rows are thinned before they move."""
+def keep_once(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each ``row_key`` that is ``kept`` in ``judged``, which has a row per document.
+
+    A row that stays and is not repeated passes straight through. Only the others are shuffled to meet their verdicts,
+    and repeated ones are thinned before they move.
+    """
+    verdicts = materialize(aggregate(judged, ["row_key"], kept="bool_or(kept)", repeated="count(*) > 1"))
     others = ", ".join(["0", *("`{}`".format(name.replace("`", "``")) for name in docs.columns if name != "text")])
-    rows = enclose(docs, row_key=ROW_KEY, tie_break=f"xxhash64(string(struct({others})))")
-    return disclose(first_per_group(rows, ["row_key"], ["tie_break"]).join(chosen.select("row_key"), "row_key", "semi"))
+    keyed = enclose(docs, row_key=ROW_KEY, tie_break=f"xxhash64(string(struct({others})))")
+    rows = _mark_ids(keyed, verdicts.filter("repeated OR NOT kept"))
+    doubtful = first_per_group(rows.filter("marked"), ["row_key"], ["tie_break"])
+    cleared = doubtful.join(verdicts.filter("kept").select("row_key"), "row_key", "semi")
+    return disclose(rows.filter("marked IS NOT TRUE").select("row").union(cleared.select("row")))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:

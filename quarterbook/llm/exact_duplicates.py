@@ -171,4 +171,4 @@ def find_duplicates(docs: DataFrame, n_batches: int = 2) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame, n_batches: int = 2) -> DataFrame:
     """The rows that ``find_duplicates`` keeps, with all their columns as they were, whatever their names."""
-    return keep_once(docs, _classify(docs, n_batches).filter("kept"))
+    return keep_once(docs, _classify(docs, n_batches))

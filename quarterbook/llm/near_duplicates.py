@@ -184,4 +184,4 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, a repeated row once, with all their columns as they were."""
-    return keep_once(docs, _classify(docs, width, threshold, None, BLOCK_SHINGLES).filter("kept"))
+    return keep_once(docs, _classify(docs, width, threshold, None, BLOCK_SHINGLES))

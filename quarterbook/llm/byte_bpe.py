@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.frames import estimated_bytes, spread
-from quarterbook.llm.corpus import each_text, texts_of
+from quarterbook.llm.corpus import each_text, map_batches, texts_of
 from quarterbook.llm.words import distinct_chunks, in_blocks
 
 # How the GPT-2 family of vocabularies splits a text into words.
@@ -172,7 +172,7 @@ def _blocks(texts: DataFrame, ranks: dict[bytes, int], block_bytes: int, common:
         for doc_ids, block in in_blocks(each_text(batches), block_bytes):
             yield _block_row(doc_ids, *split_texts(block), ranks, known)
 
-    return spread(texts).mapInArrow(gather, _BLOCK_SCHEMA)
+    return map_batches(spread(texts), gather, _BLOCK_SCHEMA)
 
 
 def _common_words(blocks: DataFrame, constants: dict[str, Column], most: int) -> pa.Table:

@@ -3,6 +3,7 @@
 A documents table needs an integer ``doc_id`` and a ``text``. Neither has to be present or unique in every row.
 """
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -23,6 +24,7 @@ TEXT = "coalesce(string(text), '')"
 ROW_KEY = f"struct(bigint(doc_id) AS doc_id, xxhash64({TEXT}) AS text_hash)"
 
 _BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BITMAP_WORDS = 1 << 21
 
 
@@ -106,6 +108,30 @@ def table_maker(schema: str) -> Callable[[list[tuple]], pa.Table]:
     return lambda rows: pa.Table.from_struct_array(pa.array(rows, row_type))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, as each is held several times outside the heap. A set size is kept."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each would keep as much as its largest task took."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` for work on texts: the batches are small, and a task leaves no memory taken behind it."""
+    _limit_batches(rows.sparkSession)
+
+    def then_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(then_release, schema)
+
+
 def map_to_rows(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
     """Apply a function from a task's Arrow batches to tuples, which go back in batches of bounded size."""
     as_table = table_maker(schema)
@@ -121,15 +147,17 @@ def map_to_rows(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
         if waiting:
             yield from as_table(waiting).to_batches()
 
-    return rows.mapInArrow(in_batches, schema)
+    return map_batches(rows, in_batches, schema)
 
 
 def per_text(function: Callable[[bytes], object], result_type: str) -> Column:
     """A column of ``function`` applied to the UTF-8 bytes of each ``text``, which reach Python in Arrow batches."""
+    _limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text) for text in each_value(texts)], arrow_type)
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.array([function(text) for text in each_value(texts)], arrow_type) for texts in batches)
+        _release_memory()
 
     return F.arrow_udf(over_texts, spark_type)(F.expr(f"binary({TEXT})"))

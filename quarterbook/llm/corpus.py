@@ -48,7 +48,7 @@ def disclose(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in originals), *results)
 
 
-def _mark_ids(rows: DataFrame, named: DataFrame) -> DataFrame:
+def mark_ids(rows: DataFrame, named: DataFrame) -> DataFrame:
     """Add ``marked``: true wherever a ``row_key`` has one of the ids in ``named``, and mostly false or null elsewhere.
 
     The rows stay in the tasks that read them, as a bitmap of the ids is broadcast. It has a fixed greatest size: ids
@@ -62,7 +62,7 @@ def _mark_ids(rows: DataFrame, named: DataFrame) -> DataFrame:
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add the ``text`` of each ``row_key`` to a stored table that names a small share of the documents."""
-    likely = _mark_ids(docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text"), wanted).filter("marked")
+    likely = mark_ids(docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text"), wanted).filter("marked")
     return likely.select("row_key", "text").join(wanted, "row_key")
 
 
@@ -75,7 +75,7 @@ def keep_once(docs: DataFrame, judged: DataFrame) -> DataFrame:
     verdicts = materialize(aggregate(judged, ["row_key"], kept="bool_or(kept)", repeated="count(*) > 1"))
     others = ", ".join(["0", *("`{}`".format(name.replace("`", "``")) for name in docs.columns if name != "text")])
     keyed = enclose(docs, row_key=ROW_KEY, tie_break=f"xxhash64(string(struct({others})))")
-    rows = _mark_ids(keyed, verdicts.filter("repeated OR NOT kept"))
+    rows = mark_ids(keyed, verdicts.filter("repeated OR NOT kept"))
     doubtful = first_per_group(rows.filter("marked"), ["row_key"], ["tie_break"])
     cleared = doubtful.join(verdicts.filter("kept").select("row_key"), "row_key", "semi")
     return disclose(rows.filter("marked IS NOT TRUE").select("row").union(cleared.select("row")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from quarterbook.core.frames import aggregate, derive, spread
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.workspace import materialize
-from quarterbook.llm.corpus import ROW_KEY, disclose, enclose, per_text
+from quarterbook.llm.corpus import ROW_KEY, disclose, enclose, mark_ids, per_text
 from quarterbook.llm.words import window_hashes, word_hashes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -147,4 +147,7 @@ def drop_rejected(docs: DataFrame, host: str = "source", **policy) -> DataFrame:
     key = f"struct({ROW_KEY} AS row_key, {host} AS host)"
     judged = _judge(docs.selectExpr(f"{key} AS key", "doc_id", "text", f"{host} AS host"), **policy)
     rejected = materialize(judged.filter("NOT kept").select("key").distinct())
-    return disclose(enclose(docs, key=key).join(rejected, "key", "anti"))
+    # Only rows that may be rejected are shuffled to the join.
+    rows = mark_ids(enclose(docs, key=key, row_key=ROW_KEY), rejected.select("key.row_key"))
+    cleared = rows.filter("marked").join(rejected, "key", "anti")
+    return disclose(rows.filter("marked IS NOT TRUE").select("row").union(cleared.select("row")))

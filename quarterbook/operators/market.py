@@ -113,7 +113,8 @@ def period_benchmarks(facts: DataFrame) -> DataFrame:
         n_entities="count(DISTINCT registro_ans)",
         n_above=f"count_if({_ABOVE_MEAN})",
     )
-    first, last = (key or 0 for key in period_bounds(facts).first())
+    # The window sees one row per quarter.
+    all_quarters = "OVER (PARTITION BY ano * 0)"
     return quarters.selectExpr(
         "int(ano) AS ano",
         "int(trimestre) AS trimestre",
@@ -122,8 +123,8 @@ def period_benchmarks(facts: DataFrame) -> DataFrame:
         "total",
         f"cast({rounded_quotient('total', 'n_facts')} AS {FACT_AMOUNT}) AS media_geral_trimestre",
         "n_above",
-        f"{PERIOD_KEY} = {first} AS is_first",
-        f"{PERIOD_KEY} = {last} AS is_last",
+        f"{PERIOD_KEY} = min({PERIOD_KEY}) {all_quarters} AS is_first",
+        f"{PERIOD_KEY} = max({PERIOD_KEY}) {all_quarters} AS is_last",
     )
 
 

@@ -7,6 +7,7 @@ joined to each of them.
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterbook.core.frames import aggregate, compute_once, derive, tasks_for
 from quarterbook.core.joins import lookup_join
@@ -68,9 +69,20 @@ def top_states(expenses: DataFrame, k: int = 5) -> DataFrame:
 
 
 def market_statistics(expenses: DataFrame) -> DataFrame:
-    """The ``overall_figures`` with the ``top_states`` as a list."""
-    states = derive(top_states(expenses), item="struct(uf, total)").selectExpr(_PAGE_ITEMS)
-    return overall_figures(expenses).withColumn("top_5_uf", states.scalar())
+    """The ``overall_figures`` with the five ``top_states`` as a list, from a single pass over the report."""
+    measures = ["grouping(uf) = 1 AS overall", "sum(valor_despesas) AS amount", "count(*) AS n_rows"]
+    sums = expenses.groupingSets([["cnpj"], ["uf"]], "cnpj", "uf").agg(*map(F.expr, measures))
+    named = sums.filter("overall OR uf IS NOT NULL")
+    # The tax ids fold into one row, which leads the states.
+    folded = aggregate(named, ["overall", "uf"], total=total("amount"), n_rows="sum(n_rows)", n_ids="count(*)")
+    return aggregate(
+        derive(top_rows(folded, ["overall DESC", "total DESC", "uf"], 1 + 5), item="struct(uf, total)"),
+        [],
+        total_despesas=total("total", where="overall"),
+        media_trimestral="coalesce(max(double(total) / n_rows) FILTER (WHERE overall), 0)",
+        total_operadoras="coalesce(max(n_ids) FILTER (WHERE overall), 0)",
+        top_5_uf="sort_array(collect_list(struct(pos, item)) FILTER (WHERE NOT overall)).item",
+    )
 
 
 def answer_lookups(requests: DataFrame, entities: DataFrame) -> DataFrame:

@@ -26,6 +26,10 @@ def test_consolidation_reads_four_ledger_columns(spark, tables):
     assert [scan for scan in scans if "reg_ans" in scan] == [{"archive_name", "reg_ans", "descricao", "vl_saldo_final"}]
 
 
+def test_the_statistics_read_the_report_once(spark, tables):
+    assert columns_read(physical_plan(JOBS["market_statistics"](spark, tables))) == [{"cnpj", "uf", "valor_despesas"}]
+
+
 def test_deciding_what_to_download_reads_no_file_content(spark, tables):
     scans = columns_read(physical_plan(JOBS["manifest_pending"](spark, tables)))
     assert any("file_path" in scan for scan in scans) and not any("file_bytes" in scan for scan in scans)

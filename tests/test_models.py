@@ -3,11 +3,13 @@
 import math
 from collections import Counter
 from decimal import Decimal
+from itertools import cycle, product
 
 import numpy as np
 import pytest
 
 from quarterbook.core.frames import derive, literal_rows
+from quarterbook.core.workspace import materialize
 from quarterbook.models import business_types, cancellation, forecast, peer_groups, training, unusual_filings
 from quarterbook.operators import ledger, registry
 from quarterbook.plans import models
@@ -171,6 +173,27 @@ def test_planted_errors_rank_among_the_most_unusual_filings(spark, tables, balan
     assert {(slipped, "too_large"), (flipped, "negative")} <= set(rows_of(found.select("registro_ans", "finding")))
 
 
+def test_many_planted_errors_are_named_and_outrank_untouched_filings(spark, tables, balances):
+    regular = balances.filter("account = '311' AND closing > 0").groupBy("registro_ans").count().filter("count = 8")
+    # Made-up errors, one for each of 24 entities: a decimal mark moved either way, or a wrong sign.
+    mistakes = cycle([(Decimal(100), "too_large"), (Decimal("0.01"), "too_small"), (Decimal(-1), "negative")])
+    periods = cycle(product([2024, 2025], [1, 2, 3, 4]))
+    errors = {(row.registro_ans, *next(periods)): next(mistakes) for row in regular.orderBy("registro_ans").tail(24)}
+    schema = "registro_ans string, ano int, trimestre int, factor decimal(5,2)"
+    factors = literal_rows(spark, [(*filing, factor) for filing, (factor, _) in errors.items()], schema)
+    with_factors = balances.join(derive(factors, account="'311'"), [*ledger.FILING, "account"], "left")
+    planted = derive(with_factors, closing="closing * coalesce(factor, 1)")
+    entities = registry.master(read_table(spark, tables, "registry_rows"))
+    departures = materialize(unusual_filings.balance_departures(planted, entities))
+    ranked = unusual_filings.rank_filings(departures, unusual_filings.ordinary_balances(departures))
+
+    filings = {(row.registro_ans, row.ano, row.trimestre): row for row in ranked.collect()}
+    untouched = np.array([row.score for filing, row in filings.items() if filing not in errors])
+    named = [(filings[key].account, filings[key].finding) == ("311", finding) for key, (_, finding) in errors.items()]
+    area_under_curve = np.mean([filings[filing].score > untouched for filing in errors])
+    assert len(errors) == 24 and np.mean(named) >= 0.8 and area_under_curve >= 0.85, (np.mean(named), area_under_curve)
+
+
 def test_every_filing_is_scored_once(spark, input_dir):
     sql = f"WITH {BALANCES} SELECT registro_ans, ano, trimestre, count(*) FROM balances GROUP BY ALL"
     filings = rows_of(run_sql(input_dir, sql))

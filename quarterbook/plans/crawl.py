@@ -18,12 +18,15 @@ def _catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     return open_landing(spark, input_dir).catalog
 
 
-def publish_manifest(chosen: DataFrame, pages: DataFrame, store: Store) -> DataFrame:
-    """Store the chosen files in manifest order, and set aside each registry directory that gave none."""
-    manifest = store.table("manifest").replace(materialize(chosen).orderBy("portal", "pos"))
+def publish_manifest(chosen: DataFrame, store: Store) -> DataFrame:
+    """Store the chosen files in manifest order."""
+    return store.table("manifest").replace(materialize(chosen).orderBy("portal", "pos"))
+
+
+def set_aside_unserved(manifest: DataFrame, pages: DataFrame, store: Store) -> None:
+    """Set aside each registry directory that gave the manifest no file."""
     unserved = crawl.registry_directories(pages).join(manifest, ["portal", "kind"], "anti")
     set_aside(unserved, store.table("registry_warnings"), "registry directories have no usable file")
-    return manifest
 
 
 def listing_links(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -59,7 +62,10 @@ def download_plan(spark: SparkSession, input_dir: str, output_dir: str | None =
     pages = _pages(spark, input_dir)
     chosen = crawl.with_landed_file(crawl.choose_files(crawl.offered_files(pages)), _catalog(spark, input_dir))
     plan = chosen.selectExpr("portal", "pos", "kind", "href", "file_url", "file_id IS NOT NULL AS cached")
-    return publish_manifest(plan, pages, Store(spark, output_dir))
+    store = Store(spark, output_dir)
+    manifest = publish_manifest(plan, store)
+    set_aside_unserved(manifest, pages, store)
+    return manifest
 
 
 def quarter_archive_catalog(spark: SparkSession, input_dir: str) -> DataFrame:

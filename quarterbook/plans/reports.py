@@ -8,7 +8,7 @@ from quarterbook.core.ordering import with_position
 from quarterbook.functions.money import report_amount
 from quarterbook.functions.periods import PERIOD
 from quarterbook.operators import companies, crawl, ingest, ledger, quality, reports
-from quarterbook.plans.crawl import publish_manifest
+from quarterbook.plans.crawl import publish_manifest, set_aside_unserved
 from quarterbook.plans.findings import readable_rows, set_aside
 from quarterbook.session import side_by_side
 from quarterbook.sources.landing import open_landing, read_landed_files
@@ -45,6 +45,16 @@ def _readable_registry_and_ledger(entities: Scan, lines: Scan, store: Store) ->
     )
 
 
+def _ordered_summary(consolidated: DataFrame) -> DataFrame:
+    return with_position(reports.summarize(consolidated), reports.SUMMARY_ORDER)
+
+
+def _publish_ordered_summary(ordered: DataFrame, store: Store) -> DataFrame:
+    if not ordered.isEmpty():
+        write_zipped_csv(ordered, store.output(SUMMARY_FORM.name), SUMMARY_FORM)
+    return ordered
+
+
 def publish_consolidated(consolidated: DataFrame, store: Store) -> DataFrame:
     """Number the rows and publish them as zipped CSV. Without rows, the previous report stays in force."""
     return _publish_flagged(with_position(consolidated, reports.CONSOLIDATED_ORDER), CONSOLIDATED_FORM, store)
@@ -52,18 +62,27 @@ def publish_consolidated(consolidated: DataFrame, store: Store) -> DataFrame:
 
 def publish_summary(consolidated: DataFrame, store: Store) -> DataFrame:
     """Summarise the rows, largest total first, and publish that as zipped CSV unless it is empty."""
-    ordered = with_position(reports.summarize(consolidated), reports.SUMMARY_ORDER)
-    if not ordered.isEmpty():
-        write_zipped_csv(ordered, store.output(SUMMARY_FORM.name), SUMMARY_FORM)
-    return ordered
+    return _publish_ordered_summary(_ordered_summary(consolidated), store)
 
 
-def publish_from_files(files: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Take raw registry files and archives through to both published reports, and return their rows."""
-    entities, claims = _readable_registry_and_ledger(*ingest.extract_master_and_claims(files), store)
-    sums = ledger.claims_per_filing(ledger.drop_empty_amounts(claims))
-    consolidated = publish_consolidated(reports.consolidate(sums, entities), store)
-    return consolidated, publish_summary(consolidated, store)
+def publish_from_scans(entities: Scan, claims: Scan, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Take the scanned registry master and claims lines through to both published reports, and return their rows.
+
+    Each output is written while the next is computed. They still take effect in order: the lists of skipped files, the
+    consolidated report, then its summary.
+    """
+    sums = ledger.claims_per_filing(ledger.drop_empty_amounts(claims.rows))
+    _, consolidated = side_by_side(
+        store.spark,
+        lambda: _readable_registry_and_ledger(entities, claims, store),
+        lambda: with_position(reports.consolidate(sums, entities.rows), reports.CONSOLIDATED_ORDER),
+    )
+    _, summary = side_by_side(
+        store.spark,
+        lambda: _publish_flagged(consolidated, CONSOLIDATED_FORM, store),
+        lambda: _ordered_summary(consolidated),
+    )
+    return consolidated, _publish_ordered_summary(summary, store)
 
 
 def crawl_to_reports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,14 +93,20 @@ def crawl_to_reports(spark: SparkSession, input_dir: str, output_dir: str | None
     store = Store(spark, output_dir)
     pages, landing = read_table(spark, input_dir, "listing_pages"), open_landing(spark, input_dir)
     landed = crawl.with_landed_file(crawl.offered_files(pages), landing.catalog).filter("file_id IS NOT NULL")
-    manifest = publish_manifest(crawl.choose_files(landed), pages, store)
-    _, summary = publish_from_files(landing.fetch(manifest), store)
+    manifest = publish_manifest(crawl.choose_files(landed), store)
+    _, scans = side_by_side(
+        spark,
+        lambda: set_aside_unserved(manifest, pages, store),
+        lambda: ingest.extract_master_and_claims(landing.fetch(manifest)),
+    )
+    _, summary = publish_from_scans(*scans, store)
     return summary
 
 
 def landed_files_to_reports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish both reports from all landed files and return the consolidated one."""
-    consolidated, _ = publish_from_files(read_landed_files(spark, input_dir), Store(spark, output_dir))
+    scans = ingest.extract_master_and_claims(read_landed_files(spark, input_dir))
+    consolidated, _ = publish_from_scans(*scans, Store(spark, output_dir))
     return consolidated
 
 
